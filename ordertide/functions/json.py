@@ -19,7 +19,7 @@ _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
 _FLAT = rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++)*+[\]}}]'
 _SHALLOW = rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++|{_FLAT})*+[\]}}]'
 # A comma, a bracket of a deeply nested value, or everything between two of those.
-_TOKEN = rf'\s*+((?:{_STRING}|[^",\[\]{{}}]++|{_SHALLOW})++|.)'
+_TOKEN = rf'(?:{_STRING}|[^",\[\]{{}}]++|{_SHALLOW})++|.'
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'corrupt')"
@@ -150,18 +150,15 @@ def _may_be_respelled(message: str, names: Sequence[str], decimals: Sequence[str
 
 def _members(obj: str) -> str:
     """``(name, text)`` for each member of a well-formed object, the text being ``"name": value``."""
-    # A raw record separator cannot occur in JSON, so it can mark the top-level commas.
-    marked = r"""aggregate(
-        slice(tokens, 1, size(tokens) - 1),
-        struct(0 AS depth, '' AS text),
-        (seen, token) -> struct(
-            seen.depth + int(token IN ('[', '{')) - int(token IN (']', '}')) AS depth,
-            concat(seen.text, if(seen.depth = 0 AND token = ',', chr(30), token)) AS text)).text"""
+    # A raw record separator cannot occur in JSON, so it can mark where each member ends.
+    marked = """aggregate(tokens, struct(0 AS depth, '' AS text), (seen, token) -> struct(
+        seen.depth + int(token IN ('[', '{')) - int(token IN (']', '}')) AS depth,
+        concat(seen.text, if(seen.depth = 0 AND token IN (',', '}'), chr(30), token)) AS text)).text"""
     texts = let(
-        f"regexp_extract_all(substr(holder, instr(holder, '{{') + 1), r'{_TOKEN}')",
+        f"regexp_extract_all(substr(holder, instr(holder, '{{') + 1), r'{_TOKEN}', 0)",
         "tokens",
         f"""if(array_contains(tokens, '[') OR array_contains(tokens, '{{'),
-               split({marked}, chr(30)), array_remove(array_remove(tokens, ','), '}}'))""",
+               split({marked}, chr(30)), array_remove(tokens, ','))""",
     )
-    pair = "(key, written) -> struct(key AS name, written AS text)"
-    return let(obj, "holder", f"zip_with(json_object_keys(holder), {texts}, {pair})")
+    pairs = "transform(json_object_keys(holder), (key, n) -> struct(key AS name, pieces[n] AS text))"
+    return let(obj, "holder", let(texts, "pieces", pairs))

@@ -7,3 +7,31 @@ shared scratch folder and lasts as long as the application.
 Beside each module, a ``*_sql`` module states the same results in plain DuckDB SQL where that is
 possible, as an independent definition to test against.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from ordertide.plans import (
+    changes,
+    fulfilment,
+    health,
+    models,
+    orders,
+    reading,
+    relations,
+    stores,
+    volume,
+    windows,
+)
+
+
+def by_name() -> dict[str, Callable]:
+    """Every plan, under the name of its function."""
+    return {
+        name: plan
+        for module in (volume, windows, reading, health, changes, fulfilment, orders, relations, stores, models)
+        for name, plan in vars(module).items()
+        if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -75,9 +75,10 @@ class ActionExtract(Extract):
     out_topic: str = "order_actions_out"
     group: str = "default"
 
-    def path(self, name: str) -> str:
+    @property
+    def home(self) -> str:
         """Each reader ``group`` has its own progress and output."""
-        return f"{self.folder}/{self.group}/{name}"
+        return f"{self.folder}/{self.group}"
 
     def messages(self, log: DataFrame) -> DataFrame:
         screened = orders.screen_orders(log, ACTION_FEED, need_time=self.day is not None)

@@ -50,8 +50,13 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    @property
+    def home(self) -> str:
+        """The folder of this reader's progress and output."""
+        return self.folder
+
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}"
+        return f"{self.home}/{name}"
 
 
 @dataclass(kw_only=True)

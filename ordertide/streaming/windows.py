@@ -15,7 +15,7 @@ from ordertide.functions.time import COUNT_WINDOW, interval_text, local_bucket,
 from ordertide.operators import counters, health, lateness
 from ordertide.operators.keyed import aggregate
 from ordertide.sinks.tables import AppendTable, MergeTable
-from ordertide.streaming.job import MergeJob, StreamJob
+from ordertide.streaming.job import MergeJob, StreamJob, cached
 from ordertide.streaming.state import RunningSeries, stored_since
 
 _PARTITION_COLUMNS = "topic string, partition_id int"
