@@ -18,6 +18,7 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
 _FLAT = rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++)*+[\]}}]'
 _SHALLOW = rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++|{_FLAT})*+[\]}}]'
+_VALUE = rf"{_STRING}|{_SHALLOW}|[-+.\w]++"
 # A comma, a bracket of a deeply nested value, or everything between two of those.
 _TOKEN = rf'(?:{_STRING}|[^",\[\]{{}}]++|{_SHALLOW})++|.'
 _STRICT = (
@@ -59,7 +60,11 @@ def nested_object(text: str, name: str, content: str, drop_nulls: bool = False)
     """
     plain = without_null_members("payload") if drop_nulls else "payload"
     choice = f"if(startswith(payload, '{{'), {plain}, {content})"
-    return let(member_source(text, f"'{name}'"), "payload", choice)
+    # One pattern covers the usual message, in which nothing is deeply nested and no name is escaped.
+    member = rf'\s*+(?:"{name}"\s*+:\s*+({_VALUE})|"[^"\\]*+"\s*+:\s*+(?:{_VALUE}))\s*+[,}}]'
+    usual = rf"regexp_extract({text}, r'\A\s*+\{{(?:{member})++\s*+\z')"
+    written = let(usual, "found_at_once", f"if(found_at_once = '', {member_source(text, repr(name))}, found_at_once)")
+    return let(written, "payload", choice)
 
 
 def member_source(obj: str, name: str) -> str:

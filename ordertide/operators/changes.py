@@ -256,9 +256,9 @@ def before_image_breaks(log: DataFrame) -> DataFrame:
         F.expr(CHANGES_A_ROW),
         ["table_name", ROW_ID, "operation_type", cells],
     )
+    rows = in_order(changes, SOURCE_ROW, TRAIL_ORDER)
     # Values are only remembered within one life of a row, from an insert up to a delete.
-    resets = running_sum(f"int(operation_type != {UPDATE})")
-    counted = in_order(changes, SOURCE_ROW, TRAIL_ORDER).with_columns(resets=resets).rows
+    counted = rows.with_columns(resets=running_sum(f"int(operation_type != {UPDATE})")).rows
     columns = counted.selectExpr(
         *SOURCE_ROW, *TRAIL_ORDER, f"resets - int(operation_type = {DELETE}) AS life", "inline(cells)"
     )

@@ -76,9 +76,9 @@ def offset_gap_audit(log: DataFrame) -> DataFrame:
     """Per partition: repeated deliveries, gaps between offsets, and time running backwards."""
     messages = aggregate(log, MESSAGE, ts="min(ts)", deliveries="count(*)")
     paired = in_order(messages, PARTITION, ["msg_offset"]).with_columns(
-        previous=last_before("struct(msg_offset, ts)")
+        previous_offset=last_before("msg_offset"), previous_ts=last_before("ts")
     )
-    steps = paired.rows.selectExpr("*", "coalesce(msg_offset - previous.msg_offset - 1, 0) AS skipped")
+    steps = paired.rows.selectExpr("*", "coalesce(msg_offset - previous_offset - 1, 0) AS skipped")
     return aggregate(
         steps,
         PARTITION,
@@ -87,7 +87,7 @@ def offset_gap_audit(log: DataFrame) -> DataFrame:
         gap_cnt="count_if(skipped > 0)",
         missing_offsets="sum(skipped)",
         largest_gap="max(skipped)",
-        backward_cnt="count_if(ts < previous.ts)",
+        backward_cnt="count_if(ts < previous_ts)",
     )
 
 

@@ -1,9 +1,9 @@
 """Folding row changes into the current rows of the source tables, in any order of arrival.
 
-A *row state* says what some of a row's changes add up to: ``reset_at`` is the trail position of the
-last insert or delete among them, ``last_change`` the last one of all, and ``cells`` holds the last
-value set in each column since the reset. A single change is a row state, and row states fold into
-a row state, so the work is plain aggregation and a deleted row keeps older changes out.
+Of all the changes to a row, only a few can still matter: its last insert or delete, and its last
+update of each column. Each of those has a *slot*, in which the greater trail position wins. That is
+a plain aggregate, however often a row changes, and a delete stays in its slot to keep older changes
+out. A row is read by applying its updates that come after the insert or delete.
 """
 
 from __future__ import annotations
@@ -13,57 +13,58 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.arrays import last_of_each
 from ordertide.functions.cdc import DELETE, UPDATE, image
-from ordertide.operators.changes import CHANGES_A_ROW, ROW_ID, SOURCE_ROW, effect
-from ordertide.operators.keyed import aggregate
+from ordertide.operators.changes import CHANGES_A_ROW, ROW_ID, SOURCE_ROW, TRAIL_ORDER, effect
+from ordertide.operators.keyed import aggregate, last_per_key
 
-_POSITION = "struct<trail_seq: bigint, trail_rba: int>"
-ROW_CHANGE_SCHEMA = """
-    trail_rba int, trail_seq bigint, source string,
-    topic string, partition_id int, msg_offset bigint,
-    effect struct<table_name: string, row_id: string, operation_type: int,
-                  cells: array<struct<index: int, text: string>>>"""
-ROW_STATE_SCHEMA = f"""
-    row_id string, source string, table_name string, reset_at {_POSITION},
-    last_change struct<at: {_POSITION}, deletes: boolean>,
-    cells array<struct<index: int, at: {_POSITION}, text: string>>"""
+_CELLS = "array<struct<index: int, text: string>>"
+ROW_CHANGE_SCHEMA = f"""
+    trail_rba int, trail_seq bigint, source string, topic string, partition_id int, msg_offset bigint,
+    effect struct<table_name: string, row_id: string, operation_type: int, cells: {_CELLS}>"""
+SLOT_SCHEMA = f"""
+    row_id string, source string, table_name string, resets boolean, column_index int,
+    trail_seq bigint, trail_rba int, place int, deletes boolean, cells {_CELLS}"""
 
 
 def row_effect() -> Column:
     """The row that a flat record names and the columns it sets; null if it changes no row."""
     filled = f"filter(value_columns, c -> c.new_have AND operation_type != {DELETE})"
-    cell = f"struct(c.index AS index, {image('c', 'new')} AS text)"
-    cells = f"transform({last_of_each(filled, 'index')}, c -> {cell}) AS cells"
+    cells = f"transform({filled}, c -> struct(c.index AS index, {image('c', 'new')} AS text)) AS cells"
     return effect(F.expr(CHANGES_A_ROW), ["table_name", ROW_ID, "operation_type", cells])
 
 
-def row_states(changes: DataFrame) -> DataFrame:
-    """The row state of each change that has a ``row_effect``."""
-    effects = changes.where("effect IS NOT NULL")
-    return effects.selectExpr("source", "struct(trail_seq, trail_rba) AS at", "effect.*").selectExpr(
+def to_slots(changes: DataFrame) -> DataFrame:
+    """The slots that changes with a ``row_effect`` write. An update of no column has one as well."""
+    effects = changes.where("effect IS NOT NULL").select("source", *TRAIL_ORDER, "effect.*")
+    updated = f"posexplode_outer(if(operation_type = {UPDATE}, cells, NULL)) AS (place, cell)"
+    return effects.selectExpr("*", updated).selectExpr(
         *SOURCE_ROW,
-        f"if(operation_type != {UPDATE}, at, NULL) AS reset_at",
-        f"struct(at, operation_type = {DELETE} AS deletes) AS last_change",
-        "transform(cells, c -> struct(c.index AS index, at AS at, c.text AS text)) AS cells",
+        f"operation_type != {UPDATE} AS resets",
+        "cell.index AS column_index",
+        *TRAIL_ORDER,
+        "place",
+        f"operation_type = {DELETE} AS deletes",
+        "if(cell IS NULL, cells, array(cell)) AS cells",
     )
 
 
-def fold_row_states(states: DataFrame) -> DataFrame:
-    """One row state per source row."""
-    marks = {"reset_at": "max(reset_at)", "last_change": "max(last_change)"}
-    cells = states.selectExpr(*SOURCE_ROW, *marks, "explode_outer(cells) AS cell")
-    columns = aggregate(cells, [*SOURCE_ROW, "cell.index"], **marks, cell="max(cell)")
-    # What is gathered here is one entry per column of the source table.
-    rows = aggregate(columns, SOURCE_ROW, **marks, cells="collect_list(cell)")
-    since_reset = "filter(cells, c -> reset_at IS NULL OR c.at >= reset_at)"
-    return rows.withColumn("cells", F.expr(since_reset))
+def newest_slots(slots: DataFrame) -> DataFrame:
+    return last_per_key(slots, [*SOURCE_ROW, "resets", "column_index"], [*TRAIL_ORDER, "place"])
 
 
-def current_rows(states: DataFrame) -> DataFrame:
-    """The rows that exist after folded ``states``, with their values by column index."""
-    return states.where("NOT last_change.deletes").selectExpr(
+def current_rows(slots: DataFrame) -> DataFrame:
+    """The rows that exist according to the ``newest_slots``, with their values by column index."""
+    rows = aggregate(
+        slots.selectExpr("*", "struct(trail_seq, trail_rba) AS at"),
+        SOURCE_ROW,
+        reset_at="max(if(resets, at, NULL))",
+        # A row has at most two slots more than its table has columns.
+        steps="sort_array(collect_list(struct(at, deletes, cells)))",
+    )
+    applied = "flatten(filter(steps, step -> reset_at IS NULL OR step.at >= reset_at).cells)"
+    return rows.where("NOT element_at(steps, -1).deletes").selectExpr(
         "source",
         "table_name",
         "row_id",
-        "map_from_arrays(cells.index, cells.text) AS column_values",
-        "last_change.at.*",
+        f"map_from_entries({last_of_each(applied, 'index')}) AS column_values",
+        *(f"element_at(steps, -1).at.{name} AS {name}" for name in TRAIL_ORDER),
     )

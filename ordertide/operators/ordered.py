@@ -21,6 +21,8 @@ from ordertide.workspace import stage
 # This bounds the cut points and slice summaries that are broadcast. Beyond it slices grow instead.
 _MOST_SLICES = 50_000
 _SAMPLES_PER_SLICE = 16
+# These columns name a slice of a hot group, and are null in other groups.
+_SLICE = ["hot_group", "slice_no"]
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -92,22 +94,21 @@ class OrderedGroups:
 
     @property
     def rows(self) -> DataFrame:
-        return self.frame.drop("slice_no")
+        return self.frame.drop(*_SLICE)
 
     def where(self, condition: str) -> OrderedGroups:
         return replace(self, frame=self.frame.where(condition))
 
     def with_columns(self, **scans: Scan) -> OrderedGroups:
         groups = f"{self.keys}, slice_no" if self.sliced else self.keys
-        window = f"PARTITION BY {groups} ORDER BY {self.order}"
+        # Spark sorts fastest by a leading number; keys with a common prefix would all tie.
+        window = f"PARTITION BY hash({groups}), {groups} ORDER BY {self.order}"
         own = self.frame.selectExpr(
             "*", *(f"{scan.within(window)} AS {name}" for name, scan in scans.items())
         )
         if not self.sliced:
             return replace(self, frame=own)
-        joined = own.withColumn("group_key", F.expr(f"struct({self.keys})")).join(
-            F.broadcast(self._carried(scans)), ["group_key", "slice_no"], "left"
-        )
+        joined = own.join(F.broadcast(self._carried(scans)), _SLICE, "left")
         combined = (
             f"{scan.combine(name, f'carried_{name}')} AS {name}" for name, scan in scans.items()
         )
@@ -117,12 +118,12 @@ class OrderedGroups:
         """For each slice of a hot group, what it takes over from the group's other slices."""
         summaries = aggregate(
             self.frame.where("slice_no IS NOT NULL"),
-            ["slice_no", F.expr(f"struct({self.keys}) AS group_key")],
-            **{name: scan.summary(f"struct({self.order})") for name, scan in scans.items()},
+            _SLICE,
+            **{name: scan.summary(f"({self.order})") for name, scan in scans.items()},
         )
-        window = "PARTITION BY group_key ORDER BY slice_no"
+        window = "PARTITION BY hot_group ORDER BY slice_no"
         across = (f"{scan.across(name, window)} AS carried_{name}" for name, scan in scans.items())
-        return summaries.selectExpr("group_key", "slice_no", *across)
+        return summaries.selectExpr(*_SLICE, *across)
 
 
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -168,19 +169,20 @@ def _cut_points(groups: OrderedGroups, slice_rows: int) -> DataFrame:
     """Ascending cut points for each hot group. They only steer the layout, never the result."""
     spacing = min(_SAMPLES_PER_SLICE, slice_rows)
     sample = groups.frame.selectExpr(
-        f"struct({groups.keys}) AS group_key", f"struct({groups.order}) AS place"
+        f"struct({groups.keys}) AS group_key", f"({groups.order}) AS place"
     ).sample(spacing / slice_rows, seed=0)
     ranked = sample.selectExpr("*", "row_number() OVER (PARTITION BY group_key ORDER BY place) AS n")
     spaced = ranked.where(f"n % {spacing} = 0")
-    return aggregate(spaced, ["group_key"], cuts="sort_array(collect_list(place))")
+    cuts = aggregate(spaced, ["group_key"], cuts="sort_array(collect_list(place))")
+    return cuts.withColumn("hot_group", F.monotonically_increasing_id())
 
 
 def _number_slices(groups: OrderedGroups, cuts: DataFrame, most_cuts: int) -> DataFrame:
-    """Add ``slice_no`` by binary search among the group's cut points; null in groups without any."""
+    """Find each row's slice by binary search among its group's cut points."""
     rows = groups.frame.withColumn("group_key", F.expr(f"struct({groups.keys})"))
     rows = rows.join(F.broadcast(cuts.withColumn("slice_no", F.lit(0))), "group_key", "left")
     for power in reversed(range(most_cuts.bit_length())):
         further = f"slice_no + {1 << power}"
-        passed = f"try_element_at(cuts, {further}) <= struct({groups.order})"
+        passed = f"try_element_at(cuts, {further}) <= ({groups.order})"
         rows = rows.withColumn("slice_no", F.expr(f"if({passed}, {further}, slice_no)"))
     return rows.drop("group_key", "cuts")

@@ -30,8 +30,8 @@ class TableMirror(ScreeningJob):
     log_name = "change_log"
 
     @cached_property
-    def rows(self) -> MergeTable:
-        return MergeTable(self.spark, self.path("mirror"), mirror.ROW_STATE_SCHEMA, mirror.fold_row_states)
+    def slots(self) -> MergeTable:
+        return MergeTable(self.spark, self.path("mirror"), mirror.SLOT_SCHEMA, mirror.newest_slots)
 
     @cached_property
     def journal(self) -> MergeTable:
@@ -49,7 +49,7 @@ class TableMirror(ScreeningJob):
             self.journal.add(batch, write_id)
 
     def result(self) -> DataFrame:
-        return mirror.current_rows(self.rows.read())
+        return mirror.current_rows(self.slots.read())
 
     def _apply(self, batch: DataFrame, write_id: str) -> None:
         if self.journal.exists():
@@ -59,10 +59,10 @@ class TableMirror(ScreeningJob):
             )
             overruling = f"{message} < known_message AND NOT effect <=> known_effect"
             if not batch.join(known, CHANGE).where(overruling).isEmpty():
-                self.rows.replace(_folded(_each_once(self.journal.read().union(batch))), write_id)
+                self.slots.replace(_folded(_each_once(self.journal.read().union(batch))), write_id)
                 return
             batch = batch.join(known, CHANGE, "left_anti")
-        self.rows.add(_folded(batch), write_id)
+        self.slots.add(_folded(batch), write_id)
 
     def _journal_near(self, batch: DataFrame) -> DataFrame:
         files = batch.select("trail_seq").distinct().take(_LISTED_TRAIL_FILES + 1)
@@ -98,4 +98,4 @@ def _each_once(row_changes: DataFrame) -> DataFrame:
 
 
 def _folded(row_changes: DataFrame) -> DataFrame:
-    return mirror.fold_row_states(mirror.row_states(row_changes))
+    return mirror.newest_slots(mirror.to_slots(row_changes))

@@ -119,7 +119,8 @@ class SegmentRouter(_SegmentJob):
 
     def messages(self, log: DataFrame) -> DataFrame:
         routed = self._new_orders(log, F.lit(True), orders.segment_topic())
-        return routed.repartition("out_topic", F.floor(F.spark_partition_id() / _SPLITS_PER_WRITER))
+        writers = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return routed.repartition(writers, "out_topic", F.floor(F.spark_partition_id() / _SPLITS_PER_WRITER))
 
 
 @dataclass(kw_only=True)

@@ -18,6 +18,7 @@ from ordertide.operators.screening import fail_on_rejects, rejects, usable
 from ordertide.sinks.cells import CellStores
 from ordertide.sinks.connector import Connector
 from ordertide.sinks.quarantine import Quarantine
+from ordertide.workspace import staging_scope
 
 
 @dataclass
@@ -77,7 +78,8 @@ class MergeJob(StreamJob):
         def handle(batch: DataFrame, batch_id: int) -> None:
             # The query id lasts as long as the checkpoint does, and batch ids count within it.
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self.merge(batch, f"{query_id}_{batch_id}")
+            with staging_scope(self.spark):
+                self.merge(batch, f"{query_id}_{batch_id}")
 
         return self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(handle)
 

@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+_staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -28,10 +33,26 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and gives the planner a true size.
     """
     folder = scratch_folder(rows.sparkSession, "stage")
+    _staged_in_scope.get([]).append(folder)
     rows.write.mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the folders that ``stage`` made inside, so an endless job does not fill the disk."""
+    folders: list[str] = []
+    token = _staged_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(token)
+        for folder in folders:
+            file_system, path = _locate(spark, folder)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.read.schema(schema).parquet().limit(0)
@@ -55,8 +76,7 @@ class FolderWriter:
         self.root = root.rstrip("/")
         self._made: dict[str, str] = {}
 
-    def write(self, name: str, writer) -> None:
-        """Save a ``DataFrameWriter`` under ``name``."""
+    def write(self, name: str, writer: DataFrameWriter) -> None:
         folder = f"{self.root}/part={name}.{uuid.uuid4().hex[:12]}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
         self._made[name] = folder
