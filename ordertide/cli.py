@@ -1,4 +1,4 @@
-"""The command line: ``run`` a streaming job, or compute a ``report`` over a folder of tables."""
+"""The command line: run a streaming job, compute a report over a folder of tables, or index text lines."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import dataclasses
 import inspect
 import logging
 import re
+import time
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 from pathlib import Path
@@ -14,7 +15,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from ordertide import plans
 from ordertide.functions.time import local_instant
@@ -22,11 +22,13 @@ from ordertide.operators.counters import DAY, HOUR
 from ordertide.operators.offsets import EARLIEST, LATEST, current_commits
 from ordertide.session import build_session
 from ordertide.sinks.connector import Connector
+from ordertide.sinks.search import index_lines
 from ordertide.sinks.topics import BrokerTopics
 from ordertide.sources.broker import BrokerLog
-from ordertide.sources.stored import LOG_SCHEMAS, SCHEMAS, StoredLog
+from ordertide.sources.stored import LOG_SCHEMAS, SCHEMAS, StoredLog, read_lines
 from ordertide.sources.subscription import ALL_TOPICS, Start, Subscription
-from ordertide.streaming import changes, counters, delivery, extracts, orders, progress, stores, windows
+from ordertide.streaming import changes, counters, delivery, extracts, orders, progress, stores, watermarked, windows
+from ordertide.streaming.job import StreamJob, follow_all
 
 
 class Command(NamedTuple):
@@ -45,7 +47,8 @@ COMMANDS = {
     "insert-count": Command(counters.InsertCounter, "change_log"),
     "insert-window-totals": Command(counters.InsertWindowTotals, "change_log"),
     "table-count": Command(counters.TableCounter, "table_log"),
-    "closed-windows": Command(windows.ClosedWindowCounter, "change_log"),
+    "closed-windows": Command(watermarked.ClosedWindowCounter, "change_log"),
+    "closed-window-totals": Command(watermarked.ClosedWindowTotals, "change_log"),
     "on-time-windows": Command(windows.OnTimeCounter, "change_log"),
     "sampled-clock-counts": Command(windows.SampledClockCounter, "change_log"),
     "idle-expiry-totals": Command(windows.IdleExpiryTotals, "change_log"),
@@ -128,6 +131,8 @@ def build_parser() -> argparse.ArgumentParser:
     report_parsers = reports.add_subparsers(dest="name", required=True, metavar="REPORT")
     for name, plan in plans.by_name().items():
         _add_report_options(_described_parser(report_parsers, name, plan), plan)
+
+    _add_index_options(modes.add_parser("index", help="turn comma-separated lines into search documents"))
     return parser
 
 
@@ -150,6 +155,18 @@ def _add_report_options(parser: argparse.ArgumentParser, plan: Callable) -> None
     parser.set_defaults(execute=execute)
 
 
+def _add_index_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("name", metavar="INDEX")
+    parser.add_argument("--lines", required=True, metavar="PATH", help="text files")
+    parser.add_argument("--folder", required=True, help="where the bulk-load files go")
+    parser.add_argument("--clock-ms", type=int, default=time.time_ns() // 1_000_000, help="default: now")
+
+    def execute(spark: SparkSession, args: argparse.Namespace) -> None:
+        index_lines(read_lines(spark, args.lines), args.name, args.clock_ms, args.folder)
+
+    parser.set_defaults(execute=execute)
+
+
 def _add_job_options(parser: argparse.ArgumentParser, command: Command) -> None:
     _add_source_options(parser, command.table)
     parser.add_argument("--live", action="store_true", help="keep running instead of ending when caught up")
@@ -168,9 +185,7 @@ def _add_job_options(parser: argparse.ArgumentParser, command: Command) -> None:
 
     def execute(spark: SparkSession, args: argparse.Namespace) -> None:
         values = {name: getattr(args, name) for name in own}
-        job = command.job(spark, **values, **command.fixed, **_connections(spark, args))
-        for query in _start(job, args):
-            query.awaitTermination()
+        _run(command.job(spark, **values, **command.fixed, **_connections(spark, args)), args)
 
     parser.set_defaults(execute=execute)
 
@@ -224,17 +239,18 @@ def _connections(spark: SparkSession, args: argparse.Namespace) -> dict:
     return fields
 
 
-def _start(job, args: argparse.Namespace) -> list[StreamingQuery]:
+def _run(job: StreamJob | progress.TopicCounters, args: argparse.Namespace) -> None:
     log, start = _log(job.spark, args, args.table, args.source), _start_position(job.spark, args)
     if isinstance(job, progress.TopicCounters):
-        return job.start(log, Subscription(args.topics).topic_list, start, args.live)
+        follow_all(job.start(log, Subscription(args.topics).topic_list, start, args.live))
+        return
     stream = log.stream(_subscription(args), start, job.home)
     if isinstance(job, progress.ProgressTracker):
         stream = progress.named_positions({args.table: stream})
     if isinstance(job, orders.OrderLinkMatcher):
         links = _log(job.spark, args, "relation_log", args.links)
         stream = orders.orders_and_links(stream, links.stream(ALL_TOPICS if args.source else Subscription(args.links)))
-    return [job.start(stream, args.live)]
+    job.follow(job.start(stream, args.live))
 
 
 def _log(spark: SparkSession, args: argparse.Namespace, table: str, path: str) -> StoredLog | BrokerLog:
@@ -246,6 +262,8 @@ def _log(spark: SparkSession, args: argparse.Namespace, table: str, path: str) -
 
 def _subscription(args: argparse.Namespace) -> Subscription:
     chosen = args.topics, args.pattern, args.partitions
+    if not any(chosen) and hasattr(args, "partition_id"):
+        return Subscription(partitions={args.topic: [args.partition_id]})
     return Subscription(*chosen) if any(chosen) or args.source is None else ALL_TOPICS
 
 

@@ -68,7 +68,8 @@ def time_label(ts: Column | str, pattern: str, zone: str = LOCAL_ZONE) -> Column
     ``date_format`` only knows the session's zone, and shifting the instant first goes wrong around
     that zone's clock changes. The CSV formatter takes a zone of its own.
     """
-    return F.to_csv(F.struct(ts), {"timestampFormat": pattern, "timeZone": zone, "sep": "\t"})
+    label = F.to_csv(F.struct(ts), {"timestampFormat": pattern, "timeZone": zone, "sep": "\t"})
+    return F.when(F.isnotnull(ts), label)
 
 
 def shifted(ts: Column | str, by: timedelta) -> Column:

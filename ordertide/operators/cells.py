@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.text import string_or_null_literal
-from ordertide.operators.keyed import last_per_key
+from ordertide.operators.keyed import aggregate, last_per_key
 from ordertide.operators.ordered import group_size, in_order, last_before, row_number
 from ordertide.operators.skew import lookup_join, measured
 
@@ -112,6 +112,16 @@ def with_range_id(cells: DataFrame, split_points: Sequence[str]) -> DataFrame:
     return cells.withColumn("range_id", F.size(F.filter(points, lambda at: at <= F.col("row_key"))))
 
 
+def key_range_balance(puts: DataFrame, split_points: Sequence[str]) -> DataFrame:
+    """Per key range that has any, its row keys and puts, and its share of all puts."""
+    rows = aggregate(puts.select("row_key", "put_id").distinct(), ["row_key"], put_cnt="count(*)")
+    placed = with_range_id(rows, split_points)
+    ranges = aggregate(placed, ["range_id"], key_cnt="count(*)", put_cnt="sum(put_cnt)")
+    store = aggregate(ranges, [], ranges="collect_list(struct(*))", all_puts="sum(put_cnt)")
+    with_total = store.selectExpr("all_puts", "inline(ranges)")
+    return with_total.selectExpr(*ranges.columns, "put_cnt / all_puts AS put_share")
+
+
 def balanced_split_points(puts: DataFrame, ranges: int = 8) -> DataFrame:
     """The row keys that cut each store into ``ranges`` ranges with equal numbers of keys."""
     keys = in_order(puts.select("row_key", "store_name").distinct(), ["store_name"], ["row_key"])

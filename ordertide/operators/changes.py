@@ -277,6 +277,31 @@ def before_image_breaks(log: DataFrame) -> DataFrame:
     )
 
 
+def dictionary_check(log: DataFrame, dictionary: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Every column that the records carry, beside its dictionary entry if it has one.
+
+    ``misfit_cnt`` counts the new images that cannot be read as the listed type.
+    """
+    keys = ["table_name", "column_index"]
+    decoded = records(log, ["ts"], ["table_name", "key_columns", "value_columns"])
+    columns = decoded.withColumn("c", F.explode(F.concat("key_columns", "value_columns"))).selectExpr(
+        "table_name", "ts", "c.index AS column_index", f"{image('c', 'new')} AS text"
+    )
+    data_type, text = F.col("data_type"), F.col("text")
+    fits = (
+        F.when(data_type == "integer", text.rlike(r"\A-?[0-9]+\z"))
+        .when(data_type == "decimal", text.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"))
+        .when(data_type == "time", text.isNull() | parse_local_time(text, zone).isNotNull())
+    )
+    return aggregate(
+        lookup_join(columns, dictionary, keys).withColumn("fits", fits),
+        [*keys, "column_name", "data_type"],
+        seen_cnt="count(*)",
+        misfit_cnt="count_if(NOT fits)",
+        first_ts="min(ts)",
+    )
+
+
 def with_column_names(screened: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add ``column_names``: the dictionary's map from index to name for each record's table."""
     names = "map_from_entries(collect_list(struct(column_index, column_name)))"

@@ -43,10 +43,12 @@ def day_profiles(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 def fit_centres(profiles: DataFrame, clusters: int) -> Centres:
     """The mean profile of each cluster; fewer than ``clusters`` only for lack of distinct profiles."""
     centres = _seed_centres(profiles, clusters)
+    wanted = len(centres)
     while centres:
         placed = assign_clusters(profiles, centres)
         moved = [row.centre for row in sorted(mean_profiles(placed).collect())]
-        if len(moved) < len(centres):
+        if len(moved) < wanted:
+            # A cluster has lost all its members, and starts again at the worst-served profile.
             moved.append(placed.selectExpr("max((distance, profile)).profile").first()[0])
         elif np.abs(np.subtract(moved, centres)).max() < _SETTLED:
             break

@@ -72,7 +72,7 @@ def fit_rhythm(counts: DataFrame, until: datetime, zone: str = LOCAL_ZONE) -> Da
 
     It is the product of a recent daily level, a weekday factor and the hour's share of a day. The
     first two are medians, so neither a holiday nor a one-day peak carries into the forecast.
-    ``flat_cnt`` is the plain hourly mean, to judge the model against.
+    ``flat_cnt`` is the plain hourly mean, to compare the model with.
     """
     end = hour_number(until)
     past = counts.where(f"hour_no < {end}")

@@ -31,9 +31,13 @@ def absorb(summary: DataFrame, counts: DataFrame, counters: int) -> DataFrame:
     seen = summary.agg(F.max("total_cnt").alias("cnt")).union(counts.agg(F.sum("cnt")))
     merged = counts.unionByName(summary.drop("total_cnt"))
     leaders = aggregate(merged, SOURCE_ROW, cnt="sum(cnt)").orderBy(F.desc("cnt"), *SOURCE_ROW)
-    everyone = "ORDER BY cnt DESC ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    surplus = f"coalesce(nth_value(cnt, {counters + 1}) OVER ({everyone}), 0)"
-    reduced = leaders.limit(counters + 1).selectExpr(*SOURCE_ROW, f"cnt - {surplus} AS cnt")
+    kept = aggregate(
+        leaders.limit(counters + 1),
+        [],
+        entries=f"collect_list(struct({', '.join(SOURCE_ROW)}, cnt))",
+        surplus=f"if(count(*) > {counters}, min(cnt), 0)",
+    )
+    reduced = kept.selectExpr("surplus", "inline(entries)").selectExpr(*SOURCE_ROW, "cnt - surplus AS cnt")
     return reduced.withColumn("total_cnt", seen.agg(F.sum("cnt")).scalar())
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ordertide.functions.keys import MESSAGE, PARTITION
 from ordertide.functions.time import LOCAL_ZONE, local_date
 from ordertide.operators.keyed import aggregate, last_per_key
-from ordertide.operators.skew import lookup_join, measured
+from ordertide.operators.skew import lookup_join, measured, pruned_to
 
 EARLIEST, LATEST = "earliest", "latest"
 _IN_RANGE = "next_offset BETWEEN first_offset AND end_offset"
@@ -36,8 +36,9 @@ def check_start_time(moment: datetime) -> datetime:
 
 
 def in_partitions(log: DataFrame, partitions: DataFrame) -> DataFrame:
-    """The messages of the partitions that a table lists."""
-    return lookup_join(log, partitions.select(*PARTITION), PARTITION, "left_semi")
+    """The messages of the partitions that a table lists. A short list also prunes the scan."""
+    listed = partitions.select(*PARTITION)
+    return lookup_join(pruned_to(log, listed), listed, PARTITION, "left_semi")
 
 
 def partition_bounds(log: DataFrame) -> DataFrame:

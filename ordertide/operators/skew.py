@@ -15,6 +15,7 @@ from ordertide.workspace import stage
 _SALTED_KEYS = 1_000
 _MOST_PIECES = 10_000
 _SAMPLES_PER_PIECE = 20
+_LISTED_VALUES = 1_000
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -50,6 +51,18 @@ def lookup_join(
     return salted.join(copied, [*keys, "salt"], how).drop("salt")
 
 
+def pruned_to(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``table`` without the files that cannot join ``wanted``, if that has few enough values to list.
+
+    The filters reach the scan. They may let other rows through, so the join must still follow.
+    """
+    values = wanted.distinct().take(_LISTED_VALUES + 1)
+    if len(values) <= _LISTED_VALUES:
+        for name in wanted.columns:
+            table = table.where(F.col(name).isin(list({row[name] for row in values})))
+    return table
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """How many pieces each hot key needs. The sample only steers the layout, never the result."""
     fraction = min(1.0, _SAMPLES_PER_PIECE / HOT_KEY_ROWS.get(rows.sparkSession))

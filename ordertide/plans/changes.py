@@ -78,6 +78,12 @@ def cdc_column_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.column_changes(tables.read("change_log"), tables.read("source_columns"))
 
 
+def cdc_dictionary_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the source dictionary lags: columns that it lacks, and values that do not fit its types."""
+    tables = Tables(spark, tables_dir)
+    return changes.dictionary_check(tables.read("change_log"), tables.read("source_columns"))
+
+
 def trade_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each trade's status periods, rebuilt from its change records."""
     return changes.status_history(Tables(spark, tables_dir).read("change_log"))

@@ -27,11 +27,13 @@ def hourly_volume_forecast(
     start: datetime = FORECAST_START,
     hours: int = 144,
 ) -> DataFrame:
-    """Learn and save each topic's rhythm, then forecast its hourly counts and log the error."""
+    """Learn each topic's rhythm and forecast its hourly counts. The model and its error are saved."""
+    folder = output_folder(spark, out_dir)
     counts = stage(forecast.hourly_counts(Tables(spark, tables_dir).read("change_log")))
-    rhythm = SavedTable(spark, output_folder(spark, out_dir)).save(forecast.fit_rhythm(counts, start))
+    rhythm = SavedTable(spark, f"{folder}/rhythm").save(forecast.fit_rhythm(counts, start))
     ahead = forecast.forecast_hours(counts, rhythm, start, hours)
-    logger.info("mean absolute error %s, flat forecast %s", *forecast.forecast_errors(ahead).first())
+    errors = SavedTable(spark, f"{folder}/errors").save(forecast.forecast_errors(ahead))
+    logger.info("mean absolute error %s, flat forecast %s", *errors.first())
     return ahead.drop("flat_cnt")
 
 

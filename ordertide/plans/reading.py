@@ -13,9 +13,11 @@ from ordertide.operators import decode, offsets
 from ordertide.operators.changes import TRADE_TABLE
 from ordertide.operators.keyed import aggregate
 from ordertide.operators.offsets import EARLIEST, LATEST
+from ordertide.plans.volume import REPLAY_START
 from ordertide.sources.stored import LOG_SCHEMAS, Tables
 from ordertide.sources.subscription import Start, Subscription
 from ordertide.streaming.delivery import Archiver, Delivery, MessageDump, Relay
+from ordertide.streaming.job import follow_all
 from ordertide.streaming.progress import ProgressTracker, named_positions
 from ordertide.workspace import output_folder
 
@@ -60,9 +62,12 @@ def resume_from_committed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def start_from_latest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Join the running log at its end, and deliver only what is appended afterwards."""
-    job = Delivery(spark, output_folder(spark, out_dir))
-    stream = Tables(spark, tables_dir).log("change_log").stream(start=LATE_JOINER, job_folder=job.folder)
-    return job.drain(stream.select(*MESSAGE, "ts"))
+    return _deliver_from(LATE_JOINER, Tables(spark, tables_dir), output_folder(spark, out_dir))
+
+
+def start_from_timestamp(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay each partition from its first message at or after a point in time, stragglers included."""
+    return _deliver_from(Start(time=REPLAY_START), Tables(spark, tables_dir), output_folder(spark, out_dir))
 
 
 def seek_offsets_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,8 +93,7 @@ def dump_messages(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     tables, folder = Tables(spark, tables_dir), output_folder(spark, out_dir)
     body_only = {"change_log": False, "action_log": False, "standard_log": True}
     jobs = {name: MessageDump(spark, f"{folder}/{name}", body_only=form) for name, form in body_only.items()}
-    for query in [job.start(tables.stream(name)) for name, job in jobs.items()]:
-        query.awaitTermination()
+    follow_all([job.start(tables.stream(name)) for name, job in jobs.items()])
     dumps = (job.result().select(F.lit(name).alias("log_name"), "line") for name, job in jobs.items())
     return reduce(DataFrame.unionByName, dumps)
 
@@ -114,3 +118,8 @@ def live_broker_relay(spark: SparkSession, tables_dir: str, out_dir: str | None
     commits = job.drain(reduce(DataFrame.unionByName, streams))
     published = aggregate(job.sink.read(), [*PARTITION, "out_topic"], published_cnt="count(*)")
     return commits.join(published, PARTITION).select(*commits.columns, "out_topic", "published_cnt")
+
+
+def _deliver_from(start: Start, tables: Tables, folder: str) -> DataFrame:
+    stream = tables.log("change_log").stream(start=start, job_folder=folder)
+    return Delivery(tables.spark, folder).drain(stream.select(*MESSAGE, "ts"))

@@ -1,6 +1,6 @@
 """Subscriptions, starting points and progress in DuckDB SQL."""
 
-from ordertide.plans.volume_sql import TIMED_LOG
+from ordertide.plans.volume_sql import REPLAYED_LOG, TIMED_LOG
 from ordertide.sources.stored import LOG_SCHEMAS
 
 _POSITIONS = """
@@ -62,6 +62,11 @@ QUALIFY (msg_offset > max(if(arrived_at < TIMESTAMPTZ '2020-02-01 00:00:00+08',
                       OVER (PARTITION BY topic, partition_id)) IS NOT FALSE
 """
 
+START_FROM_TIMESTAMP = f"""
+WITH {TIMED_LOG}, {REPLAYED_LOG}
+SELECT topic, partition_id, msg_offset, ts FROM replayed
+"""
+
 SEEK_OFFSETS_BY_DAY = f"""
 WITH {TIMED_LOG},
 asked AS (

@@ -50,7 +50,7 @@ def relation_link_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def outer_order_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the reverse index, from an external order to all trades now linked to it."""
     index = relations.outer_order_index(_current_links(spark, tables_dir))
-    by_order = index.sortWithinPartitions("outer_order_id", "trade_id")
+    by_order = index.orderBy("outer_order_id", "trade_id")
     return SavedTable(spark, output_folder(spark, out_dir)).save(by_order)
 
 

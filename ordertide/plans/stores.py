@@ -6,10 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.operators import cells, decode
+from ordertide.operators import cells
 from ordertide.operators.relations import RELATION_STORE
 from ordertide.sinks import cells as cell_sinks
-from ordertide.sinks.search import write_documents
+from ordertide.sinks.search import index_lines
 from ordertide.sinks.tables import SavedTable
 from ordertide.sources.stored import Tables
 from ordertide.streaming.stores import CellUpserter
@@ -56,6 +56,14 @@ def write_key_ranges(
     return cell_sinks.write_key_ranges(visible, split_points, output_folder(spark, out_dir))
 
 
+def key_range_balance(
+    spark: SparkSession, tables_dir: str, split_points: Sequence[str] = SPLIT_POINTS
+) -> DataFrame:
+    """How evenly the split points spread the relation store's keys and writes, which shows hot ranges."""
+    puts = Tables(spark, tables_dir).read("cell_puts")
+    return cells.key_range_balance(puts.where(puts.store_name == RELATION_STORE), split_points)
+
+
 def balanced_split_points(spark: SparkSession, tables_dir: str, ranges: int = 8) -> DataFrame:
     """The split points that cut each keyed store into ranges with equal numbers of row keys."""
     return cells.balanced_split_points(Tables(spark, tables_dir).read("cell_puts"), ranges)
@@ -68,12 +76,6 @@ def index_token_documents(
     index: str = "tokens",
     clock_ms: int = TOKEN_CLOCK_MS,
 ) -> DataFrame:
-    """Turn comma-separated lines into search documents and write their bulk-load files.
-
-    The ids of null lines are saved under ``null_lines``.
-    """
-    lines, folder = Tables(spark, tables_dir).read("token_lines"), output_folder(spark, out_dir)
-    SavedTable(spark, f"{folder}/null_lines").save(lines.where("line IS NULL"))
-    documents = decode.token_documents(lines, clock_ms)
-    write_documents(documents, index, f"{folder}/bulk")
-    return documents
+    """Turn comma-separated lines into search documents and write their bulk-load files."""
+    lines = Tables(spark, tables_dir).read("token_lines")
+    return index_lines(lines, index, clock_ms, output_folder(spark, out_dir))

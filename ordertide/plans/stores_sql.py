@@ -2,6 +2,8 @@
 
 from ordertide.plans.volume_sql import VISIBLE_PUTS
 
+_RANGE_ID = "len([split FOR split IN ['10|', '30|', '50|', '70|', '90|'] IF split <= row_key])::INT"
+
 LATEST_CELLS = """
 SELECT store_name, row_key, col_family, qualifier,
        last(cell_value ORDER BY written_at, put_id) AS cell_value,
@@ -34,14 +36,18 @@ FROM visible GROUP BY ALL
 KEY_RANGES = f"""
 WITH {VISIBLE_PUTS},
 ranged AS (
-    SELECT row_key, col_family, qualifier, cell_value,
-           len([split FOR split IN ['10|', '30|', '50|', '70|', '90|'] IF split <= row_key])::INT
-               AS range_id
+    SELECT row_key, col_family, qualifier, cell_value, {_RANGE_ID} AS range_id
     FROM visible WHERE store_name = 'order_relation')
 SELECT *, row_number() OVER (PARTITION BY range_id ORDER BY row_key, col_family, qualifier) AS range_pos
 FROM ranged
 """
 
+KEY_RANGE_BALANCE = f"""
+SELECT {_RANGE_ID} AS range_id, count(DISTINCT row_key) AS key_cnt, count(DISTINCT put_id) AS put_cnt,
+       put_cnt / sum(put_cnt) OVER () AS put_share
+FROM cell_puts WHERE store_name = 'order_relation' GROUP BY 1
+"""
+
 TOKEN_DOCUMENTS = """
 WITH split AS (
     SELECT line_id, if(regexp_full_match(line, ',+'), [],

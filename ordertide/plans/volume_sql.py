@@ -14,7 +14,7 @@ visible AS (
     QUALIFY row_number() OVER (PARTITION BY store_name, row_key, col_family, qualifier
                                ORDER BY written_at DESC, put_id DESC) = 1)"""
 
-_REPLAYED = """
+REPLAYED_LOG = """
 replayed AS (
     SELECT * FROM timed
     QUALIFY msg_offset >= min(if(local_ts >= TIMESTAMP '2020-01-15', msg_offset, NULL))
@@ -42,7 +42,7 @@ FROM timed GROUP BY prefix, local_end
 """
 
 INTRADAY_CURVE = f"""
-WITH {TIMED_LOG}, {_REPLAYED}
+WITH {TIMED_LOG}, {REPLAYED_LOG}
 SELECT DISTINCT prefix || strftime(local_ts, '%Y%m%d') AS row_key,
        strftime(local_end, '%Y%m%d%H%M') AS window_end,
        count(*) OVER (PARTITION BY prefix, local_ts::DATE ORDER BY local_end) AS cnt
@@ -90,7 +90,7 @@ SELECT grain, row_key, arg_max(total, local_end)::BIGINT AS pooled_cnt FROM writ
 """
 
 POOLED_INTRADAY_CURVE = f"""
-WITH {TIMED_LOG}, {_REPLAYED}
+WITH {TIMED_LOG}, {REPLAYED_LOG}
 SELECT strftime(local_end, '%Y%m%d%H%M') AS window_end,
        {_LAST_PREFIX} || strftime(local_ts::DATE, '%Y%m%d') AS row_key,
        (sum(count(*)) OVER (PARTITION BY local_ts::DATE ORDER BY local_end))::BIGINT AS pooled_cnt

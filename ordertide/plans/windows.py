@@ -8,12 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.operators import lateness
 from ordertide.sources.stored import Tables
-from ordertide.streaming.windows import (
-    ClosedWindowCounter,
-    IdleExpiryTotals,
-    OnTimeCounter,
-    SampledClockCounter,
-)
+from ordertide.streaming.watermarked import ClosedWindowCounter, ClosedWindowTotals, late_windows
+from ordertide.streaming.windows import IdleExpiryTotals, OnTimeCounter, SampledClockCounter
 from ordertide.workspace import output_folder
 
 logger = logging.getLogger(__name__)
@@ -26,13 +22,17 @@ def closed_window_counts(spark: SparkSession, tables_dir: str, out_dir: str | No
     log = Tables(spark, tables_dir).log("change_log")
     job = ClosedWindowCounter(spark, output_folder(spark, out_dir))
     query = job.start(log.stream())
-    query.awaitTermination()
-    states = (state for batch in query.recentProgress for state in batch.stateOperators)
-    any_dropped = any(state.numRowsDroppedByWatermark for state in states)
-    logger.info("%d rows were dropped as late", job.dropped_rows(log.read()) if any_dropped else 0)
+    job.follow(query)
+    logger.info("%d rows were dropped as late", job.dropped_rows(log.read()) if late_windows(query) else 0)
     return job.result()
 
 
+def stream_running_total(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream each partition's running total over closed windows, for readers that need final figures."""
+    job = ClosedWindowTotals(spark, output_folder(spark, out_dir))
+    return job.drain(Tables(spark, tables_dir).stream("change_log"))
+
+
 def on_time_window_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream window counts with no slack: what a partition has passed, it no longer counts."""
     job = OnTimeCounter(spark, output_folder(spark, out_dir))

@@ -11,6 +11,12 @@ SELECT topic, partition_id, window_end - INTERVAL 2 MINUTE AS window_start, wind
 FROM windowed WHERE window_end <= (SELECT max(ts) - INTERVAL 120 HOUR FROM change_log) GROUP BY ALL
 """
 
+CLOSED_WINDOW_TOTALS = f"""
+SELECT topic, partition_id, window_end, cnt,
+       (sum(cnt) OVER (PARTITION BY topic, partition_id ORDER BY window_end))::BIGINT AS total
+FROM ({CLOSED_WINDOW_COUNTS})
+"""
+
 ON_TIME_WINDOW_COUNTS = f"""
 WITH {_WINDOWED},
 judged AS (

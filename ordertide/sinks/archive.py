@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from ordertide.functions.time import LOCAL_ZONE, local_day
 from ordertide.operators.keyed import aggregate
 from ordertide.operators.skew import lookup_join, measured
 from ordertide.sinks.tables import gathered_by
-from ordertide.workspace import matching_paths, no_rows
+from ordertide.workspace import append_to, matching_paths, no_rows
 
 _FOLDERS = ["topic", "day"]
 
@@ -35,13 +36,19 @@ class Archive:
         in_order = gathered_by(messages, _FOLDERS).sortWithinPartitions(
             *_FOLDERS, "partition_id", "msg_offset"
         )
-        in_order.write.mode("append").partitionBy(*_FOLDERS).parquet(self.path)
+        append_to(in_order).partitionBy(*_FOLDERS).parquet(self.path)
 
-    def read(self) -> DataFrame:
+    def read(self, days: Sequence[str] | None = None) -> DataFrame:
+        """The whole archive, or some ``yyyy-MM-dd`` days without listing the others."""
         schema = f"{self.schema}, day string"
-        if not self._exists():
+        if days is None:
+            folders = [self.path] if self._exists() else []
+        else:
+            folders = matching_paths(self.spark, f"{self.path}/topic=*/day={{{','.join(days)}}}")
+        if not folders:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path).fillna("", ["topic"])
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*folders).fillna("", ["topic"])
 
     def summary(self) -> DataFrame:
         return aggregate(
@@ -58,7 +65,7 @@ class Archive:
         keys = [*_FOLDERS, "partition_id"]
         ranges = measured(aggregate(dated, keys, least="min(msg_offset)", most="max(msg_offset)"))
         days = ranges.agg(F.collect_set("day")).first()[0]
-        stored = self.read().where(F.col("day").isin(days)).select(*keys, "msg_offset")
+        stored = self.read(days).select(*keys, "msg_offset")
         near = lookup_join(stored, ranges, keys, "inner").where("msg_offset BETWEEN least AND most")
         return near.select(*MESSAGE)
 

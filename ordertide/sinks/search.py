@@ -7,6 +7,18 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.operators.decode import token_documents
+from ordertide.sinks.tables import SavedTable
+from ordertide.workspace import append_to
+
+
+def index_lines(lines: DataFrame, index: str, clock_ms: int, folder: str) -> DataFrame:
+    """Write each line's document under ``folder/bulk``, and list null lines under ``folder/null_lines``."""
+    SavedTable(lines.sparkSession, f"{folder}/null_lines").save(lines.where("line IS NULL"))
+    documents = token_documents(lines, clock_ms)
+    write_documents(documents, index, f"{folder}/bulk")
+    return documents
+
 
 def write_documents(documents: DataFrame, index: str, path: str) -> None:
     """Append each ``doc`` as newline-delimited JSON: an action line without an id, then the source.
@@ -14,4 +26,4 @@ def write_documents(documents: DataFrame, index: str, path: str) -> None:
     The two lines are one row, so no file boundary can fall between them.
     """
     action = json.dumps({"index": {"_index": index}}, separators=(",", ":"))
-    documents.select(F.concat(F.lit(f"{action}\n"), F.to_json("doc"))).write.mode("append").text(path)
+    append_to(documents.select(F.concat(F.lit(f"{action}\n"), F.to_json("doc")))).text(path)

@@ -67,9 +67,6 @@ class AppendTable:
         self._folder_columns = list(folders)
         self._folders = FolderWriter(spark, path)
 
-    def exists(self) -> bool:
-        return bool(self._folders.complete())
-
     def append(self, rows: DataFrame, write_id: str) -> None:
         if not self._folders.complete(write_id):
             self._folders.write(write_id, _parquet_writer(rows, self._folder_columns))
@@ -93,7 +90,8 @@ class MergeTable:
     """A table whose writes are combined by ``merge``, an associative grouping by key.
 
     This stands in for ``MERGE INTO``. A write costs its own size rather than the table's, because
-    rows with the same key are combined when they are read or compacted.
+    rows with the same key are combined when they are read or compacted. Without a ``merge``, all
+    rows are kept.
     """
 
     def __init__(

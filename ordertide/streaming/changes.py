@@ -12,12 +12,10 @@ from ordertide.operators import changes, frequent, mirror
 from ordertide.operators.changes import CHANGE
 from ordertide.operators.keyed import first_per_key
 from ordertide.operators.screening import slimmed
+from ordertide.operators.skew import pruned_to
 from ordertide.sinks.tables import MergeTable
 from ordertide.streaming.job import MergeJob, ScreeningJob, cached
 
-# Up to this many trail files in a batch, the journal is only searched in those.
-_LISTED_TRAIL_FILES = 1_000
-
 
 @dataclass(kw_only=True)
 class TableMirror(ScreeningJob):
@@ -54,7 +52,7 @@ class TableMirror(ScreeningJob):
     def _apply(self, batch: DataFrame, write_id: str) -> None:
         if self.journal.exists():
             message = f"struct({', '.join(MESSAGE)})"
-            known = self._journal_near(batch).selectExpr(
+            known = pruned_to(self.journal.read(), batch.select("trail_seq")).selectExpr(
                 *CHANGE, f"{message} AS known_message", "effect AS known_effect"
             )
             overruling = f"{message} < known_message AND NOT effect <=> known_effect"
@@ -64,13 +62,6 @@ class TableMirror(ScreeningJob):
             batch = batch.join(known, CHANGE, "left_anti")
         self.slots.add(_folded(batch), write_id)
 
-    def _journal_near(self, batch: DataFrame) -> DataFrame:
-        files = batch.select("trail_seq").distinct().take(_LISTED_TRAIL_FILES + 1)
-        journal = self.journal.read()
-        if len(files) > _LISTED_TRAIL_FILES:
-            return journal
-        return journal.where(journal.trail_seq.isin([file.trail_seq for file in files]))
-
 
 @dataclass(kw_only=True)
 class HotRowFinder(MergeJob):

@@ -36,7 +36,7 @@ class Delivery(StreamJob):
         return self.spark.read.parquet(self.path("delivered"))
 
     def drain(self, stream: DataFrame) -> DataFrame:
-        self.start(stream).awaitTermination()
+        self.follow(self.start(stream))
         return self.spark.read.schema(stream.schema).parquet(self.path("delivered"))
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import KW_ONLY, dataclass
 from datetime import timedelta
@@ -18,7 +18,7 @@ from ordertide.operators.screening import fail_on_rejects, rejects, usable
 from ordertide.sinks.cells import CellStores
 from ordertide.sinks.connector import Connector
 from ordertide.sinks.quarantine import Quarantine
-from ordertide.workspace import staging_scope
+from ordertide.workspace import stage, staging_scope
 
 
 @dataclass
@@ -48,9 +48,13 @@ class StreamJob(ABC):
 
     def drain(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, and return the result."""
-        self.start(stream).awaitTermination()
+        self.follow(self.start(stream))
         return self.result()
 
+    def follow(self, query: StreamingQuery) -> None:
+        """Wait until the job's query ends, and raise its error if it failed."""
+        query.awaitTermination()
+
     @property
     def home(self) -> str:
         """The folder of this reader's progress and output."""
@@ -65,6 +69,9 @@ class MergeJob(StreamJob):
     """A job that reduces each batch with ordinary DataFrame code and merges it into tables."""
 
     output_mode: ClassVar[str] = "append"
+    # Whether ``prepare`` keeps Spark state. That is only saved if each batch is read to its end,
+    # even a replayed one, so such batches are staged before they are merged.
+    aggregates: ClassVar[bool] = False
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -79,7 +86,7 @@ class MergeJob(StreamJob):
             # The query id lasts as long as the checkpoint does, and batch ids count within it.
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             with staging_scope(self.spark):
-                self.merge(batch, f"{query_id}_{batch_id}")
+                self.merge(stage(batch) if self.aggregates else batch, f"{query_id}_{batch_id}")
 
         return self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(handle)
 
@@ -116,6 +123,17 @@ class StoreJob(MergeJob):
         return CellStores(self.spark, self.path("stores"), self.forward)
 
 
+def follow_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for several queries. If one fails, stop the others and raise its error."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several writes. Their lineage stays, so lost blocks are computed again."""

@@ -69,9 +69,9 @@ class OrderLinkMatcher(MergeJob):
     reach: timedelta = timedelta(minutes=30)
 
     @cached_property
-    def seen(self) -> AppendTable:
+    def seen(self) -> MergeTable:
         """Each order and link message once. Orders have no ``sys_code``."""
-        return AppendTable(self.spark, self.path("seen"), f"{_POSITION}, trade_id string, sys_code string")
+        return MergeTable(self.spark, self.path("seen"), f"{_POSITION}, trade_id string, sys_code string")
 
     @cached_property
     def pairs(self) -> AppendTable:
@@ -85,10 +85,10 @@ class OrderLinkMatcher(MergeJob):
     def merge(self, batch: DataFrame, write_id: str) -> None:
         with cached(batch):
             earlier = stored_since(self.seen, batch.select(shifted("ts", -self.reach).alias("ts")), "ts")
-            with cached(batch.subtract(earlier)) as fresh:
+            with cached(batch.distinct().subtract(earlier)) as fresh:
                 # The pairs go first: they need the table as it was before this batch.
                 self.pairs.append(self._new_pairs(fresh, earlier), write_id)
-                self.seen.append(fresh, write_id)
+                self.seen.add(fresh, write_id)
 
     def result(self) -> DataFrame:
         """All pairs, and one row without a link for each order that has none so far."""

@@ -21,7 +21,7 @@ from ordertide.sinks.tables import KeyedTable
 from ordertide.sources.broker import BrokerLog
 from ordertide.sources.stored import StoredLog
 from ordertide.sources.subscription import FROM_THE_BEGINNING, Start, Subscription
-from ordertide.streaming.job import MergeJob
+from ordertide.streaming.job import MergeJob, follow_all
 from ordertide.workspace import matching_paths, no_rows
 
 _KEYS = ["log_name", *PARTITION]
@@ -40,6 +40,7 @@ class ProgressTracker(MergeJob):
     """Publish how far each partition of some ``named_positions`` has been read."""
 
     output_mode = "update"
+    aggregates = True
 
     @cached_property
     def progress(self) -> KeyedTable:
@@ -49,11 +50,7 @@ class ProgressTracker(MergeJob):
         return consumed_offsets(stream, _KEYS)
 
     def merge(self, batch: DataFrame, write_id: str) -> None:
-        if self.progress.has(write_id):
-            # Spark only saves a batch's state if the batch is read to its end.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.progress.add(batch, write_id)
+        self.progress.add(batch, write_id)
 
     def result(self) -> DataFrame:
         return self.progress.read()
@@ -90,8 +87,7 @@ class TopicCounters:
     def drain(
         self, log: StoredLog | BrokerLog, topics: Sequence[str], start: Start = FROM_THE_BEGINNING
     ) -> DataFrame:
-        for query in self.start(log, topics, start):
-            query.awaitTermination()
+        follow_all(self.start(log, topics, start))
         return self.result()
 
     def result(self) -> DataFrame:

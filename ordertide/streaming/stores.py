@@ -14,7 +14,7 @@ from ordertide.operators import cells, relations
 from ordertide.operators.keyed import aggregate
 from ordertide.operators.screening import slimmed
 from ordertide.sinks.cells import message_version, put_version
-from ordertide.sinks.tables import AppendTable, MergeTable
+from ordertide.sinks.tables import MergeTable
 from ordertide.streaming.job import MergeJob, ScreeningJob, StoreJob, cached
 from ordertide.streaming.state import stored_since
 
@@ -67,10 +67,10 @@ class RelationBatches(MergeJob):
     window: timedelta = WRITE_INTERVAL
 
     @cached_property
-    def puts(self) -> AppendTable:
+    def puts(self) -> MergeTable:
         members = ", ".join(f"{name} string" for name in relations.LINK_COLUMNS)
         position = "ts timestamp, topic string, partition_id int, msg_offset bigint"
-        return AppendTable(self.spark, self.path("puts"), f"{position}, {members}, batch_end timestamp")
+        return MergeTable(self.spark, self.path("puts"), f"{position}, {members}, batch_end timestamp")
 
     @cached_property
     def ledger(self) -> MergeTable:
@@ -85,7 +85,7 @@ class RelationBatches(MergeJob):
         with cached(batch):
             # The ledger goes first: it counts the keys that the puts do not hold yet.
             self.ledger.add(self._ledger_entries(batch), write_id)
-            self.puts.append(relations.accepted_links(batch, "batch_end"), write_id)
+            self.puts.add(relations.accepted_links(batch, "batch_end"), write_id)
 
     def result(self) -> DataFrame:
         return self.ledger.read()

@@ -1,4 +1,4 @@
-"""Window counters that have a notion of lateness or expiry."""
+"""Counters whose rule for lateness or expiry is not that of Spark's watermark."""
 
 from __future__ import annotations
 
@@ -8,60 +8,19 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from ordertide.functions.keys import MESSAGE, PARTITION, PARTITION_TYPES
-from ordertide.functions.time import COUNT_WINDOW, interval_text, local_bucket, shifted
+from ordertide.functions.time import COUNT_WINDOW, local_bucket, shifted
 from ordertide.operators import counters, health, lateness
 from ordertide.operators.keyed import aggregate
 from ordertide.sinks.tables import AppendTable, MergeTable
-from ordertide.streaming.job import MergeJob, StreamJob, cached
+from ordertide.streaming.job import MergeJob, cached
 from ordertide.streaming.state import RunningSeries, stored_since
 
 _PARTITION_COLUMNS = "topic string, partition_id int"
 _RUN = f"{_PARTITION_COLUMNS}, first_at timestamp, last_at timestamp, total bigint"
 
 
-def closed_window_counts(stream: DataFrame, window: timedelta, delay: timedelta) -> DataFrame:
-    """Counts per partition and window under a watermark; in append mode each is emitted once."""
-    timed = stream.select(*PARTITION, "ts").withWatermark("ts", interval_text(delay))
-    counts = aggregate(timed, [*PARTITION, F.window("ts", interval_text(window))], cnt="count(*)")
-    return counts.selectExpr(
-        *PARTITION, "window.start AS window_start", "window.end AS window_end", "cnt"
-    )
-
-
-@dataclass(kw_only=True)
-class ClosedWindowCounter(StreamJob):
-    """Append each partition's window count once, when event time is ``delay`` past the window.
-
-    Spark then releases the window's state and drops any later message for it.
-    """
-
-    window: timedelta = COUNT_WINDOW
-    delay: timedelta = timedelta(days=5)
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        counts = closed_window_counts(stream, self.window, self.delay)
-        return counts.writeStream.format("parquet").option("path", self.path("windows"))
-
-    def result(self) -> DataFrame:
-        schema = f"{_PARTITION_COLUMNS}, window_start timestamp, window_end timestamp, cnt bigint"
-        return self.spark.read.schema(schema).parquet(self.path("windows"))
-
-    def dropped_rows(self, log: DataFrame) -> int:
-        """How many rows of ``log``, which is all that the job has read, were dropped as late.
-
-        Spark's ``numRowsDroppedByWatermark`` only tells whether any were: it is taken after partial
-        aggregation, so it counts all late rows of one window as one.
-        """
-        windows = counters.window_counts(log, [], self.window)
-        watermark = log.agg(shifted(F.max("ts"), -self.delay)).scalar()
-        due = windows.where(F.col("window_end") <= watermark).select("cnt")
-        balance = due.union(self.result().selectExpr("-cnt"))
-        return balance.selectExpr("coalesce(sum(cnt), 0)").first()[0]
-
-
 @dataclass(kw_only=True)
 class OnTimeCounter(MergeJob):
     """Count, per window, the messages that came before and after their partition had passed it."""

@@ -58,6 +58,15 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet().limit(0)
 
 
+def append_to(rows: DataFrame) -> DataFrameWriter:
+    """An appending writer that cannot publish the task output left behind by a crashed application.
+
+    Hadoop commits whatever it finds in the folder of its attempt number, which Spark leaves at 0.
+    """
+    attempt = uuid.uuid4().int % 2**31
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern."""
     file_system, path = _locate(spark, pattern)

@@ -21,6 +21,10 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        # The tests are many short jobs, which the quick compiler alone serves best.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",

@@ -138,7 +138,12 @@ class _Maker(random.Random):
         ]
 
     def source_columns(self):
-        return [("ORD.TRADE_HEAD", 0, "TRADE_ID", "text", True), ("ORD.TRADE_HEAD", 5, "STATUS", "text", False)]
+        return [
+            ("ORD.TRADE_HEAD", 0, "TRADE_ID", "integer", True),
+            ("ORD.TRADE_HEAD", 5, "STATUS", "text", False),
+            ("ORD.STOCK", 1, "COUNTED_AT", "time", False),
+            ("ORD.STOCK", 5, "PRICE", "decimal", False),
+        ]
 
     def _time(self) -> datetime:
         return local_instant(f"2020-{self.choice(_DAYS)}") + timedelta(milliseconds=self.choice(_MILLIS))
@@ -196,7 +201,8 @@ class _Maker(random.Random):
                 written = self.choice([value] * 20 + [self.choice(_ODD_VALUES)])
                 spelled = self.choice([name] * 20 + [f"\\u{ord(name[0]):04x}{name[1:]}"])
                 parts.append(f'"{spelled}"{self.choice([":", ":", " : "])}{written}')
-        return self.choice(["{%s}", "{%s}", " {\n%s }\t"]) % self.choice([",", " , "]).join(self.sample(parts, len(parts)))
+        braces, comma = self.choice(["{%s}", "{%s}", " {\n%s }\t"]), self.choice([",", " , "])
+        return braces % comma.join(self.sample(parts, len(parts)))
 
     def _body(self, members: dict[str, str]) -> str | None:
         text = self._object(members)

@@ -1,12 +1,15 @@
 """The change-log plans against brute-force versions."""
 
+import re
 from collections import Counter
 from itertools import pairwise
 
 from ordertide.functions import cdc
 from ordertide.plans import changes, health
+from ordertide.streaming.changes import TableMirror
 from tests.support import plain, wire
 from tests.support.compare import assert_rows
+from tests.support.feeds import GrowingLog, change
 from tests.support.plain import day, grouped, image, message, row_id
 
 TRADES = "ORD.TRADE_HEAD"
@@ -149,6 +152,26 @@ def test_column_changes(spark, tables):
     assert_rows(changes.cdc_column_changes(spark, tables), expected)
 
 
+def test_columns_are_checked_against_the_dictionary(spark, tables):
+    types = {(c.table_name, c.column_index): c.data_type for c in plain.table(tables, "source_columns")}
+    fits = {
+        "integer": re.compile("-?[0-9]+").fullmatch,
+        "decimal": re.compile(r"-?[0-9]+(\.[0-9]+)?").fullmatch,
+        "time": plain.local_time,
+    }
+    uses = {}
+    for record in plain.records(tables):
+        for column in record.key_columns + record.value_columns:
+            uses.setdefault((record.table_name, column["index"]), []).append((record.ts, image(column, "new")))
+    names, expected = column_names(tables), []
+    for key, seen in uses.items():
+        times, texts = zip(*seen)
+        test = fits.get(types.get(key), lambda text: True)
+        misfits = sum(text is not None and not test(text) for text in texts)
+        expected.append((*key, names.get(key), types.get(key), len(seen), misfits, min(times)))
+    assert_rows(changes.cdc_dictionary_check(spark, tables), expected)
+
+
 def test_status_history(spark, tables):
     histories = {}
     for change in plain.changes(tables):
@@ -191,6 +214,21 @@ def test_mirror_equals_applying_changes_in_trail_order(spark, tables):
     assert_rows(changes.cdc_current_rows(spark, tables), [(*key, *row) for key, row in mirror.items()])
 
 
+def test_the_mirror_merges_late_changes_without_reviving_a_row(spark, tmp_path):
+    def row_change(offset, position, operation, key, **values):
+        columns = [wire.column(int(name[1:]), new=value) for name, value in values.items()]
+        fields = {"key_columns": [wire.column(0, new=key)], "value_columns": columns}
+        body = wire.encode(cdc.RECORD, trail_rba=position, operation_type=operation, **fields)
+        return change(offset, "2020-01-15", body)
+
+    log = GrowingLog(spark, tmp_path, maxFilesPerTrigger="1")
+    log.add([row_change(0, 30, cdc.DELETE, "gone"), row_change(1, 40, cdc.UPDATE, "kept", c1="new")])
+    log.add([row_change(2, 10, cdc.INSERT, "gone", c1="x"), row_change(3, 20, cdc.INSERT, "kept", c1="old", c2=None)])
+    log.add([row_change(4, 40, cdc.UPDATE, "kept", c3="only in the resent copy")])
+    mirror = TableMirror(spark, f"{tmp_path}/job").drain(log.stream())
+    assert_rows(mirror.select("row_id", "column_values", "trail_rba"), [("kept", {1: "new", 2: None}, 40)])
+
+
 def test_hot_rows_are_within_their_bounds(spark, tables):
     true = Counter((r.source, r.table_name, row_id(r)) for r in plain.records(tables) if r.key_columns)
     total = true.total()

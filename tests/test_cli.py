@@ -49,11 +49,31 @@ def test_a_job_starts_from_a_groups_commits(spark, tmp_path):
     assert_rows(Delivery(spark, f"{tmp_path}/job").result().select("msg_offset"), [(2,), (3,)])
 
 
+@pytest.mark.parametrize(
+    ("command", "output"),
+    [
+        ("match-orders --source {0}/standard_log.parquet --links {0}/relation_log.parquet", "pairs"),
+        ("republish-inserts --source {0}/change_log.parquet --dictionary {0}/source_columns.parquet", "topics"),
+        ("count-topics --source {0}/change_log.parquet --topics crm02", "topic-crm02/progress"),
+    ],
+)
+def test_jobs_with_more_than_one_input_are_wired_up(spark, odd_tables, tmp_path, command, output):
+    run(f"run {command.format(odd_tables)} --folder {tmp_path}")
+    assert not spark.read.parquet(f"{tmp_path}/{output}").isEmpty()
+
+
 def test_a_report_writes_its_result(spark, odd_tables, tmp_path):
     run(f"report balanced_split_points --tables-dir {odd_tables} --ranges 2 --result {tmp_path}/result")
     assert {row.split_no for row in spark.read.parquet(f"{tmp_path}/result").collect()} == {1}
 
 
+def test_text_lines_become_bulk_load_files(spark, tmp_path):
+    (tmp_path / "lines.txt").write_text("a,b\n")
+    run(f"index tags --lines {tmp_path}/lines.txt --folder {tmp_path} --clock-ms 7")
+    (written,) = tmp_path.glob("bulk/*.txt")
+    assert written.read_text() == '{"index":{"_index":"tags"}}\n{"a":"a7","b":"b7"}\n'
+
+
 @pytest.mark.parametrize("options", ["--topics a --pattern a", "--every soon", "--partitions a", "--from-edge middle"])
 def test_bad_options_are_refused(options):
     with pytest.raises(SystemExit):
@@ -61,4 +81,5 @@ def test_bad_options_are_refused(options):
 
 
 def test_durations():
-    assert [cli.duration(text) for text in ("200ms", "2m", "7d")] == [timedelta(0, 0.2), timedelta(0, 120), timedelta(7)]
+    assert cli.duration("200ms") == timedelta(milliseconds=200)
+    assert cli.duration("2m") == timedelta(minutes=2)

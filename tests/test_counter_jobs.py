@@ -10,7 +10,8 @@ from ordertide.operators import counters
 from ordertide.operators.counters import DAY, HOUR
 from ordertide.sinks.connector import Connector
 from ordertide.streaming.counters import BucketCounter, InsertCounter, IntradayCurve, LifetimeCounter, TableCounter
-from ordertide.streaming.windows import ClosedWindowCounter, IdleExpiryTotals, SampledClockCounter
+from ordertide.streaming.watermarked import ClosedWindowCounter
+from ordertide.streaming.windows import IdleExpiryTotals, SampledClockCounter
 from tests.support import wire
 from tests.support.compare import assert_rows
 from tests.support.feeds import GrowingLog, change
@@ -130,12 +131,13 @@ def test_a_strict_job_stops_at_a_malformed_message(spark, tmp_path):
         TableCounter(spark, f"{tmp_path}/job", strict=True).drain(log.stream())
 
 
-def test_closed_windows_are_final_and_late_rows_are_counted(spark, log, tmp_path):
+def test_closed_windows_are_final_and_late_rows_are_counted(spark, log, tmp_path, caplog):
     for seconds in ([10, 20], [130], [30, 250], [40, 41, 245], [1000]):
         log.add([change(second, NEW_YEAR + timedelta(seconds=second)) for second in seconds])
     job = ClosedWindowCounter(spark, f"{tmp_path}/job", delay=timedelta(0))
     query = job.start(log.stream())
-    query.awaitTermination()
+    job.follow(query)
+    assert caplog.messages == ["batch 3 dropped late rows for 1 closed windows"]
     closed = [(NEW_YEAR + timedelta(minutes=minutes), cnt) for minutes, cnt in ((2, 3), (4, 1), (6, 2))]
     assert_rows(job.result().select("window_end", "cnt"), closed)
     assert job.dropped_rows(log.read()) == 2

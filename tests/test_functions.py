@@ -64,8 +64,12 @@ def test_only_exact_and_real_times_parse(spark):
 
 
 def test_a_window_holds_its_start_but_not_its_end(spark):
-    ends = {"2020-01-15 10:00": "2020-01-15 10:02", "2020-01-15 09:59:59.999": "2020-01-15 10:00", "1960-01-01 00:01": "1960-01-01 00:02"}
-    assert_maps(spark, "timestamp", time.window_end("value"), {local_instant(a): local_instant(b) for a, b in ends.items()})
+    ends = {
+        local_instant("2020-01-15 10:00"): local_instant("2020-01-15 10:02"),
+        local_instant("2020-01-15 09:59:59.999"): local_instant("2020-01-15 10:00"),
+        local_instant("1960-01-01 00:01"): local_instant("1960-01-01 00:02"),
+    }
+    assert_maps(spark, "timestamp", time.window_end("value"), ends)
     with pytest.raises(ValueError, match="positive length"):
         time.window_end("value", timedelta(0))
 

@@ -1,4 +1,4 @@
-"""The plans whose result is open, judged by the properties that make them useful."""
+"""The plans whose result is open, checked for the properties that make them useful."""
 
 import math
 from collections import Counter
@@ -42,14 +42,16 @@ def test_the_forecast_beats_a_flat_one_on_held_out_days(spark, data_dir, tmp_pat
     assert_rows([row[:3] for row in rows], [(*key, actual[key]) for key in hours])
     error = sum(abs(row.actual_cnt - row.predicted_cnt) for row in rows)
     assert error <= 0.9 * sum(abs(row.actual_cnt - trained[row.topic] / trained_hours) for row in rows)
-    assert SavedTable(spark, str(tmp_path)).read().count() == len(trained) * 7 * 24
+    assert SavedTable(spark, f"{tmp_path}/rhythm").read().count() == len(trained) * 7 * 24
+    assert SavedTable(spark, f"{tmp_path}/errors").read().first().model_error == pytest.approx(error / len(rows))
 
 
 def test_later_rows_never_influence_the_forecast(spark, odd_tables, tmp_path):
     earlier = (tuple(vars(row).values()) for row in plain.table(odd_tables, "change_log") if row.ts < FORECAST_START)
     write_table(tmp_path / "change_log.parquet", "change_log", earlier)
     with_future, without = (
-        models.hourly_volume_forecast(spark, str(tables)).drop("actual_cnt").collect() for tables in (odd_tables, tmp_path)
+        models.hourly_volume_forecast(spark, str(tables)).drop("actual_cnt").collect()
+        for tables in (odd_tables, tmp_path)
     )
     assert_rows(with_future, without)
     assert len(without) == 144 * len({row.topic for row in without})

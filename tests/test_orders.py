@@ -27,12 +27,14 @@ def segment_orders(tables):
 
 
 def assert_published(published, topic, rows_and_payloads):
+    def spelled(payload):
+        return repr(sorted(payload.items()))
+
     expected = [
-        (topic, row.partition_id, row.msg_offset, row.order.get("TRADE_ID"), len(payload), repr(sorted(payload.items())))
+        (topic, row.partition_id, row.msg_offset, row.order.get("TRADE_ID"), len(payload), spelled(payload))
         for row, payload in rows_and_payloads
     ]
-    parsed = [(*row[:5], repr(sorted(plain.parse_json(row.payload).items()))) for row in published]
-    assert_rows(parsed, expected)
+    assert_rows([(*row[:5], spelled(plain.parse_json(row.payload))) for row in published], expected)
 
 
 def test_action_extract_publishes_order_rows_without_nulls(spark, tables):
@@ -132,16 +134,17 @@ def test_orders_get_their_current_links(spark, tables):
 
 
 def test_feeds_are_compared_by_their_first_inserts(spark, tables, tmp_path):
-    def compared(row):
-        return {name: row.order.get(name) for name in ["ORDER_TIME", *CODES]} | {"FEE": plain.amount(row.order.get("FEE"))}
+    def read(row, name):
+        return plain.amount(row.order.get(name)) if name == "FEE" else row.order.get(name)
 
+    compared = ["ORDER_TIME", *CODES, "FEE"]
     action, standard = (plain.inserts_by_trade(tables, name) for name in plain.FEEDS)
     expected, exceptions = [], []
     for trade in action.keys() | standard.keys():
         ours, theirs = action[trade], standard[trade]
         status, differing = "only_action" if ours else "only_standard", None
         if ours and theirs:
-            differing = ",".join(name for name, value in compared(ours[0]).items() if value != compared(theirs[0])[name])
+            differing = ",".join(name for name in compared if read(ours[0], name) != read(theirs[0], name))
             status = "differs" if differing else "matches"
         expected.append((trade, status, differing, len(ours), len(theirs)))
         if status != "matches":

@@ -32,6 +32,7 @@ STATEMENTS = {
     volume.volume_rollup: volume_sql.VOLUME_ROLLUP,
     volume.day_by_day_comparison: volume_sql.DAY_BY_DAY_COMPARISON,
     windows.closed_window_counts: windows_sql.CLOSED_WINDOW_COUNTS,
+    windows.stream_running_total: windows_sql.CLOSED_WINDOW_TOTALS,
     windows.on_time_window_counts: windows_sql.ON_TIME_WINDOW_COUNTS,
     windows.live_watermark_counts: windows_sql.SAMPLED_CLOCK_COUNTS,
     windows.late_message_report: windows_sql.LATE_MESSAGE_REPORT,
@@ -41,6 +42,7 @@ STATEMENTS = {
     reading.start_from_offsets: reading_sql.START_FROM_OFFSETS,
     reading.resume_from_committed: reading_sql.RESUME_FROM_COMMITTED,
     reading.start_from_latest: reading_sql.START_FROM_LATEST,
+    reading.start_from_timestamp: reading_sql.START_FROM_TIMESTAMP,
     reading.seek_offsets_by_day: reading_sql.SEEK_OFFSETS_BY_DAY,
     reading.consumed_offsets: reading_sql.CONSUMED_OFFSETS,
     reading.consumer_lag: reading_sql.CONSUMER_LAG,
@@ -56,6 +58,7 @@ STATEMENTS = {
     stores.lookup_cells_as_of: stores_sql.LOOKUP_CELLS_AS_OF,
     stores.upsert_cell_stream: stores_sql.WIDE_STORE_ROWS,
     stores.write_key_ranges: stores_sql.KEY_RANGES,
+    stores.key_range_balance: stores_sql.KEY_RANGE_BALANCE,
     stores.index_token_documents: stores_sql.TOKEN_DOCUMENTS,
     models.hourly_volume_anomalies: models_sql.HOURLY_VOLUME_ANOMALIES,
     models.day_total_from_curve: models_sql.DAY_TOTAL_FROM_CURVE,

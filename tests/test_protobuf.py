@@ -54,9 +54,10 @@ def test_empty_and_sliced_batches():
 
 numbers = st.integers(1, 19)
 scalars = st.builds(wire.field, numbers, st.integers(-(2**63), 2**63) | st.text(max_size=3) | st.binary(max_size=3))
-fixed = st.builds(lambda n, wide: wire.varint(n << 3 | (1 if wide else 5)) + b"\xff" * (8 if wide else 4), numbers, st.booleans())
+fixed32 = numbers.map(lambda number: wire.varint(number << 3 | 5) + b"\xff" * 4)
+fixed64 = numbers.map(lambda number: wire.varint(number << 3 | 1) + b"\xff" * 8)
 messages = st.recursive(
-    scalars | fixed,
+    scalars | fixed32 | fixed64,
     lambda inner: st.one_of(
         st.lists(inner, max_size=6).map(b"".join),
         st.builds(wire.field, st.sampled_from([16, 17]), inner),

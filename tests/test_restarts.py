@@ -1,13 +1,11 @@
 """Batch cuts, restarts and replayed batches change no job's result."""
 
-from pathlib import Path
-
 import pytest
 
 from ordertide.operators.counters import HOUR
 from ordertide.plans.volume import REPLAY_START
 from ordertide.sources.stored import Tables
-from ordertide.streaming import changes, counters, delivery, extracts, orders, progress, stores, windows
+from ordertide.streaming import changes, counters, delivery, extracts, orders, progress, stores, watermarked, windows
 from ordertide.streaming.job import MergeJob, ScreeningJob
 from tests.support import plain
 from tests.support.compare import assert_rows
@@ -23,7 +21,8 @@ JOBS = [
     (counters.InsertCounter, {}, "change_log", ANY_ORDER),
     (counters.InsertWindowTotals, {}, "change_log", ARRIVAL_ORDER),
     (counters.TableCounter, {}, "table_log", ANY_ORDER),
-    (windows.ClosedWindowCounter, {}, "change_log", ARRIVAL_ORDER),
+    (watermarked.ClosedWindowCounter, {}, "change_log", ARRIVAL_ORDER),
+    (watermarked.ClosedWindowTotals, {}, "change_log", ARRIVAL_ORDER),
     (windows.OnTimeCounter, {}, "change_log", ARRIVAL_ORDER),
     (windows.IdleExpiryTotals, {}, "change_log", ANY_ORDER),
     (stores.RelationIndex, {}, "relation_log", ANY_ORDER),
@@ -73,7 +72,9 @@ def crash_before_the_commit(job, stream):
 
 
 @pytest.mark.parametrize(("job_class", "options", "table_names", "in_arrival_order"), JOBS)
-def test_three_runs_with_a_crash_equal_one(spark, odd_tables, tmp_path, job_class, options, table_names, in_arrival_order):
+def test_three_runs_with_a_crash_equal_one(
+    spark, odd_tables, tmp_path, job_class, options, table_names, in_arrival_order
+):
     names = table_names.split()
     at_once = job_class(spark, f"{tmp_path}/at_once", **options)
     expected = at_once.drain(stream_for(job_class, [Tables(spark, odd_tables).stream(name) for name in names]))

@@ -3,17 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ordertide.functions import cdc
 from ordertide.operators import frequent, ordered
 from ordertide.operators.graph import connected_components, find_roots
 from ordertide.operators.skew import lookup_join
 from ordertide.plans import changes, health, orders, reading, relations, volume
 from ordertide.session import HOT_KEY_ROWS
-from ordertide.streaming.changes import TableMirror
-from ordertide.workspace import no_rows, stage
-from tests.support import wire
+from ordertide.workspace import matching_paths, no_rows, stage, staging_scope
 from tests.support.compare import assert_rows
-from tests.support.feeds import GrowingLog, change
 
 
 def plan_text(rows):
@@ -38,9 +34,9 @@ def test_sliced_windows_equal_plain_ones(skewed):
         place=ordered.row_number(),
         size=ordered.group_size(),
     )
-    window = "OVER (PARTITION BY k ORDER BY at)"
     functions = ["lag(rare) IGNORE NULLS", "lead(id)", "sum(id)", "row_number()"]
-    plain = skewed.selectExpr("*", *(f"{function} {window}" for function in functions), "count(*) OVER (PARTITION BY k)")
+    windows = [f"{function} OVER (PARTITION BY k ORDER BY at)" for function in functions]
+    plain = skewed.selectExpr("*", *windows, "count(*) OVER (PARTITION BY k)")
     assert_rows(sliced.rows, plain)
 
 
@@ -76,7 +72,8 @@ def test_roots_of_a_long_chain_and_of_a_tail_into_a_cycle(spark):
 def test_the_summary_of_frequent_rows_stays_bounded_and_close(spark):
     summary, counters = no_rows(spark, frequent.SUMMARY_SCHEMA), 20
     for batch in range(4):
-        row_id = f"CASE WHEN id < 110 THEN 'steady' WHEN id < 200 THEN 'burst{batch}' ELSE string(id % 30 + {batch} * 30) END"
+        row_id = f"""CASE WHEN id < 110 THEN 'steady' WHEN id < 200 THEN 'burst{batch}'
+                          ELSE string(id % 30 + {batch} * 30) END"""
         rows = spark.range(1_000).selectExpr(f"{row_id} AS row_id", "'s' AS source", "'t' AS table_name")
         summary = stage(frequent.absorb(summary, frequent.row_counts(rows), counters))
         assert summary.count() == counters + 1
@@ -85,20 +82,6 @@ def test_the_summary_of_frequent_rows_stays_bounded_and_close(spark):
     assert 440 - 4_000 / counters <= found.approx_cnt <= 440
 
 
-def test_the_mirror_merges_late_changes_without_reviving_a_row(spark, tmp_path):
-    def row_change(offset, position, operation, key, **values):
-        columns = [wire.column(int(name[1:]), new=value) for name, value in values.items()]
-        fields = {"key_columns": [wire.column(0, new=key)], "value_columns": columns}
-        return change(offset, "2020-01-15", wire.encode(cdc.RECORD, trail_rba=position, operation_type=operation, **fields))
-
-    log = GrowingLog(spark, tmp_path, maxFilesPerTrigger="1")
-    log.add([row_change(0, 30, cdc.DELETE, "gone"), row_change(1, 40, cdc.UPDATE, "kept", c1="new")])
-    log.add([row_change(2, 10, cdc.INSERT, "gone", c1="x"), row_change(3, 20, cdc.INSERT, "kept", c1="old", c2=None)])
-    log.add([row_change(4, 40, cdc.UPDATE, "kept", c3="only in the resent copy")])
-    mirror = TableMirror(spark, f"{tmp_path}/job").drain(log.stream())
-    assert_rows(mirror.select("row_id", "column_values", "trail_rba"), [("kept", {1: "new", 2: None}, 40)])
-
-
 @pytest.mark.parametrize("plan", [volume.pooled_bucket_count, health.offset_gap_audit, reading.consumer_lag])
 def test_audits_read_no_bodies(spark, given_tables, plan):
     assert "msg#" not in plan_text(plan(spark, given_tables))
@@ -114,3 +97,16 @@ def test_json_is_parsed_once_per_level_and_without_python(spark, given_tables, p
     text = plan_text(plan(spark, given_tables))
     assert text.count("from_json") == levels
     assert "Python" not in text
+
+
+def test_assigned_partitions_reach_the_scan(spark, given_tables):
+    assert "PushedFilters: [In(topic" in plan_text(reading.read_assigned_partitions(spark, given_tables))
+
+
+def test_staged_rows_go_to_the_shared_folder_and_leave_with_their_scope(spark):
+    with staging_scope(spark):
+        (file,) = stage(spark.range(0, 3, 1, 1)).inputFiles()
+        shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+        assert shared.removeprefix("file:") in file
+        assert matching_paths(spark, file)
+    assert not matching_paths(spark, file)

@@ -13,6 +13,7 @@ from ordertide.streaming.delivery import Archiver, MessageDump
 from ordertide.streaming.extracts import ActionExtract
 from tests.support.compare import assert_rows
 from tests.support.feeds import GrowingLog, change
+from tests.support.made_up import write_table
 
 SCHEMA = "k bigint, v bigint"
 # The damaged messages among these are made up for the test.
@@ -95,7 +96,8 @@ def test_broker_records_have_a_topic_and_a_value_but_no_key(spark, actions, tmp_
     sink = BrokerTopics({"path": f"{tmp_path}/sent"}, connector="parquet")
     ActionExtract(spark, f"{tmp_path}/job", sink=sink, out_topic="out").start(actions.stream()).awaitTermination()
     sent = spark.read.parquet(f"{tmp_path}/sent")
-    assert dict(sent.dtypes) == {"topic": "string", "value": "binary", "headers": "array<struct<key:string,value:binary>>"}
+    headers = "array<struct<key:string,value:binary>>"
+    assert dict(sent.dtypes) == {"topic": "string", "value": "binary", "headers": headers}
     assert_rows(
         sent.selectExpr("topic", "string(map_from_entries(headers).reason)"),
         [("out", None), ("out", None), ("rejected_messages", "no_order_row"), ("rejected_messages", "malformed")],
@@ -120,6 +122,14 @@ def test_the_archive_holds_each_message_once_and_unchanged_in_its_day(spark, tmp
     assert sorted(day.name for day in tmp_path.glob("job/archive/topic=a/*")) == ["day=2020-01-15", "day=2020-01-16"]
 
 
+def test_the_archive_ignores_task_output_that_a_crash_left_behind(spark, tmp_path):
+    message = change(0, "2020-01-15")
+    left_behind = tmp_path / "job/archive/_temporary/0/task_1_m_000000/topic=a/day=2020-01-15/part-0.parquet"
+    write_table(left_behind, "change_log", [message])
+    summary = Archiver(spark, f"{tmp_path}/job").drain(GrowingLog(spark, tmp_path).add([message]).stream())
+    assert_rows(summary.select("msg_cnt"), [(1,)])
+
+
 def test_bulk_files_pair_each_document_with_an_action_without_id(spark, odd_tables, tmp_path):
     documents = stores.index_token_documents(spark, odd_tables, str(tmp_path), index="tags", clock_ms=7)
     lines = [json.loads(line) for file in tmp_path.glob("bulk/*.txt") for line in file.read_text().splitlines()]
