@@ -1,4 +1,4 @@
-"""Strict and exact reading of JSON objects, built from Spark's own JSON and regex functions.
+"""Strict and exact reading of JSON objects, built on ``from_json``.
 
 ``from_json`` alone is too forgiving for reconciliation work: it accepts text after the object and
 passes decimals through a double. These expressions accept exactly one object and keep every digit.
@@ -12,15 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from ordertide.functions.arrays import last_of_each, let
+from ordertide.functions.arrays import let
+from ordertide.functions.json_text import written_object, written_value_by
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
-_FLAT = rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++)*+[\]}}]'
-_SHALLOW = rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++|{_FLAT})*+[\]}}]'
-_VALUE = rf"{_STRING}|{_SHALLOW}|[-+.\w]++"
-# A comma, a bracket of a deeply nested value, or everything between two of those.
-_TOKEN = rf'(?:{_STRING}|[^",\[\]{{}}]++|{_SHALLOW})++|.'
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'corrupt')"
@@ -49,59 +44,10 @@ def nested_members(
 
     ``content`` is that member as ``json_members`` gave it, with the same ``decimals``.
     """
-    original = nested_object(text, name, content)
+    original = written_object(text, name, content)
     return _exact(_parse(content, names, decimals), text, original, names, (), decimals)
 
 
-def nested_object(text: str, name: str, content: str, drop_nulls: bool = False) -> str:
-    """The object that a member is or encodes, as first written.
-
-    ``drop_nulls`` removes null members from a plain object; an encoded one is never touched.
-    """
-    plain = without_null_members("payload") if drop_nulls else "payload"
-    choice = f"if(startswith(payload, '{{'), {plain}, {content})"
-    # One pattern covers the usual message, in which nothing is deeply nested and no name is escaped.
-    member = rf'\s*+(?:"{name}"\s*+:\s*+({_VALUE})|"[^"\\]*+"\s*+:\s*+(?:{_VALUE}))\s*+[,}}]'
-    usual = rf"regexp_extract({text}, r'\A\s*+\{{(?:{member})++\s*+\z')"
-    written = let(usual, "found_at_once", f"if(found_at_once = '', {member_source(text, repr(name))}, found_at_once)")
-    return let(written, "payload", choice)
-
-
-def member_source(obj: str, name: str) -> str:
-    """The value of a well-formed object's member exactly as written; ``name`` is an expression."""
-    member = f"try_element_at(filter({_members(obj)}, member -> member.name = {name}), -1).text"
-    return rf"regexp_extract({member}, r'(?s){_STRING}\s*:\s*(.*\S)')"
-
-
-def member_is_object(obj: str, name: str) -> str:
-    """Whether a member that reads as an object really is one, and not a string that holds one."""
-    return (
-        rf"""({obj} NOT RLIKE r'"[ {{\\]'"""
-        f" OR startswith({member_source(obj, repr(name))}, '{{'))"
-    )
-
-
-def member_types(obj: str) -> str:
-    """An array of ``(member_name, json_type)`` for the members of a well-formed object."""
-    json_type = rf"""CASE regexp_extract(member.text, r'{_STRING}\s*:\s*(.)')
-        WHEN '"' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array'
-        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null' ELSE 'number' END"""
-    typed = f"struct(member.name AS member_name, {json_type} AS json_type)"
-    return f"transform({last_of_each(_members(obj), 'name')}, member -> {typed})"
-
-
-def member_count(obj: str) -> str:
-    """The number of distinct member names in a well-formed object."""
-    return f"array_size(array_distinct(json_object_keys({obj})))"
-
-
-def without_null_members(obj: str) -> str:
-    """A well-formed object without its null members; the others stay as they were written."""
-    members = last_of_each(_members(obj), "name")
-    filled = rf"filter({members}, member -> member.text NOT RLIKE r'null\s*\z').text"
-    return f"concat('{{', array_join({filled}, ','), '}}')"
-
-
 def _parse(text: str, names: Sequence[str], decimals: Sequence[str]) -> str:
     """The members as ``from_json`` gives them, or null unless the text is exactly one object."""
     fields = ", ".join(f"`{name}`: string" for name in names)
@@ -126,7 +72,7 @@ def _exact(
     """``parsed``, with members that may have been respelled taken from the ``original`` object."""
     pairs = ", ".join(f"struct('{name}' AS name, found.`{name}` AS text)" for name in names)
     as_written = let(
-        member_source(original, "wanted.name"),
+        written_value_by(original, "wanted.name"),
         "written",
         """if(wanted.text IS NULL OR startswith(written, '"'), wanted.text, written)""",
     )
@@ -151,19 +97,3 @@ def _may_be_respelled(message: str, names: Sequence[str], decimals: Sequence[str
             tests.append(rf"found.`{name}` IS NOT NULL AND {message} RLIKE r'\\u00[2-7]'")
             tests.append(rf"found.`{name}` RLIKE r'^[\[{{]'")
     return " OR ".join(tests)
-
-
-def _members(obj: str) -> str:
-    """``(name, text)`` for each member of a well-formed object, the text being ``"name": value``."""
-    # A raw record separator cannot occur in JSON, so it can mark where each member ends.
-    marked = """aggregate(tokens, struct(0 AS depth, '' AS text), (seen, token) -> struct(
-        seen.depth + int(token IN ('[', '{')) - int(token IN (']', '}')) AS depth,
-        concat(seen.text, if(seen.depth = 0 AND token IN (',', '}'), chr(30), token)) AS text)).text"""
-    texts = let(
-        f"regexp_extract_all(substr(holder, instr(holder, '{{') + 1), r'{_TOKEN}', 0)",
-        "tokens",
-        f"""if(array_contains(tokens, '[') OR array_contains(tokens, '{{'),
-               split({marked}, chr(30)), array_remove(tokens, ','))""",
-    )
-    pairs = "transform(json_object_keys(holder), (key, n) -> struct(key AS name, pieces[n] AS text))"
-    return let(obj, "holder", let(texts, "pieces", pairs))

@@ -172,21 +172,18 @@ def resent_changes(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 def transactions(log: DataFrame) -> DataFrame:
     """One row per source transaction, and whether all of its changes are there."""
-    identity = ["source", "xid", "csn"]
     fields = ["xid", "csn", "trans_seq", "trans_flag", "table_name"]
     changes = distinct_changes(
         records(log, LOG_ORDER, [*CHANGE, *fields]),
         F.col("xid") != "",
         [*fields, "ts", "struct(topic, partition_id) AS carrier"],
     )
-    ordered = in_order(changes, ["xid", "csn", "source"], TRAIL_ORDER)
+    ordered = in_order(changes, ["source", "xid", "csn"], TRAIL_ORDER)
     bracketed = f"""count_if(place = 1 AND trans_flag = {cdc.BEGINS}) = 1
         AND count_if(trans_flag = {cdc.CONTINUES}) = count(*) - 2
         AND max(if(trans_flag = {cdc.ENDS}, place, 0)) = count(*)"""
     lone = f"count(*) = 1 AND min(trans_flag) = {cdc.STANDS_ALONE}"
-    return aggregate(
-        ordered.with_columns(place=row_number()).rows,
-        identity,
+    return ordered.with_columns(place=row_number()).aggregate(
         change_cnt="count(*)",
         # Both sets are bounded by the number of tables and partitions, not of changes.
         table_cnt="bigint(size(collect_set(table_name)))",

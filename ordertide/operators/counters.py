@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,6 +48,18 @@ class Grain:
         """``topic-partition-bucket`` for the bucket that holds ``ts``."""
         return counter_key(*PARTITION, time_label("ts", self.pattern, zone))
 
+    def cell(self, zone: str = LOCAL_ZONE) -> Column:
+        """A struct that names the cell which counts the bucket that holds ``ts``."""
+        fixed = (F.lit(value).alias(name) for name, value in self._address().items())
+        return F.struct(self.row_key(zone).alias("row_key"), *fixed)
+
+    def is_counter(self) -> Column:
+        """Whether a stored cell is one of this grain's counters."""
+        return reduce(and_, (F.col(name) == value for name, value in self._address().items()))
+
+    def _address(self) -> dict[str, str]:
+        return {"store_name": self.store_name, "col_family": FAMILY, "qualifier": self.qualifier}
+
 
 DAY = Grain("day", timedelta(days=1), DAY_LABEL, "day_count", "DAY_CNT", timedelta(days=31))
 HOUR = Grain("hour", timedelta(hours=1), HOUR_LABEL, "hour_count", "HOUR_CNT", timedelta(days=7))
@@ -73,16 +87,9 @@ def bucket_counts(log: DataFrame, grain: Grain, zone: str = LOCAL_ZONE) -> DataF
 def recount(log: DataFrame, stored: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Count days and hours in one scan, and ``overlay`` them on the ``stored`` counter cells."""
     hours = _counts_with_a_time(log, local_bucket("ts", HOUR.length, zone))
-    counters = ", ".join(
-        f"('{grain.store_name}' AS store_name, '{FAMILY}' AS col_family, '{grain.qualifier}' AS qualifier)"
-        for grain in (DAY, HOUR)
-    )
-    row_keys = F.array(DAY.row_key(zone), HOUR.row_key(zone))
-    filed = hours.select(
-        F.explode(F.map_from_arrays(F.expr(f"array({counters})"), row_keys)).alias("counter", "row_key"), "cnt"
-    )
-    counted = aggregate(filed.select("*", "counter.*"), STORE_CELL, cell_value="string(sum(cnt))")
-    return overlay(stored.where(f"(store_name, col_family, qualifier) IN ({counters})"), counted, STORE_CELL)
+    filed = hours.select(F.inline(F.array(DAY.cell(zone), HOUR.cell(zone))), "cnt")
+    counted = aggregate(filed, STORE_CELL, cell_value="string(sum(cnt))")
+    return overlay(stored.where(DAY.is_counter() | HOUR.is_counter()), counted, STORE_CELL)
 
 
 def curve_counts(

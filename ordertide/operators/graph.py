@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from ordertide.operators.keyed import aggregate
 from ordertide.operators.skew import is_small, lookup_join
 from ordertide.workspace import stage
 
+# Executors receive this module's functions with the task, so they need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Lookups per pass while the pointers can be broadcast, when further ones add no shuffle.
 _BROADCAST_JUMPS = 3
 
@@ -19,7 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes. Each pass merges every node into the node of least
     hash around it. A fresh hash per pass shrinks the graph by a constant factor whatever its shape
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). A node looks
+    as far as its Arrow batch of edges reaches, which spares the many last passes over few edges.
     """
     merges: list[DataFrame] = []
     while not merges or not edges.isEmpty():
@@ -61,11 +70,26 @@ def find_roots(parents: DataFrame) -> DataFrame:
 
 
 def _least_around(edges: DataFrame, seed: int) -> DataFrame:
-    lesser = f"if((xxhash64({seed}, a), a) < (xxhash64({seed}, b), b), a, b)"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lesser} AS offer")
-    return aggregate(
-        offers, ["node"], component=f"min(struct(xxhash64({seed}, offer), offer)).offer"
-    )
+    hashed = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS hash_a", f"xxhash64({seed}, b) AS hash_b")
+    offers = hashed.mapInArrow(_least_within_batch, edges.selectExpr("a AS node", "a AS offer").schema)
+    return aggregate(offers, ["node"], component=f"min(struct(xxhash64({seed}, offer), offer)).offer")
+
+
+def _least_within_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Offer each node the one of least hash that it is connected to by the edges of one batch."""
+    for batch in batches:
+        ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
+        hashes = np.empty(len(ends.dictionary), np.int64)
+        hashes[ends.indices] = np.concatenate([batch["hash_a"], batch["hash_b"]])
+        by_hash = np.argsort(hashes)
+        a, b = np.split(np.argsort(by_hash)[ends.indices], 2)
+        least = np.arange(len(hashes))
+        while (least[a] != least[b]).any():
+            np.minimum.at(least, np.maximum(least[a], least[b]), np.minimum(least[a], least[b]))
+            while (least != least[least]).any():
+                least = least[least]
+        nodes = ends.dictionary.take(by_hash)
+        yield pa.record_batch({"node": nodes, "offer": nodes.take(least)})
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A plain window sorts each group in one task. Here a hot group is first cut into slices at sampled
 points of its order. The window runs per slice, and what a slice needs from its neighbours comes
-from one summary row per slice. Groups that are not hot are a single slice and cost nothing extra.
+from one summary row per slice. A group that is not hot is a single slice.
 """
 
 from __future__ import annotations
@@ -30,7 +30,11 @@ _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 @dataclass(frozen=True)
 class Scan:
-    """A window function in four pieces of SQL, so that it can run slice by slice."""
+    """A window function in four pieces of SQL, so that it can run slice by slice.
+
+    ``within`` runs over the rows of a slice, ``summary`` aggregates a slice, ``across`` runs over a
+    group's summaries, and ``combine`` joins a row's own value with what its slice takes over.
+    """
 
     within: Callable[[str], str]
     summary: Callable[[str], str]
@@ -88,21 +92,26 @@ class OrderedGroups:
     """Rows grouped by ``keys`` and ordered by ``order``; make one with ``in_order``."""
 
     frame: DataFrame
-    keys: str
+    keys: Sequence[str]
     order: str
     sliced: bool
 
     @property
     def rows(self) -> DataFrame:
-        return self.frame.drop(*_SLICE)
+        return self.frame.drop("slice_hash", *_SLICE)
 
     def where(self, condition: str) -> OrderedGroups:
         return replace(self, frame=self.frame.where(condition))
 
+    def aggregate(self, **totals: str) -> DataFrame:
+        """SQL aggregates per group. Without hot groups this needs no further shuffle."""
+        keys = self.keys if self.sliced else ["slice_hash", *self.keys]
+        return aggregate(self.frame, keys, **totals).drop("slice_hash")
+
     def with_columns(self, **scans: Scan) -> OrderedGroups:
-        groups = f"{self.keys}, slice_no" if self.sliced else self.keys
-        # Spark sorts fastest by a leading number; keys with a common prefix would all tie.
-        window = f"PARTITION BY hash({groups}), {groups} ORDER BY {self.order}"
+        """Add window functions, by column name. Successive calls share one shuffle."""
+        slices = ["slice_hash", *self.keys, "slice_no"] if self.sliced else ["slice_hash", *self.keys]
+        window = f"PARTITION BY {', '.join(slices)} ORDER BY {self.order}"
         own = self.frame.selectExpr(
             "*", *(f"{scan.within(window)} AS {name}" for name, scan in scans.items())
         )
@@ -128,19 +137,13 @@ class OrderedGroups:
 
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
     """Prepare ``rows`` for window functions. ``order`` must be unique within each group."""
-    groups = OrderedGroups(rows, ", ".join(keys), ", ".join(order), sliced=False)
-    if is_small(rows):
-        return groups
-    groups = replace(groups, frame=stage(rows))
-    row_cnt = groups.frame.count()
-    slice_rows = max(HOT_KEY_ROWS.get(rows.sparkSession), row_cnt // _MOST_SLICES)
-    if row_cnt <= slice_rows:
-        return groups
-    cuts = stage(_cut_points(groups, slice_rows))
-    most_cuts = cuts.selectExpr("max(size(cuts))").first()[0]
-    if most_cuts is None:
-        return groups
-    return replace(groups, frame=_number_slices(groups, cuts, most_cuts), sliced=True)
+    place = ", ".join(order)
+    if not is_small(rows):
+        rows = _slice_hot_groups(stage(rows), f"struct({', '.join(keys)})", f"({place})")
+    sliced = "slice_no" in rows.columns
+    # Spark sorts fastest by a leading number; keys with a common prefix would all tie.
+    slice_hash = F.hash(*keys, "slice_no") if sliced else F.hash(*keys)
+    return OrderedGroups(rows.withColumn("slice_hash", slice_hash), keys, place, sliced)
 
 
 def periods(
@@ -165,24 +168,31 @@ def periods(
     )
 
 
-def _cut_points(groups: OrderedGroups, slice_rows: int) -> DataFrame:
+def _slice_hot_groups(rows: DataFrame, group: str, place: str) -> DataFrame:
+    """Add the slice columns if any group is hot. ``group`` and ``place`` are SQL expressions."""
+    row_cnt = rows.count()
+    slice_rows = max(HOT_KEY_ROWS.get(rows.sparkSession), row_cnt // _MOST_SLICES)
+    if row_cnt <= slice_rows:
+        return rows
+    cuts = stage(_cut_points(rows.selectExpr(f"{group} AS group_key", f"{place} AS place"), slice_rows))
+    most_cuts = cuts.selectExpr("max(size(cuts))").first()[0]
+    if most_cuts is None:
+        return rows
+
+    keyed = rows.withColumn("group_key", F.expr(group))
+    found = keyed.join(F.broadcast(cuts.withColumn("slice_no", F.lit(0))), "group_key", "left")
+    # A binary search among the group's cut points, unrolled so that it stays in generated code.
+    for power in reversed(range(most_cuts.bit_length())):
+        further = f"slice_no + {1 << power}"
+        passed = f"try_element_at(cuts, {further}) <= {place}"
+        found = found.withColumn("slice_no", F.expr(f"if({passed}, {further}, slice_no)"))
+    return found.drop("group_key", "cuts")
+
+
+def _cut_points(places: DataFrame, slice_rows: int) -> DataFrame:
     """Ascending cut points for each hot group. They only steer the layout, never the result."""
     spacing = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = groups.frame.selectExpr(
-        f"struct({groups.keys}) AS group_key", f"({groups.order}) AS place"
-    ).sample(spacing / slice_rows, seed=0)
+    sample = places.sample(spacing / slice_rows, seed=0)
     ranked = sample.selectExpr("*", "row_number() OVER (PARTITION BY group_key ORDER BY place) AS n")
-    spaced = ranked.where(f"n % {spacing} = 0")
-    cuts = aggregate(spaced, ["group_key"], cuts="sort_array(collect_list(place))")
+    cuts = aggregate(ranked.where(f"n % {spacing} = 0"), ["group_key"], cuts="sort_array(collect_list(place))")
     return cuts.withColumn("hot_group", F.monotonically_increasing_id())
-
-
-def _number_slices(groups: OrderedGroups, cuts: DataFrame, most_cuts: int) -> DataFrame:
-    """Find each row's slice by binary search among its group's cut points."""
-    rows = groups.frame.withColumn("group_key", F.expr(f"struct({groups.keys})"))
-    rows = rows.join(F.broadcast(cuts.withColumn("slice_no", F.lit(0))), "group_key", "left")
-    for power in reversed(range(most_cuts.bit_length())):
-        further = f"slice_no + {1 << power}"
-        passed = f"try_element_at(cuts, {further}) <= ({groups.order})"
-        rows = rows.withColumn("slice_no", F.expr(f"if({passed}, {further}, slice_no)"))
-    return rows.drop("group_key", "cuts")

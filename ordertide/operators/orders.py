@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.json import nested_object
+from ordertide.functions.json_text import written_object
 from ordertide.functions.keys import LOG_ORDER
 from ordertide.functions.time import LOCAL_ZONE, leading_date, parse_local_time
 from ordertide.operators.decode import json_fields, unwrap_payload
@@ -35,7 +35,7 @@ class Feed:
 
     def order_row(self, drop_nulls: bool = False) -> str:
         """SQL for an unwrapped message's whole order row, as written."""
-        return nested_object("msg_text", self.row_member, f"body.{self.row_member}", drop_nulls)
+        return written_object("msg_text", self.row_member, f"body.{self.row_member}", drop_nulls)
 
 
 ACTION_FEED = Feed("action_log", "ACTION", "0", "TABLE_DATA", always_has_row=True)

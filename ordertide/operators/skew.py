@@ -44,7 +44,9 @@ def lookup_join(
     if rows.isStreaming:
         return rows.join(lookup, keys, how)
     hot = F.broadcast(stage(_hot_keys(rows, keys)))
-    salt = F.expr(f"if(pieces IS NULL, 0, pmod(hash({', '.join(rows.columns)}), pieces))")
+    # The input partition is part of the salt, so that even exact copies of one row are spread.
+    spread = f"hash(spark_partition_id(), {', '.join(rows.columns)})"
+    salt = F.expr(f"if(pieces IS NULL, 0, pmod({spread}, pieces))")
     every_salt = F.expr("explode(sequence(0, coalesce(pieces, 1) - 1))")
     salted = rows.join(hot, keys, "left").withColumn("salt", salt).drop("pieces")
     copied = lookup.join(hot, keys, "left").withColumn("salt", every_salt).drop("pieces")

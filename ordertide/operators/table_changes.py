@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.json import member_is_object, member_source, member_types
+from ordertide.functions.json_text import is_plain_object, member_types, written_value
 from ordertide.functions.time import LOCAL_ZONE, local_date, month_before
 from ordertide.operators.decode import json_fields, unwrap_payload
 from ordertide.operators.keyed import aggregate
@@ -52,7 +52,7 @@ def month_over_month(counts: DataFrame) -> DataFrame:
 def member_drift(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Which members each table sends in its row data, of which JSON type, and on which days."""
     # A number beyond the range of a double comes back from the first parse as a string.
-    as_written = member_source("msg_text", "'ROW_DATA'")
+    as_written = written_value("msg_text", "ROW_DATA")
     row_data = f"if(contains(body.ROW_DATA, 'Infinity'), {as_written}, body.ROW_DATA)"
     members = _with_row_data(log, zone).selectExpr(
         "table_name", "date", f"inline({member_types(row_data)})"
@@ -92,6 +92,5 @@ def distinct_trades(sketches: DataFrame) -> DataFrame:
 def _with_row_data(log: DataFrame, zone: str) -> DataFrame:
     """The well-formed messages whose ``ROW_DATA`` is an object."""
     parsed = json_fields(log, ["TABLE_NAME"], nested=["ROW_DATA"])
-    is_object = member_is_object("msg_text", "ROW_DATA")
-    rows = parsed.where(f"if(startswith(body.ROW_DATA, '{{'), {is_object}, false)")
+    rows = parsed.where(is_plain_object("msg_text", "ROW_DATA", "body.ROW_DATA"))
     return rows.select("*", F.expr(_TABLE_NAME), local_date("ts", zone).alias("date"))

@@ -6,7 +6,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.functions.json import json_members, member_count
+from ordertide.functions.json import json_members
+from ordertide.functions.json_text import member_count
 from ordertide.functions.keys import MESSAGE
 from ordertide.functions.time import local_day
 from ordertide.operators import changes, orders, reconcile, relations

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ordertide.functions.json import without_null_members
+from ordertide.functions.json_text import without_null_members
 from ordertide.functions.keys import MESSAGE
 from ordertide.operators import changes, orders
 from ordertide.operators.orders import ACTION_FEED, STANDARD_FEED

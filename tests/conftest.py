@@ -56,7 +56,12 @@ def odd_tables(request, tmp_path_factory) -> str:
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
     """Make small tables take the paths of large ones: staged, sliced and salted, never broadcast."""
-    settings = {BROADCAST_BYTES.key: 0, HOT_KEY_ROWS.key: 10, "spark.sql.autoBroadcastJoinThreshold": -1}
+    settings = {
+        BROADCAST_BYTES.key: 0,
+        HOT_KEY_ROWS.key: 10,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+    }
     for key, value in settings.items():
         spark.conf.set(key, value)
     yield

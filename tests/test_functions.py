@@ -1,16 +1,19 @@
 """Column expressions on hand-written values. The damaged texts are made up for the test."""
 
 import json
+import random
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from ordertide.functions import json as exact_json
 from ordertide.functions import time
+from ordertide.functions.json import json_members
+from ordertide.functions.json_text import without_null_members
 from ordertide.functions.keys import salted_row_key
 from ordertide.functions.text import decode_text, is_valid_text, token_map
 from ordertide.functions.time import local_instant
+from ordertide.operators.orders import STANDARD_FEED, unwrap_orders
 from tests.support import plain
 from tests.support.compare import assert_rows
 
@@ -39,12 +42,27 @@ def test_json_members_are_strict_and_keep_their_spelling(spark):
     found = {text: plain.members(text) for text in JSON_TEXTS}
     expected = {text: None if body is None else (body.get("A"), body.get("B")) for text, body in found.items()}
     for decimals in ([], ["A"]):
-        assert_maps(spark, "string", F.expr(exact_json.json_members("value", ["A", "B"], decimals=decimals)), expected)
+        assert_maps(spark, "string", F.expr(json_members("value", ["A", "B"], decimals=decimals)), expected)
+
+
+def test_randomly_damaged_orders_read_as_in_plain_python(spark, odd_tables):
+    chance, names = random.Random(0), ["TRADE_ID", "FEE"]
+    originals = [row.msg for row in plain.table(odd_tables, "standard_log") if row.msg]
+    expected = {}
+    for text in chance.choices(originals, k=20_000):
+        at = chance.randrange(len(text))
+        text = text[:at] + chance.choice(["", *'{}[]",:\\-0.e ']) + text[at + chance.randrange(3) :]
+        body = plain.members(text)
+        order = plain.members((body or {}).get("DATA__"))
+        expected[text] = (text, body is None, None if order is None else (*map(order.get, names), body["DATA__"]))
+    log = spark.createDataFrame([(text,) for text in expected], "msg string")
+    found = f"if(inner_row IS NULL, NULL, struct(inner_row.*, {STANDARD_FEED.order_row()}))"
+    assert_rows(unwrap_orders(log, STANDARD_FEED, names).selectExpr("msg", "body IS NULL", found), expected.values())
 
 
 def test_null_members_are_dropped_and_the_rest_stays_as_written(spark):
     objects = [(text,) for text in JSON_TEXTS if plain.members(text) is not None]
-    rows = spark.createDataFrame(objects, "value string").selectExpr("value", exact_json.without_null_members("value"))
+    rows = spark.createDataFrame(objects, "value string").selectExpr("value", without_null_members("value"))
     for text, cleaned in rows.collect():
         filled = {name: raw for name, raw in plain.written_members(text).items() if raw != "null"}
         assert plain.written_members(cleaned) == filled

@@ -55,7 +55,13 @@ def test_a_salted_join_spreads_the_hot_key_over_tasks(spark, skewed):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
-def test_components_of_a_long_path_and_a_large_star(spark):
+def test_successive_windows_and_their_aggregate_share_one_shuffle(spark):
+    groups = ordered.in_order(spark.range(100).selectExpr("id", "id DIV 7 AS k"), ["k"], ["id"])
+    twice = groups.with_columns(a=ordered.row_number()).where("a > 1").with_columns(b=ordered.running_sum("a"))
+    assert plan_text(twice.aggregate(most="max(b)")).count("Exchange") == 1
+
+
+def test_components_of_a_long_path_and_a_large_star(spark, as_if_large):
     path = spark.range(300).selectExpr("id AS a", "id + 1 AS b")
     star = spark.range(1_001, 3_000).selectExpr("1000L AS a", "id AS b")
     spans = connected_components(path.union(star)).groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
