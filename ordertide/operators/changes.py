@@ -246,23 +246,22 @@ def status_history(
 def before_image_breaks(log: DataFrame) -> DataFrame:
     """Updates and deletes whose old image is not the value last seen: a change was lost between."""
     images = f"""struct(c.index AS column_index, c.old_have, {image("c", "old")} AS found_text,
-        if(c.new_have, struct({image("c", "new")} AS text), NULL) AS written)"""
+        c.new_have, {image("c", "new")} AS new_text)"""
     cells = f"transform({last_of_each('value_columns', 'index')}, c -> {images}) AS cells"
     changes = distinct_changes(
         records(log, MESSAGE, [*CHANGE, *ROW_FIELDS]),
         F.expr(CHANGES_A_ROW),
         ["table_name", ROW_ID, "operation_type", cells],
     )
-    rows = in_order(changes, SOURCE_ROW, TRAIL_ORDER)
-    # Values are only remembered within one life of a row, from an insert up to a delete.
-    counted = rows.with_columns(resets=running_sum(f"int(operation_type != {UPDATE})")).rows
-    columns = counted.selectExpr(
-        *SOURCE_ROW, *TRAIL_ORDER, f"resets - int(operation_type = {DELETE}) AS life", "inline(cells)"
+    rows = in_order(changes, SOURCE_ROW, TRAIL_ORDER).with_columns(
+        resets=running_sum(f"int(operation_type != {UPDATE})")
     )
-    remembered = in_order(columns, [*SOURCE_ROW, "life", "column_index"], TRAIL_ORDER).with_columns(
-        expected=last_before("written")
+    # Values are only remembered within one life of a row, from an insert up to a delete.
+    life = f"resets - int(operation_type = {DELETE})"
+    columns = rows.inline("cells", by="column_index").with_columns(
+        expected=last_before(f"if(new_have, struct({life} AS life, new_text AS text), NULL)")
     )
-    breaks = remembered.where("old_have AND expected IS NOT NULL AND NOT expected.text <=> found_text")
+    breaks = columns.where(f"old_have AND expected.life = {life} AND NOT expected.text <=> found_text")
     return breaks.rows.selectExpr(
         "source",
         *TRAIL_ORDER,

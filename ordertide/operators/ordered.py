@@ -18,11 +18,11 @@ from ordertide.operators.skew import is_small
 from ordertide.session import HOT_KEY_ROWS
 from ordertide.workspace import stage
 
-# This bounds the cut points and slice summaries that are broadcast. Beyond it slices grow instead.
+# This bounds the cut points, which are broadcast. Beyond it slices grow instead.
 _MOST_SLICES = 50_000
 _SAMPLES_PER_SLICE = 16
-# These columns name a slice of a hot group, and are null in other groups.
-_SLICE = ["hot_group", "slice_no"]
+# These columns name a slice. The last two are null outside hot groups.
+_SLICE = ["slice_hash", "hot_group", "slice_no"]
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -95,44 +95,47 @@ class OrderedGroups:
     keys: Sequence[str]
     order: str
     sliced: bool
+    subkeys: Sequence[str] = ()
 
     @property
     def rows(self) -> DataFrame:
-        return self.frame.drop("slice_hash", *_SLICE)
+        return self.frame.drop(*_SLICE)
 
     def where(self, condition: str) -> OrderedGroups:
         return replace(self, frame=self.frame.where(condition))
 
+    def inline(self, structs: str, by: str) -> OrderedGroups:
+        """One row per item of the array ``structs``, with the groups divided by the items' field ``by``."""
+        items = self.frame.selectExpr("*", f"inline({structs})").drop(structs)
+        return replace(self, frame=items, subkeys=[*self.subkeys, by])
+
     def aggregate(self, **totals: str) -> DataFrame:
         """SQL aggregates per group. Without hot groups this needs no further shuffle."""
-        keys = self.keys if self.sliced else ["slice_hash", *self.keys]
-        return aggregate(self.frame, keys, **totals).drop("slice_hash")
+        keys = [*self.keys, *self.subkeys]
+        return aggregate(self.frame, keys if self.sliced else ["slice_hash", *keys], **totals).drop("slice_hash")
 
     def with_columns(self, **scans: Scan) -> OrderedGroups:
         """Add window functions, by column name. Successive calls share one shuffle."""
-        slices = ["slice_hash", *self.keys, "slice_no"] if self.sliced else ["slice_hash", *self.keys]
+        slices = [*(_SLICE if self.sliced else ["slice_hash"]), *self.keys, *self.subkeys]
         window = f"PARTITION BY {', '.join(slices)} ORDER BY {self.order}"
-        own = self.frame.selectExpr(
-            "*", *(f"{scan.within(window)} AS {name}" for name, scan in scans.items())
-        )
+        own = self.frame.selectExpr("*", *(f"{scan.within(window)} AS {name}" for name, scan in scans.items()))
         if not self.sliced:
             return replace(self, frame=own)
-        joined = own.join(F.broadcast(self._carried(scans)), _SLICE, "left")
-        combined = (
-            f"{scan.combine(name, f'carried_{name}')} AS {name}" for name, scan in scans.items()
-        )
+        carried = stage(self._carried(scans))
+        joined = own.join(F.broadcast(carried) if is_small(carried) else carried, [*_SLICE, *self.subkeys], "left")
+        combined = (f"{scan.combine(name, f'carried_{name}')} AS {name}" for name, scan in scans.items())
         return replace(self, frame=joined.selectExpr(*self.frame.columns, *combined))
 
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
         """For each slice of a hot group, what it takes over from the group's other slices."""
         summaries = aggregate(
             self.frame.where("slice_no IS NOT NULL"),
-            _SLICE,
+            [*_SLICE, *self.subkeys],
             **{name: scan.summary(f"({self.order})") for name, scan in scans.items()},
         )
-        window = "PARTITION BY hot_group ORDER BY slice_no"
+        window = f"PARTITION BY {', '.join(['hot_group', *self.subkeys])} ORDER BY slice_no"
         across = (f"{scan.across(name, window)} AS carried_{name}" for name, scan in scans.items())
-        return summaries.selectExpr(*_SLICE, *across)
+        return summaries.selectExpr(*_SLICE, *self.subkeys, *across)
 
 
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:

@@ -39,3 +39,5 @@ class Setting:
 BROADCAST_BYTES = Setting("spark.ordertide.broadcastBytes", 8 << 20)
 # A key with more rows than this is hot, and is split over several tasks.
 HOT_KEY_ROWS = Setting("spark.ordertide.hotKeyRows", 50_000)
+# The most state stores that a streaming aggregate opens. It is fixed at a job's first run.
+STATE_PARTITIONS = Setting("spark.ordertide.statePartitions", 16)

@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.operators.keyed import last_per_key
@@ -21,6 +21,8 @@ from ordertide.workspace import FolderWriter, no_rows
 # Every 8th write takes in the 7 before it, every 64th the 63 before it, and so on. Few folders
 # stay live, and a row is rewritten only a logarithmic number of times.
 _FAN_IN = 8
+# Even a small table is written by several tasks, because each of its folders takes time to open.
+_SMALL_TABLE_WRITERS = 8
 
 
 def gathered_by(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
@@ -28,7 +30,7 @@ def gathered_by(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     if not folders:
         return rows
     if is_small(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folders)
+        return rows.repartition(_SMALL_TABLE_WRITERS, *folders)
     return rows.hint("rebalance", *folders)
 
 
@@ -45,7 +47,7 @@ class SavedTable:
     def save(self, rows: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
         """Write a new version, in sub-folders by the given columns, and read it back."""
         version = max(map(int, self._folders.complete()), default=0) + 1
-        self._folders.write(str(version), rows.write.format("parquet").partitionBy(*folders))
+        self._folders.write(str(version), _parquet_writer(rows, folders))
         return self._spark.read.schema(rows.schema).parquet(self.location()).select(*rows.columns)
 
     def read(self) -> DataFrame:
@@ -199,7 +201,7 @@ class KeyedTable(MergeTable):
         return rows.withColumn("write_no", F.lit(number).cast("bigint"))
 
 
-def _parquet_writer(rows: DataFrame, folders: Sequence[str]):
+def _parquet_writer(rows: DataFrame, folders: Sequence[str]) -> DataFrameWriter:
     return rows.write.format("parquet").partitionBy(*folders)
 
 

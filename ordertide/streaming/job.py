@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import KW_ONLY, dataclass
 from datetime import timedelta
 from functools import cached_property
@@ -15,16 +15,22 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordertide.functions.time import COUNT_WINDOW, LOCAL_ZONE, interval_text
 from ordertide.operators.screening import fail_on_rejects, rejects, usable
+from ordertide.session import STATE_PARTITIONS
 from ordertide.sinks.cells import CellStores
 from ordertide.sinks.connector import Connector
 from ordertide.sinks.quarantine import Quarantine
 from ordertide.workspace import stage, staging_scope
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass
 class StreamJob(ABC):
     """A job keeps its progress, state and output under ``folder``, and resumes from there."""
 
+    # Whether the job's stream has an aggregate, and so keeps state in Spark's own state store.
+    aggregates: ClassVar[bool] = False
+
     spark: SparkSession
     folder: str
     _: KW_ONLY
@@ -42,9 +48,9 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, live: bool = False) -> StreamingQuery:
         """Start the job. A live one runs a batch ``every`` so often; otherwise it ends when caught up."""
         writer = self.writer(stream).option("checkpointLocation", self.path("checkpoint"))
-        if live:
-            return writer.trigger(processingTime=interval_text(self.every)).start()
-        return writer.trigger(availableNow=True).start()
+        trigger = {"processingTime": interval_text(self.every)} if live else {"availableNow": True}
+        with _few_state_partitions(self.spark) if self.aggregates else nullcontext():
+            return writer.trigger(**trigger).start()
 
     def drain(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, and return the result."""
@@ -69,9 +75,6 @@ class MergeJob(StreamJob):
     """A job that reduces each batch with ordinary DataFrame code and merges it into tables."""
 
     output_mode: ClassVar[str] = "append"
-    # Whether ``prepare`` keeps Spark state. That is only saved if each batch is read to its end,
-    # even a replayed one, so such batches are staged before they are merged.
-    aggregates: ClassVar[bool] = False
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -86,6 +89,7 @@ class MergeJob(StreamJob):
             # The query id lasts as long as the checkpoint does, and batch ids count within it.
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             with staging_scope(self.spark):
+                # Spark only saves its state if the batch is read to its end, even a replayed one.
                 self.merge(stage(batch) if self.aggregates else batch, f"{query_id}_{batch_id}")
 
         return self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(handle)
@@ -142,3 +146,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """A query opens one state store per shuffle partition, and takes that number as it starts.
+
+    The state here grows with partitions and windows but not with traffic, so the thousands that
+    suit a large cluster's shuffles would only slow every batch down.
+    """
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), STATE_PARTITIONS.get(spark)))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)

@@ -25,6 +25,7 @@ logger = logging.getLogger(__name__)
 class ClosedWindowCounter(StreamJob):
     """Append each partition's window count once, when event time is ``delay`` past the window."""
 
+    aggregates = True
     window: timedelta = COUNT_WINDOW
     delay: timedelta = timedelta(days=5)
 
@@ -65,8 +66,6 @@ class ClosedWindowCounter(StreamJob):
 class ClosedWindowTotals(MergeJob, ClosedWindowCounter):
     """Keep each closed window with its partition's running total, which is never revised."""
 
-    aggregates = True
-
     @cached_property
     def running(self) -> RunningSeries:
         return RunningSeries(self.spark, self.path("running"), PARTITION_TYPES)

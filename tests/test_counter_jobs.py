@@ -144,6 +144,17 @@ def test_closed_windows_are_final_and_late_rows_are_counted(spark, log, tmp_path
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_state_is_kept_in_few_stores_and_the_session_stays_as_it_was(spark, log, tmp_path):
+    spark.conf.set("spark.sql.shuffle.partitions", 5_000)
+    try:
+        query = ClosedWindowCounter(spark, f"{tmp_path}/job").start(log.add(ACROSS_MIDNIGHT).stream())
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 8)
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 16
+
+
 def test_the_sampled_clock_runs_on_across_batches(spark, log, tmp_path):
     late = ("a", 1, 0, local_instant("2020-01-15 10:01"), local_instant("2020-01-15 10:03"), None, b"")
     log.add([change(0, "2020-01-15 10:00"), change(1, "2020-01-15 10:02")]).add([late, ("b", *late[1:])])
