@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ordertide.operators.changes import ROW_ID, SOURCE_ROW
 from ordertide.operators.decode import records
 from ordertide.operators.keyed import aggregate
+from ordertide.workspace import stage
 
 SUMMARY_SCHEMA = "row_id string, source string, table_name string, cnt bigint, total_cnt bigint"
 
@@ -22,15 +23,13 @@ def source_rows(log: DataFrame) -> DataFrame:
     return decoded.where("size(key_columns) > 0").selectExpr("source", "table_name", ROW_ID)
 
 
-def row_counts(rows: DataFrame) -> DataFrame:
-    return aggregate(rows, SOURCE_ROW, cnt="count(*)")
-
-
-def absorb(summary: DataFrame, counts: DataFrame, counters: int) -> DataFrame:
-    """``summary`` after more ``row_counts``, cut back to ``counters`` non-zero counts."""
-    seen = summary.agg(F.max("total_cnt").alias("cnt")).union(counts.agg(F.sum("cnt")))
-    merged = counts.unionByName(summary.drop("total_cnt"))
-    leaders = aggregate(merged, SOURCE_ROW, cnt="sum(cnt)").orderBy(F.desc("cnt"), *SOURCE_ROW)
+def absorb(summary: DataFrame, rows: DataFrame, counters: int) -> DataFrame:
+    """``summary`` after more ``source_rows``, cut back to ``counters`` non-zero counts."""
+    new = rows.selectExpr(*SOURCE_ROW, "1L AS cnt", "1L AS added")
+    both = new.union(summary.selectExpr(*SOURCE_ROW, "cnt", "0L"))
+    counts = stage(aggregate(both, SOURCE_ROW, cnt="sum(cnt)", added="sum(added)"))
+    seen = summary.agg(F.max("total_cnt").alias("cnt")).union(counts.agg(F.sum("added")))
+    leaders = counts.orderBy(F.desc("cnt"), *SOURCE_ROW)
     kept = aggregate(
         leaders.limit(counters + 1),
         [],

@@ -14,7 +14,8 @@ from ordertide.operators.keyed import first_per_key
 from ordertide.operators.screening import slimmed
 from ordertide.operators.skew import pruned_to
 from ordertide.sinks.tables import MergeTable
-from ordertide.streaming.job import MergeJob, ScreeningJob, cached
+from ordertide.streaming.job import MergeJob, ScreeningJob
+from ordertide.workspace import stage
 
 
 @dataclass(kw_only=True)
@@ -41,26 +42,31 @@ class TableMirror(ScreeningJob):
         return slimmed(with_effects, *CHANGE, "effect")
 
     def accept(self, messages: DataFrame, write_id: str) -> None:
-        with cached(_each_once(messages.select(*CHANGE, *MESSAGE, "effect"))) as batch:
+        batch = _each_once(messages.select(*CHANGE, *MESSAGE, "effect"))
+        if self.slots.exists():
+            batch = stage(batch)
             # The mirror goes first: it needs the journal as it was before this batch.
             self._apply(batch, write_id)
             self.journal.add(batch, write_id)
+        else:
+            # A first load may be the whole log, so it is read back from the journal, not staged too.
+            self.journal.add(batch, write_id)
+            self.slots.add(_folded(self.journal.read()), write_id)
 
     def result(self) -> DataFrame:
         return mirror.current_rows(self.slots.read())
 
     def _apply(self, batch: DataFrame, write_id: str) -> None:
-        if self.journal.exists():
-            message = f"struct({', '.join(MESSAGE)})"
-            known = pruned_to(self.journal.read(), batch.select("trail_seq")).selectExpr(
-                *CHANGE, f"{message} AS known_message", "effect AS known_effect"
-            )
-            overruling = f"{message} < known_message AND NOT effect <=> known_effect"
-            if not batch.join(known, CHANGE).where(overruling).isEmpty():
-                self.slots.replace(_folded(_each_once(self.journal.read().union(batch))), write_id)
-                return
-            batch = batch.join(known, CHANGE, "left_anti")
-        self.slots.add(_folded(batch), write_id)
+        """Merge the new changes, or rebuild if an applied one turns out not to be the copy that counts."""
+        journal, message = self.journal.read(), f"struct({', '.join(MESSAGE)})"
+        known = pruned_to(journal, batch.select("trail_seq")).selectExpr(
+            *CHANGE, f"{message} AS known_message", "effect AS known_effect"
+        )
+        overruled = batch.join(known, CHANGE).where(f"{message} < known_message AND NOT effect <=> known_effect")
+        if overruled.isEmpty():
+            self.slots.add(_folded(batch.join(known, CHANGE, "left_anti")), write_id)
+        else:
+            self.slots.replace(_folded(_each_once(journal.unionByName(batch))), write_id)
 
 
 @dataclass(kw_only=True)
@@ -77,8 +83,7 @@ class HotRowFinder(MergeJob):
         return frequent.source_rows(stream)
 
     def merge(self, batch: DataFrame, write_id: str) -> None:
-        with cached(frequent.row_counts(batch)) as counts:
-            self.summary.replace(frequent.absorb(self.summary.read(), counts, self.counters), write_id)
+        self.summary.replace(frequent.absorb(self.summary.read(), batch, self.counters), write_id)
 
     def result(self) -> DataFrame:
         return frequent.frequent_rows(self.summary.read(), self.counters)

@@ -111,9 +111,9 @@ class ScreeningJob(MergeJob):
         return Quarantine(self.spark, self.path("quarantine"))
 
     def merge(self, batch: DataFrame, write_id: str) -> None:
-        with cached(fail_on_rejects(batch) if self.strict else batch) as screened:
-            self.quarantine.append(rejects(screened, self.log_name), write_id)
-            self.accept(usable(screened), write_id)
+        screened = stage(fail_on_rejects(batch) if self.strict else batch)
+        self.quarantine.append(rejects(screened, self.log_name), write_id)
+        self.accept(usable(screened), write_id)
 
 
 @dataclass(kw_only=True)
@@ -138,16 +138,6 @@ def follow_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for several writes. Their lineage stays, so lost blocks are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
     """A query opens one state store per shuffle partition, and takes that number as it starts.

@@ -13,8 +13,9 @@ from ordertide.functions.time import shifted
 from ordertide.operators import orders, reconcile, relations
 from ordertide.operators.orders import STANDARD_FEED
 from ordertide.sinks.tables import AppendTable, MergeTable
-from ordertide.streaming.job import MergeJob, cached
+from ordertide.streaming.job import MergeJob
 from ordertide.streaming.state import stored_since
+from ordertide.workspace import stage
 
 _POSITION = "ts timestamp, topic string, partition_id int, msg_offset bigint"
 
@@ -83,12 +84,12 @@ class OrderLinkMatcher(MergeJob):
         return stream.select(*LOG_ORDER, "trade_id", "sys_code")
 
     def merge(self, batch: DataFrame, write_id: str) -> None:
-        with cached(batch):
-            earlier = stored_since(self.seen, batch.select(shifted("ts", -self.reach).alias("ts")), "ts")
-            with cached(batch.distinct().subtract(earlier)) as fresh:
-                # The pairs go first: they need the table as it was before this batch.
-                self.pairs.append(self._new_pairs(fresh, earlier), write_id)
-                self.seen.add(fresh, write_id)
+        messages = stage(batch.distinct())
+        earlier = stored_since(self.seen, messages.select(shifted("ts", -self.reach).alias("ts")), "ts")
+        fresh = messages.subtract(earlier) if self.seen.exists() else messages
+        # The pairs go first: they need the table as it was before this batch.
+        self.pairs.append(self._new_pairs(fresh, earlier), write_id)
+        self.seen.add(fresh, write_id)
 
     def result(self) -> DataFrame:
         """All pairs, and one row without a link for each order that has none so far."""

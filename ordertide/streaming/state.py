@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordertide.operators.keyed import aggregate
 from ordertide.sinks.tables import KeyedTable, MergeTable
-from ordertide.streaming.job import cached
+from ordertide.workspace import stage
 
 
 def wall_clock() -> datetime:
@@ -70,9 +70,9 @@ class RunningCounts:
         if not self._table.exists():
             self._write(counts, write_id)
         elif not self._table.has(write_id):
-            with cached(counts):
-                both = counts.unionByName(self._earlier(counts).withColumn("added", F.lit(0)))
-                self._write(aggregate(both, self._keys, cnt="sum(cnt)", added="sum(added)"), write_id)
+            counts = stage(counts)
+            both = counts.unionByName(self._earlier(counts).withColumn("added", F.lit(0)))
+            self._write(aggregate(both, self._keys, cnt="sum(cnt)", added="sum(added)"), write_id)
         return self._table.last_written().drop("written_at")
 
     def _earlier(self, counts: DataFrame) -> DataFrame:
@@ -116,10 +116,10 @@ class RunningSeries:
         if not self._table.exists():
             self._table.add(self._totals(counts), write_id)
         elif not self._table.has(write_id):
-            with cached(counts):
-                both = counts.unionByName(self._stored_tails(counts))
-                points = aggregate(both, self._point, cnt="sum(cnt)", before="min(before)")
-                self._table.add(self._totals(points), write_id)
+            counts = stage(counts)
+            both = counts.unionByName(self._stored_tails(counts))
+            points = aggregate(both, self._point, cnt="sum(cnt)", before="min(before)")
+            self._table.add(self._totals(points), write_id)
         return self._table.last_written().where("window_end IS NOT NULL")
 
     def _stored_tails(self, counts: DataFrame) -> DataFrame:

@@ -15,8 +15,9 @@ from ordertide.operators.keyed import aggregate
 from ordertide.operators.screening import slimmed
 from ordertide.sinks.cells import message_version, put_version
 from ordertide.sinks.tables import MergeTable
-from ordertide.streaming.job import MergeJob, ScreeningJob, StoreJob, cached
+from ordertide.streaming.job import MergeJob, ScreeningJob, StoreJob
 from ordertide.streaming.state import stored_since
+from ordertide.workspace import stage
 
 WRITE_INTERVAL = timedelta(seconds=30)
 
@@ -82,10 +83,10 @@ class RelationBatches(MergeJob):
         return slimmed(relations.screen_links(timed), "body", "batch_end").drop("msg")
 
     def merge(self, batch: DataFrame, write_id: str) -> None:
-        with cached(batch):
-            # The ledger goes first: it counts the keys that the puts do not hold yet.
-            self.ledger.add(self._ledger_entries(batch), write_id)
-            self.puts.add(relations.accepted_links(batch, "batch_end"), write_id)
+        batch = stage(batch)
+        # The ledger goes first: it counts the keys that the puts do not hold yet.
+        self.ledger.add(self._ledger_entries(batch), write_id)
+        self.puts.add(relations.accepted_links(batch, "batch_end"), write_id)
 
     def result(self) -> DataFrame:
         return self.ledger.read()

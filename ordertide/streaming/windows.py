@@ -14,8 +14,9 @@ from ordertide.functions.time import COUNT_WINDOW, local_bucket, shifted
 from ordertide.operators import counters, health, lateness
 from ordertide.operators.keyed import aggregate
 from ordertide.sinks.tables import AppendTable, MergeTable
-from ordertide.streaming.job import MergeJob, cached
+from ordertide.streaming.job import MergeJob
 from ordertide.streaming.state import RunningSeries, stored_since
+from ordertide.workspace import stage
 
 _PARTITION_COLUMNS = "topic string, partition_id int"
 _RUN = f"{_PARTITION_COLUMNS}, first_at timestamp, last_at timestamp, total bigint"
@@ -119,9 +120,9 @@ class IdleExpiryTotals(MergeJob):
 
     def merge(self, batch: DataFrame, write_id: str) -> None:
         spans = health.activity_spans(batch, "arrived_at", self.time_to_live)
-        with cached(self._runs(spans.unionByName(self.open_runs()))) as runs:
-            idle_since = runs.agg(shifted(F.max("last_at"), -self.time_to_live)).scalar()
-            self.state.replace(runs.withColumn("expired", F.col("last_at") <= idle_since), write_id)
+        runs = stage(self._runs(spans.unionByName(self.open_runs())))
+        idle_since = runs.agg(shifted(F.max("last_at"), -self.time_to_live)).scalar()
+        self.state.replace(runs.withColumn("expired", F.col("last_at") <= idle_since), write_id)
         self.finished.append(self.state.read().where("expired").drop("expired"), write_id)
 
     def result(self) -> DataFrame:

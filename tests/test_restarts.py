@@ -7,6 +7,7 @@ from ordertide.plans.volume import REPLAY_START
 from ordertide.sources.stored import Tables
 from ordertide.streaming import changes, counters, delivery, extracts, orders, progress, stores, watermarked, windows
 from ordertide.streaming.job import MergeJob, ScreeningJob
+from ordertide.workspace import FolderWriter
 from tests.support import plain
 from tests.support.compare import assert_rows
 from tests.support.feeds import GrowingLog
@@ -93,3 +94,37 @@ def test_three_runs_with_a_crash_equal_one(
     if isinstance(job, ScreeningJob):
         assert not at_once.quarantine.read().isEmpty()
         assert_rows(job.quarantine.read(), at_once.quarantine.read())
+
+
+@pytest.mark.parametrize(
+    ("job_class", "table_names", "last_table"),
+    [
+        (counters.BucketCounter, "change_log", "stores"),
+        (windows.IdleExpiryTotals, "change_log", "finished"),
+        (stores.RelationBatches, "relation_log", "puts"),
+        (orders.OrderLinkMatcher, "standard_log relation_log", "seen"),
+        (changes.TableMirror, "change_log", "journal"),
+    ],
+)
+def test_a_batch_that_fails_between_two_writes_is_completed_by_the_next_run(
+    spark, odd_tables, tmp_path, monkeypatch, job_class, table_names, last_table
+):
+    def write_or_fail(folders, name, writer):
+        if folders.root.endswith(last_table):
+            raise OSError("made-up failure")
+        write(folders, name, writer)
+
+    write, names = FolderWriter.write, table_names.split()
+    logs = [GrowingLog(spark, tmp_path, name) for name in names]
+    first, second, _ = zip(*(instalments(odd_tables, name, ANY_ORDER) for name in names))
+
+    stream = stream_for(job_class, [log.add(rows).stream() for log, rows in zip(logs, first)])
+    job_class(spark, f"{tmp_path}/job").drain(stream)
+    for log, rows in zip(logs, second):
+        log.add(rows)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up failure"):
+        patch.setattr(FolderWriter, "write", write_or_fail)
+        job_class(spark, f"{tmp_path}/job").drain(stream)
+
+    resumed = job_class(spark, f"{tmp_path}/job").drain(stream)
+    assert_rows(resumed, job_class(spark, f"{tmp_path}/at_once").drain(stream))

@@ -81,7 +81,7 @@ def test_the_summary_of_frequent_rows_stays_bounded_and_close(spark):
         row_id = f"""CASE WHEN id < 110 THEN 'steady' WHEN id < 200 THEN 'burst{batch}'
                           ELSE string(id % 30 + {batch} * 30) END"""
         rows = spark.range(1_000).selectExpr(f"{row_id} AS row_id", "'s' AS source", "'t' AS table_name")
-        summary = stage(frequent.absorb(summary, frequent.row_counts(rows), counters))
+        summary = stage(frequent.absorb(summary, rows, counters))
         assert summary.count() == counters + 1
     (found,) = frequent.frequent_rows(summary, counters).collect()
     assert (found.row_id, found.total_cnt) == ("steady", 4_000)
