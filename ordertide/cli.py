@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide import plans
-from ordertide.functions.time import local_instant
+from ordertide.functions.time import LOCAL_ZONE, local_instant
 from ordertide.operators.counters import DAY, HOUR
 from ordertide.operators.offsets import EARLIEST, LATEST, current_commits
 from ordertide.session import build_session
@@ -109,6 +109,7 @@ _OPTION_TYPES: dict[str, Callable] = {
     "datetime": local_instant,
     "Sequence[str]": comma_list,
 }
+_VALUE_FORMS = f"Durations are written like 30s, 2m or 7d. Times are ISO, in {LOCAL_ZONE} unless they have an offset."
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -138,7 +139,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _described_parser(parsers, name: str, described) -> argparse.ArgumentParser:
     text = inspect.getdoc(described).replace("``", "")
-    return parsers.add_parser(name, help=text.splitlines()[0], description=text)
+    return parsers.add_parser(name, help=text.splitlines()[0], description=text, epilog=_VALUE_FORMS)
 
 
 def _add_report_options(parser: argparse.ArgumentParser, plan: Callable) -> None:
@@ -198,12 +199,12 @@ def _add_source_options(parser: argparse.ArgumentParser, table: str) -> None:
     parser.add_argument("--batch-bytes", type=int, metavar="N", help="read about this much of a stored log per batch")
 
     what = parser.add_mutually_exclusive_group()
-    what.add_argument("--topics", metavar="A,B")
-    what.add_argument("--pattern", metavar="REGEX")
-    what.add_argument("--partitions", type=partition_list, metavar="TOPIC:N,...")
+    what.add_argument("--topics", metavar="A,B", help="default for a stored log: all")
+    what.add_argument("--pattern", metavar="REGEX", help="the topics whose whole name matches")
+    what.add_argument("--partitions", type=partition_list, metavar="TOPIC:N,...", help="only these partitions")
 
-    parser.add_argument("--from-edge", choices=[EARLIEST, LATEST], default=EARLIEST)
-    parser.add_argument("--from-time", type=local_instant, metavar="TIME")
+    parser.add_argument("--from-edge", choices=[EARLIEST, LATEST], default=EARLIEST, help="default: %(default)s")
+    parser.add_argument("--from-time", type=local_instant, metavar="TIME", help="seek each partition to this time")
     parser.add_argument("--from-commits", nargs=2, metavar=("PATH", "GROUP"), help="a group's committed offsets")
 
 

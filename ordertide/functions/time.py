@@ -29,6 +29,7 @@ def local_instant(text: str, zone: str = LOCAL_ZONE) -> datetime:
 
 
 def micros(length: timedelta) -> int:
+    """``length`` in whole microseconds."""
     return length // timedelta(microseconds=1)
 
 

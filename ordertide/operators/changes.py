@@ -43,6 +43,7 @@ def screen_records(log: DataFrame, fields: Sequence[str] = ("operation_type",))
 
 
 def in_partition(topic: str, partition_id: int) -> Column:
+    """A filter that reaches the scan, so that other partitions are never decoded."""
     return (F.col("topic") == topic) & (F.col("partition_id") == partition_id)
 
 

@@ -113,4 +113,5 @@ def computed_once(rows: DataFrame, name: str, sql: str) -> DataFrame:
 
 
 def has_binary_body(log: DataFrame) -> bool:
+    """Whether ``msg`` holds bytes rather than text."""
     return dict(log.dtypes)["msg"] == "binary"

@@ -26,6 +26,7 @@ def hourly_counts(log: DataFrame) -> DataFrame:
 
 
 def hour_number(moment: datetime) -> int:
+    """The ``hour_no`` of the hour that begins at ``moment``."""
     hours, rest = divmod(timedelta(seconds=moment.timestamp()), timedelta(hours=1))
     if rest:
         raise ValueError(f"{moment} is not the start of an hour")
@@ -44,6 +45,7 @@ def every_hour(counts: DataFrame, spans: DataFrame, zone: str = LOCAL_ZONE) -> D
 
 
 def active_spans(counts: DataFrame) -> DataFrame:
+    """Each topic's first and last hour with messages."""
     return aggregate(counts, ["topic"], first_hour="min(hour_no)", last_hour="max(hour_no)")
 
 
@@ -120,6 +122,7 @@ def fit_day_totals(days: DataFrame) -> DataFrame:
 
 
 def predict_day_totals(days: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add ``predicted_cnt`` to the days of every partition that has a line."""
     return days.join(lines, PARTITION).selectExpr(
         *days.columns, "intercept + slope * noon_cnt AS predicted_cnt"
     )

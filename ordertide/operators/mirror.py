@@ -48,6 +48,7 @@ def to_slots(changes: DataFrame) -> DataFrame:
 
 
 def newest_slots(slots: DataFrame) -> DataFrame:
+    """The last write to each slot of each row, in trail order."""
     return last_per_key(slots, [*SOURCE_ROW, "resets", "column_index"], [*TRAIL_ORDER, "place"])
 
 

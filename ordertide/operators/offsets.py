@@ -22,12 +22,14 @@ _IN_RANGE = "next_offset BETWEEN first_offset AND end_offset"
 
 
 def check_edge(edge: str) -> str:
+    """Refuse anything but the two edges of a log."""
     if edge not in (EARLIEST, LATEST):
         raise ValueError(f"the edge of a log is {EARLIEST!r} or {LATEST!r}, not {edge!r}")
     return edge
 
 
 def check_start_time(moment: datetime) -> datetime:
+    """Refuse a start time that is negative, in the future, or not an instant."""
     if moment.tzinfo is None:
         raise ValueError("a start time needs a time zone")
     if not 0 <= moment.timestamp() <= datetime.now(UTC).timestamp():

@@ -38,6 +38,7 @@ def accepted_links(screened: DataFrame, *more_columns: str) -> DataFrame:
 
 
 def valid_links(log: DataFrame) -> DataFrame:
+    """The messages of a relation log that have all five members; empty ones pass."""
     return accepted_links(screen_links(log))
 
 

@@ -38,6 +38,7 @@ def first_missing(struct: str, names: Sequence[str]) -> str:
 
 
 def usable(screened: DataFrame) -> DataFrame:
+    """The messages that were not rejected."""
     return screened.where("reason IS NULL")
 
 

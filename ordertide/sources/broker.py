@@ -9,8 +9,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.functions.keys import PARTITION
+from ordertide.operators.offsets import EARLIEST, LATEST
 from ordertide.sources.subscription import ALL_TOPICS, FROM_THE_BEGINNING, Start, Subscription
 
+# The offsets by which the connector means a partition's edges.
+_EDGE_OFFSETS = {EARLIEST: -2, LATEST: -1}
+
 
 @dataclass(frozen=True)
 class BrokerLog:
@@ -42,7 +46,7 @@ class BrokerLog:
     def reader_options(
         self, subscription: Subscription, start: Start = FROM_THE_BEGINNING
     ) -> dict[str, str]:
-        return {**self.options, **_subscription_options(subscription), **_start_options(start)}
+        return {**self.options, **_subscription_options(subscription), **_start_options(subscription, start)}
 
     def _envelopes(self, raw: DataFrame) -> DataFrame:
         return raw.selectExpr(
@@ -65,7 +69,7 @@ def _subscription_options(subscription: Subscription) -> dict[str, str]:
     return {"assign": json.dumps(assigned)}
 
 
-def _start_options(start: Start) -> dict[str, str]:
+def _start_options(subscription: Subscription, start: Start) -> dict[str, str]:
     if start.time is not None:
         return {
             "startingTimestamp": f"{start.time.timestamp() * 1000:.0f}",
@@ -73,8 +77,11 @@ def _start_options(start: Start) -> dict[str, str]:
         }
     if start.offsets is None:
         return {"startingOffsets": start.edge}
-    # The connector takes one number per partition, and wants every subscribed partition listed.
-    by_topic: dict[str, dict[int, int]] = {}
-    for topic, partition_id, offset in start.offsets.select(*PARTITION, "next_offset").collect():
-        by_topic.setdefault(topic, {})[partition_id] = offset
+    # The connector wants one number for each subscribed partition, and none for any other. Only an
+    # assignment tells which partitions there are; with topics, ``offsets`` must list them all.
+    edge = _EDGE_OFFSETS[start.edge]
+    by_topic = {topic: dict.fromkeys(numbers, edge) for topic, numbers in (subscription.partitions or {}).items()}
+    given = start.offsets.where(subscription.matches()).select(*PARTITION, "next_offset")
+    for topic, partition_id, offset in given.collect():
+        by_topic.setdefault(topic, {})[partition_id] = offset if offset >= 0 else edge
     return {"startingOffsets": json.dumps(by_topic, sort_keys=True)}

@@ -24,7 +24,7 @@ from ordertide.sinks.topics import FolderTopics, Topics
 from ordertide.streaming.job import StreamJob
 
 # How many input splits share one writer per topic: fewer files, yet no task gets a whole hot topic.
-_SPLITS_PER_WRITER = 8
+_SPLITS_PER_WRITER = 2
 
 
 @dataclass(kw_only=True)

@@ -110,10 +110,11 @@ def test_broker_options_carry_the_callers_settings_without_printing_them(spark):
         "startingTimestamp": "1579017600000",
         "startingOffsetsByTimestampStrategy": "latest",
     }
-    assigned = Subscription(partitions={"a": [31]})
-    options = broker.reader_options(assigned, Start(offsets=offset_table(spark, ("a", 31, 7))))
-    assert json.loads(options["assign"]) == {"a": [31]}
-    assert json.loads(options["startingOffsets"]) == {"a": {"31": 7}}
+    assigned = Subscription(partitions={"a": [1, 2, 31]})
+    offsets = offset_table(spark, ("a", 31, 7), ("a", 2, -1), ("not subscribed", 0, 7))
+    options = broker.reader_options(assigned, Start(offsets=offsets))
+    assert json.loads(options["assign"]) == {"a": [1, 2, 31]}
+    assert json.loads(options["startingOffsets"]) == {"a": {"1": -2, "2": -2, "31": 7}}
 
 
 def test_broker_records_get_the_columns_of_a_stored_log(spark):
