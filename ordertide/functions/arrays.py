@@ -17,3 +17,11 @@ def last_of_each(structs: str, field: str) -> str:
         f"""if(size(array_distinct(items.{field})) = size(items),
                items, filter(items, (item, place) -> NOT {seen_again}))""",
     )
+
+
+def running(numbers: str, combine: str) -> str:
+    """Each item combined with all before it, in log n passes. ``combine`` joins ``{0}`` and ``{1}``."""
+    joined = combine.format("so_far[place - shiftleft(1, power)]", "number")
+    doubled = f"transform(so_far, (number, place) -> if(place < shiftleft(1, power), number, {joined}))"
+    powers = "sequence(0, int(log2(size(numbers) + 1)))"
+    return let(numbers, "numbers", f"aggregate({powers}, numbers, (so_far, power) -> {doubled})")

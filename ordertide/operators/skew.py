@@ -18,10 +18,14 @@ _SAMPLES_PER_PIECE = 20
 _LISTED_VALUES = 1_000
 
 
+def planned_bytes(rows: DataFrame) -> int:
+    """The planner's size for ``rows``, which comes from the files read."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether the planner's size for ``rows``, which comes from the files read, allows a broadcast."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= BROADCAST_BYTES.get(rows.sparkSession)
+    """Whether the planner's size for ``rows`` allows a broadcast."""
+    return planned_bytes(rows) <= BROADCAST_BYTES.get(rows.sparkSession)
 
 
 def measured(rows: DataFrame) -> DataFrame:
