@@ -69,6 +69,16 @@ def find_roots(parents: DataFrame) -> DataFrame:
     )
 
 
+def least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``size`` numbered nodes in one task, the least node that edges ``(a[i], b[i])`` connect it to."""
+    least = np.arange(size)
+    while (least[a] != least[b]).any():
+        np.minimum.at(least, np.maximum(least[a], least[b]), np.minimum(least[a], least[b]))
+        while (least != least[least]).any():
+            least = least[least]
+    return least
+
+
 def _least_around(edges: DataFrame, seed: int) -> DataFrame:
     hashed = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS hash_a", f"xxhash64({seed}, b) AS hash_b")
     offers = hashed.mapInArrow(_least_within_batch, edges.selectExpr("a AS node", "a AS offer").schema)
@@ -83,13 +93,8 @@ def _least_within_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         hashes[ends.indices] = np.concatenate([batch["hash_a"], batch["hash_b"]])
         by_hash = np.argsort(hashes)
         a, b = np.split(np.argsort(by_hash)[ends.indices], 2)
-        least = np.arange(len(hashes))
-        while (least[a] != least[b]).any():
-            np.minimum.at(least, np.maximum(least[a], least[b]), np.minimum(least[a], least[b]))
-            while (least != least[least]).any():
-                least = least[least]
         nodes = ends.dictionary.take(by_hash)
-        yield pa.record_batch({"node": nodes, "offer": nodes.take(least)})
+        yield pa.record_batch({"node": nodes, "offer": nodes.take(least_connected(len(nodes), a, b))})
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
