@@ -77,7 +77,7 @@ def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, shared_words: int =
     split = per_text(partial(_split_texts, vocabulary, known), _SPLIT_TEXT)
     spliced = "flatten(zip_with(split.runs, split.picks, (run, pick) -> if(pick IS NULL, run, run || folded[pick])))"
     token_ids = let(f"transform(split.novel, novel -> {_fold('novel')})", "folded", spliced)
-    rows = packed(spread(docs), split=split).withColumn("ranks", _rank_map(vocabulary))
+    rows = packed(spread(docs), split=split).withColumn("rank_map", _rank_map(vocabulary))
     return unpacked(rows.selectExpr("row", f"{token_ids} AS token_ids"), "token_ids")
 
 
@@ -115,7 +115,7 @@ def merge_long_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 
 
 def _fold(word: str) -> str:
-    """SQL for the ids of the string ``word``, given the column ``ranks``.
+    """SQL for the ids of the string ``word``, given the column ``rank_map``.
 
     The state has one number per part: the rank of the part joined to the next, and below that where
     the part starts. Its minimum is thus the next merge. A null goes before the parts, and the word's end after.
@@ -146,7 +146,7 @@ def _fold(word: str) -> str:
         (parts, turn) -> if(array_min(parts) < {_NO_RANK << _START_BITS}, {merged}, parts),
         parts -> transform(sequence(1, size(parts) - 2), at -> {rank(between(start("at"), start("at + 1")))}))"""
     ids = f"if({rank('bytes')} IS NULL, {let('length(bytes)', 'size', merges)}, array({rank('bytes')}))"
-    return let(f"decode(binary({word}), 'ISO-8859-1')", "bytes", ids)
+    return let("rank_map", "ranks", let(f"decode(binary({word}), 'ISO-8859-1')", "bytes", ids))
 
 
 def _rank_map(vocabulary: Vocabulary) -> Column:
@@ -171,7 +171,7 @@ def _frequent_word_ids(docs: DataFrame, vocabulary: Vocabulary, most_words: int)
     words = sample.select(F.explode(F.regexp_extract_all(text(), F.lit(vocabulary.pattern), 0)).alias("word"))
     counts = stage(aggregate(words.where(f"length(word) <= {_LONGEST_FOLDED_CHARS}"), ["word"], seen="count(*)"))
     frequent = spread(counts).where(F.col("seen") >= frequent_from(counts, most_words))
-    folded = frequent.withColumn("ranks", _rank_map(vocabulary)).selectExpr("word", f"{_fold('word')} AS ids")
+    folded = frequent.withColumn("rank_map", _rank_map(vocabulary)).selectExpr("word", f"{_fold('word')} AS ids")
     table = folded.select("word", little_endian(F.col("ids"), vocabulary).alias("ids")).toArrow()
     return dict(zip(table["word"].to_pylist(), table["ids"].to_pylist()))
 
