@@ -79,7 +79,7 @@ apache-2.0         asf+contributor       licensed to the apache software foundat
 apache-1.1         apache+includes       this product includes software developed by the apache software foundation
 artistic-1.0       semblance             maintains some semblance of artistic control over the development
 beerware           beer+stuff            you think this stuff is worth it you can buy me a beer
-blueoak-1.0.0      everyone+contributors gives everyone as much permission to work with this software as possible
+blueoak-1.0.0      everyone+permission   gives everyone as much permission to work with this software as possible
 bsd                redistribution+binary redistribution and use in source and binary forms with or without modification
 bsd-3-clause       neither+endorse       neither the name of (?:[^ ]+ ){1,16}may be used to endorse or promote products
 bsd-4-clause       advertising+materials all advertising materials mentioning features or use of this software
