@@ -50,7 +50,7 @@ COMMANDS = {
     "closed-windows": Command(watermarked.ClosedWindowCounter, "change_log"),
     "closed-window-totals": Command(watermarked.ClosedWindowTotals, "change_log"),
     "on-time-windows": Command(windows.OnTimeCounter, "change_log"),
-    "sampled-clock-counts": Command(windows.SampledClockCounter, "change_log"),
+    "no-slack-counts": Command(watermarked.NoSlackCounter, "change_log"),
     "idle-expiry-totals": Command(windows.IdleExpiryTotals, "change_log"),
     "relation-index": Command(stores.RelationIndex, "relation_log"),
     "relation-batches": Command(stores.RelationBatches, "relation_log"),
@@ -171,6 +171,12 @@ def _add_index_options(parser: argparse.ArgumentParser) -> None:
 def _add_job_options(parser: argparse.ArgumentParser, command: Command) -> None:
     _add_source_options(parser, command.table)
     parser.add_argument("--live", action="store_true", help="keep running instead of ending when caught up")
+    if issubclass(command.job, StreamJob):
+        parser.add_argument(
+            "--compact",
+            choices=["recent", "whole"],
+            help="instead of running the job, merge its small folders and print those that may be removed",
+        )
     own = _add_parameters(parser, command.job, skip={"spark", *command.fixed})
     fields = {field.name for field in dataclasses.fields(command.job)}
     if "sink" in fields:
@@ -186,7 +192,12 @@ def _add_job_options(parser: argparse.ArgumentParser, command: Command) -> None:
 
     def execute(spark: SparkSession, args: argparse.Namespace) -> None:
         values = {name: getattr(args, name) for name in own}
-        _run(command.job(spark, **values, **command.fixed, **_connections(spark, args)), args)
+        job = command.job(spark, **values, **command.fixed, **_connections(spark, args))
+        if getattr(args, "compact", None):
+            for folder in job.compact(whole=args.compact == "whole"):
+                print(folder)
+        else:
+            _run(job, args)
 
     parser.set_defaults(execute=execute)
 
@@ -251,7 +262,7 @@ def _run(job: StreamJob | progress.TopicCounters, args: argparse.Namespace) -> N
     if isinstance(job, orders.OrderLinkMatcher):
         links = _log(job.spark, args, "relation_log", args.links)
         stream = orders.orders_and_links(stream, links.stream(ALL_TOPICS if args.source else Subscription(args.links)))
-    job.follow(job.start(stream, args.live))
+    job.start(stream, args.live).awaitTermination()
 
 
 def _log(spark: SparkSession, args: argparse.Namespace, table: str, path: str) -> StoredLog | BrokerLog:

@@ -36,10 +36,12 @@ def to_cells(
     return rows.select("row_key", F.lit(family).alias("col_family"), F.inline(F.array(*cells)), *keep)
 
 
-def series_cells(points: DataFrame, qualifier: str, value: str, family: str = FAMILY) -> DataFrame:
+def series_cells(
+    points: DataFrame, qualifier: str, value: str, keep: Sequence[str] = (), family: str = FAMILY
+) -> DataFrame:
     """One text cell per point, with a column of the data as its qualifier, so that rows widen."""
     return points.withColumn("col_family", F.lit(family)).selectExpr(
-        "row_key", "col_family", f"{qualifier} AS qualifier", f"string({value}) AS cell_value"
+        "row_key", "col_family", f"{qualifier} AS qualifier", f"string({value}) AS cell_value", *keep
     )
 
 

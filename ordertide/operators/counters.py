@@ -23,6 +23,7 @@ from ordertide.functions.time import (
     LOCAL_ZONE,
     local_bucket,
     local_date,
+    local_day,
     local_minute,
     time_label,
     window_end,
@@ -79,9 +80,9 @@ def running_total(counts: DataFrame, keys: Sequence) -> DataFrame:
 
 
 def bucket_counts(log: DataFrame, grain: Grain, zone: str = LOCAL_ZONE) -> DataFrame:
-    """``(row_key, cnt)`` per partition and local day or hour."""
+    """``(row_key, day, cnt)`` per partition and local day or hour."""
     counts = _counts_with_a_time(log, local_bucket("ts", grain.length, zone))
-    return counts.select(grain.row_key(zone).alias("row_key"), "cnt")
+    return counts.select(grain.row_key(zone).alias("row_key"), local_day("ts", zone).alias("day"), "cnt")
 
 
 def recount(log: DataFrame, stored: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -95,21 +96,21 @@ def recount(log: DataFrame, stored: DataFrame, zone: str = LOCAL_ZONE) -> DataFr
 def curve_counts(
     log: DataFrame, length: timedelta = COUNT_WINDOW, zone: str = LOCAL_ZONE
 ) -> DataFrame:
-    """``(row_key, window_end, cnt)``: the steps of each partition's day, windows named as text.
+    """``(row_key, day, window_end, cnt)``: the steps of each partition's day, windows named as text.
 
     The day is that of the messages, so a window across midnight adds a step to both days.
     """
     end = window_end("ts", length).alias("window_end")
     counts = _counts_with_a_time(log, end, local_bucket("ts", DAY.length, zone))
     label = window_end_label("window_end", zone).alias("window_end")
-    return counts.select(DAY.row_key(zone).alias("row_key"), label, "cnt")
+    return counts.select(DAY.row_key(zone).alias("row_key"), local_day("ts", zone).alias("day"), label, "cnt")
 
 
 def intraday_curve(
     log: DataFrame, length: timedelta = COUNT_WINDOW, zone: str = LOCAL_ZONE
 ) -> DataFrame:
     """``curve_counts`` with ``total``, the partition's day-to-date count at each window end."""
-    return running_total(curve_counts(log, length, zone), ["row_key"])
+    return running_total(curve_counts(log, length, zone).drop("day"), ["row_key"])
 
 
 def pooled_totals(

@@ -1,4 +1,4 @@
-"""Which messages come too late for their window, under three kinds of event-time clock.
+"""Which messages come too late for their window, under two kinds of event-time clock.
 
 A clock is a running maximum over the whole log, which no single task could sort. It is never
 computed. A window closes at the first position at which the clock stands in any later window, and
@@ -16,11 +16,9 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.keys import MESSAGE, PARTITION
 from ordertide.functions.time import COUNT_WINDOW, micros, window_end
-from ordertide.operators.keyed import aggregate, last_per_key
+from ordertide.operators.keyed import aggregate
 from ordertide.operators.skew import lookup_join, measured
 
-CLOCK_TICK = timedelta(milliseconds=200)
-
 
 def on_time_counts(
     log: DataFrame, length: timedelta = COUNT_WINDOW, earlier: DataFrame | None = None
@@ -66,29 +64,6 @@ def late_message_report(
     )
 
 
-def sampled_clock(
-    log: DataFrame, length: timedelta = COUNT_WINDOW, tick: timedelta = CLOCK_TICK
-) -> DataFrame:
-    """One clock per topic, set at every ``tick`` of arrival time to the last ``ts`` seen.
-
-    The result tells at which arrival time, ``opened_at``, it first stood in each window.
-    """
-    ticks = log.select(*MESSAGE, "ts", "arrived_at", window_end("arrived_at", tick).alias("tick"))
-    samples = last_per_key(ticks, ["tick", "topic"], ["arrived_at", "partition_id", "msg_offset"])
-    keys = ["topic", window_end("ts", length).alias("window_end")]
-    return aggregate(samples, keys, opened_at="min(tick)")
-
-
-def drop_late_rows(log: DataFrame, clock: DataFrame, length: timedelta = COUNT_WINDOW) -> DataFrame:
-    """The messages that arrived before their topic's ``sampled_clock`` had left their window."""
-    keys = ["topic", "window_end"]
-    rows = log.withColumn("window_end", window_end("ts", length))
-    windows = rows.select(*keys).unionByName(clock, allowMissingColumns=True)
-    closings = _with_closed_at(aggregate(windows, keys, opened_at="min(opened_at)"), ["topic"])
-    judged = lookup_join(rows, measured(closings.select(*keys, "closed_at")), keys)
-    return judged.where("closed_at IS NULL OR arrived_at < closed_at").select(*log.columns)
-
-
 def _closings_by_delay(log: DataFrame, delays_s: Sequence[int], length: timedelta) -> DataFrame:
     """Per window, the array of the arrival times at which it closes under each delay."""
     # No window edge cuts through a slot, whichever delay is taken off the clock.

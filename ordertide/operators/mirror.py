@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.arrays import last_of_each
 from ordertide.functions.cdc import DELETE, UPDATE, image
+from ordertide.functions.keys import MESSAGE
 from ordertide.operators.changes import CHANGES_A_ROW, ROW_ID, SOURCE_ROW, TRAIL_ORDER, effect
 from ordertide.operators.keyed import aggregate, last_per_key
 
 _CELLS = "array<struct<index: int, text: string>>"
+ORIGIN = f"struct({', '.join(MESSAGE)})"
+ORIGIN_TYPE = "struct<topic: string, partition_id: int, msg_offset: bigint>"
 ROW_CHANGE_SCHEMA = f"""
     trail_rba int, trail_seq bigint, source string, topic string, partition_id int, msg_offset bigint,
     effect struct<table_name: string, row_id: string, operation_type: int, cells: {_CELLS}>"""
 SLOT_SCHEMA = f"""
     row_id string, source string, table_name string, resets boolean, column_index int,
-    trail_seq bigint, trail_rba int, place int, deletes boolean, cells {_CELLS}"""
+    trail_seq bigint, trail_rba int, place int, deletes boolean, cells {_CELLS}, origin {ORIGIN_TYPE}"""
 
 
 def row_effect() -> Column:
@@ -34,7 +37,7 @@ def row_effect() -> Column:
 
 def to_slots(changes: DataFrame) -> DataFrame:
     """The slots that changes with a ``row_effect`` write. An update of no column has one as well."""
-    effects = changes.where("effect IS NOT NULL").select("source", *TRAIL_ORDER, "effect.*")
+    effects = changes.where("effect IS NOT NULL").selectExpr("source", *TRAIL_ORDER, "effect.*", f"{ORIGIN} AS origin")
     updated = f"posexplode_outer(if(operation_type = {UPDATE}, cells, NULL)) AS (place, cell)"
     return effects.selectExpr("*", updated).selectExpr(
         *SOURCE_ROW,
@@ -44,6 +47,7 @@ def to_slots(changes: DataFrame) -> DataFrame:
         "place",
         f"operation_type = {DELETE} AS deletes",
         "if(cell IS NULL, cells, array(cell)) AS cells",
+        "origin",
     )
 
 

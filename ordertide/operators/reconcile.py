@@ -19,7 +19,7 @@ from ordertide.operators.orders import (
     first_inserts,
     order_inserts,
 )
-from ordertide.operators.skew import lookup_join, measured
+from ordertide.operators.skew import lookup_join, measured, tiled_join
 
 COMPARED_MEMBERS = [*SEGMENT_MEMBERS, "FEE"]
 
@@ -112,8 +112,8 @@ def enrich_with_links(inserts: DataFrame, current_links: DataFrame) -> DataFrame
 def links_near_orders(orders: DataFrame, links: DataFrame, reach: timedelta) -> DataFrame:
     """Pairs of an order message and a link message of one trade, at most ``reach`` apart.
 
-    The join key includes a stretch of time, so a busy trade is spread over tasks and its messages
-    only meet those that are close by.
+    The join key includes a stretch of time, so messages only meet those that are close by. The pairs
+    of a trade that is busy within one stretch are spread over many tasks.
     """
     stretches = [window_end(shifted("ts", by), 2 * reach) for by in (-reach, reach)]
     probes = orders.select("trade_id", *LOG_ORDER, F.explode(F.array(*stretches)).alias("stretch"))
@@ -126,9 +126,9 @@ def links_near_orders(orders: DataFrame, links: DataFrame, reach: timedelta) ->
         "ts AS link_ts",
     )
     delay = "unix_micros(link_ts) - unix_micros(ts)"
-    pairs = probes.join(targets, ["trade_id", "stretch"]).where(f"abs({delay}) <= {micros(reach)}")
+    pairs = tiled_join(probes, targets, ["trade_id", "stretch"]).where(f"abs({delay}) <= {micros(reach)}")
     return pairs.selectExpr(
-        *MESSAGE, "link_partition", "link_offset", "sys_code", f"({delay}) DIV 1000 AS link_delay_ms"
+        "trade_id", *MESSAGE, "link_partition", "link_offset", "sys_code", f"({delay}) DIV 1000 AS link_delay_ms"
     )
 
 

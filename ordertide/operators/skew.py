@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +58,42 @@ def lookup_join(
     return salted.join(copied, [*keys, "salt"], how).drop("salt")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which both sides may have many rows per key. Each side is read twice.
+
+    The rows of a key with many pairs are cut into pieces on both sides, and every two pieces meet in a
+    tile of their own. The tiles are dealt out by number, since their small input hides their large output.
+    """
+    spark = left.sparkSession
+    tile_pairs = HOT_KEY_ROWS.get(spark)
+    sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
+    sizes = aggregate(sides, keys, lefts="count_if(is_left)", rights="count_if(NOT is_left)")
+    pieces = (f"int(ceil({side}s / {isqrt(tile_pairs)})) AS {side}_pieces" for side in ("left", "right"))
+    hot = stage(sizes.where(f"double(lefts) * rights > {tile_pairs}").selectExpr(*keys, *pieces))
+    if hot.isEmpty():
+        return left.join(right, list(keys))
+    tile = [*keys, "left_piece", "right_piece"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        tiled = lookup_join(rows, hot, keys).selectExpr(
+            *rows.columns,
+            f"pmod(hash({', '.join(rows.columns)}), coalesce({own}_pieces, 1)) AS {own}_piece",
+            f"explode(sequence(0, coalesce({other}_pieces, 1) - 1)) AS {other}_piece",
+        )
+        return tiled.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *tile)
+
+    return dealt(left, "left", "right").join(dealt(right, "right", "left"), tile).drop("left_piece", "right_piece")
+
+
+def not_before(table: DataFrame, batch: DataFrame, time: str) -> DataFrame:
+    """The rows of ``table`` whose ``time`` is not before the least one in ``batch``.
+
+    The bound is a constant, so files from before it are skipped by their statistics.
+    """
+    least = batch.selectExpr(f"unix_micros(min({time}))").first()[0]
+    return table.limit(0) if least is None else table.where(f"{time} >= timestamp_micros({least})")
+
+
 def pruned_to(table: DataFrame, wanted: DataFrame) -> DataFrame:
     """``table`` without the files that cannot join ``wanted``, if that has few enough values to list.
 

@@ -1,4 +1,4 @@
-"""Reading logs: subscriptions, starting points, progress, dumps, the archive and the relay."""
+"""Reading logs: subscriptions, starting points, progress, dumps and the archive."""
 
 from __future__ import annotations
 
@@ -7,16 +7,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.functions.keys import MESSAGE, PARTITION
+from ordertide.functions.keys import MESSAGE
 from ordertide.functions.time import TIME_TEXT, local_instant, time_label
 from ordertide.operators import decode, offsets
 from ordertide.operators.changes import TRADE_TABLE
-from ordertide.operators.keyed import aggregate
 from ordertide.operators.offsets import EARLIEST, LATEST
 from ordertide.plans.volume import REPLAY_START
 from ordertide.sources.stored import LOG_SCHEMAS, Tables
 from ordertide.sources.subscription import Start, Subscription
-from ordertide.streaming.delivery import Archiver, Delivery, MessageDump, Relay
+from ordertide.streaming.delivery import Archiver, Delivery, MessageDump
 from ordertide.streaming.job import follow_all
 from ordertide.streaming.progress import ProgressTracker, named_positions
 from ordertide.workspace import output_folder
@@ -104,22 +103,6 @@ def archive_message_log(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return job.drain(Tables(spark, tables_dir).stream("change_log"))
 
 
-def live_broker_relay(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Relay three logs to topic folders: per partition, the offset committed and the rows published.
-
-    ``python -m ordertide run relay`` runs the same job between brokers, with the caller's settings.
-    """
-    tables = Tables(spark, tables_dir)
-    streams = (
-        tables.stream(name).selectExpr(*MESSAGE, "ts", "binary(msg) AS msg")
-        for name in ("change_log", "action_log", "standard_log")
-    )
-    job = Relay(spark, output_folder(spark, out_dir), group="relay")
-    commits = job.drain(reduce(DataFrame.unionByName, streams))
-    published = aggregate(job.sink.read(), [*PARTITION, "out_topic"], published_cnt="count(*)")
-    return commits.join(published, PARTITION).select(*commits.columns, "out_topic", "published_cnt")
-
-
 def _deliver_from(start: Start, tables: Tables, folder: str) -> DataFrame:
     stream = tables.log("change_log").stream(start=start, job_folder=folder)
     return Delivery(tables.spark, folder).drain(stream.select(*MESSAGE, "ts"))

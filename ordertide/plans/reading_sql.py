@@ -128,10 +128,3 @@ SELECT topic, strftime(local_ts, '%Y-%m-%d') AS day, count(*) AS msg_cnt,
        min(ts) AS first_ts, max(ts) AS last_ts
 FROM (SELECT DISTINCT * FROM timed) GROUP BY ALL
 """
-
-RELAY_PROGRESS = f"""
-SELECT 'relay' AS group_name, topic, partition_id, max(msg_offset) + 1 AS next_offset,
-       topic || '_relayed' AS out_topic, count(*) AS published_cnt
-FROM ({_ALL_LOGS}) WHERE log_name IN ('change_log', 'action_log', 'standard_log')
-GROUP BY topic, partition_id
-"""

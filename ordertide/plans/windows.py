@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.operators import lateness
 from ordertide.sources.stored import Tables
-from ordertide.streaming.watermarked import ClosedWindowCounter, ClosedWindowTotals, late_windows
-from ordertide.streaming.windows import IdleExpiryTotals, OnTimeCounter, SampledClockCounter
+from ordertide.streaming.watermarked import ClosedWindowCounter, ClosedWindowTotals, NoSlackCounter
+from ordertide.streaming.windows import IdleExpiryTotals, OnTimeCounter
 from ordertide.workspace import output_folder
 
 logger = logging.getLogger(__name__)
@@ -19,12 +19,10 @@ CANDIDATE_DELAYS_S = (0, 120, 3_600, 86_400)
 
 def closed_window_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream each partition's two-minute counts, each emitted once when it is five days old."""
-    log = Tables(spark, tables_dir).log("change_log")
     job = ClosedWindowCounter(spark, output_folder(spark, out_dir))
-    query = job.start(log.stream())
-    job.follow(query)
-    logger.info("%d rows were dropped as late", job.dropped_rows(log.read()) if late_windows(query) else 0)
-    return job.result()
+    closed = job.drain(Tables(spark, tables_dir).stream("change_log"))
+    logger.info("%d rows were dropped as late", job.dropped_rows())
+    return closed
 
 
 def stream_running_total(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -40,8 +38,8 @@ def on_time_window_counts(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 
 def live_watermark_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the window, hour, day and lifetime counts under a sampled clock that loses late messages."""
-    job = SampledClockCounter(spark, output_folder(spark, out_dir))
+    """Stream the window, hour, day and lifetime counts under a watermark without delay."""
+    job = NoSlackCounter(spark, output_folder(spark, out_dir))
     return job.drain(Tables(spark, tables_dir).stream("change_log"))
 
 

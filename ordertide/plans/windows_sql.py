@@ -28,16 +28,11 @@ FROM judged GROUP BY ALL
 """
 
 # This holds when the whole log is one batch.
-SAMPLED_CLOCK_COUNTS = f"""
+NO_SLACK_COUNTS = f"""
 WITH {_WINDOWED},
-ticked AS (SELECT *, epoch_ms(arrived_at) // 200 AS tick FROM windowed),
-clock AS (
-    SELECT topic, tick, max(last(ts ORDER BY arrived_at, partition_id, msg_offset)) OVER (
-        PARTITION BY topic ORDER BY tick ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reading
-    FROM ticked GROUP BY topic, tick),
 kept AS (
-    SELECT *, timezone('Asia/Shanghai', ts) AS local_ts FROM ticked JOIN clock USING (topic, tick)
-    WHERE reading IS NULL OR reading < window_end)
+    SELECT *, timezone('Asia/Shanghai', ts) AS local_ts FROM windowed
+    WHERE window_end <= (SELECT max(ts) FROM change_log))
 SELECT DISTINCT topic, partition_id, window_end,
     count(*) OVER (PARTITION BY topic, partition_id, window_end) AS cnt,
     count(*) OVER (PARTITION BY topic, partition_id ORDER BY window_end) AS lifetime_cnt,

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.operators.cells import CELL, STORE_CELL, with_range_id
+from ordertide.operators.cells import CELL, STORE_CELL, cell_map, with_range_id
 from ordertide.operators.keyed import aggregate
-from ordertide.operators.skew import lookup_join, measured
-from ordertide.sinks.connector import Connector
-from ordertide.sinks.tables import KeyedTable, SavedTable
+from ordertide.operators.skew import lookup_join, measured, not_before
+from ordertide.sinks.tables import KeyedTable, SavedTable, gathered_by
 
 _VERSION = "struct<at: timestamp, topic: string, partition_id: int, number: bigint>"
 _SCHEMA = f"""store_name string, row_key string, col_family string, qualifier string,
-    cell_value string, version {_VERSION}"""
+    cell_value string, version {_VERSION}, stored_at timestamp, day string"""
+_FOLDERS = ["store_name", "day"]
 
 
 def message_version() -> Column:
@@ -28,36 +29,39 @@ def put_version() -> Column:
     return F.expr(f"cast((written_at, '', 0, put_id) AS {_VERSION})")
 
 
-class CellStores:
+class CellStores(KeyedTable):
     """Named stores of text cells. An upsert sets the cells it names and leaves all others.
 
     If a store's cells come with a ``version``, the greatest wins whenever it arrives; in a store
-    without versions the later write wins. Each upsert is also sent on to ``forward``, if given.
+    without versions the later write wins. Cells that come with the ``day`` of their row key are kept
+    in folders by it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, forward: Connector | None = None):
-        self._table = KeyedTable(spark, path, _SCHEMA, STORE_CELL, ["version"], ["store_name"])
-        self._forward = forward
-
-    def exists(self) -> bool:
-        return self._table.exists()
-
-    def upsert(
-        self, cells: DataFrame, write_id: str | None = None, store_name: str | None = None
-    ) -> None:
-        """Write ``cells``, one row per cell, to ``store_name`` or to the store that each names."""
-        if store_name is not None:
-            cells = cells.withColumn("store_name", F.lit(store_name))
-        version = "version" if "version" in cells.columns else f"cast(NULL AS {_VERSION}) AS version"
-        cells = cells.selectExpr("store_name", *CELL, "cell_value", version)
-        self._table.add(cells, write_id)
-        if self._forward is not None:
-            self._forward.write(cells)
-
-    def read(self, store_name: str | None = None) -> DataFrame:
-        """The visible cells of one store, or of all."""
-        cells = self._table.read()
-        return cells if store_name is None else cells.where(F.col("store_name") == store_name)
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, _SCHEMA, [*STORE_CELL, "day"], ["version"], _FOLDERS)
+
+    def upsert(self, cells: DataFrame, write_id: str, stored_at: datetime) -> None:
+        """Write ``cells``, one row per cell, each to its ``store_name``."""
+        if "day" in cells.columns:
+            cells = gathered_by(cells, ["day"])
+        defaults = {"version": F.lit(None).cast(_VERSION), "day": F.lit(""), "stored_at": F.lit(stored_at)}
+        filled = cells.withColumns({name: value for name, value in defaults.items() if name not in cells.columns})
+        self.add(filled.select(*STORE_CELL, "cell_value", *defaults), write_id)
+
+    def cells(self, store_name: str) -> DataFrame:
+        """The visible cells of one store."""
+        return self.read().where(F.col("store_name") == store_name)
+
+    def puts(self, write_id: str) -> DataFrame:
+        """What a recent upsert made visible, as one row per row key and family with the map ``cells``.
+
+        Applied blindly in the order of the upserts, these keep another store equal to this one.
+        """
+        written = self.as_written(write_id)
+        rivals = not_before(self.as_written(), written, "version.at").selectExpr(*STORE_CELL, "version AS rival")
+        beaten = written.join(rivals, STORE_CELL).where("rival > version")
+        winners = written.join(beaten, STORE_CELL, "left_anti")
+        return aggregate(winners, ["row_key", "store_name", "col_family"], cells=cell_map())
 
 
 def write_key_ranges(cells: DataFrame, split_points: Sequence[str], path: str) -> DataFrame:

@@ -12,13 +12,14 @@ _FOLDERS = ["log_name", "reason"]
 
 
 class Quarantine(AppendTable):
-    """The rejects of a streaming job, batch by batch."""
+    """The rejects of a streaming job, in one folder for each batch that has any."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, REJECT_SCHEMA, _FOLDERS)
 
     def append(self, rows: DataFrame, write_id: str) -> None:
-        super().append(gathered_by(rows, _FOLDERS), write_id)
+        if not rows.isEmpty():
+            super().append(gathered_by(rows, _FOLDERS), write_id)
 
 
 def save_rejects(rejects: DataFrame, path: str) -> DataFrame:

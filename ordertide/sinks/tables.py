@@ -11,16 +11,17 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.operators.keyed import last_per_key
-from ordertide.operators.skew import is_small
-from ordertide.workspace import FolderWriter, no_rows
+from ordertide.operators.keyed import aggregate, last_per_key
+from ordertide.operators.skew import is_small, lookup_join
+from ordertide.session import HOT_KEY_ROWS
+from ordertide.workspace import FolderWriter, no_rows, stage
 
-# Every 8th write takes in the 7 before it, every 64th the 63 before it, and so on. Few folders
-# stay live, and a row is rewritten only a logarithmic number of times.
-_FAN_IN = 8
+_COMPACTED = "compacted"
+# A writer takes this many times the rows of a hot key.
+_HOT_KEYS_PER_FILE = 10
 # Even a small table is written by several tasks, because each of its folders takes time to open.
 _SMALL_TABLE_WRITERS = 8
 
@@ -34,6 +35,23 @@ def gathered_by(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *folders)
 
 
+def distinct_by_folder(rows: DataFrame, folders: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """One row per ``keys``, gathered by output folder in the same shuffle. Rows with equal keys must be copies.
+
+    A folder is split by a hash of the keys into as many pieces as its row count calls for.
+    """
+    placed = rows.withColumn("folder", F.xxhash64(*folders))
+    if is_small(rows):
+        dealt = placed.withColumn("piece", F.lit(0)).repartition(_SMALL_TABLE_WRITERS, "folder")
+    else:
+        piece_rows = _HOT_KEYS_PER_FILE * HOT_KEY_ROWS.get(rows.sparkSession)
+        sizes = stage(aggregate(placed, ["folder"], pieces=f"ceil(count(*) / {piece_rows})"))
+        pieces = lookup_join(placed, sizes, ["folder"]).withColumn("piece", F.pmod(F.hash(*keys), "pieces"))
+        dealt = pieces.repartition("folder", "piece")
+    copies = f"PARTITION BY folder, piece, {', '.join(keys)} ORDER BY piece"
+    return dealt.selectExpr("*", f"row_number() OVER ({copies}) AS copy").where("copy = 1").select(*rows.columns)
+
+
 class SavedTable:
     """A table that is replaced as a whole; readers see the newest complete version."""
 
@@ -70,30 +88,32 @@ class AppendTable:
         self._folders = FolderWriter(spark, path)
 
     def append(self, rows: DataFrame, write_id: str) -> None:
-        if not self._folders.complete(write_id):
-            self._folders.write(write_id, _parquet_writer(rows, self._folder_columns))
+        self._folders.write(write_id, _parquet_writer(rows, self._folder_columns))
 
-    def read(self, write_id: str = "*") -> DataFrame:
+    def read(self, write_id: str | None = None) -> DataFrame:
         """All rows, or those of one write."""
-        paths = list(self._folders.complete(write_id).values())
-        return _scan(self._spark, self._folders.root, paths, self._schema, self._folder_columns)
+        paths = self._folders.complete().values() if write_id is None else [self._folders.find(write_id)]
+        return _scan(self._spark, self._folders.root, list(filter(None, paths)), self._schema, self._folder_columns)
 
 
 class _Part(NamedTuple):
-    """A folder that holds the merged rows of writes ``first`` to ``last``."""
+    """A folder that holds the rows of writes ``first`` to ``last``."""
 
     first: int
     last: int
-    name: str
+    write_id: str
     path: str
 
+    @property
+    def name(self) -> str:
+        return f"{self.first}-{self.last}-{self.write_id}"
+
 
 class MergeTable:
-    """A table whose writes are combined by ``merge``, an associative grouping by key.
+    """A table whose writes are combined on reading by ``merge``, an associative grouping by key.
 
-    This stands in for ``MERGE INTO``. A write costs its own size rather than the table's, because
-    rows with the same key are combined when they are read or compacted. Without a ``merge``, all
-    rows are kept.
+    This stands in for ``MERGE INTO``. A write stores its own rows and touches no others. Readers
+    skip the sub-folders by ``folders`` that they filter out. Without a ``merge``, all rows are kept.
     """
 
     def __init__(
@@ -111,57 +131,65 @@ class MergeTable:
         self._folders = FolderWriter(spark, path)
 
     def exists(self) -> bool:
-        return bool(self._folders.complete())
+        return bool(self._live_parts())
 
     def has(self, write_id: str) -> bool:
-        return bool(self._folders.complete(f"*-{write_id}"))
+        return any(part.write_id == write_id for part in self._live_parts())
 
     def add(self, rows: DataFrame, write_id: str | None = None) -> None:
-        """Merge in ``rows``, which hold at most one row per key, unless this write is there."""
-        if write_id is not None and self.has(write_id):
-            return
-        parts = self._live_parts()
-        number = parts[-1].last + 1 if parts else 1
-        span = 1
-        while number % (span * _FAN_IN) == 0:
-            span *= _FAN_IN
-        absorbed = [part for part in parts if part.first > number - span]
-        rows = self._numbered(rows, number)
-        if absorbed:
-            # What the previous compaction replaced has had a full cycle for its readers to finish.
-            self._folders.discard_own(keep={part.name for part in parts})
-            rows = self._merge(self._scan(absorbed).unionByName(rows))
-        name = f"{absorbed[0].first if absorbed else number}-{number}-{write_id or uuid.uuid4().hex}"
-        self._folders.write(name, _parquet_writer(rows, self._folder_columns))
+        """Add ``rows``, which hold at most one row per key, unless this write is there."""
+        self._write(rows, write_id or uuid.uuid4().hex, replaces=False)
 
     def replace(self, rows: DataFrame, write_id: str) -> None:
-        """Make ``rows`` the whole table, unless this write is there."""
-        if self.has(write_id):
-            return
-        parts = self._live_parts()
-        number = parts[-1].last + 1 if parts else 1
-        self._folders.discard_own(keep={part.name for part in parts})
-        writer = _parquet_writer(self._numbered(rows, number), self._folder_columns)
-        self._folders.write(f"1-{number}-{write_id}", writer)
+        """Make ``rows`` the whole table, unless this write is there. This is for small state."""
+        self._folders.discard_own(keep={part.name for part in self._live_parts()})
+        self._write(rows, write_id, replaces=True)
 
     def read(self) -> DataFrame:
         parts = self._live_parts()
         return self._merge(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
 
+    def as_written(self, write_id: str | None = None) -> DataFrame:
+        """The rows of all writes without merging them, or those of one recent write."""
+        return self._scan([part for part in self._live_parts() if write_id in (None, part.write_id)])
+
+    def compact(self, whole: bool = False) -> list[str]:
+        """Merge the writes since the last compaction into one folder, and list the folders no longer read.
+
+        This is a batch job of its own, which may run beside the table's writer. It leaves out the
+        newest write, which may yet be replayed, and unless ``whole`` also the first, which may be a
+        large backfill.
+        """
+        parts = self._live_parts()[:-1]
+        if not whole:
+            settled = max((part.last for part in parts if part.write_id == _COMPACTED), default=1)
+            parts = [part for part in parts if part.first > settled]
+        if len(parts) > 1:
+            merged = gathered_by(self._merge(self._scan(parts)), self._folder_columns)
+            name = f"{parts[0].first}-{parts[-1].last}-{_COMPACTED}"
+            self._folders.write(name, _parquet_writer(merged, self._folder_columns))
+        written = set(self._folders.complete().values())
+        return sorted(written - {part.path for part in self._live_parts()})
+
+    def _write(self, rows: DataFrame, write_id: str, replaces: bool) -> None:
+        parts = self._live_parts()
+        if all(part.write_id != write_id for part in parts):
+            number = parts[-1].last + 1 if parts else 1
+            writer = _parquet_writer(self._numbered(rows, number), self._folder_columns)
+            self._folders.write(f"{1 if replaces else number}-{number}-{write_id}", writer)
+
     def _numbered(self, rows: DataFrame, number: int) -> DataFrame:
         return rows
 
     def _live_parts(self) -> list[_Part]:
-        """The parts that no later one has taken in, oldest first."""
-        parts = [
-            _Part(*map(int, name.split("-")[:2]), name, path)
-            for name, path in self._folders.complete().items()
-        ]
+        """The parts that no other one has taken in, oldest first."""
+        named = ((name.split("-", 2), path) for name, path in self._folders.complete().items())
+        parts = [_Part(int(first), int(last), write_id, path) for (first, last, write_id), path in named]
         live: list[_Part] = []
-        for part in sorted(parts, key=lambda part: part.last, reverse=True):
-            if not live or part.last < live[0].first:
-                live.insert(0, part)
-        return live
+        for part in sorted(parts, key=lambda part: (-part.last, part.first)):
+            if not live or part.last < live[-1].first:
+                live.append(part)
+        return live[::-1]
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         paths = [part.path for part in parts]
@@ -169,10 +197,7 @@ class MergeTable:
 
 
 class KeyedTable(MergeTable):
-    """Upserts by ``keys``: the row with the greatest ``version`` columns wins, then the later write.
-
-    Rows that fail ``retain`` are dropped whenever writes are merged.
-    """
+    """Upserts by ``keys``: the row with the greatest ``version`` columns wins, then the later write."""
 
     def __init__(
         self,
@@ -182,21 +207,15 @@ class KeyedTable(MergeTable):
         keys: Sequence[str],
         version: Sequence[str] = (),
         folders: Sequence[str] = (),
-        retain: Callable[[], Column] | None = None,
     ):
         def newest(rows: DataFrame) -> DataFrame:
-            return last_per_key(rows.where(retain()) if retain else rows, keys, [*version, "write_no"])
+            return last_per_key(rows, keys, [*version, "write_no"])
 
         super().__init__(spark, path, f"{schema}, write_no bigint", newest, folders)
 
     def read(self) -> DataFrame:
         return super().read().drop("write_no")
 
-    def last_written(self) -> DataFrame:
-        """The rows that the latest write put in."""
-        newest = self._live_parts()[-1]
-        return self._scan([newest]).where(f"write_no = {newest.last}").drop("write_no")
-
     def _numbered(self, rows: DataFrame, number: int) -> DataFrame:
         return rows.withColumn("write_no", F.lit(number).cast("bigint"))
 

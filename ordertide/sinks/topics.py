@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from ordertide.functions.keys import MESSAGE
+from ordertide.workspace import append_to
 
 OUTGOING_SCHEMA = """topic string, partition_id int, msg_offset bigint, ts timestamp,
     reason string, member_name string, msg binary, out_topic string"""
@@ -32,7 +33,7 @@ class FolderTopics:
 
     def publish(self, messages: DataFrame) -> None:
         """Publish a batch; as on a broker, doing it twice delivers it twice."""
-        messages.write.mode("append").partitionBy("out_topic").parquet(self.path)
+        append_to(messages).partitionBy("out_topic").parquet(self.path)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(OUTGOING_SCHEMA).parquet(self.path)

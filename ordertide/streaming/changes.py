@@ -6,14 +6,15 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordertide.functions.keys import MESSAGE
 from ordertide.operators import changes, frequent, mirror
-from ordertide.operators.changes import CHANGE
-from ordertide.operators.keyed import first_per_key
+from ordertide.operators.changes import CHANGE, SOURCE_ROW, TRAIL_ORDER
+from ordertide.operators.keyed import aggregate, first_per_key
 from ordertide.operators.screening import slimmed
-from ordertide.operators.skew import pruned_to
-from ordertide.sinks.tables import MergeTable
+from ordertide.operators.skew import lookup_join, measured, pruned_to
+from ordertide.sinks.tables import MergeTable, gathered_by
 from ordertide.streaming.job import MergeJob, ScreeningJob
 from ordertide.workspace import stage
 
@@ -23,18 +24,32 @@ class TableMirror(ScreeningJob):
     """Merge inserts, partial updates and deletes into the current rows of the source tables.
 
     Applying a change twice, or out of order, is harmless. A journal of the changes covers the one
-    case that is not: a change sent again with other content, because one of its copies was cut.
+    case that is not: a change sent again with other content, because one of its copies was cut. It
+    has a folder for each source and stretch of ``trail_files`` trail files, and a batch reads only its own.
     """
 
     log_name = "change_log"
+    trail_files: int = 256
 
     @cached_property
     def slots(self) -> MergeTable:
-        return MergeTable(self.spark, self.path("mirror"), mirror.SLOT_SCHEMA, mirror.newest_slots)
+        def merge(slots: DataFrame) -> DataFrame:
+            return mirror.newest_slots(self._without_overruled(slots))
+
+        return MergeTable(self.spark, self.path("mirror"), mirror.SLOT_SCHEMA, merge)
 
     @cached_property
     def journal(self) -> MergeTable:
-        return MergeTable(self.spark, self.path("journal"), mirror.ROW_CHANGE_SCHEMA, _each_once)
+        schema = f"{mirror.ROW_CHANGE_SCHEMA}, stretch string"
+        return MergeTable(self.spark, self.path("journal"), schema, _each_once, ["stretch"])
+
+    @cached_property
+    def corrections(self) -> MergeTable:
+        """For each change that was applied from the wrong copy, the message that ``counts`` instead."""
+        schema = f"trail_rba int, trail_seq bigint, source string, counts {mirror.ORIGIN_TYPE}"
+        return MergeTable(
+            self.spark, self.path("corrections"), schema, lambda rows: aggregate(rows, CHANGE, counts="min(counts)")
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         screened = changes.screen_records(stream, [*CHANGE, *changes.ROW_FIELDS])
@@ -42,31 +57,51 @@ class TableMirror(ScreeningJob):
         return slimmed(with_effects, *CHANGE, "effect")
 
     def accept(self, messages: DataFrame, write_id: str) -> None:
-        batch = _each_once(messages.select(*CHANGE, *MESSAGE, "effect"))
+        stretch = F.expr(f"concat(hex(hash(source)), '_', trail_seq DIV {self.trail_files}) AS stretch")
+        batch = _each_once(messages.select(*CHANGE, *MESSAGE, "effect", stretch))
         if self.slots.exists():
             batch = stage(batch)
             # The mirror goes first: it needs the journal as it was before this batch.
             self._apply(batch, write_id)
-            self.journal.add(batch, write_id)
+            self.journal.add(_by_stretch(batch), write_id)
         else:
             # A first load may be the whole log, so it is read back from the journal, not staged too.
-            self.journal.add(batch, write_id)
+            self.journal.add(_by_stretch(batch), write_id)
             self.slots.add(_folded(self.journal.read()), write_id)
 
     def result(self) -> DataFrame:
         return mirror.current_rows(self.slots.read())
 
     def _apply(self, batch: DataFrame, write_id: str) -> None:
-        """Merge the new changes, or rebuild if an applied one turns out not to be the copy that counts."""
-        journal, message = self.journal.read(), f"struct({', '.join(MESSAGE)})"
-        known = pruned_to(journal, batch.select("trail_seq")).selectExpr(
-            *CHANGE, f"{message} AS known_message", "effect AS known_effect"
+        """Merge the new changes. If an applied one is not the copy that counts, fold its row again."""
+        near = pruned_to(self.journal.read(), batch.select("stretch"))
+        known = pruned_to(near, batch.select("trail_seq")).selectExpr(
+            *CHANGE, f"{mirror.ORIGIN} AS known_origin", "effect AS known_effect"
         )
-        overruled = batch.join(known, CHANGE).where(f"{message} < known_message AND NOT effect <=> known_effect")
-        if overruled.isEmpty():
-            self.slots.add(_folded(batch.join(known, CHANGE, "left_anti")), write_id)
-        else:
-            self.slots.replace(_folded(_each_once(journal.unionByName(batch))), write_id)
+        overrules = f"{mirror.ORIGIN} < known_origin AND NOT effect <=> known_effect"
+        news = stage(batch.join(known, CHANGE, "left").where(f"known_origin IS NULL OR {overrules}"))
+        applied, overruling = news.select(*batch.columns), news.where("known_origin IS NOT NULL")
+        if overruling.isEmpty():
+            self.slots.add(_folded(applied), write_id)
+            return
+        # The overruled copies may have hidden earlier changes to their rows.
+        rows = overruling.select("source", "known_effect.table_name", "known_effect.row_id")
+        earlier = self._changes_to(rows).join(overruling, CHANGE, "left_anti")
+        self.slots.add(_folded(applied.unionByName(earlier)), write_id)
+        self.corrections.add(overruling.selectExpr(*CHANGE, f"{mirror.ORIGIN} AS counts"), write_id)
+
+    def _changes_to(self, rows: DataFrame) -> DataFrame:
+        """The journal's changes of which a copy names one of ``rows``. Only those are shuffled."""
+        copies = self.journal.as_written()
+        named = pruned_to(copies.select(*CHANGE, "stretch", "effect.table_name", "effect.row_id"), rows)
+        wanted = stage(lookup_join(named, rows, SOURCE_ROW, "left_semi").select(*CHANGE, "stretch").distinct())
+        return _each_once(lookup_join(pruned_to(copies, wanted.select("stretch")), wanted, CHANGE, "left_semi"))
+
+    def _without_overruled(self, slots: DataFrame) -> DataFrame:
+        if not self.corrections.exists():
+            return slots
+        checked = lookup_join(slots, measured(self.corrections.read()), CHANGE)
+        return checked.where("counts IS NULL OR origin <= counts").drop("counts")
 
 
 @dataclass(kw_only=True)
@@ -90,7 +125,11 @@ class HotRowFinder(MergeJob):
 
 
 def _each_once(row_changes: DataFrame) -> DataFrame:
-    return first_per_key(row_changes, CHANGE, MESSAGE)
+    return first_per_key(row_changes, [*CHANGE, "stretch"], MESSAGE)
+
+
+def _by_stretch(row_changes: DataFrame) -> DataFrame:
+    return gathered_by(row_changes, ["stretch"]).sortWithinPartitions("stretch", *TRAIL_ORDER)
 
 
 def _folded(row_changes: DataFrame) -> DataFrame:

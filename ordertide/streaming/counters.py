@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -15,46 +16,70 @@ from ordertide.functions.time import COUNT_WINDOW, local_day, window_end_label
 from ordertide.operators import changes, counters, offsets, table_changes
 from ordertide.operators.cells import series_cells, to_cells
 from ordertide.operators.keyed import aggregate
-from ordertide.operators.screening import slimmed
+from ordertide.operators.screening import fail_on_rejects, rejects, slimmed
+from ordertide.operators.skew import pruned_to
 from ordertide.sinks.tables import MergeTable
 from ordertide.streaming.job import ScreeningJob, StoreJob
-from ordertide.streaming.state import RunningCounts, RunningSeries, wall_clock
+from ordertide.streaming.state import DailyCounts, RunningSeries
+from ordertide.workspace import stage
 
 LIFETIME_STORE, LIFETIME_QUALIFIER = "minute_count", "MINUTE_CNT"
 CURVE_STORE = "day_curve"
 
 
 @dataclass(kw_only=True)
-class BucketCounter(StoreJob):
+class _DayStoreJob(StoreJob):
+    """A counter whose only state is its store. That is kept by day, and a batch reads just the days it adds to.
+
+    A day therefore costs nothing once its messages stop, and a very late one still finds its total.
+    """
+
+    @property
+    @abstractmethod
+    def store_name(self) -> str: ...
+
+    @property
+    @abstractmethod
+    def time_to_live(self) -> timedelta: ...
+
+    def running_cells(self) -> DataFrame:
+        """The totals that are still running: those written within the time to live."""
+        return self.stores.cells(self.store_name).where(F.col("stored_at") > self.clock() - self.time_to_live)
+
+    def stored_counts(self) -> DataFrame:
+        return self.stores.cells(self.store_name).selectExpr("row_key", "day", "qualifier", "bigint(cell_value) AS cnt")
+
+    def stored_rows_of(self, counts: DataFrame) -> DataFrame:
+        return pruned_to(self.stored_counts(), counts.select("day")).join(counts, "row_key", "left_semi")
+
+
+@dataclass(kw_only=True)
+class BucketCounter(_DayStoreJob):
     """Count messages per topic, partition and local day or hour."""
 
     grain: counters.Grain = counters.DAY
-    clock: Callable[[], datetime] = wall_clock
 
-    @cached_property
-    def running(self) -> RunningCounts:
-        return RunningCounts(
-            self.spark,
-            self.path("running"),
-            {"row_key": "string"},
-            time_to_live=self.grain.time_to_live,
-            recall=self._stored_counts,
-            clock=self.clock,
-        )
+    @property
+    def store_name(self) -> str:
+        return self.grain.store_name
+
+    @property
+    def time_to_live(self) -> timedelta:
+        return self.grain.time_to_live
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*PARTITION, "ts")
 
     def merge(self, batch: DataFrame, write_id: str) -> None:
-        totals = self.running.add(counters.bucket_counts(batch, self.grain, self.zone), write_id)
-        cells = to_cells(totals, {self.grain.qualifier: "cnt"})
-        self.stores.upsert(cells, write_id, self.grain.store_name)
+        totals = counters.bucket_counts(batch, self.grain, self.zone)
+        if self.stores.exists():
+            added = stage(totals)
+            both = added.unionByName(self.stored_rows_of(added).drop("qualifier"))
+            totals = aggregate(both, ["row_key", "day"], cnt="sum(cnt)")
+        self.upsert(to_cells(totals, {self.grain.qualifier: "cnt"}, ["day"]), write_id, self.store_name)
 
     def result(self) -> DataFrame:
-        return self._stored_counts().withColumnRenamed("cnt", self.grain.qualifier.lower())
-
-    def _stored_counts(self) -> DataFrame:
-        return self.stores.read(self.grain.store_name).selectExpr("row_key", "bigint(cell_value) AS cnt")
+        return self.stored_counts().selectExpr("row_key", f"cnt AS {self.grain.qualifier.lower()}")
 
 
 @dataclass(kw_only=True)
@@ -71,20 +96,20 @@ class LifetimeCounter(StoreJob):
         return stream.select(*PARTITION, "ts")
 
     def merge(self, batch: DataFrame, write_id: str) -> None:
-        totals = self.running.add(counters.window_counts(batch, PARTITION, self.window), write_id)
+        totals = self.running.count(counters.window_counts(batch, PARTITION, self.window), write_id)
         row_key = counter_key(*PARTITION, window_end_label("window_end", self.zone))
         cells = to_cells(totals.withColumn("row_key", row_key), {LIFETIME_QUALIFIER: "total"})
-        self.stores.upsert(cells, write_id, LIFETIME_STORE)
+        self.upsert(cells, write_id, LIFETIME_STORE)
 
     def result(self) -> DataFrame:
-        return self.stores.read(LIFETIME_STORE).selectExpr("row_key", "bigint(cell_value) AS minute_cnt")
+        return self.stores.cells(LIFETIME_STORE).selectExpr("row_key", "bigint(cell_value) AS minute_cnt")
 
 
 @dataclass(kw_only=True)
-class IntradayCurve(StoreJob):
+class IntradayCurve(_DayStoreJob):
     """Replay from a point in time, storing each partition's day-to-date count at every window end.
 
-    A day's state is kept for twice ``day_cnt`` days after its last write. If a stored log's files
+    A point counts as running for twice ``day_cnt`` days after its last write. If a stored log's files
     are not in offset order, pass it as ``history``, so that the starts are sought in all of it.
     """
 
@@ -92,22 +117,17 @@ class IntradayCurve(StoreJob):
     window: timedelta = COUNT_WINDOW
     day_cnt: int = 7
     history: DataFrame | None = None
-    clock: Callable[[], datetime] = wall_clock
 
     def __post_init__(self) -> None:
         offsets.check_start_time(self.start_time)
 
-    @cached_property
-    def running(self) -> RunningCounts:
-        return RunningCounts(
-            self.spark,
-            self.path("running"),
-            {"row_key": "string", "window_end": "string"},
-            group=["row_key"],
-            time_to_live=timedelta(days=2 * self.day_cnt),
-            recall=self._stored_steps,
-            clock=self.clock,
-        )
+    @property
+    def store_name(self) -> str:
+        return CURVE_STORE
+
+    @property
+    def time_to_live(self) -> timedelta:
+        return timedelta(days=2 * self.day_cnt)
 
     @cached_property
     def starts(self) -> MergeTable:
@@ -126,21 +146,23 @@ class IntradayCurve(StoreJob):
         self.starts.add(offsets.starts_at_time(searched, self.start_time), write_id)
         replayed = offsets.read_from(batch, self.starts.read())
 
-        days = self.running.add(counters.curve_counts(replayed, self.window, self.zone), write_id)
-        points = counters.running_total(days, ["row_key"]).selectExpr(
+        steps = counters.curve_counts(replayed, self.window, self.zone).withColumn("added", F.col("cnt"))
+        if self.stores.exists():
+            added = stage(steps)
+            both = added.unionByName(self._steps(self.stored_rows_of(added)))
+            steps = aggregate(both, ["row_key", "day", "window_end"], cnt="sum(cnt)", added="sum(added)")
+        points = counters.running_total(steps, ["row_key"]).selectExpr(
             "*", "sum(added) OVER (PARTITION BY row_key ORDER BY window_end) > 0 AS changed"
         )
-        cells = series_cells(points.where("changed"), "window_end", "total")
-        self.stores.upsert(cells, write_id, CURVE_STORE)
+        self.upsert(series_cells(points.where("changed"), "window_end", "total", ["day"]), write_id, CURVE_STORE)
 
     def result(self) -> DataFrame:
-        return self.stores.read(CURVE_STORE).selectExpr(
-            "row_key", "qualifier AS window_end", "bigint(cell_value) AS cnt"
-        )
+        return self.stored_counts().selectExpr("row_key", "qualifier AS window_end", "cnt")
 
-    def _stored_steps(self) -> DataFrame:
-        step = "cnt - lag(cnt, 1, 0) OVER (PARTITION BY row_key ORDER BY window_end)"
-        return self.result().withColumn("cnt", F.expr(step))
+    @staticmethod
+    def _steps(points: DataFrame) -> DataFrame:
+        step = "cnt - lag(cnt, 1, 0) OVER (PARTITION BY row_key ORDER BY qualifier) AS cnt"
+        return points.selectExpr("row_key", "day", "qualifier AS window_end", step, "0L AS added")
 
 
 @dataclass(kw_only=True)
@@ -165,11 +187,11 @@ class InsertCounter(_NewOrderJob):
     report: Callable[[str], None] = print
 
     @cached_property
-    def running(self) -> RunningCounts:
-        return RunningCounts(self.spark, self.path("running"), {"topic": "string", "day": "string"})
+    def running(self) -> DailyCounts:
+        return DailyCounts(self.spark, self.path("running"), "topic")
 
     def accept(self, messages: DataFrame, write_id: str) -> None:
-        totals = self.running.add(aggregate(messages, ["topic", "day"], cnt="count(*)"), write_id)
+        totals = self.running.count(aggregate(messages, ["topic", "day"], cnt="count(*)"), write_id)
         for total in totals.toLocalIterator():
             self.report(f"{total.topic} {total.day} {total.cnt}")
 
@@ -188,7 +210,7 @@ class InsertWindowTotals(_NewOrderJob):
         return RunningSeries(self.spark, self.path("running"), {"day": "string"})
 
     def accept(self, messages: DataFrame, write_id: str) -> None:
-        self.running.add(counters.window_counts(messages, ["day"], self.window, "arrived_at"), write_id)
+        self.running.count(counters.window_counts(messages, ["day"], self.window, "arrived_at"), write_id)
 
     def result(self) -> DataFrame:
         return self.running.read().selectExpr(
@@ -205,15 +227,23 @@ class TableCounter(ScreeningJob):
     report: Callable[[str], None] = print
 
     @cached_property
-    def running(self) -> RunningCounts:
-        return RunningCounts(self.spark, self.path("running"), {"day": "string", "table_name": "string"})
+    def running(self) -> DailyCounts:
+        return DailyCounts(self.spark, self.path("running"), "table_name")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return slimmed(table_changes.screen_table_changes(stream), "table_name")
 
+    def merge(self, batch: DataFrame, write_id: str) -> None:
+        """Stage only counts: each reject is a group of its own, and the usable messages share theirs."""
+        reject = F.when(F.isnotnull("reason"), F.struct(*batch.columns)).alias("reject")
+        keys = ["table_name", local_day("ts", self.zone).alias("day"), reject]
+        counts = stage(aggregate(fail_on_rejects(batch) if self.strict else batch, keys, cnt="count(*)"))
+        rejected = counts.where("reject IS NOT NULL").selectExpr("reject.*", "explode(sequence(1, cnt))")
+        self.quarantine.append(rejects(rejected, self.log_name), write_id)
+        self.accept(counts.where("reject IS NULL").drop("reject"), write_id)
+
     def accept(self, messages: DataFrame, write_id: str) -> None:
-        counts = table_changes.table_day_counts(messages, self.zone)
-        totals = self.running.add(counts.withColumnRenamed("msg_cnt", "cnt"), write_id)
+        totals = self.running.count(messages, write_id)
         for total in self._keyed(totals).toLocalIterator():
             self.report(f"{total.counter_key} {total.msg_cnt}")
 

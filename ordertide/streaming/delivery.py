@@ -36,7 +36,7 @@ class Delivery(StreamJob):
         return self.spark.read.parquet(self.path("delivered"))
 
     def drain(self, stream: DataFrame) -> DataFrame:
-        self.follow(self.start(stream))
+        self.start(stream).awaitTermination()
         return self.spark.read.schema(stream.schema).parquet(self.path("delivered"))
 
 
@@ -63,9 +63,7 @@ class MessageDump(MergeJob):
             for row in lines.toLocalIterator():
                 print(row.line)
         else:
-            text = FolderWriter(self.spark, self.path("text"))
-            if not text.complete(write_id):
-                text.write(write_id, lines.write.format("text"))
+            FolderWriter(self.spark, self.path("text")).write(write_id, lines.write.format("text"))
 
     def result(self) -> DataFrame:
         return self.lines.read()

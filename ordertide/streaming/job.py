@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import inspect
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import KW_ONLY, dataclass
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordertide.functions.time import COUNT_WINDOW, LOCAL_ZONE, interval_text
@@ -19,11 +21,16 @@ from ordertide.session import STATE_PARTITIONS
 from ordertide.sinks.cells import CellStores
 from ordertide.sinks.connector import Connector
 from ordertide.sinks.quarantine import Quarantine
+from ordertide.sinks.tables import MergeTable
 from ordertide.workspace import stage, staging_scope
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
+def wall_clock() -> datetime:
+    return datetime.now(UTC)
+
+
 @dataclass
 class StreamJob(ABC):
     """A job keeps its progress, state and output under ``folder``, and resumes from there."""
@@ -54,12 +61,14 @@ class StreamJob(ABC):
 
     def drain(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, and return the result."""
-        self.follow(self.start(stream))
+        self.start(stream).awaitTermination()
         return self.result()
 
-    def follow(self, query: StreamingQuery) -> None:
-        """Wait until the job's query ends, and raise its error if it failed."""
-        query.awaitTermination()
+    def compact(self, whole: bool = False) -> list[str]:
+        """Run ``MergeTable.compact`` on each of the job's tables, and list the folders no longer read."""
+        members = inspect.getmembers(type(self), lambda member: isinstance(member, cached_property))
+        tables = [table for name, _ in members if isinstance(table := getattr(self, name), MergeTable)]
+        return [folder for table in tables for folder in table.compact(whole)]
 
     @property
     def home(self) -> str:
@@ -84,13 +93,17 @@ class MergeJob(StreamJob):
     def merge(self, batch: DataFrame, write_id: str) -> None:
         """Apply a prepared batch. Applying it again under the same id changes nothing."""
 
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        """What a job that ``aggregates`` stages of a batch."""
+        return batch
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         def handle(batch: DataFrame, batch_id: int) -> None:
             # The query id lasts as long as the checkpoint does, and batch ids count within it.
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             with staging_scope(self.spark):
                 # Spark only saves its state if the batch is read to its end, even a replayed one.
-                self.merge(stage(batch) if self.aggregates else batch, f"{query_id}_{batch_id}")
+                self.merge(stage(self.reduce(batch)) if self.aggregates else batch, f"{query_id}_{batch_id}")
 
         return self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(handle)
 
@@ -118,13 +131,21 @@ class ScreeningJob(MergeJob):
 
 @dataclass(kw_only=True)
 class StoreJob(MergeJob):
-    """A job that keeps a keyed store current, and sends its upserts on to ``forward``."""
+    """A job that keeps a keyed store current, and sends what changes in it on to ``forward``."""
 
     forward: Connector | None = None
+    clock: Callable[[], datetime] = wall_clock
 
     @cached_property
     def stores(self) -> CellStores:
-        return CellStores(self.spark, self.path("stores"), self.forward)
+        return CellStores(self.spark, self.path("stores"))
+
+    def upsert(self, cells: DataFrame, write_id: str, store_name: str | None = None) -> None:
+        """Write ``cells`` to ``store_name``, or to the store that each names, and forward the winners."""
+        named = cells if store_name is None else cells.withColumn("store_name", F.lit(store_name))
+        self.stores.upsert(named, write_id, self.clock())
+        if self.forward is not None:
+            self.forward.write(self.stores.puts(write_id))
 
 
 def follow_all(queries: Sequence[StreamingQuery]) -> None:

@@ -7,14 +7,15 @@ from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordertide.functions.keys import LOG_ORDER, MESSAGE
-from ordertide.functions.time import shifted
+from ordertide.functions.time import local_date, local_day, shifted
 from ordertide.operators import orders, reconcile, relations
 from ordertide.operators.orders import STANDARD_FEED
-from ordertide.sinks.tables import AppendTable, MergeTable
+from ordertide.operators.skew import lookup_join, pruned_to
+from ordertide.sinks.tables import AppendTable, MergeTable, gathered_by
 from ordertide.streaming.job import MergeJob
-from ordertide.streaming.state import stored_since
 from ordertide.workspace import stage
 
 _POSITION = "ts timestamp, topic string, partition_id int, msg_offset bigint"
@@ -64,7 +65,7 @@ class OrderLinkMatcher(MergeJob):
     """Pair each new order with the relation messages of its trade that are within ``reach`` of it.
 
     A stream-stream join would either drop late messages or never give up on an order. Here both
-    sides are kept in a table, and each batch is joined with the part of it that lies near in time.
+    sides are kept in folders by day, and a batch meets its own trades in the days within its reach.
     """
 
     reach: timedelta = timedelta(minutes=30)
@@ -72,29 +73,34 @@ class OrderLinkMatcher(MergeJob):
     @cached_property
     def seen(self) -> MergeTable:
         """Each order and link message once. Orders have no ``sys_code``."""
-        return MergeTable(self.spark, self.path("seen"), f"{_POSITION}, trade_id string, sys_code string")
+        schema = f"{_POSITION}, trade_id string, sys_code string, day string"
+        return MergeTable(self.spark, self.path("seen"), schema, folders=["day"])
 
     @cached_property
     def pairs(self) -> AppendTable:
-        schema = """topic string, partition_id int, msg_offset bigint,
+        schema = """trade_id string, topic string, partition_id int, msg_offset bigint,
             link_partition int, link_offset bigint, sys_code string, link_delay_ms bigint"""
         return AppendTable(self.spark, self.path("pairs"), schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*LOG_ORDER, "trade_id", "sys_code")
+        return stream.select(*LOG_ORDER, "trade_id", "sys_code", local_day("ts", self.zone).alias("day"))
 
     def merge(self, batch: DataFrame, write_id: str) -> None:
-        messages = stage(batch.distinct())
-        earlier = stored_since(self.seen, messages.select(shifted("ts", -self.reach).alias("ts")), "ts")
-        fresh = messages.subtract(earlier) if self.seen.exists() else messages
+        fresh = stage(batch.distinct())
+        earlier = fresh.limit(0)
+        if self.seen.exists():
+            earlier = stage(self._seen_near(fresh))
+            fresh = stage(fresh.subtract(earlier))
         # The pairs go first: they need the table as it was before this batch.
         self.pairs.append(self._new_pairs(fresh, earlier), write_id)
-        self.seen.add(fresh, write_id)
+        self.seen.add(gathered_by(fresh, ["day"]), write_id)
 
     def result(self) -> DataFrame:
         """All pairs, and one row without a link for each order that has none so far."""
-        inserts = self.seen.read().where("sys_code IS NULL").drop("sys_code")
-        return inserts.join(self.pairs.read(), MESSAGE, "left").selectExpr(
+        pairs = self.pairs.read()
+        inserts = self.seen.read().where("sys_code IS NULL")
+        unmatched = inserts.join(pairs.select(*MESSAGE).distinct(), MESSAGE, "left_anti")
+        return pairs.unionByName(unmatched, allowMissingColumns=True).selectExpr(
             "trade_id",
             "partition_id AS order_partition",
             "msg_offset AS order_offset",
@@ -104,6 +110,12 @@ class OrderLinkMatcher(MergeJob):
             "link_delay_ms",
         )
 
+    def _seen_near(self, messages: DataFrame) -> DataFrame:
+        first, last = (F.unix_date(local_date(shifted("ts", by), self.zone)) for by in (-self.reach, self.reach))
+        days = messages.select(F.explode(F.sequence(first, last))).selectExpr("string(date_from_unix_date(col)) AS day")
+        trades = messages.select("trade_id").distinct()
+        return lookup_join(pruned_to(self.seen.read(), days), trades, ["trade_id"], "left_semi").select(*messages.columns)
+
     def _new_pairs(self, fresh: DataFrame, earlier: DataFrame) -> DataFrame:
         def match(with_orders: DataFrame, with_links: DataFrame) -> DataFrame:
             return reconcile.links_near_orders(

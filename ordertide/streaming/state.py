@@ -6,21 +6,16 @@ keyed tables instead. A batch is counted first, so the state only ever sees one
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from datetime import UTC, datetime, timedelta
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.operators.keyed import aggregate
+from ordertide.operators.skew import pruned_to
 from ordertide.sinks.tables import KeyedTable, MergeTable
 from ordertide.workspace import stage
 
 
-def wall_clock() -> datetime:
-    return datetime.now(UTC)
-
-
 def stored_since(table: MergeTable, batch: DataFrame, time: str) -> DataFrame:
     """The rows of ``table`` whose ``time`` is null or not before the least one in ``batch``.
 
@@ -34,67 +29,22 @@ def stored_since(table: MergeTable, batch: DataFrame, time: str) -> DataFrame:
     return table.read().where(f"{time} IS NULL OR {time} >= timestamp_micros({least})")
 
 
-class RunningCounts:
-    """A count per key; ``keys`` maps the key columns to their types.
+class DailyCounts(MergeTable):
+    """A ``cnt`` per ``day`` and the text column ``key``: the sum of what the batches have added."""
 
-    Keys that agree in the ``group`` columns are written, returned and released together. A group is
-    released ``time_to_live`` after its last write. Should it come back, its counts are fetched from
-    ``recall``, so no total ever starts over.
-    """
+    def __init__(self, spark: SparkSession, path: str, key: str):
+        self._keys = [key, "day"]
+        schema = f"{key} string, day string, cnt bigint"
+        super().__init__(spark, path, schema, lambda counts: aggregate(counts, self._keys, cnt="sum(cnt)"))
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Mapping[str, str],
-        group: Sequence[str] | None = None,
-        time_to_live: timedelta | None = None,
-        recall: Callable[[], DataFrame] | None = None,
-        clock: Callable[[], datetime] = wall_clock,
-    ):
-        self._keys = list(keys)
-        self._group = list(group or keys)
-        self._time_to_live = time_to_live
-        self._recall = recall
-        self._clock = clock
-        schema = f"{_columns(keys)}, cnt bigint, added bigint, written_at timestamp"
-        self._table = KeyedTable(spark, path, schema, self._keys, retain=self._is_live)
-
-    def read(self) -> DataFrame:
-        """The counts that have not been released."""
-        return self._table.read().where(self._is_live()).select(*self._keys, "cnt")
-
-    def add(self, counts: DataFrame, write_id: str) -> DataFrame:
-        """Add a batch's ``cnt`` per key. Returns the groups it touched, with ``cnt`` and ``added``."""
-        counts = counts.selectExpr(*self._keys, "cnt", "cnt AS added")
-        if not self._table.exists():
-            self._write(counts, write_id)
-        elif not self._table.has(write_id):
-            counts = stage(counts)
-            both = counts.unionByName(self._earlier(counts).withColumn("added", F.lit(0)))
-            self._write(aggregate(both, self._keys, cnt="sum(cnt)", added="sum(added)"), write_id)
-        return self._table.last_written().drop("written_at")
-
-    def _earlier(self, counts: DataFrame) -> DataFrame:
-        live = self.read()
-        earlier = live.join(counts, self._group, "left_semi")
-        if self._recall is None:
-            return earlier
-        unknown = counts.join(live, self._group, "left_anti")
-        if unknown.isEmpty():
-            return earlier
-        return earlier.unionByName(self._recall().join(unknown, self._group, "left_semi"))
-
-    def _write(self, totals: DataFrame, write_id: str) -> None:
-        self._table.add(totals.withColumn("written_at", F.lit(self._clock())), write_id)
-
-    def _is_live(self) -> Column:
-        if self._time_to_live is None:
-            return F.lit(True)
-        return F.col("written_at") > self._clock() - self._time_to_live
-
-
-class RunningSeries:
+    def count(self, counts: DataFrame, write_id: str) -> DataFrame:
+        """Add a batch's ``cnt`` per key, and return the totals that it has changed."""
+        self.add(counts, write_id)
+        added = self.as_written(write_id)
+        return pruned_to(self.read(), added.select("day")).join(added, self._keys, "left_semi")
+
+
+class RunningSeries(KeyedTable):
     """A running total per series and ``window_end``; ``series`` maps its columns to their types.
 
     A late count revises its own window and every later one. Each series also keeps its grand total
@@ -105,27 +55,27 @@ class RunningSeries:
         self._series = list(series)
         self._point = [*series, "window_end"]
         schema = f"{_columns(series)}, window_end timestamp, cnt bigint, total bigint"
-        self._table = KeyedTable(spark, path, schema, self._point)
+        super().__init__(spark, path, schema, self._point)
 
-    def read(self) -> DataFrame:
-        return self._table.read().where("window_end IS NOT NULL")
+    def points(self) -> DataFrame:
+        return self.read().where("window_end IS NOT NULL")
 
-    def add(self, counts: DataFrame, write_id: str) -> DataFrame:
+    def count(self, counts: DataFrame, write_id: str) -> DataFrame:
         """Add a batch's ``cnt`` per window. Returns the windows whose ``total`` is new or changed."""
         counts = counts.selectExpr(*self._point, "cnt", "bigint(NULL) AS before")
-        if not self._table.exists():
-            self._table.add(self._totals(counts), write_id)
-        elif not self._table.has(write_id):
+        if not self.exists():
+            self.add(self._totals(counts), write_id)
+        elif not self.has(write_id):
             counts = stage(counts)
             both = counts.unionByName(self._stored_tails(counts))
             points = aggregate(both, self._point, cnt="sum(cnt)", before="min(before)")
-            self._table.add(self._totals(points), write_id)
-        return self._table.last_written().where("window_end IS NOT NULL")
+            self.add(self._totals(points), write_id)
+        return self.as_written(write_id).where("window_end IS NOT NULL")
 
     def _stored_tails(self, counts: DataFrame) -> DataFrame:
         """Each touched series from its earliest touched window on, with the total before each."""
         touched = aggregate(counts, self._series, since="min(window_end)")
-        stored = stored_since(self._table, counts, "window_end").join(touched, self._series)
+        stored = stored_since(self, counts, "window_end").join(touched, self._series)
         tails = stored.where("window_end IS NULL OR window_end >= since")
         return tails.selectExpr(*self._point, "cnt", "total - cnt AS before")
 

@@ -32,7 +32,7 @@ class CellUpserter(StoreJob):
         return stream
 
     def merge(self, batch: DataFrame, write_id: str) -> None:
-        self.stores.upsert(cells.visible_cells(batch).withColumn("version", put_version()), write_id)
+        self.upsert(cells.visible_cells(batch).withColumn("version", put_version()), write_id)
 
     def result(self) -> DataFrame:
         """The stores as wide rows."""
@@ -54,10 +54,10 @@ class RelationIndex(ScreeningJob, StoreJob):
     def accept(self, messages: DataFrame, write_id: str) -> None:
         links = relations.current_links(relations.accepted_links(messages))
         writes = relations.link_cells(links.withColumn("version", message_version()), "version")
-        self.stores.upsert(writes, write_id, relations.RELATION_STORE)
+        self.upsert(writes, write_id, relations.RELATION_STORE)
 
     def result(self) -> DataFrame:
-        return relations.stored_links(self.stores.read(relations.RELATION_STORE))
+        return relations.stored_links(self.stores.cells(relations.RELATION_STORE))
 
 
 @dataclass(kw_only=True)

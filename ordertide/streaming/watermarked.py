@@ -9,84 +9,102 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordertide.functions.keys import PARTITION, PARTITION_TYPES
-from ordertide.functions.time import COUNT_WINDOW, interval_text, shifted
-from ordertide.operators.counters import window_counts
+from ordertide.functions.time import COUNT_WINDOW, interval_text, local_bucket, shifted, window_end
+from ordertide.operators import counters
 from ordertide.operators.keyed import aggregate
-from ordertide.streaming.job import MergeJob, StreamJob
+from ordertide.sinks.tables import AppendTable, MergeTable
+from ordertide.streaming.job import MergeJob
 from ordertide.streaming.state import RunningSeries
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(kw_only=True)
-class ClosedWindowCounter(StreamJob):
-    """Append each partition's window count once, when event time is ``delay`` past the window."""
+class ClosedWindowCounter(MergeJob):
+    """Append each partition's window count once, when event time is ``delay`` past the window.
+
+    Spark's own figure for late rows is taken after partial aggregation, and is forgotten on a restart.
+    The job therefore also counts what arrives for each window, and what a closed window lacks was dropped.
+    """
 
     aggregates = True
     window: timedelta = COUNT_WINDOW
     delay: timedelta = timedelta(days=5)
 
-    def closed_windows(self, stream: DataFrame) -> DataFrame:
+    @cached_property
+    def windows(self) -> AppendTable:
+        schema = "topic string, partition_id int, window_end timestamp, cnt bigint"
+        return AppendTable(self.spark, self.path("windows"), schema)
+
+    @cached_property
+    def unwritten(self) -> MergeTable:
+        """How many rows have arrived for each open window, and under a null window how many were dropped."""
+        return MergeTable(self.spark, self.path("unwritten"), "window_end timestamp, cnt bigint, ts timestamp")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The closed windows, and beside them the window and ``ts`` of every message."""
         timed = stream.select(*PARTITION, "ts").withWatermark("ts", interval_text(self.delay))
         counts = aggregate(timed, [*PARTITION, F.window("ts", interval_text(self.window))], cnt="count(*)")
-        return counts.selectExpr(
-            *PARTITION, "window.start AS window_start", "window.end AS window_end", "cnt"
-        )
+        arrivals = stream.select(window_end("ts", self.window).alias("window_end"), F.lit(1).alias("cnt"), "ts")
+        closed = counts.selectExpr(*PARTITION, "window.end AS window_end", "cnt")
+        return closed.unionByName(arrivals, allowMissingColumns=True)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = self.closed_windows(stream).writeStream.outputMode("append")
-        return writer.format("parquet").option("path", self.path("windows"))
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        return aggregate(batch, [*PARTITION, "window_end"], cnt="sum(cnt)", ts="max(ts)")
+
+    def merge(self, batch: DataFrame, write_id: str) -> None:
+        self.emit(batch.where("ts IS NULL").drop("ts"), write_id)
+        before, dropped_before = self.unwritten.read(), self.dropped_rows()
+        watermark = before.agg(shifted(F.max("ts"), -self.delay)).scalar()
+        balance = before.union(batch.selectExpr("window_end", "if(ts IS NULL, -cnt, cnt)", "ts"))
+        end = F.col("window_end")
+        still_open = balance.withColumn("window_end", F.when(end <= watermark, None).otherwise(end))
+        self.unwritten.replace(aggregate(still_open, ["window_end"], cnt="sum(cnt)", ts="max(ts)"), write_id)
+        if (dropped := self.dropped_rows()) > dropped_before:
+            logger.warning("dropped %d late rows, %d since the job began", dropped - dropped_before, dropped)
+
+    def emit(self, closed: DataFrame, write_id: str) -> None:
+        self.windows.append(closed, write_id)
 
     def result(self) -> DataFrame:
-        schema = "topic string, partition_id int, window_start timestamp, window_end timestamp, cnt bigint"
-        return self.spark.read.schema(schema).parquet(self.path("windows"))
-
-    def follow(self, query: StreamingQuery) -> None:
-        """Wait for the query, and warn of each batch in which messages were dropped."""
-        reported, ended = -1, False
-        while not ended:
-            ended = query.awaitTermination(max(1, int(self.every.total_seconds())))
-            for batch_id, windows in late_windows(query).items():
-                if batch_id > reported:
-                    logger.warning("batch %d dropped late rows for %d closed windows", batch_id, windows)
-                    reported = batch_id
-
-    def dropped_rows(self, log: DataFrame) -> int:
-        """Exactly how many rows of ``log``, which is all that the job has read, were dropped as late."""
-        watermark = log.agg(shifted(F.max("ts"), -self.delay)).scalar()
-        due = window_counts(log, [], self.window).where(F.col("window_end") <= watermark)
-        balance = due.select("cnt").union(self.result().selectExpr("-cnt"))
-        return balance.selectExpr("coalesce(sum(cnt), 0)").first()[0]
+        start = shifted("window_end", -self.window).alias("window_start")
+        return self.windows.read().select(*PARTITION, start, "window_end", "cnt")
+
+    def dropped_rows(self) -> int:
+        """Exactly how many rows the job has dropped as late, over all its runs."""
+        return sum(row.cnt for row in self.unwritten.read().where("window_end IS NULL").collect())
 
 
 @dataclass(kw_only=True)
-class ClosedWindowTotals(MergeJob, ClosedWindowCounter):
+class ClosedWindowTotals(ClosedWindowCounter):
     """Keep each closed window with its partition's running total, which is never revised."""
 
     @cached_property
     def running(self) -> RunningSeries:
         return RunningSeries(self.spark, self.path("running"), PARTITION_TYPES)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return self.closed_windows(stream)
-
-    def merge(self, batch: DataFrame, write_id: str) -> None:
-        self.running.add(batch, write_id)
+    def emit(self, closed: DataFrame, write_id: str) -> None:
+        self.running.count(closed, write_id)
 
     def result(self) -> DataFrame:
-        return self.running.read()
+        return self.running.points()
 
 
-def late_windows(query: StreamingQuery) -> dict[int, int]:
-    """For each recent batch that dropped rows, how many windows they were for.
+@dataclass(kw_only=True)
+class NoSlackCounter(ClosedWindowTotals):
+    """The counters without any slack: late messages vanish from the hour, day and lifetime totals.
 
-    Spark takes this figure after partial aggregation, so it does not count the rows themselves.
+    Spark moves the watermark between batches, so what is lost depends on where they are cut.
     """
-    dropped = {
-        batch.batchId: sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
-        for batch in query.recentProgress
-    }
-    return {batch_id: windows for batch_id, windows in dropped.items() if windows}
+
+    delay: timedelta = timedelta(0)
+
+    def result(self) -> DataFrame:
+        totals = super().result().withColumnRenamed("total", "lifetime_cnt")
+        for grain in (counters.DAY, counters.HOUR):
+            bucket = local_bucket(shifted("window_end", -self.window), grain.length, self.zone)
+            so_far = counters.running_total(totals, [*PARTITION, bucket])
+            totals = so_far.withColumnRenamed("total", f"{grain.name}_cnt")
+        return totals

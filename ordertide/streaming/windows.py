@@ -9,13 +9,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.keys import MESSAGE, PARTITION, PARTITION_TYPES
-from ordertide.functions.time import COUNT_WINDOW, local_bucket, shifted
-from ordertide.operators import counters, health, lateness
+from ordertide.functions.keys import MESSAGE, PARTITION
+from ordertide.functions.time import COUNT_WINDOW, shifted
+from ordertide.operators import health, lateness
 from ordertide.operators.keyed import aggregate
 from ordertide.sinks.tables import AppendTable, MergeTable
 from ordertide.streaming.job import MergeJob
-from ordertide.streaming.state import RunningSeries, stored_since
+from ordertide.streaming.state import stored_since
 from ordertide.workspace import stage
 
 _PARTITION_COLUMNS = "topic string, partition_id int"
@@ -55,48 +55,6 @@ class OnTimeCounter(MergeJob):
         return self.windows.read().drop("first_offset")
 
 
-@dataclass(kw_only=True)
-class SampledClockCounter(MergeJob):
-    """The counters without any slack: late messages vanish from the hour, day and lifetime totals.
-
-    Each topic's event time is the last timestamp seen, sampled at every ``tick`` of arrival time
-    and at the end of each batch, so what is lost depends a little on where batches are cut.
-    """
-
-    window: timedelta = COUNT_WINDOW
-    tick: timedelta = lateness.CLOCK_TICK
-
-    @cached_property
-    def clock(self) -> MergeTable:
-        return MergeTable(
-            self.spark,
-            self.path("clock"),
-            "topic string, window_end timestamp, opened_at timestamp",
-            lambda clock: aggregate(clock, ["topic", "window_end"], opened_at="min(opened_at)"),
-        )
-
-    @cached_property
-    def running(self) -> RunningSeries:
-        return RunningSeries(self.spark, self.path("running"), PARTITION_TYPES)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*MESSAGE, "ts", "arrived_at")
-
-    def merge(self, batch: DataFrame, write_id: str) -> None:
-        self.clock.add(lateness.sampled_clock(batch, self.window, self.tick), write_id)
-        clock = stored_since(self.clock, batch.selectExpr("ts AS window_end"), "window_end")
-        kept = lateness.drop_late_rows(batch, clock, self.window)
-        self.running.add(counters.window_counts(kept, PARTITION, self.window), write_id)
-
-    def result(self) -> DataFrame:
-        totals = self.running.read().withColumnRenamed("total", "lifetime_cnt")
-        for grain in (counters.DAY, counters.HOUR):
-            bucket = local_bucket(shifted("window_end", -self.window), grain.length, self.zone)
-            so_far = counters.running_total(totals, [*PARTITION, bucket])
-            totals = so_far.withColumnRenamed("total", f"{grain.name}_cnt")
-        return totals
-
-
 @dataclass(kw_only=True)
 class IdleExpiryTotals(MergeJob):
     """A total per partition that starts again after ``time_to_live`` without an arrival."""

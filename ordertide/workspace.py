@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from itertools import count
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -86,13 +87,20 @@ class FolderWriter:
         self._made: dict[str, str] = {}
 
     def write(self, name: str, writer: DataFrameWriter) -> None:
-        folder = f"{self.root}/part={name}.{uuid.uuid4().hex[:12]}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
-        self._made[name] = folder
-
-    def complete(self, name_pattern: str = "*") -> dict[str, str]:
+        """Write under ``name``, unless a complete folder of that name is there."""
+        folder, is_complete = self._last_attempt(name)
+        if not is_complete:
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
+            self._made[name] = folder
+
+    def find(self, name: str) -> str | None:
+        """The folder of one completed write, found without listing the others."""
+        folder, is_complete = self._last_attempt(name)
+        return folder if is_complete else None
+
+    def complete(self) -> dict[str, str]:
         """The folder of every completed write, by name."""
-        markers = matching_paths(self._spark, f"{self.root}/part={name_pattern}.*/_SUCCESS")
+        markers = matching_paths(self._spark, f"{self.root}/part=*/_SUCCESS")
         folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
         return {folder.rpartition("/part=")[2].rpartition(".")[0]: folder for folder in folders}
 
@@ -102,6 +110,20 @@ class FolderWriter:
             file_system, path = _locate(self._spark, self._made.pop(name))
             file_system.delete(path, True)
 
+    def _last_attempt(self, name: str) -> tuple[str, bool]:
+        """The complete folder of ``name``, or else its first unused one."""
+        for attempt in count():
+            folder = f"{self.root}/part={name}.{attempt}"
+            if not _exists(self._spark, folder):
+                return folder, False
+            if _exists(self._spark, f"{folder}/_SUCCESS"):
+                return folder, True
+
+
+def _exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
 
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)

@@ -1,7 +1,8 @@
-"""A stored log that a test fills one file at a time."""
+"""A stored log that a test fills one file at a time, made-up messages for it, and a stand-in for a keyed service."""
 
 from __future__ import annotations
 
+import json
 import os
 import time
 from collections.abc import Iterable
@@ -10,9 +11,12 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordertide.functions import cdc
 from ordertide.functions.time import local_instant
 from ordertide.sources.stored import SCHEMAS, StoredLog
+from tests.support import wire
 from tests.support.made_up import write_table
+from tests.support.plain import LINK_MEMBERS
 
 
 class GrowingLog:
@@ -38,7 +42,38 @@ class GrowingLog:
         return self.stored.read()
 
 
+class BlindStore:
+    """Takes the place of a connector, and overwrites cells in the order in which their puts come."""
+
+    def __init__(self) -> None:
+        self.puts = []
+        self.cells = {}
+
+    def write(self, puts: DataFrame) -> None:
+        for put in puts.collect():
+            self.puts.append(put)
+            self.cells |= {(put.store_name, put.row_key, put.col_family, name): v for name, v in put.cells.items()}
+
+
 def change(offset: int, at: str | datetime, msg: bytes | None = b"", topic: str = "a", partition: int = 0) -> tuple:
     """A change-log row that arrives at its own local time."""
     moment = local_instant(at) if isinstance(at, str) else at
     return topic, partition, offset, moment, moment, None, msg
+
+
+def row_change(offset: int, position: int, operation: int, key: str, trail_seq: int = 0, **values: str | None) -> tuple:
+    """A change of the source row ``key``. ``c1="x"`` sets the column with index 1."""
+    columns = [wire.column(int(name[1:]), new=value) for name, value in values.items()]
+    fields = {"key_columns": [wire.column(0, new=key)], "value_columns": columns}
+    body = wire.encode(cdc.RECORD, trail_seq=trail_seq, trail_rba=position, operation_type=operation, **fields)
+    return change(offset, "2020-01-15", body)
+
+
+def new_order(offset: int, at: str, trade_id: str) -> tuple:
+    body = {"OPERATION_TYPE__": "I", "DATA__": {"TRADE_ID": trade_id}}
+    return "orders", 0, offset, local_instant(at), local_instant(at), json.dumps(body)
+
+
+def link(offset: int, at: str, trade_id: str) -> tuple:
+    body = dict.fromkeys(LINK_MEMBERS, "1") | {"TRADE_ID": trade_id}
+    return "links", 0, offset, local_instant(at), local_instant(at), json.dumps(body)

@@ -9,7 +9,7 @@ from ordertide.plans import changes, health
 from ordertide.streaming.changes import TableMirror
 from tests.support import plain, wire
 from tests.support.compare import assert_rows
-from tests.support.feeds import GrowingLog, change
+from tests.support.feeds import GrowingLog, row_change
 from tests.support.plain import day, grouped, image, message, row_id
 
 TRADES = "ORD.TRADE_HEAD"
@@ -215,12 +215,6 @@ def test_mirror_equals_applying_changes_in_trail_order(spark, tables):
 
 
 def test_the_mirror_merges_late_changes_without_reviving_a_row(spark, tmp_path):
-    def row_change(offset, position, operation, key, **values):
-        columns = [wire.column(int(name[1:]), new=value) for name, value in values.items()]
-        fields = {"key_columns": [wire.column(0, new=key)], "value_columns": columns}
-        body = wire.encode(cdc.RECORD, trail_rba=position, operation_type=operation, **fields)
-        return change(offset, "2020-01-15", body)
-
     log = GrowingLog(spark, tmp_path, maxFilesPerTrigger="1")
     log.add([row_change(0, 30, cdc.DELETE, "gone"), row_change(1, 40, cdc.UPDATE, "kept", c1="new")])
     log.add([row_change(2, 10, cdc.INSERT, "gone", c1="x"), row_change(3, 20, cdc.INSERT, "kept", c1="old", c2=None)])

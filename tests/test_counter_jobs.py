@@ -10,8 +10,8 @@ from ordertide.operators import counters
 from ordertide.operators.counters import DAY, HOUR
 from ordertide.sinks.connector import Connector
 from ordertide.streaming.counters import BucketCounter, InsertCounter, IntradayCurve, LifetimeCounter, TableCounter
-from ordertide.streaming.watermarked import ClosedWindowCounter
-from ordertide.streaming.windows import IdleExpiryTotals, SampledClockCounter
+from ordertide.streaming.watermarked import ClosedWindowCounter, NoSlackCounter
+from ordertide.streaming.windows import IdleExpiryTotals
 from tests.support import wire
 from tests.support.compare import assert_rows
 from tests.support.feeds import GrowingLog, change
@@ -41,14 +41,14 @@ def log(spark, tmp_path):
 
 
 def test_day_totals_are_stored_as_text_cells_and_forwarded(spark, log, tmp_path):
-    forward = Connector("json", {"path": f"{tmp_path}/service"})
+    forward = Connector("parquet", {"path": f"{tmp_path}/service"})
     job = BucketCounter(spark, f"{tmp_path}/job", forward=forward)
     job.drain(log.add(ACROSS_MIDNIGHT).stream())
     totals = {"a-0-20200115": "3", "a-1-20200115": "1", "a-0-20200116": "1", "a-1-20200116": "1"}
     expected = [("day_count", key, "F1", "DAY_CNT", total) for key, total in totals.items()]
-    cells = job.stores.read().drop("version")
-    assert_rows(cells.select("store_name", "row_key", "col_family", "qualifier", "cell_value"), expected)
-    assert_rows(spark.read.json(f"{tmp_path}/service").select(*cells.columns), cells)
+    columns = ["store_name", "row_key", "col_family"]
+    assert_rows(job.stores.read().select(*columns, "qualifier", "cell_value"), expected)
+    assert_rows(spark.read.parquet(f"{tmp_path}/service").selectExpr(*columns, "explode(cells)"), expected)
 
 
 def test_the_last_window_of_a_day_is_named_after_the_next(spark, log, tmp_path):
@@ -83,9 +83,9 @@ def test_idle_counts_are_released_yet_never_start_over(spark, log, tmp_path, gra
     job = BucketCounter(spark, f"{tmp_path}/job", grain=grain, clock=clock)
     job.drain(log.add([change(0, "2020-01-15 10:00"), change(1, "2020-01-15 10:01")]).stream())
     clock.now += timedelta(days=days, seconds=-1)
-    assert job.running.read().count() == 1
+    assert job.running_cells().count() == 1
     clock.now += timedelta(seconds=1)
-    assert job.running.read().isEmpty()
+    assert job.running_cells().isEmpty()
     assert job.result().first()[1] == 2
     assert job.drain(log.add([change(2, "2020-01-15 10:02")]).stream()).first()[1] == 3
 
@@ -95,7 +95,7 @@ def test_a_released_curve_is_recalled_from_the_store(spark, log, tmp_path):
     job = IntradayCurve(spark, f"{tmp_path}/job", start_time=NEW_YEAR, day_cnt=1, clock=clock)
     job.drain(log.add([change(0, "2020-01-15 10:00"), change(1, "2020-01-15 12:00")]).stream())
     clock.now += timedelta(days=2)
-    assert job.running.read().isEmpty()
+    assert job.running_cells().isEmpty()
     curve = job.drain(log.add([change(2, "2020-01-15 11:00")]).stream())
     assert_rows(curve, [("a-0-20200115", f"202001151{n}02", n + 1) for n in range(3)])
 
@@ -131,17 +131,21 @@ def test_a_strict_job_stops_at_a_malformed_message(spark, tmp_path):
         TableCounter(spark, f"{tmp_path}/job", strict=True).drain(log.stream())
 
 
-def test_closed_windows_are_final_and_late_rows_are_counted(spark, log, tmp_path, caplog):
-    for seconds in ([10, 20], [130], [30, 250], [40, 41, 245], [1000]):
-        log.add([change(second, NEW_YEAR + timedelta(seconds=second)) for second in seconds])
-    job = ClosedWindowCounter(spark, f"{tmp_path}/job", delay=timedelta(0))
-    query = job.start(log.stream())
-    job.follow(query)
-    assert caplog.messages == ["batch 3 dropped late rows for 1 closed windows"]
-    closed = [(NEW_YEAR + timedelta(minutes=minutes), cnt) for minutes, cnt in ((2, 3), (4, 1), (6, 2))]
-    assert_rows(job.result().select("window_end", "cnt"), closed)
-    assert job.dropped_rows(log.read()) == 2
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+def test_closed_windows_are_final_and_late_rows_are_counted_across_restarts(spark, log, tmp_path, caplog):
+    def run(*batches):
+        for seconds in batches:
+            log.add([change(second, NEW_YEAR + timedelta(seconds=second)) for second in seconds])
+        job = ClosedWindowCounter(spark, f"{tmp_path}/job", delay=timedelta(0))
+        query = job.start(log.stream())
+        query.awaitTermination()
+        closed = [(NEW_YEAR + timedelta(minutes=minutes), cnt) for minutes, cnt in ((2, 3), (4, 1), (6, 2))]
+        assert_rows(job.result().select("window_end", "cnt"), closed)
+        assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+        return job.dropped_rows()
+
+    assert run([10, 20], [130], [30, 250], [40, 41, 245], [1000]) == 2
+    assert run([*range(500, 550), 1001]) == 52
+    assert caplog.messages == ["dropped 2 late rows, 2 since the job began", "dropped 50 late rows, 52 since the job began"]
 
 
 def test_state_is_kept_in_few_stores_and_the_session_stays_as_it_was(spark, log, tmp_path):
@@ -155,11 +159,11 @@ def test_state_is_kept_in_few_stores_and_the_session_stays_as_it_was(spark, log,
     assert query.lastProgress.stateOperators[0].numShufflePartitions == 16
 
 
-def test_the_sampled_clock_runs_on_across_batches(spark, log, tmp_path):
-    late = ("a", 1, 0, local_instant("2020-01-15 10:01"), local_instant("2020-01-15 10:03"), None, b"")
-    log.add([change(0, "2020-01-15 10:00"), change(1, "2020-01-15 10:02")]).add([late, ("b", *late[1:])])
-    counts = SampledClockCounter(spark, f"{tmp_path}/job").drain(log.stream())
-    assert_rows(counts.select("topic", "partition_id", "day_cnt"), [("a", 0, 1), ("a", 0, 2), ("b", 1, 1)])
+def test_without_slack_a_late_message_vanishes_from_every_total(spark, log, tmp_path):
+    job = NoSlackCounter(spark, f"{tmp_path}/job")
+    job.drain(log.add([change(0, "2020-01-15 10:58"), change(1, "2020-01-15 11:00")]).stream())
+    counts = job.drain(log.add([change(2, "2020-01-15 10:59"), change(3, "2020-01-15 12:00")]).stream())
+    assert_rows(counts.select("cnt", "hour_cnt", "day_cnt", "lifetime_cnt"), [(1, 1, 1, 1), (1, 1, 2, 2)])
 
 
 def test_a_total_expires_after_exactly_its_time_to_live(spark, log, tmp_path):

@@ -34,7 +34,7 @@ STATEMENTS = {
     windows.closed_window_counts: windows_sql.CLOSED_WINDOW_COUNTS,
     windows.stream_running_total: windows_sql.CLOSED_WINDOW_TOTALS,
     windows.on_time_window_counts: windows_sql.ON_TIME_WINDOW_COUNTS,
-    windows.live_watermark_counts: windows_sql.SAMPLED_CLOCK_COUNTS,
+    windows.live_watermark_counts: windows_sql.NO_SLACK_COUNTS,
     windows.late_message_report: windows_sql.LATE_MESSAGE_REPORT,
     windows.idle_expiry_totals: windows_sql.IDLE_EXPIRY_TOTALS,
     reading.read_topic_pattern: reading_sql.READ_TOPIC_PATTERN,
@@ -48,7 +48,6 @@ STATEMENTS = {
     reading.consumer_lag: reading_sql.CONSUMER_LAG,
     reading.dump_messages: reading_sql.DUMP_MESSAGES,
     reading.archive_message_log: reading_sql.ARCHIVE_SUMMARY,
-    reading.live_broker_relay: reading_sql.RELAY_PROGRESS,
     health.silent_partitions: health_sql.SILENT_PARTITIONS,
     health.offset_gap_audit: health_sql.OFFSET_GAP_AUDIT,
     health.partition_load_profile: health_sql.PARTITION_LOAD_PROFILE,

@@ -60,17 +60,35 @@ def test_a_repeated_write_is_skipped_even_after_later_ones(spark, tmp_path):
     assert_rows(table.read(), [(1, 20)])
 
 
-def test_compaction_keeps_the_rows_and_removes_only_this_runs_folders(spark, tmp_path):
-    KeyedTable(spark, str(tmp_path), SCHEMA, ["k"]).add(row(spark, 99, 1), "earlier_run")
+def test_batches_never_rewrite_each_other_and_compaction_spares_the_backfill(spark, tmp_path):
+    def folders_read():
+        return sorted(file.split("/")[-2] for file in table.read().inputFiles())
+
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"])
-    for number in range(2, 18):
+    table.add(spark.range(0, 1_000, 1, 1).selectExpr("id AS k", "0L AS v"), "backfill")
+    for number in range(2, 12):
         table.add(row(spark, number % 3, number), f"write_{number}")
-        if number == 16:
-            assert_rows(table.last_written(), [(1, 16)])
-    assert_rows(table.read(), [(99, 1), (0, 15), (1, 16), (2, 17)])
-    assert len({file.split("/")[-2] for file in table.read().inputFiles()}) == 3
-    assert list(tmp_path.glob("*earlier_run*"))
-    assert not list(tmp_path.glob("*write_2.*"))
+    expected = [(0, 9), (1, 10), (2, 11), *((key, 0) for key in range(3, 1_000))]
+    assert spark.read.parquet(str(tmp_path)).count() == 1_010
+
+    unread = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"]).compact()
+    assert len(unread) == 9 and len(list(tmp_path.iterdir())) == 12
+    assert folders_read() == ["part=1-1-backfill.0", "part=11-11-write_11.0", "part=2-10-compacted.0"]
+    table.add(row(spark, 2, -1), "write_11")
+    assert_rows(table.read(), expected)
+
+    table.compact(whole=True)
+    assert folders_read() == ["part=1-10-compacted.0", "part=11-11-write_11.0"]
+    assert_rows(table.read(), expected)
+
+
+def test_replacing_removes_only_this_runs_older_versions(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), SCHEMA, ["k"]).replace(row(spark, 0, 0), "earlier_run")
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"])
+    for number in range(1, 4):
+        table.replace(row(spark, number, number), f"write_{number}")
+    assert_rows(table.read(), [(3, 3)])
+    assert list(tmp_path.glob("*earlier_run*")) and not list(tmp_path.glob("*write_1.*"))
 
 
 def test_without_a_day_every_insert_is_published_with_its_digits(spark, actions, tmp_path):
