@@ -61,10 +61,10 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     results = FolderWriter(spark, output_folder(spark, out_dir))
     docs = plans.read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        if not results.complete(name):
+        if not results.find(name):
             with staging_scope(spark):
                 results.write(name, apply(spark, docs, sf_dir).write.format("parquet"))
-        docs = spark.read.parquet(results.complete(name)[name])
+        docs = spark.read.parquet(results.find(name))
     return docs
 
 
