@@ -31,7 +31,7 @@ _BOUNDARY = "\n"
 _END_TOKEN = 0
 
 
-def score_documents(docs: DataFrame, held_out: Column, depth: int = 4, shared_keys: int = 1_000_000) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, depth: int = 5, shared_keys: int = 1_000_000) -> DataFrame:
     """Train on the rows of ``(doc_id, text)`` that are not ``held_out``, and score every row.
 
     ``score`` is the log10 probability of the text under contexts of up to ``depth`` bytes, and
