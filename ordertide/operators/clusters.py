@@ -1,16 +1,17 @@
 """Grouping partitions by the shape of their day, with k-means.
 
-One k-means run often settles on a poor grouping. Many starts are therefore tried side by side, each
-in its own task on a bounded sample of the profiles. The best one is then refined over all profiles
-until no partition moves.
+One k-means run often settles on a poor grouping, so many k-means++ starts advance side by side. Each
+step is one pass over all profiles, in which a task sees only its own and passes on a few numbers per start.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +23,10 @@ from ordertide.operators.keyed import aggregate
 # Executors receive this module's functions with the task, so they need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_SEED_PROFILES = 5_000
-_SEED_TASKS = 8
-_STARTS_PER_TASK = 25
-_SETTLED = 1e-9
+_STARTS = 64
+_LEAST_PASSES = 4
+# When no centre moves further than this, no profile is more than twice as much nearer to another mean.
+_SETTLED = 0.0005
 
 Centres = list[list[float]]
 
@@ -40,34 +41,29 @@ def day_profiles(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     return partitions.selectExpr(*PARTITION, f"transform(sequence(0, 23), hour -> {share}) AS profile")
 
 
-def fit_centres(profiles: DataFrame, clusters: int) -> Centres:
-    """The mean profile of each cluster; fewer than ``clusters`` only for lack of distinct profiles."""
-    centres = _seed_centres(profiles, clusters)
-    wanted = len(centres)
-    while centres:
-        placed = assign_clusters(profiles, centres)
-        moved = [row.centre for row in sorted(mean_profiles(placed).collect())]
-        if len(moved) < wanted:
-            # A cluster has lost all its members, and starts again at the worst-served profile.
-            moved.append(placed.selectExpr("max((distance, profile)).profile").first()[0])
-        elif np.abs(np.subtract(moved, centres)).max() < _SETTLED:
-            break
-        centres = moved
-    return centres
+def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
+    """Add each profile's ``peak_hour``, its ``cluster_id`` and its ``distance`` from the cluster's mean."""
+    nearest = f"array_min(transform({_listed(fit_centres(profiles, clusters))}, (c, id) -> ({_gap('c')}, id))).id"
+    placed = profiles.selectExpr(
+        "*", "int(array_position(profile, array_max(profile)) - 1) AS peak_hour", f"{nearest} AS cluster_id"
+    )
+    means = [row.centre for row in sorted(mean_profiles(placed).collect())]
+    return placed.withColumn("distance", F.expr(_gap(f"get({_listed(means)}, cluster_id)")))
 
 
-def assign_clusters(profiles: DataFrame, centres: Centres) -> DataFrame:
-    """Add each profile's ``peak_hour``, nearest ``cluster_id`` and ``distance`` from its centre."""
-    listed = ", ".join(f"array({', '.join(f'{share!r}D' for share in centre)})" for centre in centres)
-    gap = "sqrt(aggregate(zip_with(profile, centre, (a, b) -> pow(a - b, 2)), 0D, (a, b) -> a + b))"
-    nearest = f"""array_min(transform(
-        cast(array({listed}) AS array<array<double>>), (centre, id) -> ({gap} AS gap, id AS id)))"""
-    return profiles.withColumn("nearest", F.expr(nearest)).selectExpr(
-        *profiles.columns,
-        "int(array_position(profile, array_max(profile)) - 1) AS peak_hour",
-        "nearest.id AS cluster_id",
-        "nearest.gap AS distance",
-    )
+def fit_centres(profiles: DataFrame, clusters: int) -> Centres:
+    """The centres of the cheapest start; fewer than ``clusters`` only for lack of distinct profiles."""
+    centres = _seed_centres(profiles, clusters)
+    if not centres.size:
+        return []
+    for passes in count(1):
+        sizes, costs, sums = _cluster_totals(profiles, centres)
+        means = np.where(sizes[..., None] > 0, sums / np.maximum(sizes, 1)[..., None], centres)
+        # Rounding keeps the order of summation from choosing between equally good starts.
+        best = np.argmin(np.where(sizes.all(axis=1), costs.sum(axis=1).round(9), np.inf))
+        if passes >= _LEAST_PASSES and np.linalg.norm(means[best] - centres[best], axis=1).max() <= _SETTLED:
+            return centres[best].tolist()
+        centres = means
 
 
 def mean_profiles(placed: DataFrame) -> DataFrame:
@@ -76,39 +72,64 @@ def mean_profiles(placed: DataFrame) -> DataFrame:
     return aggregate(placed, ["cluster_id"], centre=f"array({means})")
 
 
-def _seed_centres(profiles: DataFrame, clusters: int) -> Centres:
-    distinct = aggregate(profiles, ["profile"], weight="count(*)")
-    sample = distinct.orderBy(F.xxhash64("profile")).limit(_SEED_PROFILES)
-    trials = sample.withColumn("seed", F.explode(F.lit(list(range(_SEED_TASKS)))))
-
-    def best_start(rows: pd.DataFrame) -> pd.DataFrame:
-        points = np.stack(rows["profile"])
-        order = np.lexsort(points.T)
-        points, weights = points[order], rows["weight"].to_numpy(float)[order]
-        random = np.random.default_rng(rows["seed"].iloc[0])
-        runs = [_k_means(points, weights, clusters, random) for _ in range(_STARTS_PER_TASK)]
-        return pd.DataFrame([min(runs)], columns=["cost", "centres"])
-
-    starts = trials.groupBy("seed").applyInPandas(best_start, "cost double, centres array<array<double>>")
-    return min(starts.collect(), default=(0, []))[1]
-
-
-def _k_means(points, weights, clusters, random) -> tuple[float, Centres]:
-    """The cost and centres of one run of Lloyd's algorithm from a k-means++ start."""
-
-    def squared_gaps(centres):
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    centres = points[[random.choice(len(points), p=weights / weights.sum())]]
-    while len(centres) < min(clusters, len(points)):
-        pull = weights * squared_gaps(centres).min(axis=1)
-        centres = np.vstack([centres, points[random.choice(len(points), p=pull / pull.sum())]])
-    while True:
-        gaps = squared_gaps(centres)
-        membership = (gaps.argmin(axis=1) == np.arange(len(centres))[:, None]) * weights
-        if not membership.any(axis=1).all():
-            return np.inf, centres.tolist()
-        moved = membership @ points / membership.sum(axis=1, keepdims=True)
-        if np.abs(moved - centres).max() < _SETTLED:
-            return float(weights @ gaps.min(axis=1)), sorted(moved.tolist())
-        centres = moved
+def _listed(centres: Centres) -> str:
+    arrays = (f"array({', '.join(f'{share!r}D' for share in centre)})" for centre in centres)
+    return f"cast(array({', '.join(arrays)}) AS array<array<double>>)"
+
+
+def _gap(centre: str) -> str:
+    return f"sqrt(aggregate(zip_with(profile, {centre}, (a, b) -> pow(a - b, 2)), 0D, (a, b) -> a + b))"
+
+
+def _seed_centres(profiles: DataFrame, clusters: int) -> np.ndarray:
+    """Centres by start. Each is drawn with a chance in proportion to its squared gap from the earlier ones.
+
+    The draw is a race: every profile gets an exponential time from its hash, divided by its weight.
+    """
+    centres = np.empty((_STARTS, 0, 24))
+
+    def fastest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            weights = _squared_gaps(batch, centres).min(axis=1, initial=2.0)
+            speeds = weights / -np.log(_matrix(batch["draws"]).T)
+            winners = batch["profile"].take(speeds.argmax(axis=1))
+            yield pa.record_batch({"start": np.arange(_STARTS), "speed": speeds.max(axis=1), "profile": winners})
+
+    for number in range(clusters):
+        draw = f"(pmod(xxhash64({number}, start, {', '.join(profiles.columns)}), 1e15) + 1) / (1e15 + 2)"
+        drawn = profiles.selectExpr("profile", f"transform(sequence(1, {_STARTS}), start -> {draw}) AS draws")
+        offers = drawn.mapInArrow(fastest, "start bigint, speed double, profile array<double>").where("speed > 0")
+        chosen = sorted(aggregate(offers, ["start"], centre="max((speed, profile)).profile").collect())
+        if not chosen:
+            break
+        centres = np.concatenate([centres, [[row.centre] for row in chosen]], axis=1)
+    return centres
+
+
+def _cluster_totals(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """By start and centre: how many profiles are nearest to it, their squared gaps, and their sum."""
+    cells = centres.shape[0] * centres.shape[1]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            gaps = _squared_gaps(batch, centres)
+            members = (gaps.argmin(axis=1)[:, None] == np.arange(centres.shape[1])[:, None]).reshape(cells, -1)
+            costs = (members * gaps.reshape(cells, -1)).sum(axis=1)
+            totals = np.column_stack([members.sum(axis=1), costs, members @ _matrix(batch["profile"])])
+            yield pa.record_batch({"place": np.arange(totals.size), "total": totals.ravel()})
+
+    partial = profiles.select("profile").mapInArrow(add_up, "place bigint, total double")
+    summed = sorted(aggregate(partial, ["place"], total="sum(total)").collect())
+    totals = np.array([row.total for row in summed]).reshape(*centres.shape[:2], -1)
+    return totals[..., 0], totals[..., 1], totals[..., 2:]
+
+
+def _squared_gaps(batch: pa.RecordBatch, centres: np.ndarray) -> np.ndarray:
+    """By start, centre and profile."""
+    points = _matrix(batch["profile"])
+    gaps = [((points - centre) ** 2).sum(axis=1) for centre in centres.reshape(-1, 24)]
+    return np.reshape(gaps, (*centres.shape[:2], len(points)))
+
+
+def _matrix(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)

@@ -60,6 +60,6 @@ def partition_profile_clusters(
 ) -> DataFrame:
     """Cluster partitions by the shape of their day, and save each cluster's mean profile."""
     profiles = stage(clusters.day_profiles(Tables(spark, tables_dir).read("change_log")))
-    placed = clusters.assign_clusters(profiles, clusters.fit_centres(profiles, cluster_cnt))
+    placed = clusters.cluster_profiles(profiles, cluster_cnt)
     SavedTable(spark, output_folder(spark, out_dir)).save(clusters.mean_profiles(placed))
     return placed.drop("profile")

@@ -78,6 +78,13 @@ def test_clusters_are_near_the_best_of_all_groupings_and_repeatable(spark, odd_t
     assert_rows(models.partition_profile_clusters(spark, odd_tables), rows.values())
 
 
+def test_two_outliers_among_many_similar_profiles_get_their_own_clusters(spark):
+    similar = "1 / 24 + pmod(hash(id, hour), 1000) * 7e-7"
+    profile = f"transform(sequence(0, 23), hour -> if(id < 2, double(hour = id), {similar})) AS profile"
+    placed = clusters.cluster_profiles(spark.range(40_002).selectExpr("id", profile), 3)
+    assert sorted(row[1] for row in placed.groupBy("cluster_id").count().collect()) == [1, 1, 40_000]
+
+
 def test_there_are_no_more_clusters_than_distinct_profiles(spark):
     profiles = spark.range(5).selectExpr("transform(sequence(0, 23), hour -> double(hour = id % 2)) AS profile")
     assert len(clusters.fit_centres(profiles, 3)) == 2
