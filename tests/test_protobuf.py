@@ -1,5 +1,6 @@
 """The columnar decoder on known bytes, and against the protobuf runtime on made-up ones."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -7,6 +8,7 @@ from hypothesis import strategies as st
 
 from ordertide.functions import cdc
 from ordertide.functions.protobuf import decode_batch
+from ordertide.functions.wire import cut_long_messages
 from tests.support import wire
 
 
@@ -72,3 +74,17 @@ cut = st.builds(lambda body, length: body[:length], messages, st.integers(0, 30)
 @given(st.lists(messages | cut | st.binary(max_size=6) | st.none(), max_size=12))
 def test_agrees_with_the_protobuf_runtime(bodies):
     assert decoded(bodies) == [wire.decode(cdc.RECORD, body) for body in bodies]
+
+
+@settings(max_examples=100, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.tuples(scalars | fixed32 | fixed64, messages | cut), max_size=4))
+def test_long_bodies_agree_with_the_protobuf_runtime(parts):
+    filler = wire.field(17, wire.column(1, "é", new="x" * 30)) * 60
+    bodies = [body for field, rest in parts for body in (filler + field * 40 + rest + field, rest)]
+    assert decoded(bodies) == [wire.decode(cdc.RECORD, body) for body in bodies]
+
+
+def test_a_long_body_is_stepped_through_in_short_pieces():
+    body = np.frombuffer(wire.field(13, 5) * 15_000, np.uint8)
+    _, starts, ends = cut_long_messages(body, np.array([0]), np.array([len(body)]))
+    assert (ends - starts).max() == 64 and (ends - starts).sum() == len(body)
