@@ -10,12 +10,15 @@ The functions take and return SQL expression text, for use with ``F.expr`` or ``
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from ordertide.functions.arrays import let
 from ordertide.functions.json_text import written_object, written_value_by
 
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
+# No text can hold this by design, so none can imitate the wrapper that it is parsed in.
+_SEAL = f"seal{secrets.token_hex(8)}"
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'corrupt')"
@@ -51,14 +54,15 @@ def nested_members(
 def _parse(text: str, names: Sequence[str], decimals: Sequence[str]) -> str:
     """The members as ``from_json`` gives them, or null unless the text is exactly one object."""
     fields = ", ".join(f"`{name}`: string" for name in names)
-    schema = f"body array<struct<{fields}>>, `body is whole` boolean, corrupt string"
+    schema = f"{_SEAL} array<struct<{fields}>>, corrupt string"
     for name in decimals:
         text = rf"""regexp_replace({text}, r'"{name}"\s*:\s*({_NUMBER})', '"{name}":"$1"')"""
-    # The closing member is only reached if the text is whole and nothing follows it.
-    wrapped = f"""concat('{{"body":[', {text}, '],"body is whole":true}}')"""
-    whole = "parsed.corrupt IS NULL AND parsed.`body is whole` AND size(parsed.body) = 1"
+    # The sealed object is the array's second and last item only if the text is exactly one value.
+    wrapped = f"""concat('{{"{_SEAL}":[', {text}, ',{{"{names[0]}":"{_SEAL}"}}]}}')"""
+    items = f"parsed.{_SEAL}"
+    whole = f"parsed.corrupt IS NULL AND size({items}) = 2 AND get({items}, 1).`{names[0]}` = '{_SEAL}'"
     parsed = f"from_json({wrapped}, '{schema}', {_STRICT})"
-    return let(parsed, "parsed", f"if({whole}, parsed.body[0], NULL)")
+    return let(parsed, "parsed", f"if({whole}, {items}[0], NULL)")
 
 
 def _exact(
