@@ -54,6 +54,7 @@ COMMANDS = {
     "idle-expiry-totals": Command(windows.IdleExpiryTotals, "change_log"),
     "relation-index": Command(stores.RelationIndex, "relation_log"),
     "relation-batches": Command(stores.RelationBatches, "relation_log"),
+    "forward-puts": Command(stores.RowPutForwarder, "relation_log"),
     "upsert-cells": Command(stores.CellUpserter, "cell_puts"),
     "action-extract": Command(extracts.ActionExtract, "action_log"),
     "segment-extract": Command(extracts.SegmentExtract, "standard_log"),
@@ -217,6 +218,7 @@ def _add_source_options(parser: argparse.ArgumentParser, table: str) -> None:
     parser.add_argument("--from-edge", choices=[EARLIEST, LATEST], default=EARLIEST, help="default: %(default)s")
     parser.add_argument("--from-time", type=local_instant, metavar="TIME", help="seek each partition to this time")
     parser.add_argument("--from-commits", nargs=2, metavar=("PATH", "GROUP"), help="a group's committed offsets")
+    parser.add_argument("--catalog", metavar="PATH", help="the partition_catalog table, for commits on a broker")
 
 
 def _add_parameters(parser: argparse.ArgumentParser, target: Callable, skip: set[str]) -> list[str]:
@@ -267,7 +269,8 @@ def _run(job: StreamJob | progress.TopicCounters, args: argparse.Namespace) -> N
 
 def _log(spark: SparkSession, args: argparse.Namespace, table: str, path: str) -> StoredLog | BrokerLog:
     if args.source is None:
-        return BrokerLog(spark, args.broker, text_bodies=SCHEMAS[table].endswith("msg string"))
+        catalog = StoredLog(spark, args.catalog, SCHEMAS["partition_catalog"]).read() if args.catalog else None
+        return BrokerLog(spark, args.broker, text_bodies=SCHEMAS[table].endswith("msg string"), catalog=catalog)
     options = {"maxBytesPerTrigger": str(args.batch_bytes)} if args.batch_bytes else {}
     return StoredLog(spark, path, SCHEMAS[table], options)
 

@@ -17,6 +17,11 @@ def counter_key(*parts: Column | str, separator: str = "-") -> Column:
     return F.concat_ws(separator, *parts)
 
 
+def day_of_key(row_key: Column | str) -> Column:
+    """The ``yyyyMMdd`` of a row key that ends in a day or an hour, and the empty text for any other."""
+    return F.regexp_extract(row_key, r"-((?:19|20)[0-9]{2}[01][0-9][0-3][0-9])(?:[0-9]{2})?\z", 1)
+
+
 def salted_row_key(trade_id: Column | str, sys_code: Column | str) -> Column:
     """The relation store's row key: three digits of the trade's SHA-1, the system, the whole SHA-1.
 

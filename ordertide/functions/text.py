@@ -4,50 +4,45 @@ from __future__ import annotations
 
 import codecs
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The printed form of an envelope: topic, epoch milliseconds, partition, offset and body.
 ENVELOPE_LINE = "KafkaMsgDTO{topic='%s'timestep='%s', partition=%s, offset=%s, mesg='%s'}"
+# The same for bytes that have been decoded as text.
+DECODED_ENVELOPE_LINE = "KafkaMsgDTO{topic='%s'timestep='%s', partition=%s, offset=%s, msg='%s'}"
 
 
 def decode_text(body: Column, charset: str = "UTF-8") -> Column:
-    """Bytes as text, with U+FFFD for each sequence that is invalid in ``charset``."""
-    if _is_utf8(charset):
-        return F.make_valid_utf8(body.cast("string"))
+    """Bytes as a struct of ``text``, with U+FFFD for each invalid sequence, and whether they were ``valid``."""
+    if codecs.lookup(charset).name == "utf-8":
+        raw = body.cast("string")
+        return F.struct(F.make_valid_utf8(raw).alias("text"), F.is_valid_utf8(raw).alias("valid"))
+
+    def read(raw: bytes | None) -> tuple[str | None, bool | None]:
+        try:
+            return (None, None) if raw is None else (raw.decode(charset), True)
+        except UnicodeDecodeError:
+            return raw.decode(charset, "replace"), False
 
     # Spark's own decode() fails the job on a bad sequence.
-    @F.pandas_udf("string")
-    def decode(bodies):
-        return bodies.map(lambda raw: raw.decode(charset, "replace"), na_action="ignore")
+    @F.arrow_udf("text string, valid boolean")
+    def decode(bodies: pa.Array) -> pa.Array:
+        return pa.array(map(read, bodies.to_pylist()), pa.struct({"text": pa.string(), "valid": pa.bool_()}))
 
     return decode(body)
 
 
-def is_valid_text(body: Column, charset: str = "UTF-8") -> Column:
-    """Whether bytes decode in ``charset`` without any replacement."""
-    if _is_utf8(charset):
-        return F.is_valid_utf8(body.cast("string"))
-
-    @F.pandas_udf("boolean")
-    def is_valid(bodies):
-        return bodies.map(
-            lambda raw: raw.decode(charset, "replace") == raw.decode(charset, "ignore"),
-            na_action="ignore",
-        )
-
-    return is_valid(body)
-
-
 def string_or_null_literal(value: Column) -> Column:
     """A value as text, and null as the four letters ``null``."""
     return F.coalesce(value.cast("string"), F.lit("null"))
 
 
-def envelope_line(body: Column) -> Column:
+def envelope_line(body: Column, form: str = ENVELOPE_LINE) -> Column:
     """One printable line for the current envelope, given its body as text."""
     fields = ["topic", F.unix_millis("ts"), "partition_id", "msg_offset"]
-    return F.format_string(ENVELOPE_LINE, *fields, string_or_null_literal(body))
+    return F.format_string(form, *fields, string_or_null_literal(body))
 
 
 def token_map(line: Column, clock_ms: int) -> Column:
@@ -62,7 +57,3 @@ def token_map(line: Column, clock_ms: int) -> Column:
     return F.map_from_entries(
         F.transform(tokens, lambda token: F.struct(token, F.concat(token, stamp)))
     )
-
-
-def _is_utf8(charset: str) -> bool:
-    return codecs.lookup(charset).name == "utf-8"

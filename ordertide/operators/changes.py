@@ -299,11 +299,16 @@ def dictionary_check(log: DataFrame, dictionary: DataFrame, zone: str = LOCAL_ZO
     )
 
 
-def with_column_names(screened: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Add ``column_names``: the dictionary's map from index to name for each record's table."""
+def column_names(dictionary: DataFrame) -> DataFrame:
+    """Per ``table_name``, the dictionary's map ``column_names`` from index to name."""
     names = "map_from_entries(collect_list(struct(column_index, column_name)))"
+    return aggregate(dictionary, ["table_name"], column_names=names)
+
+
+def with_column_names(screened: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Add the ``column_names`` of each record's table."""
     tables = screened.withColumn("table_name", F.col("record.table_name"))
-    return lookup_join(tables, aggregate(dictionary, ["table_name"], column_names=names), ["table_name"])
+    return lookup_join(tables, column_names(dictionary), ["table_name"])
 
 
 def named_new_images() -> Column:

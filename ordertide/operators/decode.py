@@ -12,9 +12,10 @@ from ordertide.functions.json import json_members, nested_members
 from ordertide.functions.keys import MESSAGE
 from ordertide.functions.protobuf import decode_protobuf
 from ordertide.functions.text import (
+    DECODED_ENVELOPE_LINE,
+    ENVELOPE_LINE,
     decode_text,
     envelope_line,
-    is_valid_text,
     string_or_null_literal,
     token_map,
 )
@@ -30,16 +31,20 @@ def binary_envelope(log: DataFrame) -> DataFrame:
 
 def text_envelope(log: DataFrame, charset: str = "UTF-8") -> DataFrame:
     """Position, epoch milliseconds, the body as text, and whether it decoded without damage."""
-    body = F.col("msg")
-    decoded = {"msg_text": decode_text(body, charset), "valid": is_valid_text(body, charset)}
-    return binary_envelope(log).withColumns(decoded).drop("msg")
+    decoded = binary_envelope(log).withColumn("decoded", decode_text(F.col("msg"), charset))
+    return decoded.selectExpr(*MESSAGE, "ts_ms", "decoded.text AS msg_text", "decoded.valid")
 
 
-def message_lines(log: DataFrame, envelope: bool = True) -> DataFrame:
-    """One printable ``line`` per message: its envelope, or its body alone. Bytes print as hex."""
-    body = F.hex("msg") if has_binary_body(log) else F.col("msg")
-    line = envelope_line(body) if envelope else string_or_null_literal(body)
-    return log.select(line.alias("line"))
+def message_lines(log: DataFrame, envelope: bool = True, charset: str | None = None) -> DataFrame:
+    """Each message's position and printable ``line``: its envelope, or its body alone.
+
+    Bytes print as text in ``charset``, or without one as hex.
+    """
+    body, form = F.col("msg"), ENVELOPE_LINE
+    if has_binary_body(log):
+        body, form = (decode_text(body, charset)["text"], DECODED_ENVELOPE_LINE) if charset else (F.hex(body), form)
+    line = envelope_line(body, form) if envelope else string_or_null_literal(body)
+    return log.select(*MESSAGE, line.alias("line"))
 
 
 def token_documents(lines: DataFrame, clock_ms: int) -> DataFrame:
@@ -87,7 +92,7 @@ def json_fields(
     log: DataFrame, names: Sequence[str], nested: Sequence[str] = (), decimals: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``msg_text`` and the struct ``body`` of its members; null where ``msg`` is malformed."""
-    text = decode_text(F.col("msg")) if has_binary_body(log) else F.col("msg")
+    text = decode_text(F.col("msg"))["text"] if has_binary_body(log) else F.col("msg")
     members = json_members("msg_text", names, nested, decimals)
     return computed_once(log.withColumn("msg_text", text), "body", members)
 

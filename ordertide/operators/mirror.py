@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from ordertide.functions.arrays import last_of_each
 from ordertide.functions.cdc import DELETE, UPDATE, image
 from ordertide.functions.keys import MESSAGE
-from ordertide.operators.changes import CHANGES_A_ROW, ROW_ID, SOURCE_ROW, TRAIL_ORDER, effect
-from ordertide.operators.keyed import aggregate, last_per_key
+from ordertide.operators.changes import CHANGE, CHANGES_A_ROW, ROW_FIELDS, ROW_ID, SOURCE_ROW, TRAIL_ORDER, effect
+from ordertide.operators.decode import records
+from ordertide.operators.keyed import aggregate, first_per_key, last_per_key
 
 _CELLS = "array<struct<index: int, text: string>>"
 ORIGIN = f"struct({', '.join(MESSAGE)})"
@@ -56,8 +57,20 @@ def newest_slots(slots: DataFrame) -> DataFrame:
     return last_per_key(slots, [*SOURCE_ROW, "resets", "column_index"], [*TRAIL_ORDER, "place"])
 
 
+def slots_of(log: DataFrame, wanted: Column) -> DataFrame:
+    """The ``newest_slots`` after a whole change log, for the changes whose flat record is ``wanted``."""
+    decoded = records(log, MESSAGE, [*CHANGE, *ROW_FIELDS])
+    copies = decoded.select(*CHANGE, *MESSAGE, F.when(wanted, row_effect()).alias("effect"))
+    return newest_slots(to_slots(first_per_key(copies, CHANGE, MESSAGE)))
+
+
 def current_rows(slots: DataFrame) -> DataFrame:
     """The rows that exist according to the ``newest_slots``, with their values by column index."""
+    return last_states(slots).where("NOT deleted").drop("deleted")
+
+
+def last_states(slots: DataFrame) -> DataFrame:
+    """The ``current_rows``, and without any values those that are ``deleted``."""
     rows = aggregate(
         slots.selectExpr("*", "struct(trail_seq, trail_rba) AS at"),
         SOURCE_ROW,
@@ -66,10 +79,11 @@ def current_rows(slots: DataFrame) -> DataFrame:
         steps="sort_array(collect_list(struct(at, deletes, cells)))",
     )
     applied = "flatten(filter(steps, step -> reset_at IS NULL OR step.at >= reset_at).cells)"
-    return rows.where("NOT element_at(steps, -1).deletes").selectExpr(
+    return rows.selectExpr(
         "source",
         "table_name",
         "row_id",
         f"map_from_entries({last_of_each(applied, 'index')}) AS column_values",
         *(f"element_at(steps, -1).at.{name} AS {name}" for name in TRAIL_ORDER),
+        "element_at(steps, -1).deletes AS deleted",
     )

@@ -18,7 +18,7 @@ from ordertide.operators.keyed import aggregate, last_per_key
 from ordertide.operators.skew import lookup_join, measured, pruned_to
 
 EARLIEST, LATEST = "earliest", "latest"
-_IN_RANGE = "next_offset BETWEEN first_offset AND end_offset"
+_IN_RANGE = "next_offset BETWEEN coalesce(first_offset, 0) AND coalesce(end_offset, next_offset)"
 
 
 def check_edge(edge: str) -> str:
@@ -43,8 +43,13 @@ def in_partitions(log: DataFrame, partitions: DataFrame) -> DataFrame:
     return lookup_join(pruned_to(log, listed), listed, PARTITION, "left_semi")
 
 
-def partition_bounds(log: DataFrame) -> DataFrame:
-    """Each partition's ``first_offset``, and its ``end_offset`` one past the last message."""
+def partition_bounds(log: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
+    """Each partition's ``first_offset``, and its ``end_offset`` one past the last message.
+
+    Both are null for a partition that only the ``catalog`` lists.
+    """
+    if catalog is not None:
+        log = log.select(*MESSAGE).unionByName(catalog.select(*PARTITION), allowMissingColumns=True)
     return aggregate(
         log, PARTITION, first_offset="min(msg_offset)", end_offset="max(msg_offset) + 1"
     )
@@ -71,12 +76,18 @@ def starts_at_end(log: DataFrame, joined_at: datetime | None = None) -> DataFram
 def starts_at_offsets(
     log: DataFrame, candidates: Mapping[str, DataFrame], reset: str = EARLIEST
 ) -> DataFrame:
-    """Starts from tables of ``next_offset`` per partition, tried in the order given.
+    """``plan_starts`` for the partitions of ``log``."""
+    return plan_starts(partition_bounds(log), candidates, reset)
+
+
+def plan_starts(bounds: DataFrame, candidates: Mapping[str, DataFrame], reset: str = EARLIEST) -> DataFrame:
+    """Starts within ``partition_bounds`` from tables of ``next_offset`` per partition, tried in the order given.
 
     The first table that lists a partition decides. If none does, or its offset is outside the
     partition, the start is the ``reset`` edge. ``start_kind`` is the table's name or that edge.
+    A partition without messages takes any offset but a negative one, and its edges are null.
     """
-    starts = partition_bounds(log)
+    starts = bounds
     for number, (kind, offsets) in enumerate(candidates.items()):
         choice = F.struct(F.lit(kind).alias("kind"), "next_offset").alias(f"choice_{number}")
         starts = starts.join(offsets.select(*PARTITION, choice), PARTITION, "left")
@@ -171,19 +182,25 @@ def seek_offsets_by_day(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
         .where("msg_offset >= next_start")
         .selectExpr(*MESSAGE, "date AS own_date")
     )
-    replayed = lookup_join(stragglers, plan, PARTITION, "inner").where(
-        "date > own_date AND msg_offset >= start_offset"
+    changes = aggregate(_replay_spans(stragglers, plan), [*PARTITION, "date"], change="sum(change)")
+    earlier_days = "PARTITION BY topic, partition_id ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    counted = plan.join(changes, [*PARTITION, "date"], "left").selectExpr(
+        "*", f"coalesce(sum(change) OVER ({earlier_days}), 0) AS older_cnt"
     )
-    older = aggregate(replayed, [*PARTITION, "date"], older_cnt="count(*)")
-    return plan.join(older, [*PARTITION, "date"], "left").selectExpr(
-        *PARTITION,
-        "string(date) AS day",
-        "start_offset",
-        "due_cnt + coalesce(older_cnt, 0) AS replay_cnt",
-        "coalesce(older_cnt, 0) AS older_cnt",
+    return counted.selectExpr(
+        *PARTITION, "string(date) AS day", "start_offset", "due_cnt + older_cnt AS replay_cnt", "older_cnt"
     )
 
 
+def _replay_spans(stragglers: DataFrame, plan: DataFrame) -> DataFrame:
+    """Two rows per straggler: a ``change`` of 1 after its own day, and of -1 after the last day that replays it."""
+    calendars = measured(aggregate(plan, PARTITION, days="sort_array(collect_list(struct(date, start_offset)))"))
+    steps = "transform(sequence(int(log2(size(days) + 1)), 0), power -> shiftleft(1, power))"
+    last = f"aggregate({steps}, 0, (at, step) -> if(get(days, at + step).start_offset <= msg_offset, at + step, at))"
+    placed = lookup_join(stragglers, calendars, PARTITION, "inner")
+    return placed.selectExpr(*PARTITION, f"stack(2, own_date, 1, days[{last}].date, -1) AS (date, change)")
+
+
 def _daily_starts(rows: DataFrame) -> DataFrame:
     """Per partition and day: its start, the next day's, and the rows dated that day or later."""
     daily = measured(

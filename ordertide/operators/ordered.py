@@ -72,6 +72,16 @@ def running_sum(value: str) -> Scan:
     )
 
 
+def running_min(value: str) -> Scan:
+    """The least non-null ``value`` up to and including each row."""
+    return Scan(
+        within=lambda window: f"min({value}) OVER ({window} {_SO_FAR})",
+        summary=lambda place: f"min({value})",
+        across=lambda summary, window: f"min({summary}) OVER ({window} {_EARLIER})",
+        combine=lambda own, carried: f"least({own}, {carried})",
+    )
+
+
 def row_number() -> Scan:
     """Each row's place in its group, from 1, as a bigint."""
     return running_sum("1")

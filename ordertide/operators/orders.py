@@ -30,6 +30,8 @@ class Feed:
     log_name: str
     code_member: str
     insert_code: str
+    update_code: str
+    delete_code: str
     row_member: str
     always_has_row: bool
 
@@ -38,8 +40,8 @@ class Feed:
         return written_object("msg_text", self.row_member, f"body.{self.row_member}", drop_nulls)
 
 
-ACTION_FEED = Feed("action_log", "ACTION", "0", "TABLE_DATA", always_has_row=True)
-STANDARD_FEED = Feed("standard_log", "OPERATION_TYPE__", "I", "DATA__", always_has_row=False)
+ACTION_FEED = Feed("action_log", "ACTION", "0", "1", "2", "TABLE_DATA", always_has_row=True)
+STANDARD_FEED = Feed("standard_log", "OPERATION_TYPE__", "I", "U", "D", "DATA__", always_has_row=False)
 
 
 def unwrap_orders(
@@ -84,7 +86,7 @@ def first_inserts(inserts: DataFrame, **totals: str) -> DataFrame:
     return first_per_key(inserts, ["trade_id"], LOG_ORDER, **totals)
 
 
-def amount(text: str) -> Column:
+def amount(text: Column | str) -> Column:
     """The exact value of a text with up to 18 digits and two decimals; null for anything else."""
     return F.regexp_substr(text, F.lit(_AMOUNT)).cast("decimal(20,2)")
 

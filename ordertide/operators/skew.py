@@ -50,7 +50,8 @@ def lookup_join(
         return rows.join(lookup, keys, how)
     hot = F.broadcast(stage(_hot_keys(rows, keys)))
     # The input partition is part of the salt, so that even exact copies of one row are spread.
-    spread = f"hash(spark_partition_id(), {', '.join(rows.columns)})"
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    spread = f"hash(spark_partition_id(), {', '.join(hashable)})"
     salt = F.expr(f"if(pieces IS NULL, 0, pmod({spread}, pieces))")
     every_salt = F.expr("explode(sequence(0, coalesce(pieces, 1) - 1))")
     salted = rows.join(hot, keys, "left").withColumn("salt", salt).drop("pieces")

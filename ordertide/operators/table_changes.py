@@ -66,11 +66,16 @@ def member_drift(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     )
 
 
+def rows_with_trade(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """The messages whose row data names a trade, as ``inner_row.TRADE_ID``."""
+    rows = unwrap_payload(_with_row_data(log, zone), "ROW_DATA", ["TRADE_ID"])
+    return rows.where("inner_row.TRADE_ID IS NOT NULL")
+
+
 def trade_sketches(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Per table and day, the row count and a HyperLogLog ``sketch`` of the trades touched."""
-    rows = unwrap_payload(_with_row_data(log, zone), "ROW_DATA", ["TRADE_ID"])
     sketches = aggregate(
-        rows.where("inner_row.TRADE_ID IS NOT NULL"),
+        rows_with_trade(log, zone),
         ["date", "table_name"],
         row_cnt="count(*)",
         sketch=f"hll_sketch_agg(xxhash64(inner_row.TRADE_ID), {_SKETCH_BITS})",

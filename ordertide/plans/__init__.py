@@ -22,6 +22,7 @@ from ordertide.plans import (
     reading,
     relations,
     stores,
+    trades,
     volume,
     windows,
 )
@@ -31,7 +32,7 @@ def by_name() -> dict[str, Callable]:
     """Every plan, under the name of its function."""
     return {
         name: plan
-        for module in (volume, windows, reading, health, changes, fulfilment, orders, relations, stores, models)
+        for module in (volume, windows, reading, health, changes, fulfilment, orders, trades, relations, stores, models)
         for name, plan in vars(module).items()
         if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
     }

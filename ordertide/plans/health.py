@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.functions.keys import MESSAGE
-from ordertide.operators import changes, health, screening
+from ordertide.operators import changes, checkpoints, health, screening
 from ordertide.operators.orders import ACTION_FEED, STANDARD_FEED, screen_orders
 from ordertide.operators.relations import screen_links
 from ordertide.operators.table_changes import screen_table_changes
@@ -38,6 +38,12 @@ def capture_checkpoint_health(spark: SparkSession, tables_dir: str) -> DataFrame
     return health.capture_checkpoint_health(Tables(spark, tables_dir).read("checkpoint_log"))
 
 
+def capture_checkpoint_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each checkpoint, how many published changes a capture restart from it would send again."""
+    tables = Tables(spark, tables_dir)
+    return checkpoints.restart_backlog(tables.read("checkpoint_log"), tables.read("change_log"))
+
+
 def rejected_messages(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from ordertide.operators.keyed import aggregate
 from ordertide.operators.orders import ACTION_FEED, STANDARD_FEED
 from ordertide.operators.screening import usable
 from ordertide.sinks.quarantine import save_rejects
-from ordertide.sinks.tables import SavedTable, gathered_by
+from ordertide.sinks.tables import SavedTable, distinct_by_folder
 from ordertide.sources.stored import Tables
 from ordertide.streaming.extracts import ActionExtract, SegmentExtract, SegmentRouter
 from ordertide.streaming.orders import OrderDeduplicator, OrderLinkMatcher, orders_and_links
@@ -66,8 +66,9 @@ def typed_order_table(spark: SparkSession, tables_dir: str, out_dir: str | None
     screened = stage(reduce(DataFrame.unionByName, feeds))
     save_rejects(screened.where("reason IS NOT NULL").drop("op_code", "typed"), f"{folder}/quarantine")
 
-    typed = usable(screened).select("log_name", *MESSAGE, "ts", "op_code", "typed.*").distinct()
-    by_day = gathered_by(typed.withColumn("order_day", local_day("order_time")), ["order_day"])
+    typed = usable(screened).select("log_name", *MESSAGE, "ts", "op_code", "typed.*")
+    dated = typed.withColumn("order_day", local_day("order_time"))
+    by_day = distinct_by_folder(dated, ["order_day"], ["log_name", *MESSAGE])
     return SavedTable(spark, f"{folder}/orders").save(by_day, ["order_day"]).drop("order_day")
 
 

@@ -7,18 +7,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.functions.keys import MESSAGE
+from ordertide.functions.keys import MESSAGE, PARTITION
 from ordertide.functions.time import TIME_TEXT, local_instant, time_label
 from ordertide.operators import decode, offsets
 from ordertide.operators.changes import TRADE_TABLE
 from ordertide.operators.offsets import EARLIEST, LATEST
 from ordertide.plans.volume import REPLAY_START
+from ordertide.sources.broker import save_start_settings
 from ordertide.sources.stored import LOG_SCHEMAS, Tables
-from ordertide.sources.subscription import Start, Subscription
+from ordertide.sources.subscription import ALL_TOPICS, Start, Subscription
 from ordertide.streaming.delivery import Archiver, Delivery, MessageDump
 from ordertide.streaming.job import follow_all
 from ordertide.streaming.progress import ProgressTracker, named_positions
-from ordertide.workspace import output_folder
+from ordertide.workspace import output_folder, stage
 
 CRM_TOPICS = Subscription(pattern="crm[0-9]+")
 LATE_JOINER = Start(LATEST, joined_at=local_instant("2020-02-01"))
@@ -59,6 +60,23 @@ def resume_from_committed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unread.select("group_name", *log.columns)
 
 
+def subscription_start_plan(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Where two reader groups resume in every partition. Each group's connector settings are saved."""
+    tables, folder = Tables(spark, tables_dir), output_folder(spark, out_dir)
+    bounds = stage(offsets.partition_bounds(tables.read("change_log"), tables.read("partition_catalog")))
+    commits = offsets.current_commits(tables.read("consumer_offsets"))
+    plans = []
+    for group, reset in RESET_RULES.items():
+        candidates = {
+            "given": commits.where("group_name = 'manual_replay'"),
+            "committed": commits.where(F.col("group_name") == group),
+        }
+        starts = offsets.plan_starts(bounds, candidates, reset)
+        save_start_settings(starts, reset, f"{folder}/{group}")
+        plans.append(starts.select(F.lit(group).alias("group_name"), *PARTITION, "start_kind", "start_offset"))
+    return reduce(DataFrame.union, plans)
+
+
 def start_from_latest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Join the running log at its end, and deliver only what is appended afterwards."""
     return _deliver_from(LATE_JOINER, Tables(spark, tables_dir), output_folder(spark, out_dir))
@@ -91,12 +109,28 @@ def dump_messages(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """Write every message of three logs as a readable line, two as envelopes and one as bodies."""
     tables, folder = Tables(spark, tables_dir), output_folder(spark, out_dir)
     body_only = {"change_log": False, "action_log": False, "standard_log": True}
-    jobs = {name: MessageDump(spark, f"{folder}/{name}", body_only=form) for name, form in body_only.items()}
+    jobs = {
+        name: MessageDump(spark, f"{folder}/{name}", body_only=form, keep_table=True) for name, form in body_only.items()
+    }
     follow_all([job.start(tables.stream(name)) for name, job in jobs.items()])
     dumps = (job.result().select(F.lit(name).alias("log_name"), "line") for name, job in jobs.items())
     return reduce(DataFrame.unionByName, dumps)
 
 
+def dump_text_topic(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    topics: str | None = None,
+    charset: str = "UTF-8",
+    body_only: bool = False,
+) -> DataFrame:
+    """Write every message of a binary log that holds text as a readable line."""
+    stream = Tables(spark, tables_dir).log("table_log").stream(Subscription(topics) if topics else ALL_TOPICS)
+    job = MessageDump(spark, output_folder(spark, out_dir), body_only=body_only, charset=charset, keep_table=True)
+    return job.drain(stream)
+
+
 def archive_message_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the change log into an archive by topic and day, and summarize what it holds."""
     job = Archiver(spark, output_folder(spark, out_dir))

@@ -10,7 +10,7 @@ bounds AS (
 commits AS (
     SELECT group_name, topic, partition_id, next_offset,
            next_offset BETWEEN first_offset AND end_offset AS usable
-    FROM consumer_offsets JOIN bounds USING (topic, partition_id)
+    FROM consumer_offsets LEFT JOIN bounds USING (topic, partition_id)
     QUALIFY row_number() OVER (PARTITION BY group_name, topic, partition_id
                                ORDER BY committed_at DESC, next_offset DESC) = 1)"""
 
@@ -128,3 +128,20 @@ SELECT topic, strftime(local_ts, '%Y-%m-%d') AS day, count(*) AS msg_cnt,
        min(ts) AS first_ts, max(ts) AS last_ts
 FROM (SELECT DISTINCT * FROM timed) GROUP BY ALL
 """
+
+SUBSCRIPTION_START_PLAN = f"""
+WITH {_POSITIONS},
+wanted AS (
+    SELECT *, unnest(['day_counter', 'insert_counter']) AS reader, unnest(['latest', 'earliest']) AS edge
+    FROM bounds FULL JOIN partition_catalog USING (topic, partition_id)),
+chosen AS (
+    SELECT wanted.*, group_name, next_offset, coalesce(usable, next_offset >= 0, false) AS valid
+    FROM wanted LEFT JOIN commits ON commits.topic = wanted.topic AND commits.partition_id = wanted.partition_id
+                                 AND group_name IN ('manual_replay', reader)
+    QUALIFY row_number() OVER (PARTITION BY reader, wanted.topic, wanted.partition_id
+                               ORDER BY group_name = 'manual_replay' DESC) = 1)
+SELECT reader AS group_name, topic, partition_id,
+       CASE WHEN NOT valid THEN edge WHEN group_name = reader THEN 'committed' ELSE 'given' END AS start_kind,
+       CASE WHEN valid THEN next_offset WHEN edge = 'latest' THEN end_offset ELSE first_offset END AS start_offset
+FROM chosen
+"""

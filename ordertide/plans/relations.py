@@ -9,7 +9,7 @@ from ordertide.operators.relations import RELATION_STORE
 from ordertide.sinks.quarantine import save_rejects
 from ordertide.sinks.tables import SavedTable
 from ordertide.sources.stored import Tables
-from ordertide.streaming.stores import RelationBatches, RelationIndex
+from ordertide.streaming.stores import RelationBatches, RelationIndex, RowPutForwarder
 from ordertide.workspace import output_folder, stage
 
 
@@ -25,6 +25,12 @@ def relation_write_batches(spark: SparkSession, tables_dir: str, out_dir: str |
     return job.drain(Tables(spark, tables_dir).stream("relation_log"))
 
 
+def forward_row_puts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the relation log into whole-row puts for an outside table, and return the record of them."""
+    job = RowPutForwarder(spark, output_folder(spark, out_dir))
+    return job.drain(Tables(spark, tables_dir).stream("relation_log"))
+
+
 def merge_relation_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the relation log into the existing store as a new version, with each cell's outcome."""
     tables, folder = Tables(spark, tables_dir), output_folder(spark, out_dir)

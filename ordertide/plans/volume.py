@@ -47,7 +47,7 @@ def intraday_curve_wide(spark: SparkSession, tables_dir: str, out_dir: str | Non
     curve = counters.intraday_curve(Tables(spark, tables_dir).read("change_log"))
     stores = CellStores(spark, f"{output_folder(spark, out_dir)}/stores")
     stores.upsert(cells.series_cells(curve, "window_end", "total"), store_name=CURVE_STORE)
-    return aggregate(stores.read(CURVE_STORE), ["row_key"], points=cells.cell_map())
+    return aggregate(stores.cells(CURVE_STORE), ["row_key"], points=cells.cell_map())
 
 
 def counter_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

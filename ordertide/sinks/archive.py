@@ -12,8 +12,8 @@ from ordertide.functions.keys import MESSAGE
 from ordertide.functions.time import LOCAL_ZONE, local_day
 from ordertide.operators.keyed import aggregate
 from ordertide.operators.skew import lookup_join, measured
-from ordertide.sinks.tables import gathered_by
-from ordertide.workspace import append_to, matching_paths, no_rows
+from ordertide.sinks.tables import distinct_by_folder
+from ordertide.workspace import append_to, matching_paths, no_rows, stage
 
 _FOLDERS = ["topic", "day"]
 
@@ -30,12 +30,12 @@ class Archive:
     def add(self, log: DataFrame) -> None:
         """Append the messages that are not there yet, so that adding a batch again is harmless."""
         dated = log.withColumn("day", local_day("ts", self.zone))
-        messages = dated.distinct()
+        marked = dated.withColumn("is_new", F.lit(True))
         if self._exists():
-            messages = messages.join(self._stored_near(dated), MESSAGE, "left_anti")
-        in_order = gathered_by(messages, _FOLDERS).sortWithinPartitions(
-            *_FOLDERS, "partition_id", "msg_offset"
-        )
+            stored = self._stored_near(dated).withColumn("is_new", F.lit(False))
+            marked = marked.unionByName(stored, allowMissingColumns=True)
+        messages = distinct_by_folder(marked, _FOLDERS, MESSAGE, order="is_new").where("is_new").drop("is_new")
+        in_order = messages.sortWithinPartitions(*_FOLDERS, "partition_id", "msg_offset")
         append_to(in_order).partitionBy(*_FOLDERS).parquet(self.path)
 
     def read(self, days: Sequence[str] | None = None) -> DataFrame:
@@ -67,7 +67,7 @@ class Archive:
         days = ranges.agg(F.collect_set("day")).first()[0]
         stored = self.read(days).select(*keys, "msg_offset")
         near = lookup_join(stored, ranges, keys, "inner").where("msg_offset BETWEEN least AND most")
-        return near.select(*MESSAGE)
+        return stage(near.select(*MESSAGE, "day"))
 
     def _exists(self) -> bool:
         return bool(matching_paths(self.spark, f"{self.path}/topic=*"))

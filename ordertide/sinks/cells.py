@@ -8,9 +8,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertide.functions.keys import day_of_key
 from ordertide.operators.cells import CELL, STORE_CELL, cell_map, with_range_id
 from ordertide.operators.keyed import aggregate
-from ordertide.operators.skew import lookup_join, measured, not_before
+from ordertide.operators.skew import lookup_join, measured, not_before, pruned_to
 from ordertide.sinks.tables import KeyedTable, SavedTable, gathered_by
 
 _VERSION = "struct<at: timestamp, topic: string, partition_id: int, number: bigint>"
@@ -33,24 +34,37 @@ class CellStores(KeyedTable):
     """Named stores of text cells. An upsert sets the cells it names and leaves all others.
 
     If a store's cells come with a ``version``, the greatest wins whenever it arrives; in a store
-    without versions the later write wins. Cells that come with the ``day`` of their row key are kept
-    in folders by it.
+    without versions the later write wins. Rows whose key ends in a day or an hour are kept in
+    folders by day.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, _SCHEMA, [*STORE_CELL, "day"], ["version"], _FOLDERS)
 
-    def upsert(self, cells: DataFrame, write_id: str, stored_at: datetime) -> None:
-        """Write ``cells``, one row per cell, each to its ``store_name``."""
-        if "day" in cells.columns:
-            cells = gathered_by(cells, ["day"])
-        defaults = {"version": F.lit(None).cast(_VERSION), "day": F.lit(""), "stored_at": F.lit(stored_at)}
-        filled = cells.withColumns({name: value for name, value in defaults.items() if name not in cells.columns})
-        self.add(filled.select(*STORE_CELL, "cell_value", *defaults), write_id)
-
-    def cells(self, store_name: str) -> DataFrame:
-        """The visible cells of one store."""
-        return self.read().where(F.col("store_name") == store_name)
+    def upsert(
+        self,
+        cells: DataFrame,
+        write_id: str | None = None,
+        store_name: str | None = None,
+        stored_at: datetime | None = None,
+    ) -> None:
+        """Write ``cells``, one row per cell, to ``store_name`` or to the store that each names."""
+        rows = cells.select(
+            *CELL,
+            F.lit(store_name).alias("store_name") if store_name else "store_name",
+            "cell_value",
+            "version" if "version" in cells.columns else F.lit(None).cast(_VERSION).alias("version"),
+            (F.lit(stored_at) if stored_at else F.current_timestamp()).alias("stored_at"),
+            day_of_key("row_key").alias("day"),
+        )
+        self.add(gathered_by(rows, _FOLDERS), write_id)
+
+    def cells(self, store_name: str, rows: DataFrame | None = None) -> DataFrame:
+        """The visible cells of one store, or those with the ``row_key`` of some ``rows``, read from their days only."""
+        cells = self.read().where(F.col("store_name") == store_name)
+        if rows is None:
+            return cells
+        return pruned_to(cells, rows.select(day_of_key("row_key").alias("day"))).join(rows, "row_key", "left_semi")
 
     def puts(self, write_id: str) -> DataFrame:
         """What a recent upsert made visible, as one row per row key and family with the map ``cells``.

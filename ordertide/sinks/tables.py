@@ -35,9 +35,10 @@ def gathered_by(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *folders)
 
 
-def distinct_by_folder(rows: DataFrame, folders: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """One row per ``keys``, gathered by output folder in the same shuffle. Rows with equal keys must be copies.
+def distinct_by_folder(rows: DataFrame, folders: Sequence[str], keys: Sequence[str], order: str = "true") -> DataFrame:
+    """The first row by ``order`` for each of ``keys``, gathered by output folder in the same shuffle.
 
+    Rows with equal keys must belong in the same folder.
     A folder is split by a hash of the keys into as many pieces as its row count calls for.
     """
     placed = rows.withColumn("folder", F.xxhash64(*folders))
@@ -45,10 +46,10 @@ def distinct_by_folder(rows: DataFrame, folders: Sequence[str], keys: Sequence[s
         dealt = placed.withColumn("piece", F.lit(0)).repartition(_SMALL_TABLE_WRITERS, "folder")
     else:
         piece_rows = _HOT_KEYS_PER_FILE * HOT_KEY_ROWS.get(rows.sparkSession)
-        sizes = stage(aggregate(placed, ["folder"], pieces=f"ceil(count(*) / {piece_rows})"))
-        pieces = lookup_join(placed, sizes, ["folder"]).withColumn("piece", F.pmod(F.hash(*keys), "pieces"))
+        sizes = stage(aggregate(placed, ["folder"], files=f"ceil(count(*) / {piece_rows})"))
+        pieces = lookup_join(placed, sizes, ["folder"]).withColumn("piece", F.pmod(F.hash(*keys), "files"))
         dealt = pieces.repartition("folder", "piece")
-    copies = f"PARTITION BY folder, piece, {', '.join(keys)} ORDER BY piece"
+    copies = f"PARTITION BY folder, piece, {', '.join(keys)} ORDER BY {order}"
     return dealt.selectExpr("*", f"row_number() OVER ({copies}) AS copy").where("copy = 1").select(*rows.columns)
 
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordertide.functions.keys import PARTITION
 from ordertide.operators.offsets import EARLIEST, LATEST
+from ordertide.sinks.tables import SavedTable
 from ordertide.sources.subscription import ALL_TOPICS, FROM_THE_BEGINNING, Start, Subscription
 
 # The offsets by which the connector means a partition's edges.
@@ -22,12 +24,14 @@ class BrokerLog:
 
     ``options`` are the caller's connector settings, such as ``kafka.bootstrap.servers`` and the
     ``kafka.sasl.*`` and ``kafka.ssl.*`` credentials. They are passed on and never printed.
+    To start topics at given offsets, a ``catalog`` must list their partitions.
     """
 
     spark: SparkSession
     options: Mapping[str, str] = field(repr=False)
     text_bodies: bool = False
     connector: str = "kafka"
+    catalog: DataFrame | None = None
 
     def read(self, subscription: Subscription = ALL_TOPICS) -> DataFrame:
         reader = self.spark.read.format(self.connector)
@@ -46,7 +50,8 @@ class BrokerLog:
     def reader_options(
         self, subscription: Subscription, start: Start = FROM_THE_BEGINNING
     ) -> dict[str, str]:
-        return {**self.options, **_subscription_options(subscription), **_start_options(subscription, start)}
+        starting = _start_options(subscription, start, self.catalog)
+        return {**self.options, **_subscription_options(subscription), **starting}
 
     def _envelopes(self, raw: DataFrame) -> DataFrame:
         return raw.selectExpr(
@@ -60,6 +65,16 @@ class BrokerLog:
         )
 
 
+def save_start_settings(starts: DataFrame, reset: str, path: str) -> None:
+    """Save, as rows of ``(key, value)``, the connector options that subscribe to the topics of ``starts`` there."""
+    topics = sorted(row.topic for row in starts.select("topic").distinct().collect())
+    if topics:
+        start = Start(reset, offsets=starts.withColumnRenamed("start_offset", "next_offset"))
+        options = BrokerLog(starts.sparkSession, {}, catalog=starts).reader_options(Subscription(topics), start)
+        pairs = F.explode(F.map_from_arrays(F.lit(list(options)), F.lit(list(options.values()))))
+        SavedTable(starts.sparkSession, path).save(starts.sparkSession.range(0, 1, numPartitions=1).select(pairs))
+
+
 def _subscription_options(subscription: Subscription) -> dict[str, str]:
     if subscription.pattern:
         return {"subscribePattern": subscription.pattern}
@@ -69,7 +84,7 @@ def _subscription_options(subscription: Subscription) -> dict[str, str]:
     return {"assign": json.dumps(assigned)}
 
 
-def _start_options(subscription: Subscription, start: Start) -> dict[str, str]:
+def _start_options(subscription: Subscription, start: Start, catalog: DataFrame | None) -> dict[str, str]:
     if start.time is not None:
         return {
             "startingTimestamp": f"{start.time.timestamp() * 1000:.0f}",
@@ -77,11 +92,24 @@ def _start_options(subscription: Subscription, start: Start) -> dict[str, str]:
         }
     if start.offsets is None:
         return {"startingOffsets": start.edge}
-    # The connector wants one number for each subscribed partition, and none for any other. Only an
-    # assignment tells which partitions there are; with topics, ``offsets`` must list them all.
+    # The connector wants one number for each subscribed partition, and none for any other.
     edge = _EDGE_OFFSETS[start.edge]
-    by_topic = {topic: dict.fromkeys(numbers, edge) for topic, numbers in (subscription.partitions or {}).items()}
-    given = start.offsets.where(subscription.matches()).select(*PARTITION, "next_offset")
+    by_topic = {topic: dict.fromkeys(numbers, edge) for topic, numbers in _partitions(subscription, catalog).items()}
+    given = start.offsets.where(subscription.matches()).where("next_offset >= 0").select(*PARTITION, "next_offset")
     for topic, partition_id, offset in given.collect():
-        by_topic.setdefault(topic, {})[partition_id] = offset if offset >= 0 else edge
+        if partition_id in by_topic.get(topic, ()):
+            by_topic[topic][partition_id] = offset
     return {"startingOffsets": json.dumps(by_topic, sort_keys=True)}
+
+
+def _partitions(subscription: Subscription, catalog: DataFrame | None) -> Mapping[str, Sequence[int]]:
+    if subscription.partitions:
+        return subscription.partitions
+    known = {}
+    if catalog is not None:
+        known = dict(catalog.where(subscription.matches()).groupBy("topic").agg(F.collect_set("partition_id")).collect())
+    unknown = [topic for topic in subscription.topic_list if topic not in known]
+    if unknown or not known:
+        named = ", ".join(unknown) or subscription.pattern
+        raise ValueError(f"the partitions of {named} are unknown: assign them, or list them in the catalog")
+    return known

@@ -17,7 +17,6 @@ from ordertide.operators import changes, counters, offsets, table_changes
 from ordertide.operators.cells import series_cells, to_cells
 from ordertide.operators.keyed import aggregate
 from ordertide.operators.screening import fail_on_rejects, rejects, slimmed
-from ordertide.operators.skew import pruned_to
 from ordertide.sinks.tables import MergeTable
 from ordertide.streaming.job import ScreeningJob, StoreJob
 from ordertide.streaming.state import DailyCounts, RunningSeries
@@ -46,11 +45,9 @@ class _DayStoreJob(StoreJob):
         """The totals that are still running: those written within the time to live."""
         return self.stores.cells(self.store_name).where(F.col("stored_at") > self.clock() - self.time_to_live)
 
-    def stored_counts(self) -> DataFrame:
-        return self.stores.cells(self.store_name).selectExpr("row_key", "day", "qualifier", "bigint(cell_value) AS cnt")
-
-    def stored_rows_of(self, counts: DataFrame) -> DataFrame:
-        return pruned_to(self.stored_counts(), counts.select("day")).join(counts, "row_key", "left_semi")
+    def stored_counts(self, rows: DataFrame | None = None) -> DataFrame:
+        """``(row_key, qualifier, cnt)`` of the whole store, or of the row keys that ``rows`` have."""
+        return self.stores.cells(self.store_name, rows).selectExpr("row_key", "qualifier", "bigint(cell_value) AS cnt")
 
 
 @dataclass(kw_only=True)
@@ -74,9 +71,9 @@ class BucketCounter(_DayStoreJob):
         totals = counters.bucket_counts(batch, self.grain, self.zone)
         if self.stores.exists():
             added = stage(totals)
-            both = added.unionByName(self.stored_rows_of(added).drop("qualifier"))
-            totals = aggregate(both, ["row_key", "day"], cnt="sum(cnt)")
-        self.upsert(to_cells(totals, {self.grain.qualifier: "cnt"}, ["day"]), write_id, self.store_name)
+            both = added.unionByName(self.stored_counts(added).drop("qualifier"))
+            totals = aggregate(both, ["row_key"], cnt="sum(cnt)")
+        self.upsert(to_cells(totals, {self.grain.qualifier: "cnt"}), write_id, self.store_name)
 
     def result(self) -> DataFrame:
         return self.stored_counts().selectExpr("row_key", f"cnt AS {self.grain.qualifier.lower()}")
@@ -149,12 +146,12 @@ class IntradayCurve(_DayStoreJob):
         steps = counters.curve_counts(replayed, self.window, self.zone).withColumn("added", F.col("cnt"))
         if self.stores.exists():
             added = stage(steps)
-            both = added.unionByName(self._steps(self.stored_rows_of(added)))
-            steps = aggregate(both, ["row_key", "day", "window_end"], cnt="sum(cnt)", added="sum(added)")
+            both = added.unionByName(self._steps(self.stored_counts(added)))
+            steps = aggregate(both, ["row_key", "window_end"], cnt="sum(cnt)", added="sum(added)")
         points = counters.running_total(steps, ["row_key"]).selectExpr(
             "*", "sum(added) OVER (PARTITION BY row_key ORDER BY window_end) > 0 AS changed"
         )
-        self.upsert(series_cells(points.where("changed"), "window_end", "total", ["day"]), write_id, CURVE_STORE)
+        self.upsert(series_cells(points.where("changed"), "window_end", "total"), write_id, CURVE_STORE)
 
     def result(self) -> DataFrame:
         return self.stored_counts().selectExpr("row_key", "qualifier AS window_end", "cnt")
@@ -162,7 +159,7 @@ class IntradayCurve(_DayStoreJob):
     @staticmethod
     def _steps(points: DataFrame) -> DataFrame:
         step = "cnt - lag(cnt, 1, 0) OVER (PARTITION BY row_key ORDER BY qualifier) AS cnt"
-        return points.selectExpr("row_key", "day", "qualifier AS window_end", step, "0L AS added")
+        return points.selectExpr("row_key", "qualifier AS window_end", step, "0L AS added")
 
 
 @dataclass(kw_only=True)

@@ -42,28 +42,36 @@ class Delivery(StreamJob):
 
 @dataclass(kw_only=True)
 class MessageDump(MergeJob):
-    """Write each message's envelope, or its body only, in full to a text folder or the console."""
+    """Write each message's envelope, or its body only, in full to a text folder.
+
+    Binary bodies print as hex, or as text in ``charset``. The ``console`` takes the folder's place for
+    small subscriptions, since every line passes through one process. With ``keep_table`` the lines are
+    also stored as a table, in which those with line breaks can be told apart.
+    """
 
     every: timedelta = timedelta(seconds=10)
     body_only: bool = False
+    charset: str | None = None
     console: bool = False
+    keep_table: bool = False
 
     @cached_property
     def lines(self) -> AppendTable:
-        """The lines as a table, since those with line breaks cannot be told apart in text."""
-        return AppendTable(self.spark, self.path("lines"), "line string")
+        schema = "topic string, partition_id int, msg_offset bigint, line string"
+        return AppendTable(self.spark, self.path("lines"), schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return decode.message_lines(stream, envelope=not self.body_only)
+        return decode.message_lines(stream, not self.body_only, self.charset)
 
     def merge(self, batch: DataFrame, write_id: str) -> None:
-        self.lines.append(batch, write_id)
-        lines = self.lines.read(write_id)
+        if self.keep_table:
+            self.lines.append(batch, write_id)
+            batch = self.lines.read(write_id)
         if self.console:
-            for row in lines.toLocalIterator():
+            for row in batch.toLocalIterator():
                 print(row.line)
         else:
-            FolderWriter(self.spark, self.path("text")).write(write_id, lines.write.format("text"))
+            FolderWriter(self.spark, self.path("text")).write(write_id, batch.select("line").write.format("text"))
 
     def result(self) -> DataFrame:
         return self.lines.read()

@@ -12,7 +12,6 @@ from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordertide.functions.time import COUNT_WINDOW, LOCAL_ZONE, interval_text
@@ -142,8 +141,7 @@ class StoreJob(MergeJob):
 
     def upsert(self, cells: DataFrame, write_id: str, store_name: str | None = None) -> None:
         """Write ``cells`` to ``store_name``, or to the store that each names, and forward the winners."""
-        named = cells if store_name is None else cells.withColumn("store_name", F.lit(store_name))
-        self.stores.upsert(named, write_id, self.clock())
+        self.stores.upsert(cells, write_id, store_name, self.clock())
         if self.forward is not None:
             self.forward.write(self.stores.puts(write_id))
 

@@ -9,12 +9,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.functions.keys import LOG_ORDER, salted_row_key
 from ordertide.functions.time import window_end
 from ordertide.operators import cells, relations
-from ordertide.operators.keyed import aggregate
+from ordertide.operators.keyed import aggregate, last_per_key
 from ordertide.operators.screening import slimmed
+from ordertide.operators.skew import not_before
 from ordertide.sinks.cells import message_version, put_version
-from ordertide.sinks.tables import MergeTable
+from ordertide.sinks.connector import Connector
+from ordertide.sinks.tables import KeyedTable, MergeTable
 from ordertide.streaming.job import MergeJob, ScreeningJob, StoreJob
 from ordertide.streaming.state import stored_since
 from ordertide.workspace import stage
@@ -60,6 +63,65 @@ class RelationIndex(ScreeningJob, StoreJob):
         return relations.stored_links(self.stores.cells(relations.RELATION_STORE))
 
 
+@dataclass(kw_only=True)
+class RowPutForwarder(ScreeningJob):
+    """Feed an outside keyed table with one whole put per row key and ``window`` of arrival time.
+
+    A link that a newer one has overtaken gives no put. Each row's puts reach ``forward`` from one
+    task and in order, so the table may apply them blindly.
+    """
+
+    log_name = "relation_log"
+    every: timedelta = WRITE_INTERVAL
+    window: timedelta = WRITE_INTERVAL
+    store_name: str = relations.RELATION_STORE
+    forward: Connector | None = None
+
+    @cached_property
+    def puts(self) -> KeyedTable:
+        position = "struct<ts: timestamp, topic: string, partition_id: int, msg_offset: bigint>"
+        schema = f"row_key string, batch_end timestamp, position {position}, members array<string>"
+        return KeyedTable(self.spark, self.path("puts"), schema, ["row_key", "batch_end"], ["position"])
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        timed = stream.withColumn("batch_end", window_end("arrived_at", self.window))
+        return slimmed(relations.screen_links(timed), "body", "batch_end")
+
+    def accept(self, messages: DataFrame, write_id: str) -> None:
+        links = relations.accepted_links(messages, "batch_end").select(
+            salted_row_key("trade_id", "sys_code").alias("row_key"),
+            "batch_end",
+            F.struct(*LOG_ORDER).alias("position"),
+            F.array(*relations.LINK_COLUMNS).alias("members"),
+        )
+        self.puts.add(self._winners(links), write_id)
+        if self.forward is not None:
+            in_order = self.puts.as_written(write_id).repartition("row_key").sortWithinPartitions("batch_end")
+            self.forward.write(self._as_puts(in_order))
+
+    def result(self) -> DataFrame:
+        return self._as_puts(self.puts.read())
+
+    def _winners(self, links: DataFrame) -> DataFrame:
+        """Each row's last link of each window, unless an earlier window or batch had a later one."""
+        offers = last_per_key(links, ["row_key", "batch_end"], ["position"])
+        if self.puts.exists():
+            sent = not_before(self.puts.as_written(), links, "position.ts").join(links, "row_key", "left_semi")
+            offers = offers.unionByName(aggregate(sent, ["row_key"], position="max(position)"), allowMissingColumns=True)
+        earlier = "PARTITION BY row_key ORDER BY batch_end NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        judged = offers.selectExpr("*", f"max(position) OVER ({earlier}) >= position AS overtaken")
+        return judged.where("batch_end IS NOT NULL AND overtaken IS NOT TRUE").drop("overtaken")
+
+    def _as_puts(self, winners: DataFrame) -> DataFrame:
+        return winners.select(
+            "batch_end",
+            "row_key",
+            F.lit(self.store_name).alias("store_name"),
+            F.lit(cells.FAMILY).alias("col_family"),
+            F.map_from_arrays(F.lit(relations.LINK_MEMBERS), "members").alias("cells"),
+        )
+
+
 @dataclass(kw_only=True)
 class RelationBatches(MergeJob):
     """Write valid links in bulk, marked with their ``window`` of arrival time, and keep a ledger."""

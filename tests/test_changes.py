@@ -75,6 +75,19 @@ def test_checkpoint_health_compares_each_mark_with_the_one_before(spark, tables)
     assert_rows(health.capture_checkpoint_health(spark, tables), expected)
 
 
+def test_a_restart_resends_the_published_changes_from_its_position_on(spark, tables):
+    copies = grouped(plain.records(tables), lambda r: (r.source, r.trail_seq, r.trail_rba))
+    published = grouped(((*key, min(r.ts for r in rows)) for key, rows in copies.items()), lambda item: item[0])
+    expected = []
+    for row in plain.in_log_order(plain.table(tables, "checkpoint_log")):
+        if (mark := wire.decode(cdc.CHECKPOINT, row.msg)) and mark["source"]:
+            start = mark["begin_trans_trail_seq"], mark["begin_trans_trail_rba"]
+            times = [ts for _, seq, rba, ts in published[mark["source"]] if ts <= row.ts and (seq, rba) >= start]
+            lag = plain.millis(row.ts) - plain.millis(min(times)) if times else None
+            expected.append((*message(row), row.ts, mark["source"], *start, len(times), lag))
+    assert_rows(health.capture_checkpoint_lag(spark, tables), expected)
+
+
 def test_new_orders_per_day(spark, tables):
     counts = Counter(day(record.ts) for record in new_orders(tables))
     assert_rows(changes.daily_insert_count(spark, tables), [("crm01", *item) for item in counts.items()])

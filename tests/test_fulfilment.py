@@ -4,7 +4,7 @@ import calendar
 from collections import Counter
 from datetime import date
 
-from ordertide.plans import fulfilment
+from ordertide.plans import fulfilment, reading
 from tests.support import plain
 from tests.support.compare import assert_rows
 
@@ -79,3 +79,13 @@ def test_distinct_trade_estimates_are_within_five_percent(spark, tables):
     for row in rows:
         true = len(set(trades[row.table_name, row.day]))
         assert abs(row.approx_trades - true) <= max(0.05 * true, 2)
+
+
+def test_a_binary_topic_is_dumped_as_text(spark, tables):
+    def line(row):
+        body = "null" if row.msg is None else row.msg.decode(errors="replace")
+        place = f"partition={row.partition_id}, offset={row.msg_offset}"
+        return f"KafkaMsgDTO{{topic='{row.topic}'timestep='{plain.millis(row.ts)}', {place}, msg='{body}'}}"
+
+    expected = [(*plain.message(row), line(row)) for row in plain.table(tables, "table_log")]
+    assert_rows(reading.dump_text_topic(spark, tables), expected)

@@ -11,14 +11,23 @@ from ordertide.functions import time
 from ordertide.functions.json import json_members
 from ordertide.functions.json_text import without_null_members
 from ordertide.functions.keys import salted_row_key
-from ordertide.functions.text import decode_text, is_valid_text, token_map
+from ordertide.functions.text import decode_text, token_map
 from ordertide.functions.time import local_instant
-from ordertide.operators.orders import STANDARD_FEED, unwrap_orders
+from ordertide.operators.orders import STANDARD_FEED, screen_orders, unwrap_orders
 from tests.support import plain
 from tests.support.compare import assert_rows
 
 DEEP = "[" * 200 + '1.10, "]"' + "]" * 200
+# These try to close whatever they are parsed in, and to open it again.
+BREAKING_OUT = [
+    '{"A": 1}],"x":[1',
+    '{"A": 1}],"body":[{"A": 2}',
+    '{"A": 1}],"body is whole":true} x',
+    '{"A": 1},{"A": "seal"}],"x":[1',
+    '{"A": 1},{"A": "seal"}]}',
+]
 JSON_TEXTS = [
+    *BREAKING_OUT,
     '{"A": 1.50, "B": "x"}',
     '{"A": 12345678901234567.89, "B": 1E400}',
     '{"A":\n-0\n, "B": 0}',
@@ -45,6 +54,12 @@ def test_json_members_are_strict_and_keep_their_spelling(spark):
         assert_maps(spark, "string", F.expr(json_members("value", ["A", "B"], decimals=decimals)), expected)
 
 
+def test_an_encoded_order_row_cannot_break_out_either(spark):
+    bodies = [(json.dumps({"OPERATION_TYPE__": "I", "DATA__": text}),) for text in BREAKING_OUT]
+    screened = screen_orders(spark.createDataFrame(bodies, "msg string"), STANDARD_FEED, ["A"])
+    assert {row.reason for row in screened.collect()} == {"no_order_row"}
+
+
 def test_randomly_damaged_orders_read_as_in_plain_python(spark, odd_tables):
     chance, names = random.Random(0), ["TRADE_ID", "FEE"]
     originals = [row.msg for row in plain.table(odd_tables, "standard_log") if row.msg]
@@ -109,4 +124,4 @@ def test_only_trailing_empty_tokens_vanish(spark):
 def test_other_character_sets_replace_what_they_cannot_read(spark):
     body = F.col("value")
     expected = {"订单".encode("gbk"): ("订单", True), b"a\xff": ("a�", False), None: (None, None)}
-    assert_maps(spark, "binary", F.struct(decode_text(body, "GBK"), is_valid_text(body, "GBK")), expected)
+    assert_maps(spark, "binary", decode_text(body, "GBK"), expected)

@@ -36,7 +36,7 @@ def unreadable(folder, pattern):
 def test_a_counter_reads_only_the_days_that_it_adds_to(spark, tmp_path, job_class, options):
     log, job = GrowingLog(spark, tmp_path), job_class(spark, f"{tmp_path}/job", **options)
     job.drain(log.add(change(day, f"2020-01-1{day}") for day in range(5)).stream())
-    with unreadable(tmp_path, "job/stores/*/*/day=2020-01-1[0-3]"):
+    with unreadable(tmp_path, "job/stores/*/*/day=2020011[0-3]"):
         job.start(log.add([change(5, "2020-01-14"), change(6, "2020-01-15")]).stream()).awaitTermination()
     assert [row[-1] for row in job.result().orderBy("row_key").collect()] == [1, 1, 1, 1, 2, 1]
 

@@ -43,6 +43,7 @@ STATEMENTS = {
     reading.resume_from_committed: reading_sql.RESUME_FROM_COMMITTED,
     reading.start_from_latest: reading_sql.START_FROM_LATEST,
     reading.start_from_timestamp: reading_sql.START_FROM_TIMESTAMP,
+    reading.subscription_start_plan: reading_sql.SUBSCRIPTION_START_PLAN,
     reading.seek_offsets_by_day: reading_sql.SEEK_OFFSETS_BY_DAY,
     reading.consumed_offsets: reading_sql.CONSUMED_OFFSETS,
     reading.consumer_lag: reading_sql.CONSUMER_LAG,

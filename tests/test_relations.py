@@ -26,6 +26,17 @@ def test_index_holds_the_last_link_under_its_salted_key(spark, odd_tables):
     assert_rows(relations.order_relation_index(spark, odd_tables), expected)
 
 
+def test_a_put_is_forwarded_for_each_window_in_which_a_newer_link_arrives(spark, tables):
+    newest, puts = {}, {}
+    ranked = enumerate(plain.in_log_order(plain.links(tables)))
+    for batch_end, rank, link in sorted((plain.window_end(link.arrived_at, 30), rank, link) for rank, link in ranked):
+        key = plain.salted_key(link.trade_id, link.sys_code)
+        if rank > newest.get(key, -1):
+            newest[key], puts[batch_end, key] = rank, {name: vars(link)[name.lower()] for name in plain.LINK_MEMBERS}
+    expected = [(*key, "order_relation", "F1", cells) for key, cells in puts.items()]
+    assert_rows(relations.forward_row_puts(spark, tables), expected)
+
+
 def test_ledger_counts_puts_keys_and_rejects(spark, odd_tables):
     arrived = Counter(plain.window_end(row.arrived_at, 30) for row in plain.table(odd_tables, "relation_log"))
     puts = grouped(plain.links(odd_tables), lambda link: plain.window_end(link.arrived_at, 30))

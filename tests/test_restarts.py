@@ -28,6 +28,7 @@ JOBS = [
     (windows.IdleExpiryTotals, {}, "change_log", ANY_ORDER),
     (stores.RelationIndex, {}, "relation_log", ANY_ORDER),
     (stores.RelationBatches, {}, "relation_log", ANY_ORDER),
+    (stores.RowPutForwarder, {}, "relation_log", ARRIVAL_ORDER),
     (stores.CellUpserter, {}, "cell_puts", ANY_ORDER),
     (extracts.ActionExtract, {}, "action_log", ANY_ORDER),
     (extracts.SegmentRouter, {}, "standard_log", ANY_ORDER),
@@ -36,7 +37,7 @@ JOBS = [
     (orders.OrderLinkMatcher, {}, "standard_log relation_log", ARRIVAL_ORDER),
     (changes.TableMirror, {}, "change_log", ANY_ORDER),
     (changes.HotRowFinder, {}, "change_log", ANY_ORDER),
-    (delivery.MessageDump, {}, "action_log", ANY_ORDER),
+    (delivery.MessageDump, {"keep_table": True}, "action_log", ANY_ORDER),
     (delivery.Archiver, {}, "change_log", ANY_ORDER),
     (delivery.Relay, {"group": "g"}, "action_log", ANY_ORDER),
     (progress.ProgressTracker, {}, "table_log", ANY_ORDER),

@@ -8,6 +8,7 @@ from ordertide.operators.graph import connected_components, find_roots
 from ordertide.operators.skew import lookup_join
 from ordertide.plans import changes, health, orders, reading, relations, volume
 from ordertide.session import HOT_KEY_ROWS
+from ordertide.sinks.tables import distinct_by_folder
 from ordertide.workspace import matching_paths, no_rows, stage, staging_scope
 from tests.support.compare import assert_rows
 
@@ -61,6 +62,12 @@ def test_successive_windows_and_their_aggregate_share_one_shuffle(spark):
     assert plan_text(twice.aggregate(most="max(b)")).count("Exchange") == 1
 
 
+def test_copies_are_dropped_in_the_one_shuffle_that_gathers_folders(skewed):
+    distinct = distinct_by_folder(stage(skewed.union(skewed)), ["k"], ["id"])
+    assert plan_text(distinct).count("REPARTITION_BY") == 1 and "Aggregate" not in plan_text(distinct)
+    assert_rows(distinct, skewed)
+
+
 def test_components_of_a_long_path_and_a_large_star(spark, as_if_large):
     path = spark.range(300).selectExpr("id AS a", "id + 1 AS b")
     star = spark.range(1_001, 3_000).selectExpr("1000L AS a", "id AS b")

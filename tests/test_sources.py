@@ -7,6 +7,8 @@ from pyspark.sql.datasource import DataSource, DataSourceReader
 
 from ordertide.functions.time import local_instant
 from ordertide.operators.offsets import EARLIEST, LATEST, start_from_timestamp
+from ordertide.plans import reading
+from ordertide.sinks.tables import SavedTable
 from ordertide.sources.broker import BrokerLog
 from ordertide.sources.stored import read_lines
 from ordertide.sources.subscription import Start, Subscription
@@ -117,6 +119,27 @@ def test_broker_options_carry_the_callers_settings_without_printing_them(spark):
     assert json.loads(options["startingOffsets"]) == {"a": {"1": -2, "2": -2, "31": 7}}
 
 
+@pytest.mark.parametrize("subscription", [Subscription("a,b"), Subscription(pattern="[ab]")])
+def test_every_subscribed_partition_gets_its_offset_or_the_reset_edge(spark, subscription):
+    catalog = offset_table(spark, ("a", 0, 0), ("a", 1, 0), ("b", 0, 0), ("c", 0, 0)).drop("next_offset")
+    start = Start(LATEST, offsets=offset_table(spark, ("a", 0, 7), ("a", 9, 7), ("c", 0, 7)))
+    options = BrokerLog(spark, SETTINGS, catalog=catalog).reader_options(subscription, start)
+    assert json.loads(options["startingOffsets"]) == {"a": {"0": 7, "1": -1}, "b": {"0": -1}}
+    with pytest.raises(ValueError, match="are unknown"):
+        BrokerLog(spark, SETTINGS).reader_options(subscription, start)
+    with pytest.raises(ValueError, match="partitions of d are unknown"):
+        BrokerLog(spark, SETTINGS, catalog=catalog).reader_options(Subscription("a,d"), start)
+
+
+def test_a_start_plan_is_saved_as_connector_settings(spark, odd_tables, tmp_path):
+    plan = reading.subscription_start_plan(spark, odd_tables, str(tmp_path)).where("group_name = 'day_counter'")
+    settings = dict(SavedTable(spark, f"{tmp_path}/day_counter").read().collect())
+    by_topic = json.loads(settings["startingOffsets"])
+    saved = [(topic, int(number), offset) for topic in by_topic for number, offset in by_topic[topic].items()]
+    assert_rows(plan.selectExpr("topic", "partition_id", "coalesce(start_offset, -1)"), saved)
+    assert settings["subscribe"] == ",".join(by_topic)
+
+
 def test_broker_records_get_the_columns_of_a_stored_log(spark):
     sent_at = local_instant("2020-01-15")
 
