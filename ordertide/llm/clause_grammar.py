@@ -29,7 +29,7 @@ _FUNCTION_WORDS = {
     REPORT: "said says wrote writes called told claimed shouted quoted alleged sagte nannte schrieb dit dijo llamó",
 }
 _HARM_WORDS = """
-    kill murder shoot stab strangle hang beat hurt burn rape lynch torture die
+    kill murder shoot stab strangle hang beat hurt burn rape lynch torture
     töten umbringen erschießen sterben tuer crever matar matarte morir
 """
 SEED_INSULTS = """
@@ -42,6 +42,7 @@ SEED_INSULTS = """
 _REPORTED_WEIGHT = 0.2
 _DENIED_WEIGHT = 0.05
 _DENIAL_REACH = 3
+_INTENT_REACH = 4
 _TARGET_WEIGHTS = {
     INSULT: {YOU: 1.5, OTHERS: 1.0, None: 0.5},
     THREAT: {YOU: 3.0, OTHERS: 2.0, None: 0.0},
@@ -80,16 +81,17 @@ class ClauseGrammar:
 
 
 def _threats() -> Transducer:
-    """Harm is a threat after a word of intent, or as an order: "I will hurt you", "go hang yourself"."""
+    """Harm is a threat soon after a word of intent, or as an order: "I will hurt you", "go hang yourself"."""
+    ordered = -1
 
-    def step(state: str, symbol: str) -> tuple[str, str, float] | None:
-        if state == "ordered":
-            return ("idle", YOU, 1.0) if symbol == YOURSELF else None
+    def step(reach: int, symbol: str) -> tuple[int, str, float] | None:
+        if reach == ordered:
+            return (0, YOU, 1.0) if symbol == YOURSELF else None
         if symbol == HARM:
-            return ("idle" if state == "intent" else "ordered"), THREAT, 1.0
-        return ("intent" if symbol == INTENT else state), (YOU if symbol == YOURSELF else symbol), 1.0
+            return (0 if reach else ordered), THREAT, 1.0
+        return (_INTENT_REACH if symbol == INTENT else max(reach - 1, 0)), (YOU if symbol == YOURSELF else symbol), 1.0
 
-    return Transducer.build(_ALPHABET, "idle", step, lambda state: float(state != "ordered"))
+    return Transducer.build(_ALPHABET, 0, step, lambda reach: float(reach != ordered))
 
 
 def _one_attack() -> Transducer:

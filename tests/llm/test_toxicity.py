@@ -33,6 +33,8 @@ LABELS = "doc_id bigint, toxic int"
         ("I will kill the process; thank you", []),
         ("These shoes hurt you", []),
         ("Du bist kein Idiot. Du Idiot!", [0.075, 1.5]),
+        ("Ich werde dir die Karte geben", []),
+        ("I will tell you later why these shoes hurt", []),
         ("idiotic", []),
     ],
 )
