@@ -12,6 +12,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,11 +40,16 @@ _FEATURE_GRID = 0.05
 # Before any evidence this share of words are insults, and this share of an insult's uses are in toxic texts.
 _INSULT_PRIOR, _INSULT_PURITY = 0.002, 0.95
 _LEAST_INSULT_WEIGHT = 0.2
+# A stem is learned from at least this many different words in toxic texts.
+_STEM_LENGTHS, _LEAST_FORMS = (4, 5, 6, 7), 3
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The insults with their weights, and a logistic model over matched clauses. The default needs no labels."""
+    """The insults with their weights, and a logistic model over matched clauses. The default needs no labels.
+
+    An entry such as ``idiot*`` is a stem of four to seven letters, and stands for all words that begin with it.
+    """
 
     insults: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(SEED_INSULTS, 1.0))
     coefficients: Sequence[float] = (-4.0, 1.0, 3.0, 1.5)
@@ -85,20 +91,31 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, rejected_from: float = REJ
 
 
 def _matches(insults: Mapping[str, float]) -> Column:
-    grammar = ClauseGrammar(insults)
-    triggers = pa.array(sorted(grammar.triggers))
+    entries = pa.array(list(insults), pa.string())
 
     def compute(texts: pa.StringArray) -> pa.Array:
         words = Words.of(folded(texts))
-        suspects = set(words.text_at(words.places_of(triggers)[0]).tolist())
+        grammar = ClauseGrammar(_insults_among(words.distinct, insults, entries))
+        suspects = set(words.text_at(words.places_of(pa.array(sorted(grammar.triggers)))[0]).tolist())
         clauses = [list(grammar.matches(texts[n].as_py())) if n in suspects else [] for n in range(len(texts))]
         return pa.StructArray.from_arrays([words.counts, pa.array(clauses, _CLAUSES)], fields=_MATCHES.fields)
 
     return per_text(compute, _MATCHES)
 
 
+def _insults_among(words: pa.StringArray, insults: Mapping[str, float], entries: pa.StringArray) -> dict[str, float]:
+    """Each of ``words`` that has an entry itself or by a stem, with the greatest such weight."""
+    stems = (pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, size), "*", "") for size in _STEM_LENGTHS)
+    found: dict[str, float] = {}
+    for keys in (words, *stems):
+        listed = pc.is_in(keys, entries)
+        for word, key in zip(words.filter(listed).to_pylist(), keys.filter(listed).to_pylist()):
+            found[word] = max(found.get(word, 0.0), insults[key])
+    return found
+
+
 def _learn_insults(examples: DataFrame, most_insults: int) -> dict[str, float]:
-    """Each word's posterior probability of being an insult rather than spread like all other words.
+    """Each word's and stem's posterior probability of being an insult rather than spread like all other words.
 
     Uses in toxic texts count once per pair of neighbouring words. Otherwise a toxic page with many
     near copies would turn all its rare words into insults.
@@ -111,7 +128,11 @@ def _learn_insults(examples: DataFrame, most_insults: int) -> dict[str, float]:
     usual = toxic / (toxic + clean)
     purity = usual + (1 - usual) * _INSULT_PURITY
     odds = F.col("toxic") * log(purity / usual) + F.col("clean") * log(1 - _INSULT_PURITY) + log(_INSULT_PRIOR)
-    weighed = counts.select("word", (1 / (1 + F.exp(-odds))).alias("weight"))
+    prefixes = f"transform(filter(array{_STEM_LENGTHS}, size -> size <= length(word)), size -> left(word, size) || '*')"
+    forms = counts.selectExpr(f"explode({prefixes}) AS word", "toxic", "clean")
+    stems = aggregate(forms, ["word"], forms="count_if(toxic > 0)", toxic="sum(toxic)", clean="sum(clean)")
+    entries = counts.unionByName(stems.where(F.col("forms") >= _LEAST_FORMS).drop("forms"))
+    weighed = entries.select("word", (1 / (1 + F.exp(-odds))).alias("weight"))
     likely = weighed.where(F.col("weight") >= _LEAST_INSULT_WEIGHT)
     return dict(likely.orderBy(F.desc("weight"), "word").take(most_insults))
 

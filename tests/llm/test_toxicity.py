@@ -64,12 +64,14 @@ def test_held_out_labels_are_predicted(spark, data_dir):
 
 
 def test_new_insults_are_learned_but_not_the_words_of_a_much_copied_page(spark, as_if_large):
-    texts = [" ".join(prose(n, 30, 300) + ["zorblat", "w1", "zorblat"] * (n < 15) + prose(-n, 30, 300)) for n in range(200)]
+    abuse = [["zorblat", "w1", "zorblat", f"snarf{n}"] * (n < 15) for n in range(200)]
+    texts = [" ".join(prose(n, 30, 300) + abuse[n] + prose(-n, 30, 300)) for n in range(200)]
     texts += [f"rare page about heliotropes and zorblat w2 zorblat copy {n}" for n in range(20)]
     docs = documents(spark, with_odd_rows(texts), ["toxic"])
     marks = [(n, int(not 15 <= n < 200)) for n in range(220)] + [(0, 0), (None, 1), (220, 0), (221, 1), (222, None)]
     model = ToxicityModel.fit(docs, table(spark, LABELS, marks))
     assert model.insults["zorblat"] > 0.99 and "heliotropes" not in model.insults
+    assert with_toxicity(documents(spark, [(0, "an unseen snarfling")]), model).first().clauses
     assert {row.doc_id for row in drop_toxic(docs, model).collect()} == {*range(15, 200), *range(220, 226)}
 
 
