@@ -80,6 +80,9 @@ _IBAN_COUNTRIES = {
 _IBANS = "|".join(f"(?:{codes})[0-9]{{2}}(?: ?[A-Z0-9]){{{size - 4}}}" for size, codes in _IBAN_COUNTRIES.items())
 _OCTET = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _HEX_GROUP = "[0-9A-Fa-f]{1,4}"
+_CARD_GROUPS = "(?:[0-9]{4}[ -]?){3}[0-9]{4}"
+_CARD_WORDS = "card|visa|mastercard|amex|diners|credit|debit|payment|karte|carte|tarjeta"
+_PHONE_WORDS = "phone|tel|call|mobile|cell|fax|telefon|téléphone|teléfono"
 
 RECOGNIZERS = (
     Recognizer(
@@ -106,7 +109,7 @@ RECOGNIZERS = (
         gate="n_digits >= 16",
         valid=_luhn(16, 19),
         score=0.7,
-        context="card|visa|mastercard|credit|debit|payment|karte|carte|tarjeta",
+        context=_CARD_WORDS,
         certain=True,
     ),
     Recognizer(
@@ -115,9 +118,26 @@ RECOGNIZERS = (
         gate="n_digits >= 8 AND contains(text, '+')",
         valid=_with_digits("length(digits) >= 8 AND length(digits) <= 15"),
         score=0.7,
-        context="phone|tel|call|mobile|fax|telefon|téléphone|teléfono",
+        context=_PHONE_WORDS,
         certain=True,
     ),
+    # These two find the numbers that the patterns above run together with the next, such as an expiry date.
+    Recognizer(
+        kind="card_in_run",
+        pattern=rf"(?=[0-9])(?:(?<![\w.-]){_CARD_GROUPS}(?= [0-9])|(?<=[0-9] )[0-9]{{16}}(?!\w))",
+        gate="n_digits > 16",
+        valid=_luhn(16, 16),
+        score=0.6,
+        context=_CARD_WORDS,
+    ),
+    Recognizer(
+        kind="phone_in_run",
+        pattern=r"\+[0-9]{1,3} ?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[.-][0-9]{4}(?=(?:[ ().-]*+[0-9]){5})",
+        gate="n_digits > 15 AND contains(text, '+')",
+        valid="true",
+        score=0.6,
+        context=_PHONE_WORDS,
+    ),
     Recognizer(
         kind="iban",
         pattern=rf"(?=[A-Z]{{2}}[0-9])\b(?:{_IBANS})\b",
@@ -132,7 +152,7 @@ RECOGNIZERS = (
         gate="n_digits >= 14",
         valid=_luhn(14, 15),
         score=0.4,
-        context="card|amex|express|diners|credit|payment",
+        context=_CARD_WORDS,
     ),
     Recognizer(
         kind="ssn",
@@ -148,7 +168,7 @@ RECOGNIZERS = (
         gate="n_digits >= 10",
         valid=_with_digits("digits RLIKE '^[2-9]..[2-9]'"),
         score=0.4,
-        context="phone|tel|call|mobile|cell|fax",
+        context=_PHONE_WORDS,
     ),
     Recognizer(
         kind="ipv6",
