@@ -8,7 +8,8 @@
 5. The links are joined into classes.
 
 Pairs exist only inside a task. It passes on one row per text: its number of links, and one text
-that it is connected to.
+that it is connected to. Counting the links within a group of near copies still takes work in the square
+of its size. Dropping duplicates does not: it skips the pairs whose texts are connected already.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from ordertide.operators.skew import lookup_join
 from ordertide.workspace import stage
 
 _SKETCH = pa.struct({"n_shingles": pa.int64(), "signature": pa.binary()})
-_TILE_COLUMNS = ["tile", "side", "band", "text_key", "copies", "signature"]
+_BANDED_COLUMNS = ["text_key", "places", "band", "bucket"]
 # A text with more shingles than this takes up several places in a part.
 _SHINGLES_PER_PLACE = 1_000
 _PAIRS_AT_ONCE = 250_000
@@ -49,15 +50,28 @@ def similarity_classes(docs: DataFrame, search: JaccardSearch = JaccardSearch(),
     affects the layout.
     """
     sketches = _sketches(docs, search)
-    linked = _linked_texts(docs, sketches, search, part_size)
+    texts = _distinct_texts(sketches)
+    links = _links(docs, texts, _tiles(_banded(texts, search), part_size), search)
+    linked = _linked_texts(texts, links)
     return lookup_join(sketches.select("doc_id", "text_key"), linked, ["text_key"]).selectExpr(
         "doc_id", "coalesce(class_id, doc_id) AS class_id", "coalesce(n_links, 0) AS n_links"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, search: JaccardSearch = JaccardSearch(), part_size: int = 1_000) -> DataFrame:
-    """One row, with all its columns, of each class of ``similarity_classes``: that with the least id."""
-    rows = joined_by_text(docs, _linked_texts(docs, _sketches(docs, search), search, part_size))
+    """One row, with all its columns, of each class of ``similarity_classes``: that with the least id.
+
+    Each part is first compared with itself alone. A large bucket is cut in two different ways for this,
+    which connects nearly all of a large group. Only the texts outside its largest class then meet the rest.
+    """
+    texts = _distinct_texts(_sketches(docs, search))
+    parts = stage(_parts(_banded(texts, search), part_size))
+    both_cuts = F.expr("explode(if(parts > 1, array(part, parts + pmod(xxhash64(text_key), parts)), array(part)))")
+    links = _links(docs, texts, _paired(parts.withColumn("part", both_cuts), "array(part)"), search)
+    crowded = parts.where("parts > 1").select(*_BANDED_COLUMNS)
+    if not crowded.isEmpty():
+        links = links.union(_links(docs, texts, _tiles(_settle(crowded, links), part_size), search))
+    rows = joined_by_text(docs, _linked_texts(texts, links))
     leaders = rows.where("leads AND row.doc_id <=> class_id").dropDuplicates(["text_key"])
     return unpacked(rows.where("leads IS NULL").unionByName(leaders))
 
@@ -72,30 +86,94 @@ def _sketches(docs: DataFrame, search: JaccardSearch) -> DataFrame:
     return stage(sketched.select("doc_id", "text_key", "sketch.*"))
 
 
-def _linked_texts(docs: DataFrame, sketches: DataFrame, search: JaccardSearch, part_size: int) -> DataFrame:
-    """``(text_key, class_id, n_links, leads)`` for the texts whose rows have any link."""
+def _distinct_texts(sketches: DataFrame) -> DataFrame:
     worded = sketches.where("n_shingles > 0")
-    texts = stage(aggregate(worded, ["text_key", "n_shingles", "signature"], copies="count(*)", doc_id="min(doc_id)"))
+    return stage(aggregate(worded, ["text_key", "n_shingles", "signature"], copies="count(*)", doc_id="min(doc_id)"))
+
+
+def _banded(texts: DataFrame, search: JaccardSearch) -> DataFrame:
+    """Each text in the bucket of each of its bands. Two ``settled`` texts of a bucket need not be compared."""
+    width = 2 * search.band_rows
+    bucket = f"xxhash64(band, substring(signature, 1 + band * {width}, {width}))"
+    return texts.selectExpr(
+        "text_key",
+        f"ceil(n_shingles / {_SHINGLES_PER_PLACE}) AS places",
+        f"posexplode(transform(sequence(0, {search.bands - 1}), band -> {bucket})) AS (band, bucket)",
+        "false AS settled",
+    )
+
+
+def _settle(banded: DataFrame, links: DataFrame) -> DataFrame:
+    """Mark as ``settled`` the texts of each bucket's largest class under ``links``."""
+    members = stage(banded.join(_components(links), "text_key", "left"))
+    sizes = aggregate(members.where("component IS NOT NULL"), ["bucket", "component"], size="count(*)")
+    largest = stage(aggregate(sizes, ["bucket"], largest="max(struct(size, component)).component"))
+    marked = lookup_join(members, largest, ["bucket"])
+    return marked.selectExpr(*_BANDED_COLUMNS, "(component = largest) IS TRUE AS settled")
+
+
+def _parts(banded: DataFrame, part_size: int) -> DataFrame:
+    """Add each text's ``part`` of its bucket's ``parts``; the ``open_parts`` come before those of settled texts.
+
+    Buckets with a single text are left out.
+    """
+    places = f"least(places, {part_size})"
+    buckets = aggregate(
+        banded,
+        ["bucket"],
+        size="count(*)",
+        open_parts=f"ceil(sum(if(settled, 0, {places})) / {part_size})",
+        settled_parts=f"ceil(sum(if(settled, {places}, 0)) / {part_size})",
+    )
+    draw = "hash(text_key, bucket)"
+    return lookup_join(banded, stage(buckets.where("size > 1")), ["bucket"], "inner").selectExpr(
+        *banded.columns,
+        "open_parts",
+        "open_parts + settled_parts AS parts",
+        f"if(settled, open_parts + pmod({draw}, settled_parts), pmod({draw}, open_parts)) AS part",
+    )
+
+
+def _tiles(banded: DataFrame, part_size: int) -> DataFrame:
+    """Tiles that hold every pair of a bucket, but for those of two settled texts."""
+    return _paired(_parts(banded, part_size).where("open_parts > 0"), "sequence(0, if(settled, open_parts, parts) - 1)")
+
 
-    tiles = _by_tile(_tiles(texts, search, part_size))
-    promising = stage(tiles.mapInArrow(partial(_with_promising_partner, search), tiles.schema))
+def _paired(parts: DataFrame, others: str) -> DataFrame:
+    """One row for each text and tile, where its part forms a tile with each in the SQL array ``others``."""
+    return parts.selectExpr("*", f"explode({others}) AS other").selectExpr(
+        "text_key",
+        "band",
+        "xxhash64(bucket, least(part, other), greatest(part, other)) AS tile",
+        f"CASE WHEN part = other THEN {_ALONE} WHEN part < other THEN {_LEFT} ELSE {_RIGHT} END AS side",
+    )
+
+
+def _links(docs: DataFrame, texts: DataFrame, tiles: DataFrame, search: JaccardSearch) -> DataFrame:
+    """A stored table of ``(text_key, anchor, links)``: the pairs of ``tiles``, pruned and then verified."""
+    signed = _by_tile(tiles.join(texts.select("text_key", "copies", "signature"), "text_key"))
+    promising = stage(signed.mapInArrow(partial(_with_promising_partner, search), signed.schema))
     bodies = lookup_join(
         docs.select(text_key().alias("text_key"), text().alias("text")),
         stage(promising.select("text_key").distinct()),
         ["text_key"],
         "left_semi",
     ).dropDuplicates(["text_key"])
-    links = stage(
-        _by_tile(promising.join(bodies, "text_key")).mapInArrow(
-            partial(_verified_links, search), "text_key binary, anchor binary, links bigint"
-        )
-    )
+    filled = _by_tile(promising.join(bodies, "text_key"))
+    return stage(filled.mapInArrow(partial(_verified_links, search), "text_key binary, anchor binary, links bigint"))
+
 
+def _components(links: DataFrame) -> DataFrame:
     edges = links.where("text_key != anchor").selectExpr("text_key AS a", "anchor AS b")
+    return connected_components(edges).withColumnRenamed("node", "text_key")
+
+
+def _linked_texts(texts: DataFrame, links: DataFrame) -> DataFrame:
+    """``(text_key, class_id, n_links, leads)`` for the texts whose rows have any link."""
     members = stage(
         texts.join(aggregate(links, ["text_key"], links="sum(links)"), "text_key", "left")
         .where("copies > 1 OR links > 0")
-        .join(connected_components(edges).withColumnRenamed("node", "text_key"), "text_key", "left")
+        .join(_components(links), "text_key", "left")
         .selectExpr(
             "text_key",
             "doc_id",
@@ -111,30 +189,6 @@ def _linked_texts(docs: DataFrame, sketches: DataFrame, search: JaccardSearch, p
     )
 
 
-def _tiles(texts: DataFrame, search: JaccardSearch, part_size: int) -> DataFrame:
-    """One row for each text and tile that it is in. Buckets with a single text have no tile."""
-    width = 2 * search.band_rows
-    bucket = f"xxhash64(band, substring(signature, 1 + band * {width}, {width}))"
-    banded = texts.selectExpr(
-        "text_key",
-        "n_shingles",
-        f"posexplode(transform(sequence(0, {search.bands - 1}), band -> {bucket})) AS (band, bucket)",
-    )
-    places = f"sum(ceil(n_shingles / {_SHINGLES_PER_PLACE}))"
-    buckets = aggregate(banded, ["bucket"], size="count(*)", parts=f"int(ceil({places} / {part_size}))")
-    return (
-        banded.join(buckets.where("size > 1"), "bucket")
-        .join(texts.select("text_key", "copies", "signature"), "text_key")
-        .selectExpr("*", "pmod(hash(text_key, bucket), parts) AS part", "explode(sequence(0, parts - 1)) AS other")
-        .selectExpr(
-            "*",
-            "xxhash64(bucket, least(part, other), greatest(part, other)) AS tile",
-            f"CASE WHEN part = other THEN {_ALONE} WHEN part < other THEN {_LEFT} ELSE {_RIGHT} END AS side",
-        )
-        .select(*_TILE_COLUMNS)
-    )
-
-
 def _by_tile(rows: DataFrame) -> DataFrame:
     return rows.repartition("tile").sortWithinPartitions("tile", "side")
 

@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from ordertide.llm import plans
+from ordertide.llm import near_duplicates, plans
 from ordertide.llm.minhash import JaccardSearch
 from ordertide.llm.near_duplicates import drop_near_duplicates, similarity_classes
 from tests.llm.corpus import documents, prose, with_odd_rows, words_of
@@ -58,14 +58,27 @@ def test_a_group_cut_into_many_tiles_loses_no_link(spark, rows, as_if_large):
     assert_rows(similarity_classes(docs, part_size=6), brute_force(rows))
 
 
-def test_the_row_with_the_least_id_of_each_class_stays_whole(spark, rows):
+@pytest.mark.parametrize("part_size", [1, 1_000])
+def test_the_row_with_the_least_id_of_each_class_stays_whole(spark, rows, part_size):
     docs = documents(spark, rows, ["class_id", "leads"])
-    kept = drop_near_duplicates(docs)
+    kept = drop_near_duplicates(docs, part_size=part_size)
     leaders = {class_id for _, class_id, _ in brute_force(rows)}
     assert kept.columns == docs.columns
     assert_rows(kept, [(*row, *["mine"] * 5) for row in set(rows) if row[0] in leaders])
 
 
+def test_dropping_a_large_group_puts_each_text_in_two_tiles_per_band(spark, monkeypatch):
+    def counting(docs, texts, tiles, search):
+        tile_rows.append(tiles.count())
+        return find_links(docs, texts, tiles, search)
+
+    find_links, tile_rows = near_duplicates._links, []
+    monkeypatch.setattr(near_duplicates, "_links", counting)
+    docs = documents(spark, [(n, f"{' '.join(prose(1, 50))}{' ' * n}") for n in range(300)])
+    assert_rows(drop_near_duplicates(docs, part_size=15).select("doc_id"), [(0,)])
+    assert tile_rows == [300 * 2 * JaccardSearch().bands, 0]
+
+
 def test_no_documents_give_no_classes(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
 
