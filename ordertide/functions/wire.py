@@ -32,7 +32,8 @@ def cut_long_messages(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> t
         owners += [owner] * len(own)
         cuts += own
     owners = np.array(owners, np.int64)
-    return np.insert(np.arange(len(start)), owners, owners), np.insert(start, owners + 1, cuts), np.insert(end, owners, cuts)
+    messages = np.insert(np.arange(len(start)), owners, owners)
+    return messages, np.insert(start, owners + 1, cuts), np.insert(end, owners, cuts)
 
 
 def _field_starts(data: np.ndarray, at: int, end: int) -> Iterator[int]:

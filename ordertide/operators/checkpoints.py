@@ -22,12 +22,9 @@ from ordertide.workspace import stage
 def restart_backlog(checkpoint_log: DataFrame, change_log: DataFrame) -> DataFrame:
     """Per checkpoint message, its ``resend_cnt`` and the age ``lag_ms`` of the oldest of those changes."""
     point = [*CHANGE, "ts"]
-    marks = stage(
-        decode_checkpoints(checkpoint_log)
-        .where("source != ''")
-        .selectExpr(*MESSAGE, "ts", "source", "begin_trans_trail_seq AS trail_seq", "begin_trans_trail_rba AS trail_rba")
-        .distinct()
-    )
+    position = ["begin_trans_trail_seq AS trail_seq", "begin_trans_trail_rba AS trail_rba"]
+    decoded = decode_checkpoints(checkpoint_log).where("source != ''")
+    marks = stage(decoded.selectExpr(*MESSAGE, "ts", "source", *position).distinct())
     changes = aggregate(records(change_log, ["ts"], CHANGE), CHANGE, ts="min(ts)").selectExpr(*point, "0 AS is_mark")
     events = changes.union(marks.selectExpr(*point, "1").distinct())
     return lookup_join(marks, stage(_counted(_cells(events))), point).selectExpr(

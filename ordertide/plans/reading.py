@@ -110,7 +110,8 @@ def dump_messages(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     tables, folder = Tables(spark, tables_dir), output_folder(spark, out_dir)
     body_only = {"change_log": False, "action_log": False, "standard_log": True}
     jobs = {
-        name: MessageDump(spark, f"{folder}/{name}", body_only=form, keep_table=True) for name, form in body_only.items()
+        name: MessageDump(spark, f"{folder}/{name}", body_only=form, keep_table=True)
+        for name, form in body_only.items()
     }
     follow_all([job.start(tables.stream(name)) for name, job in jobs.items()])
     dumps = (job.result().select(F.lit(name).alias("log_name"), "line") for name, job in jobs.items())

@@ -38,8 +38,8 @@ def gathered_by(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
 def distinct_by_folder(rows: DataFrame, folders: Sequence[str], keys: Sequence[str], order: str = "true") -> DataFrame:
     """The first row by ``order`` for each of ``keys``, gathered by output folder in the same shuffle.
 
-    Rows with equal keys must belong in the same folder.
-    A folder is split by a hash of the keys into as many pieces as its row count calls for.
+    Rows with equal keys must belong in the same folder. A folder is split by a hash of the keys into as
+    many pieces as its row count calls for.
     """
     placed = rows.withColumn("folder", F.xxhash64(*folders))
     if is_small(rows):

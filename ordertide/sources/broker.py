@@ -107,7 +107,8 @@ def _partitions(subscription: Subscription, catalog: DataFrame | None) -> Mappin
         return subscription.partitions
     known = {}
     if catalog is not None:
-        known = dict(catalog.where(subscription.matches()).groupBy("topic").agg(F.collect_set("partition_id")).collect())
+        subscribed = catalog.where(subscription.matches())
+        known = dict(subscribed.groupBy("topic").agg(F.collect_set("partition_id")).collect())
     unknown = [topic for topic in subscription.topic_list if topic not in known]
     if unknown or not known:
         named = ", ".join(unknown) or subscription.pattern

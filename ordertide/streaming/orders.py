@@ -114,7 +114,8 @@ class OrderLinkMatcher(MergeJob):
         first, last = (F.unix_date(local_date(shifted("ts", by), self.zone)) for by in (-self.reach, self.reach))
         days = messages.select(F.explode(F.sequence(first, last))).selectExpr("string(date_from_unix_date(col)) AS day")
         trades = messages.select("trade_id").distinct()
-        return lookup_join(pruned_to(self.seen.read(), days), trades, ["trade_id"], "left_semi").select(*messages.columns)
+        near = lookup_join(pruned_to(self.seen.read(), days), trades, ["trade_id"], "left_semi")
+        return near.select(*messages.columns)
 
     def _new_pairs(self, fresh: DataFrame, earlier: DataFrame) -> DataFrame:
         def match(with_orders: DataFrame, with_links: DataFrame) -> DataFrame:

@@ -107,7 +107,8 @@ class RowPutForwarder(ScreeningJob):
         offers = last_per_key(links, ["row_key", "batch_end"], ["position"])
         if self.puts.exists():
             sent = not_before(self.puts.as_written(), links, "position.ts").join(links, "row_key", "left_semi")
-            offers = offers.unionByName(aggregate(sent, ["row_key"], position="max(position)"), allowMissingColumns=True)
+            newest = aggregate(sent, ["row_key"], position="max(position)")
+            offers = offers.unionByName(newest, allowMissingColumns=True)
         earlier = "PARTITION BY row_key ORDER BY batch_end NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         judged = offers.selectExpr("*", f"max(position) OVER ({earlier}) >= position AS overtaken")
         return judged.where("batch_end IS NOT NULL AND overtaken IS NOT TRUE").drop("overtaken")

@@ -145,7 +145,10 @@ def test_closed_windows_are_final_and_late_rows_are_counted_across_restarts(spar
 
     assert run([10, 20], [130], [30, 250], [40, 41, 245], [1000]) == 2
     assert run([*range(500, 550), 1001]) == 52
-    assert caplog.messages == ["dropped 2 late rows, 2 since the job began", "dropped 50 late rows, 52 since the job began"]
+    assert caplog.messages == [
+        "dropped 2 late rows, 2 since the job began",
+        "dropped 50 late rows, 52 since the job began",
+    ]
 
 
 def test_state_is_kept_in_few_stores_and_the_session_stays_as_it_was(spark, log, tmp_path):

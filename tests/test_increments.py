@@ -61,7 +61,8 @@ def test_a_differing_resend_folds_only_its_own_rows_again(spark, tmp_path):
     updates = [row_change(200, 60, cdc.UPDATE, "row0", c1="hidden"), row_change(201, 70, cdc.UPDATE, "row0", c1="cut")]
     assert values_after(*inserts, *updates) == {"row0": "cut", "row1": "first"}
     assert values_after(row_change(9, 70, cdc.UPDATE, "row1", c1="whole")) == {"row0": "hidden", "row1": "whole"}
-    assert_rows(spark.read.parquet(f"{tmp_path}/job/mirror/part=2-*").select("row_id").distinct(), [("row0",), ("row1",)])
+    rewritten = spark.read.parquet(f"{tmp_path}/job/mirror/part=2-*")
+    assert_rows(rewritten.select("row_id").distinct(), [("row0",), ("row1",)])
     assert values_after(row_change(8, 70, cdc.DELETE, "row0")) == {"row1": "first"}
     job.compact(whole=True)
     assert values_after(row_change(7, 70, cdc.UPDATE, "row0", c1="cut")) == {"row0": "cut", "row1": "first"}
@@ -75,7 +76,8 @@ def test_a_late_link_reads_only_the_days_within_its_reach(spark, tmp_path):
     links.add([link(0, "2020-01-12 00:10", "T")])
     with unreadable(tmp_path, "job/seen/*/day=2020-01-1[0345]"):
         job.start(both).awaitTermination()
-    assert_rows(job.result().select("order_offset", "link_delay_ms"), [(n, 1_200_000 if n == 1 else None) for n in range(6)])
+    expected = [(n, 1_200_000 if n == 1 else None) for n in range(6)]
+    assert_rows(job.result().select("order_offset", "link_delay_ms"), expected)
 
 
 def test_the_pairs_of_one_busy_trade_come_from_many_tasks(spark):

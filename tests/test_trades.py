@@ -31,9 +31,8 @@ def test_every_message_of_a_trade_is_a_step(spark, tables):
     def row_data(row):
         return plain.members((plain.written_members(row.msg) or {}).get("ROW_DATA"))
 
-    named = [
-        (row_id(r).split("|")[0], "change_log", r) for r in plain.records(tables) if r.table_name.startswith("ORD.TRADE_")
-    ]
+    of_trades = (r for r in plain.records(tables) if r.table_name.startswith("ORD.TRADE_"))
+    named = [(row_id(r).split("|")[0], "change_log", r) for r in of_trades]
     for name, members in {"table_log": row_data, "relation_log": lambda row: plain.members(row.msg)}.items():
         named += [((members(row) or {}).get("TRADE_ID"), name, row) for row in plain.table(tables, name)]
     named += [((row.order or {}).get("TRADE_ID"), name, row) for name in FEEDS for row in plain.feed(tables, name)]
@@ -66,15 +65,12 @@ def test_source_states_are_compared_with_each_feeds_latest(spark, tables):
         for (source, table_name, trade), values in mirrored(tables).items()
         if table_name == TRADES
     }
-    feeds = [
-        {
-            trade: ("DELETED", None) if row.code == codes[2] else (row.order.get("STATUS"), plain.amount(row.order.get("FEE")))
-            for trade, rows in feed_by_trade(tables, name).items()
-            for row in rows
-            if row.code in codes
-        }
-        for name, codes in CODES.items()
-    ]
+    feeds = [{}, {}]
+    for latest, (name, codes) in zip(feeds, CODES.items()):
+        for trade, rows in feed_by_trade(tables, name).items():
+            for row in (row for row in rows if row.code in codes):
+                state = row.order.get("STATUS"), plain.amount(row.order.get("FEE"))
+                latest[trade] = ("DELETED", None) if row.code == codes[2] else state
     only_in_feeds = set().union(*feeds) - {trade for _, trade in heads}
 
     def compared(state, head):
@@ -84,7 +80,7 @@ def test_source_states_are_compared_with_each_feeds_latest(spark, tables):
         return *state, results[2 * (state[0] != head[0]) + (state[1] != head[1])]
 
     expected = [
-        (source, trade, *(head or (None, None)), *compared(feeds[0].get(trade), head), *compared(feeds[1].get(trade), head))
+        (source, trade, *(head or (None, None)), *(x for feed in feeds for x in compared(feed.get(trade), head)))
         for (source, trade), head in (heads | {(None, trade): None for trade in only_in_feeds}).items()
     ]
     assert_rows(trades.reconcile_trade_states(spark, tables), expected)
