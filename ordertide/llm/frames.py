@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ def text_key() -> Column:
     return F.unhex(F.substring(F.sha2(text(), 256), 1, 32))
 
 
+def literal(values: list, data_type: str) -> Column:
+    """A long list as JSON, which the optimizer folds into one literal; item by item it would be a huge expression."""
+    return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), data_type)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """``rows`` dealt over all cores if their files are too small to occupy them; otherwise unchanged."""
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, planned_bytes(rows)

@@ -15,7 +15,9 @@ _BLOCKS = PROSE | frozenset(
     " summary table td".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea video".split())
+_UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea video".split()
+)
 # An element of the key ends when one of these begins inside it.
 _ENDED_BY = {
     "p": _BLOCKS,
@@ -32,7 +34,8 @@ _ROLES = {
     **dict.fromkeys(["article", "articlebody"], "article"),
     "main": "main",
     **dict.fromkeys(["header", "banner"], "header"),
-    **dict.fromkeys("aside dialog footer form menu nav alert complementary contentinfo navigation search".split(), "chrome"),
+    **dict.fromkeys(["aside", "dialog", "footer", "form", "menu", "nav"], "chrome"),
+    **dict.fromkeys(["alert", "complementary", "contentinfo", "navigation", "search"], "chrome"),
 }
 _CHROME_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie"
@@ -41,6 +44,8 @@ _CHROME_NAMES = frozenset(
 )
 _HEADER_NAMES = frozenset(["header", "masthead"])
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+[0-9a-z]*|[0-9A-Z]+[0-9a-z]*")
+# Names such as "has-sidebar" tell what an element comes with, not what it is.
+_DESCRIBING_NAME = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -55,6 +60,10 @@ class Element:
     role: str | None = None
     last: int = 0
 
+    @property
+    def look(self) -> tuple[str, str]:
+        return self.tag, self.style
+
     def holds(self, other: Element) -> bool:
         return self.number <= other.number <= self.last
 
@@ -102,7 +111,7 @@ class _Reader(HTMLParser):
             self._after_break = True
         if tag in _VOID or tag in ("html", "head", "body"):
             return
-        while tag in _ENDED_BY.get(self._blocks[-1].tag, ()) and not self._open[-1].tag in _UNSEEN:
+        while tag in _ENDED_BY.get(self._blocks[-1].tag, ()) and self._open[-1].tag not in _UNSEEN:
             self.handle_endtag(self._blocks[-1].tag)
         attributes = {name: value or "" for name, value in attrs}
         role = _role(tag, attributes)
@@ -163,8 +172,8 @@ def _role(tag: str, attributes: dict[str, str]) -> str | None:
         return "hidden"
     declared = _ROLES.get(attributes.get("role", attributes.get("itemprop", "")).lower()) or _ROLES.get(tag)
     # A heading's id usually spells out its text, and says nothing about its part in the page.
-    names = attributes.get("class", "") if tag in HEADINGS else f"{attributes.get('class', '')} {attributes.get('id', '')}"
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    names = " ".join([attributes.get("class", ""), "" if tag in HEADINGS else attributes.get("id", "")])
+    words = {word.lower() for word in _NAME_WORD.findall(_DESCRIBING_NAME.sub("", names))}
     if declared != "main" and not words.isdisjoint(_CHROME_NAMES):
         return "chrome"
     return declared or (None if words.isdisjoint(_HEADER_NAMES) else "header")

@@ -84,7 +84,7 @@ bsd                redistribution+binary redistribution and use in source and bi
 bsd-3-clause       neither+endorse       neither the name of (?:[^ ]+ ){1,16}may be used to endorse or promote products
 bsd-4-clause       advertising+materials all advertising materials mentioning features or use of this software
 bsl-1.0            organization+hereby   permission is hereby granted free of charge to any person or organization
-busl-1.1           licensor+production   the licensor may make an additional use grant above permitting limited production
+busl-1.1           licensor+grant        the licensor may make an additional use grant above
 cc0-1.0            waived+neighboring    has waived all copyright and related or neighboring rights
 cddl               cddl+header           cddl header start
 commons-clause     sell+grant            the license does not grant to you the right to sell the software

@@ -8,7 +8,6 @@ parsed once, and a task holds three of them at a time.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, groupby
@@ -18,9 +17,10 @@ from os.path import commonprefix
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ordertide.llm.batches import text_pieces
+from ordertide.llm.frames import literal
 from ordertide.llm.html_lines import Outline, outline
 from ordertide.llm.page_template import article_lines, is_same_article, shared_lines
 from ordertide.operators.skew import planned_bytes
@@ -32,6 +32,16 @@ _SAMPLES_PER_SLICE = 32
 # The ends of the slices are literals in the plan. Beyond this number slices grow instead.
 _MOST_SLICES = 20_000
 _OUTPUT_CHARS = 4 << 20
+_RESULT = pa.schema(
+    {
+        "page_id": pa.int64(),
+        "url": pa.string(),
+        "text": pa.string(),
+        "partner_id": pa.int64(),
+        "n_lines": pa.int64(),
+        "n_shared": pa.int64(),
+    }
+)
 
 
 def extract_main_text(pages: DataFrame, slices: int | None = None) -> DataFrame:
@@ -43,11 +53,11 @@ def extract_main_text(pages: DataFrame, slices: int | None = None) -> DataFrame:
     its markup alone. Null or empty html gives an empty text. Repeated rows get equal results, and other
     columns are ignored. ``slices`` only affects the layout.
     """
-    url = F.make_valid_utf8(F.coalesce("url", F.lit("")))
+    url = F.coalesce("url", F.lit(""))
     host, path = F.lower(F.regexp_extract(url, _URL, 1)), F.regexp_extract(url, _URL, 2)
     address = F.concat_ws(" ", host, path, F.coalesce(F.col("page_id").cast("string"), F.lit("")))
-    html = F.make_valid_utf8(F.coalesce("html", F.lit("")))
-    addressed = pages.select("page_id", F.make_valid_utf8("url").alias("url"), html.alias("html"), address.alias("address"))
+    texts = pages.selectExpr("page_id", "make_valid_utf8(url) AS url", "make_valid_utf8(coalesce(html, '')) AS html")
+    addressed = texts.withColumn("address", address)
 
     firsts = _slice_starts(addressed, slices or _slice_count(pages))
     sliced = addressed.withColumn("slice", _slice_of(firsts))
@@ -61,10 +71,7 @@ def extract_main_text(pages: DataFrame, slices: int | None = None) -> DataFrame:
     dealt = sliced.select("*", F.explode(F.array_compact(served)).alias("served"))
     ordered = dealt.repartitionById(max(len(firsts), 1), "served").sortWithinPartitions("address", "url", "html")
 
-    result = addressed.selectExpr("page_id", "url", "html AS text", "page_id AS partner_id", "0L AS n_lines", "0L AS n_shared")
-    schema = result.schema.toNullable()
-    arrow_schema = to_arrow_schema(schema)
-    return ordered.mapInArrow(lambda batches: _in_batches(_extract(_read(batches)), arrow_schema), schema)
+    return ordered.mapInArrow(lambda batches: _in_batches(_extract(_read(batches))), from_arrow_schema(_RESULT))
 
 
 def _slice_count(pages: DataFrame) -> int:
@@ -92,7 +99,7 @@ def _slice_of(firsts: list[str]) -> Column:
 
 
 def _literal(addresses: list[str]) -> Column:
-    return F.from_json(F.lit(json.dumps(addresses)), "array<string>")
+    return literal(addresses, "array<string>")
 
 
 @dataclass(frozen=True)
@@ -137,12 +144,12 @@ def _partner(page: _Page, *neighbours: _Page | None) -> _Page | None:
     return max(usable, key=lambda other: len(commonprefix([page.path, other.path])), default=None)
 
 
-def _in_batches(results: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _in_batches(results: Iterable[dict]) -> Iterator[pa.RecordBatch]:
     rows, chars = [], 0
     for result in results:
         rows.append(result)
         chars += len(result["text"]) + 1_000
         if chars >= _OUTPUT_CHARS:
-            yield pa.RecordBatch.from_pylist(rows, schema)
+            yield pa.RecordBatch.from_pylist(rows, _RESULT)
             rows, chars = [], 0
-    yield pa.RecordBatch.from_pylist(rows, schema)
+    yield pa.RecordBatch.from_pylist(rows, _RESULT)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
+from itertools import dropwhile
 
 import numpy as np
 
@@ -44,9 +45,9 @@ def is_same_article(page: Outline, partner: Outline) -> bool:
 def article_lines(page: Outline, shared: set[Line]) -> list[Line]:
     """What is left of a page when its ``shared`` lines are deleted, with two corrections from its markup.
 
-    Adverts, menus and comments change from page to page, so what is marked as such or lies outside the
-    article goes although it is not shared. And articles quote the same sentences, so a shared line stays
-    if it is set like the prose around it.
+    Adverts, menus and comments change from page to page. They go although they are not shared if they
+    are marked as such, lie outside the article, or follow where the template resumes after it. And
+    articles quote the same sentences, so a shared line stays if it is set like the prose around it.
     """
     is_chrome, article_of = _regions(page)
     lines = [line for line in page.lines if not is_chrome[line.element.number]]
@@ -63,17 +64,31 @@ def article_lines(page: Outline, shared: set[Line]) -> list[Line]:
     headline = next((line for line in reversed(headlines) if line.element.number <= body.last), None)
     marked = article_of[body.number]
     scope = marked or _around(page, body, headline)
-    own_styles = {(line.element.tag, line.element.style) for line in own if body.holds(line.element)}
+    own_looks = {line.element.look for line in own if body.holds(line.element)}
 
     def is_prose(line: Line) -> bool:
-        element = line.element
+        element, container = line.element, containers[line.element.number]
         if line.is_link and element.tag not in {"p", *HEADINGS}:
             return False
-        if marked and marked.role == "article" and element.tag in {"td", *PROSE} and not element.style:
-            return containers[element.number] is body or not containers[element.number].style
-        return body.number > 0 and containers[element.number] is body and (element.tag, element.style) in own_styles
+        if marked and marked.role != "main" and element.tag in {"td", *PROSE} and not element.style:
+            return container is body or not container.style
+        return body.number > 0 and container is body and element.look in own_looks
 
-    return [line for line in lines if line is headline or (scope.holds(line.element) and (line in own or is_prose(line)))]
+    tail = _after_body([line for line in lines if scope.holds(line.element)], body, containers, own)
+    resumed = dropwhile(lambda line: line not in shared or (is_prose(line) and line.element.tag not in HEADINGS), tail)
+    kept = {line for line in lines if scope.holds(line.element) and (line in own or is_prose(line))} - set(resumed)
+    return [line for line in lines if line is headline or line in kept]
+
+
+def _after_body(lines: list[Line], body: Element, containers: list[Element], own: set[Line]) -> list[Line]:
+    """The lines after the last that is set like most of the body's own text."""
+    sizes: Counter[tuple] = Counter()
+    for line in lines:
+        if line in own and containers[line.element.number] is body and line.element.tag not in HEADINGS:
+            sizes[line.element.look] += len(line.text)
+    usual = max(sizes, key=sizes.get, default=None), body.look
+    places = (n for n, line in enumerate(lines) if (line.element.look, containers[line.element.number].look) == usual)
+    return lines[max(places, default=len(lines)) + 1 :]
 
 
 def _prefix_lengths(a: Sequence[int], b: Sequence[int]) -> np.ndarray:
@@ -87,19 +102,26 @@ def _prefix_lengths(a: Sequence[int], b: Sequence[int]) -> np.ndarray:
 def _regions(page: Outline) -> tuple[list[bool], list[Element | None]]:
     """For each element, whether it is page furniture, and the innermost article or main part that it is in.
 
-    An element with the main part inside, or the headline and most of the text, is no furniture whatever
-    its name. Of a header inside an article, the headings belong to the article.
+    An element is no furniture, whatever its name, if it holds the main part, an article with a headline,
+    or a headline and most of the text. Of a header inside an article, the headings belong to the article.
     """
     sizes = np.zeros(len(page.elements) + 1, np.int64)
     for line in page.lines:
         sizes[line.element.number + 1] += len(line.text)
     chars = np.cumsum(sizes)
-    mains = np.cumsum([False, *(element.role == "main" for element in page.elements)])
     headlines = np.cumsum([False, *(element.tag == "h1" for element in page.elements)])
 
+    def held(totals: np.ndarray, element: Element) -> int:
+        return totals[element.last + 1] - totals[element.number]
+
+    def is_main(element: Element) -> bool:
+        return element.role == "main" or (element.tag == "article" and held(headlines, element) > 0)
+
+    mains = np.cumsum([False, *map(is_main, page.elements)])
+
     def wraps_page(element: Element) -> bool:
-        held = [totals[element.last + 1] - totals[element.number] for totals in (mains, headlines, chars)]
-        return bool(held[0] or (held[1] and 2 * held[2] > chars[-1] and element.role != "header"))
+        has_most = 2 * held(chars, element) > chars[-1] and element.role != "header"
+        return held(mains, element) > 0 or (held(headlines, element) > 0 and has_most)
 
     furniture: list[str | None] = [None]
     article_of: list[Element | None] = [None]

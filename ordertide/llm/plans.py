@@ -65,12 +65,13 @@ def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each document holds test items, which ones, and the best score and overlaps among them."""
     docs, items = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    figures = ["score", "question_overlap", "answer_overlap"]
     return decontamination.with_leaks(docs, items).selectExpr(
         "doc_id",
         "size(leaks) > 0 AS contaminated",
         "bigint(size(leaks)) AS n_items",
         "array_join(leaks.item_id, ',') AS items",
-        *(f"coalesce(array_max(leaks.{name}), 0) AS {name}" for name in ("score", "question_overlap", "answer_overlap")),
+        *(f"coalesce(array_max(leaks.{name}), 0) AS {name}" for name in figures),
     )
 
 

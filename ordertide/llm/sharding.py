@@ -7,7 +7,6 @@ equally many slots to within one, and adding or removing a shard moves few of th
 from __future__ import annotations
 
 import hashlib
-import json
 from collections.abc import Iterable, Iterator
 from itertools import count, cycle, islice
 from math import isqrt
@@ -15,7 +14,7 @@ from math import isqrt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.llm.frames import packed, text, unpacked
+from ordertide.llm.frames import literal, packed, text, unpacked
 
 # The table is broadcast. This bound is 17 MB, and gives ten thousand shards a hundred slots each.
 MOST_SLOTS = 1 << 20
@@ -41,7 +40,7 @@ def with_shards(docs: DataFrame, shards: Iterable[int], table_size: int = 65_537
     Rows with equal keys, such as repeated rows, share a shard. A row with a null key is placed by its
     text, so that such rows do not pile up; otherwise the text plays no part.
     """
-    owners = F.from_json(F.lit(json.dumps(fill_table(shards, table_size))), "array<int>")
+    owners = literal(fill_table(shards, table_size), "array<int>")
     table = docs.sparkSession.range(0, 1, numPartitions=1).select(F.posexplode(owners).alias("slot", "shard"))
     slot = F.pmod(F.xxhash64(F.coalesce(F.col(key).cast("string"), text())), table_size).cast("int")
     return unpacked(packed(docs, slot=slot).join(F.broadcast(table), "slot", "left"), "slot", "shard")

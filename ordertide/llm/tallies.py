@@ -55,8 +55,9 @@ def count_keys(docs: DataFrame, keys_of: KeysOf, is_training: Column) -> DataFra
 def sum_weights(docs: DataFrame, kept: Sequence[str], models: Sequence[KeyWeights], shared_keys: int) -> DataFrame:
     """The columns ``kept`` of each row, and the sum of every weight over the keys of its text."""
     limits = [frequent_from(model.table, shared_keys) for model in models]
-    partial_sums = (_frequent_sums(model, limit).alias(f"model_{n}") for n, (model, limit) in enumerate(zip(models, limits)))
-    rows = sums = stage(spread(docs).select(*kept, F.monotonically_increasing_id().alias("row_no"), *partial_sums))
+    frequent = {f"model_{number}": _frequent_sums(model, limits[number]) for number, model in enumerate(models)}
+    numbered = spread(docs).select(*kept, "text", F.monotonically_increasing_id().alias("row_no"))
+    rows = sums = stage(numbered.withColumns(frequent).drop("text"))
     totals = []
     for number, (model, limit) in enumerate(zip(models, limits)):
         rare = rows.selectExpr("row_no", f"explode(model_{number}.rare) AS key")

@@ -48,8 +48,10 @@ class Transducer:
             other = own and second.arcs[pair[1]].get(own[1])
             return other and ((own[0], other[0]), other[1], own[2] * other[2])
 
-        alphabet = sorted({symbol for arcs in self.arcs for symbol in arcs})
-        return self.build(alphabet, (0, 0), step, lambda pair: self.final_weights[pair[0]] * second.final_weights[pair[1]])
+        def final_weight(pair: tuple[int, int]) -> float:
+            return self.final_weights[pair[0]] * second.final_weights[pair[1]]
+
+        return self.build(sorted({symbol for arcs in self.arcs for symbol in arcs}), (0, 0), step, final_weight)
 
     def total_weight(self, words: Iterable[Readings]) -> float:
         """The sum over all paths through all readings of ``words``."""

@@ -17,7 +17,8 @@ ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "one", "Ünï cödé 𝒳 字\x00\x1
 
 def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)).coalesce(2)
+    named = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, fields)).coalesce(2)
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], clashing: Iterable[str] = ()) -> DataFrame:

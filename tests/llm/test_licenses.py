@@ -32,7 +32,8 @@ STATEMENTS = {
 
 def base_figures(text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
-    places = [(n, label) for p, label in PHRASES.items() for n in range(len(words)) if tuple(words[n : n + len(p)]) == p]
+    runs = ((n, tuple(words[n : n + size])) for size in (2, 3) for n in range(len(words) - size + 1))
+    places = [(start, PHRASES[run]) for start, run in runs if run in PHRASES]
     starts, labels = [start for start, _ in places], ",".join(sorted({label for _, label in places}))
     return len(words), len(places), min(starts, default=None), max(starts, default=None), labels
 

@@ -15,13 +15,16 @@ from tests.llm.corpus import prose, table
 from tests.support.compare import assert_rows
 
 PAGES = "page_id bigint, url string, html string"
-# These sites are made up. Nothing in the markup of the first two tells their furniture from their articles.
+# These sites are made up. Nothing in the markup of the first three tells their furniture from their articles.
 TEMPLATES = {
     "flat": "<p>Welcome to our site<p>Sign in today{body}<p>Imprint and terms",
     "cells": "<table><tr><td>Shop<td>About us<tr><td>{body}<td>Opening hours</table><div>Made with care</div>",
+    "soup": """<div class=a>Offer {n}</div><div class=b>{body}<h3>What readers say</h3><div class=c>I am {n}</div>
+        <div class=d><p>Also read {n}</div></div>""",
     "marked": """<header><h1>Site</h1></header><div class="page has-sidebar"><main><article>{body}
         <div class=x7>Tell your friends</div><section id="comments"><article><p>Nice {n}!</article></section>
-        </article><aside>Story {n}</aside></main><form><p>Your name {n}</form></div><footer>Served in {n} ms</footer>""",
+        </article><aside>Story {n}</aside></main><form><p>Your name {n}</form></div>
+        <footer>Served in {n} ms</footer>""",
     "named": """<div id=topNav><a href=/>Home {n}</a></div><div class=c1>Hot deal {n}</div><div class=c2>{body}
         <ul><li><a href=/n>Next {n}</a></ul></div><div class=c3><p>Reader {n} agrees</div>
         <div class="cookie-notice">Visit {n} is tracked</div>""",
@@ -34,23 +37,22 @@ def article(number):
 
 
 def site(template, numbers):
-    return [
-        (n, f"https://{template}.example/news/{n}", TEMPLATES[template].format(body=article(n)[0], n=n)) for n in numbers
-    ]
+    page = TEMPLATES[template].format
+    return [(n, f"https://{template}.example/news/{n}", page(body=article(n)[0], n=n)) for n in numbers]
 
 
 def test_given_pages_give_exactly_their_articles(spark, given_tables, given_rows):
     expected = []
     for page in given_rows("pages"):
         inner = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        blocks = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in re.split("<p>|<h1>", inner))
-        text = "\n\n".join(filter(None, blocks))
+        blocks = (html.unescape(re.sub("<[^>]*>", "", block)).split() for block in re.split("<p>|<h1>", inner))
+        text = "\n\n".join(" ".join(words) for words in blocks if words)
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert_rows(plans.page_main_text(spark, given_tables).select("page_id", "url", "text", "n_chars"), expected)
 
 
 def test_templates_are_deleted_however_the_pages_are_sliced(spark):
-    rows = [page for place, template in enumerate(TEMPLATES) for page in site(template, range(100 * place, 100 * place + 60))]
+    rows = [page for n, template in enumerate(TEMPLATES) for page in site(template, range(100 * n, 100 * n + 60))]
     pages = table(spark, PAGES, rows + rows[::7])
     whole = extract_main_text(pages, slices=1).collect()
     assert_rows([(row.page_id, row.text) for row in whole], [(n, article(n)[1]) for n, *_ in rows + rows[::7]])
@@ -95,6 +97,7 @@ def test_the_partner_is_the_nearest_other_article_of_the_host(spark):
         ("<p hidden>no<p style='display: none'>no<p>yes <span class=ad>buy</span><button>no</button>", ["yes"]),
         ("<article><header><h1>Head</h1><p>Posted today</header><p>Body<footer>Tags</footer>", ["Head", "Body"]),
         ("<form><h1>Head</h1><p>A page wrapped in one form</form>", ["Head", "A page wrapped in one form"]),
+        ("<p>A long welcome<div class=sidebar-left><article class=tag-social><h1>Head</h1>", ["Head"]),
         ("<nav>only a menu</nav></div></p>", []),
     ],
 )
@@ -102,7 +105,7 @@ def test_markup_becomes_blocks_of_text(markup, blocks):
     assert [line.text for line in article_lines(outline(markup), set())] == blocks
 
 
-@given(st.lists(st.sampled_from("< > / ! [ ] - & # ; = ' x p li h1 a nav main article title svg <p> </p>".split() + [" "])))
+@given(st.lists(st.sampled_from([*"<>/![]-&#;=' xpa", *"li h1 nav main article title svg <p> </p>".split()])))
 def test_any_markup_is_accepted(pieces):
     assert all(line.text for line in article_lines(outline("".join(pieces)), set()))
 
