@@ -2,31 +2,29 @@
 
 The corpus's frequent words are folded once, and their ids are sent to every task. Each text's other
 distinct words are folded where the text lies. No text is shuffled.
-
-In SQL a byte array is a string with one Latin-1 character per byte, which can be a map key.
 """
 
 from __future__ import annotations
 
 import base64
 import heapq
-import json
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.arrays import let
 from ordertide.llm.batches import offsets_of, per_text
-from ordertide.llm.frames import frequent_from, packed, spread, text, unpacked
+from ordertide.llm.frames import frequent_from, literal, packed, spread, text, unpacked
 from ordertide.operators.keyed import aggregate
 from ordertide.operators.skew import planned_bytes
 from ordertide.workspace import stage
@@ -34,14 +32,13 @@ from ordertide.workspace import stage
 # The split pattern of the public GPT-2 vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Spark searches a map entry by entry, so the rank map is an array of tiny maps, chosen by hash.
-_RANK_BUCKETS = 1 << 14
-_SPARK_HASH_SEED = 42
 # The fold takes time in the square of a word's length. Longer words are merged with a heap.
 _LONGEST_FOLDED_CHARS = 256
-_START_BITS = 16
-_NO_RANK = 1 << 32
-_SAMPLED_BYTES = 32 << 20
+# Within the fold a token's id has this added, which puts it above every rank.
+_TOKEN = 1 << 30
+# Spark searches a map entry by entry, so the rank map is an array of this many tiny ones.
+_RANK_BUCKETS = 1 << 13
+_SAMPLED_BYTES = 128 << 20
 # A text is runs[0], the word novel[picks[0]], runs[1], the word novel[picks[1]] and so on.
 _SPLIT_TEXT = pa.struct(
     {"runs": pa.list_(pa.list_(pa.int32())), "picks": pa.list_(pa.int32()), "novel": pa.list_(pa.string())}
@@ -65,19 +62,29 @@ class Vocabulary:
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
+    @cached_property
+    def merges(self) -> dict[tuple[int, int], int]:
+        """The rank of each pair of ids that can merge.
+
+        A token's bytes merge in the same order wherever they stand, so only one pair ever completes it.
+        """
+        pairs = {tuple(merge_bytes(token, self.ranks, until=2)): rank for token, rank in self.ranks.items()}
+        return {pair: rank for pair, rank in pairs.items() if len(pair) == 2}
 
-def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, shared_words: int = 400_000) -> DataFrame:
+
+def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, shared_words: int = 800_000) -> DataFrame:
     """Add ``token_ids``, the ids of the whole text without special tokens; none for a null or empty text.
 
     The pair with the lowest rank merges first, the leftmost on a tie. At most ``shared_words`` frequent
     words are folded ahead and broadcast; their number and choice only affect speed. Every row is
     encoded on its own, so repeated rows get equal ids.
     """
-    known = docs.sparkSession.sparkContext.broadcast(_frequent_word_ids(docs, vocabulary, shared_words))
-    split = per_text(partial(_split_texts, vocabulary, known), _SPLIT_TEXT)
+    frequent = _fold_frequent_words(docs, vocabulary, shared_words)
+    shared = docs.sparkSession.sparkContext.broadcast({"frequent": frequent, "ranks": vocabulary.ranks})
+    split = per_text(partial(_split_texts, vocabulary.pattern, shared), _SPLIT_TEXT)
     spliced = "flatten(zip_with(split.runs, split.picks, (run, pick) -> if(pick IS NULL, run, run || folded[pick])))"
     token_ids = let(f"transform(split.novel, novel -> {_fold('novel')})", "folded", spliced)
-    rows = packed(spread(docs), split=split).withColumn("rank_map", _rank_map(vocabulary))
+    rows = packed(spread(docs), split=split).withColumns(_literals(vocabulary))
     return unpacked(rows.selectExpr("row", f"{token_ids} AS token_ids"), "token_ids")
 
 
@@ -91,10 +98,9 @@ def little_endian(token_ids: Column, vocabulary: Vocabulary) -> Column:
     return _concatenated(token_ids, {rank: rank.to_bytes(4, "little") for rank in vocabulary.ranks.values()})
 
 
-def merge_long_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The ids that the fold would give, in n log n steps."""
-    if word in ranks:
-        return [ranks[word]]
+def merge_bytes(word: bytes, ranks: Mapping[bytes, int], until: int = 1) -> list[int]:
+    """The ids that the fold would give, in n log n steps. Merging stops early at ``until`` tokens."""
+    left = len(word)
     end_of: list[int | None] = list(range(1, len(word) + 1))
     start_of = list(range(-1, len(word)))
     pairs: list[tuple[int, int, int, int]] = []
@@ -105,84 +111,97 @@ def merge_long_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 
     for middle in range(len(word)):
         offer(middle)
-    while pairs:
+    while pairs and left > until:
         _, start, middle, end = heapq.heappop(pairs)
         if end_of[start] == middle and end_of[middle] == end:
             end_of[start], end_of[middle], start_of[end] = end, None, start
+            left -= 1
             offer(start)
             offer(end)
     return [ranks[word[start:end]] for start, end in enumerate(end_of) if end]
 
 
 def _fold(word: str) -> str:
-    """SQL for the ids of the string ``word``, given the column ``rank_map``.
+    """SQL for the ids that the merges make of the string ``word``, given the columns of ``_literals``.
 
-    The state has one number per part: the rank of the part joined to the next, and below that where
-    the part starts. Its minimum is thus the next merge. A null goes before the parts, and the word's end after.
+    The state is an array of the tokens so far, with the rank of their merge, or null, between each two.
+    Its first minimum is thus the next merge, after which only the two ranks beside it are new.
     """
 
-    def rank(piece: str) -> str:
-        return f"ranks[int(xxhash64({piece}) & {_RANK_BUCKETS - 1})][{piece}]"
-
-    def start(place: str) -> str:
-        return f"int(get(parts, {place}) & {(1 << _START_BITS) - 1})"
+    def rank(left: str, right: str) -> str:
+        return f"ranks[(shiftleft({left}, 5) ^ {right}) & {_RANK_BUCKETS - 1}][{left} * {_TOKEN}L + {right}]"
 
-    def between(first: str, last: str) -> str:
-        return f"substring(bytes, {first} + 1, {last} - {first})"
+    def bind(value: str, name: str, body: str) -> str:
+        return f"aggregate(array(), {value}, (same, never) -> same, {name} -> {body})"
 
-    def part(first: str, pair_end: str) -> str:
-        return f"shiftleft(coalesce({rank(between(first, pair_end))}, {_NO_RANK}), {_START_BITS}) | {first}"
-
-    single_bytes = f"transform(sequence(0, size), at -> {part('at', 'if(at + 2 <= size, at + 2, NULL)')})"
-    reranked = f"array({part(start('best - 2'), start('best + 1'))}, {part(start('best - 1'), start('best + 2'))})"
-    merged = let(
-        "int(array_position(parts, array_min(parts)))",
-        "best",
-        f"concat(slice(parts, 1, best - 2), {reranked}, slice(parts, best + 2, size))",
+    single_bytes = bind(
+        f"transform(split(decode(binary({word}), 'ISO-8859-1'), ''), byte -> byte_tokens[ascii(byte)])",
+        "tokens",
+        f"flatten(transform(tokens, (token, at) -> array(token, {rank('token', 'get(tokens, at + 1)')})))",
+    )
+    replacement = f"array({rank('state[at - 4]', 'token')}, token, {rank('token', 'get(state, at + 2)')})"
+    merged = bind(
+        f"int(array_position(state, token - {_TOKEN}))",
+        "at",
+        f"flatten(array(slice(state, 1, at - 3), {replacement}, slice(state, at + 3, size(state))))",
     )
+    step = bind(f"array_min(state) ^ {_TOKEN}", "token", f"if(token < {_TOKEN}, state, {merged})")
     merges = f"""aggregate(
-        sequence(2, size),
-        array(NULL) || {single_bytes},
-        (parts, turn) -> if(array_min(parts) < {_NO_RANK << _START_BITS}, {merged}, parts),
-        parts -> transform(sequence(1, size(parts) - 2), at -> {rank(between(start("at"), start("at + 1")))}))"""
-    ids = f"if({rank('bytes')} IS NULL, {let('length(bytes)', 'size', merges)}, array({rank('bytes')}))"
-    return let("rank_map", "ranks", let(f"decode(binary({word}), 'ISO-8859-1')", "bytes", ids))
+        sequence(2, octet_length({word})),
+        array(NULL, NULL) || {single_bytes},
+        (state, turn) -> {step},
+        state -> transform(array_compact(state), token -> token - {_TOKEN}))"""
+    return bind("rank_map", "ranks", merges)
 
 
-def _rank_map(vocabulary: Vocabulary) -> Column:
-    """The optimizer folds this into one literal; built entry by entry it would be a huge expression."""
-    pieces = {token.decode("latin-1"): rank for token, rank in vocabulary.ranks.items()}
-    buckets: list[dict[str, int]] = [{} for _ in range(_RANK_BUCKETS)]
-    for piece, rank in pieces.items():
-        buckets[xxhash.xxh64_intdigest(piece.encode(), _SPARK_HASH_SEED) % _RANK_BUCKETS][piece] = rank
-    return F.from_json(F.lit(json.dumps(buckets)), "array<map<string, int>>")
+def _literals(vocabulary: Vocabulary) -> dict[str, Column]:
+    """``byte_tokens`` by byte, and ``rank_map`` by bucket and pair of tokens."""
+    buckets: list[dict[int, int]] = [{} for _ in range(_RANK_BUCKETS)]
+    for (left, right), rank in vocabulary.merges.items():
+        buckets[(left << 5 ^ right) % _RANK_BUCKETS][(left + _TOKEN) * _TOKEN + right + _TOKEN] = rank
+    return {
+        "byte_tokens": literal([vocabulary.ranks[bytes([byte])] + _TOKEN for byte in range(256)], "array<int>"),
+        "rank_map": literal(buckets, "array<map<string, int>>").cast("array<map<bigint, int>>"),
+    }
 
 
 def _concatenated(token_ids: Column, pieces: Mapping[int, bytes]) -> Column:
     listed = [base64.b64encode(pieces.get(rank, b"")).decode() for rank in range(max(pieces) + 1)]
     # Spark joins only arrays of strings, and does so byte for byte.
-    table = F.from_json(F.lit(json.dumps(listed)), "array<binary>").cast("array<string>")
+    table = literal(listed, "array<binary>").cast("array<string>")
     return F.array_join(F.transform(token_ids, lambda token_id: F.get(table, token_id)), "").cast("binary")
 
 
-def _frequent_word_ids(docs: DataFrame, vocabulary: Vocabulary, most_words: int) -> dict[str, bytes]:
-    """The packed ids of the words that a sample shows to be frequent."""
+def _fold_frequent_words(docs: DataFrame, vocabulary: Vocabulary, most_words: int) -> pa.Table:
+    """``(word, ids)`` for the words that a sample shows to be frequent."""
     sample = spread(docs).sample(min(1.0, _SAMPLED_BYTES / max(planned_bytes(docs), 1)), seed=0)
     words = sample.select(F.explode(F.regexp_extract_all(text(), F.lit(vocabulary.pattern), 0)).alias("word"))
     counts = stage(aggregate(words.where(f"length(word) <= {_LONGEST_FOLDED_CHARS}"), ["word"], seen="count(*)"))
     frequent = spread(counts).where(F.col("seen") >= frequent_from(counts, most_words))
-    folded = frequent.withColumn("rank_map", _rank_map(vocabulary)).selectExpr("word", f"{_fold('word')} AS ids")
-    table = folded.select("word", little_endian(F.col("ids"), vocabulary).alias("ids")).toArrow()
-    return dict(zip(table["word"].to_pylist(), table["ids"].to_pylist()))
+    return frequent.withColumns(_literals(vocabulary)).selectExpr("word", f"{_fold('word')} AS ids").toArrow()
+
+
+def _known_words(shared: dict) -> dict[str, bytes]:
+    """The packed ids of the frequent words and of those that are a token as they are, built once per worker."""
+    if "known" not in shared:
+        words, ids = shared["frequent"].columns
+        content = pc.list_flatten(ids).to_numpy().astype("<i4").tobytes()
+        bounds = 4 * offsets_of(pc.list_value_length(ids).to_numpy())
+        known = dict(zip(words.to_numpy(), (content[start:end] for start, end in pairwise(bounds.tolist()))))
+        for token, rank in shared["ranks"].items():
+            known[token.decode(errors="surrogateescape")] = rank.to_bytes(4, "little")
+        shared["known"] = known
+    return shared["known"]
 
 
-def _split_texts(vocabulary: Vocabulary, known: Broadcast, texts: pa.StringArray) -> pa.Array:
+def _split_texts(pattern: str, shared: Broadcast, texts: pa.StringArray) -> pa.Array:
     """Split texts into words, and give runs of known words their ids. A negative id marks each cut."""
-    find_words, ids_of = regex.compile(vocabulary.pattern).findall, known.value.get
+    known, ranks = _known_words(shared.value), shared.value["ranks"]
+    find_words, ids_of = regex.compile(pattern).findall, known.get
 
     def unknown(word: str, novel: dict[str, int], picks: list[int]) -> bytes:
         if len(word) > _LONGEST_FOLDED_CHARS:
-            return np.array(merge_long_word(word.encode(), vocabulary.ranks), "<i4").tobytes()
+            return np.array(merge_bytes(word.encode(), ranks), "<i4").tobytes()
         picks.append(novel.setdefault(word, len(novel)))
         return cut
 

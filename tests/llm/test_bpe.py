@@ -21,8 +21,8 @@ def vocabulary():
 
 
 def library_encoder(vocabulary):
-    encoding = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
-    return encoding.encode_ordinary
+    settings = {"pat_str": vocabulary.pattern, "mergeable_ranks": vocabulary.ranks, "special_tokens": {}}
+    return tiktoken.Encoding("test", **settings).encode_ordinary
 
 
 def assert_encodes_like_the_library(spark, vocabulary, rows, shared_words):
@@ -33,12 +33,12 @@ def assert_encodes_like_the_library(spark, vocabulary, rows, shared_words):
     assert_rows(found, [(n, encode(text or ""), (text or "").encode(), "mine") for n, text in rows])
 
 
-def test_given_documents_get_the_ids_of_the_library_and_decode_to_themselves(spark, given_tables, given_rows, vocabulary):
+def test_given_documents_get_the_librarys_ids_and_decode_again(spark, given_tables, given_rows, vocabulary):
     encode, expected = library_encoder(vocabulary), []
     for row in given_rows("documents"):
         ids = encode(row["text"])
-        digests = (sha256(content).hexdigest() for content in (struct.pack(f"<{len(ids)}I", *ids), row["text"].encode()))
-        expected.append((row["doc_id"], len(ids), *digests))
+        contents = struct.pack(f"<{len(ids)}I", *ids), row["text"].encode()
+        expected.append((row["doc_id"], len(ids), *(sha256(content).hexdigest() for content in contents)))
     assert_rows(plans.token_round_trip(spark, given_tables), expected)
 
 
@@ -69,7 +69,7 @@ def test_the_heap_merges_like_repeated_search(vocabulary, word):
     while pairs := [(ranks[a + b], n) for n, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
         _, best = min(pairs)
         parts[best : best + 2] = [parts[best] + parts[best + 1]]
-    assert bpe.merge_long_word(word.encode(), ranks) == [ranks[part] for part in parts]
+    assert bpe.merge_bytes(word.encode(), ranks) == [ranks[part] for part in parts]
 
 
 def test_empty_tables_unknown_ids_and_incomplete_vocabularies(spark):
