@@ -60,20 +60,32 @@ def resume_from_committed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unread.select("group_name", *log.columns)
 
 
-def subscription_start_plan(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Where two reader groups resume in every partition. Each group's connector settings are saved."""
+def subscription_start_plan(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    topics: str | None = None,
+    group: str | None = None,
+    reset: str = EARLIEST,
+    given_by: str = "manual_replay",
+) -> DataFrame:
+    """Where reader groups resume in every subscribed partition. Each group's connector settings are saved.
+
+    The offsets of ``given_by`` go before a group's own. Without a ``group`` and its ``reset`` edge, the two
+    counting groups are planned.
+    """
     tables, folder = Tables(spark, tables_dir), output_folder(spark, out_dir)
-    bounds = stage(offsets.partition_bounds(tables.read("change_log"), tables.read("partition_catalog")))
+    subscription = Subscription(topics) if topics else ALL_TOPICS
+    bounds = offsets.partition_bounds(tables.read("change_log"), tables.read("partition_catalog"))
+    bounds = stage(bounds.where(subscription.matches()))
     commits = offsets.current_commits(tables.read("consumer_offsets"))
     plans = []
-    for group, reset in RESET_RULES.items():
-        candidates = {
-            "given": commits.where("group_name = 'manual_replay'"),
-            "committed": commits.where(F.col("group_name") == group),
-        }
-        starts = offsets.plan_starts(bounds, candidates, reset)
-        save_start_settings(starts, reset, f"{folder}/{group}")
-        plans.append(starts.select(F.lit(group).alias("group_name"), *PARTITION, "start_kind", "start_offset"))
+    for name, edge in ({group: reset} if group else RESET_RULES).items():
+        owner = F.col("group_name")
+        candidates = {"given": commits.where(owner == given_by), "committed": commits.where(owner == name)}
+        starts = stage(offsets.plan_starts(bounds, candidates, edge))
+        save_start_settings(starts, subscription.topic_list, edge, f"{folder}/{name}")
+        plans.append(starts.select(F.lit(name).alias("group_name"), *PARTITION, "start_kind", "start_offset"))
     return reduce(DataFrame.union, plans)
 
 

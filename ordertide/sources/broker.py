@@ -65,9 +65,9 @@ class BrokerLog:
         )
 
 
-def save_start_settings(starts: DataFrame, reset: str, path: str) -> None:
-    """Save, as rows of ``(key, value)``, the connector options that subscribe to the topics of ``starts`` there."""
-    topics = sorted(row.topic for row in starts.select("topic").distinct().collect())
+def save_start_settings(starts: DataFrame, topics: Sequence[str], reset: str, path: str) -> None:
+    """Save as ``(key, value)`` the connector options that begin ``topics``, or else all, at ``starts``."""
+    topics = topics or sorted(row.topic for row in starts.select("topic").distinct().collect())
     if topics:
         start = Start(reset, offsets=starts.withColumnRenamed("start_offset", "next_offset"))
         options = BrokerLog(starts.sparkSession, {}, catalog=starts).reader_options(Subscription(topics), start)

@@ -66,8 +66,8 @@ class StreamJob(ABC):
     def compact(self, whole: bool = False) -> list[str]:
         """Run ``MergeTable.compact`` on each of the job's tables, and list the folders no longer read."""
         members = inspect.getmembers(type(self), lambda member: isinstance(member, cached_property))
-        tables = [table for name, _ in members if isinstance(table := getattr(self, name), MergeTable)]
-        return [folder for table in tables for folder in table.compact(whole)]
+        parts = [part for name, _ in members if isinstance(part := getattr(self, name), MergeTable | StreamJob)]
+        return [folder for part in parts for folder in part.compact(whole)]
 
     @property
     def home(self) -> str:

@@ -62,6 +62,17 @@ def test_jobs_with_more_than_one_input_are_wired_up(spark, odd_tables, tmp_path,
     assert not spark.read.parquet(f"{tmp_path}/{output}").isEmpty()
 
 
+def test_compaction_is_a_run_of_its_own_that_lists_the_folders_left_over(spark, tmp_path, capsys):
+    log = GrowingLog(spark, tmp_path)
+    for offset in range(4):
+        log.add([change(offset, "2020-01-15")])
+    command = f"run daily-count --source {log.stored.path} --folder {tmp_path}/job --batch-bytes 1"
+    run(command)
+    run(f"{command} --compact recent")
+    assert [line.rpartition("/part=")[2][:3] for line in capsys.readouterr().out.splitlines()] == ["2-2", "3-3"]
+    assert_rows(BucketCounter(spark, f"{tmp_path}/job").result(), [("a-0-20200115", 4)])
+
+
 def test_a_report_writes_its_result(spark, odd_tables, tmp_path):
     run(f"report balanced_split_points --tables-dir {odd_tables} --ranges 2 --result {tmp_path}/result")
     assert {row.split_no for row in spark.read.parquet(f"{tmp_path}/result").collect()} == {1}

@@ -12,7 +12,8 @@ from ordertide.operators.reconcile import links_near_orders
 from ordertide.streaming.changes import TableMirror
 from ordertide.streaming.counters import BucketCounter, IntradayCurve
 from ordertide.streaming.orders import OrderLinkMatcher, orders_and_links
-from ordertide.streaming.stores import CellUpserter, RelationIndex
+from ordertide.streaming.stores import CellUpserter, RelationIndex, RowPutForwarder
+from tests.support import plain
 from tests.support.compare import assert_rows
 from tests.support.feeds import BlindStore, GrowingLog, change, link, new_order, row_change
 from tests.test_restarts import ANY_ORDER, crash_before_the_commit, instalments
@@ -101,3 +102,15 @@ def test_blindly_applied_puts_equal_the_store_despite_late_rows_and_a_replay(
         assert_rows(stored, [(*cell, value) for cell, value in service.cells.items()])
     if job_class is RelationIndex:
         assert {len(put.cells) for put in service.puts} == {5}
+
+
+def test_forwarded_row_puts_leave_the_current_links_in_any_order_of_arrival(spark, odd_tables, tmp_path):
+    log, service = GrowingLog(spark, tmp_path, "relation_log"), BlindStore()
+    for run, rows in enumerate(instalments(odd_tables, "relation_log", ANY_ORDER)):
+        job = RowPutForwarder(spark, f"{tmp_path}/job", store_name="links", forward=service)
+        (crash_before_the_commit if run == 1 else RowPutForwarder.drain)(job, log.add(rows).stream())
+    assert service.cells == {
+        ("links", plain.salted_key(current.trade_id, current.sys_code), "F1", name): vars(current)[name.lower()]
+        for current in plain.current_links(odd_tables)
+        for name in plain.LINK_MEMBERS
+    }

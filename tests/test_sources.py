@@ -138,6 +138,8 @@ def test_a_start_plan_is_saved_as_connector_settings(spark, odd_tables, tmp_path
     saved = [(topic, int(number), offset) for topic in by_topic for number, offset in by_topic[topic].items()]
     assert_rows(plan.selectExpr("topic", "partition_id", "coalesce(start_offset, -1)"), saved)
     assert settings["subscribe"] == ",".join(by_topic)
+    with pytest.raises(ValueError, match="partitions of nowhere are unknown"):
+        reading.subscription_start_plan(spark, odd_tables, topics="crm01,nowhere", group="ours")
 
 
 def test_broker_records_get_the_columns_of_a_stored_log(spark):
