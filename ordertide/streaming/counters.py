@@ -210,7 +210,7 @@ class InsertWindowTotals(_NewOrderJob):
         self.running.count(counters.window_counts(messages, ["day"], self.window, "arrived_at"), write_id)
 
     def result(self) -> DataFrame:
-        return self.running.read().selectExpr(
+        return self.running.points().selectExpr(
             "day", "window_end", "cnt AS added_cnt", "total AS order_cnt"
         )
 
