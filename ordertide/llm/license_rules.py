@@ -111,7 +111,7 @@ mit                substantial+portions  permission notice shall be included in
 mpl-2.0            mpl+distributed       if a copy of the mpl was not distributed with this file
 ms-pl              governs+accompanying  this license governs use of the accompanying software
 ncsa               deal+restriction      to deal with the software without restriction
-ofl-1.1            font+itself           neither the font software nor any of its individual components
+ofl-1.1            font+components       neither the font software nor any of its individual components
 openssl            openssl+includes      this product includes software developed by the openssl project
 postgresql         fee+written           for any purpose without fee and without a written agreement is hereby granted
 proprietary        unauthorized+strictly unauthorized copying of this file via any medium is strictly prohibited
