@@ -21,8 +21,8 @@ def per_text(compute: Callable[[pa.StringArray], pa.Array], result: pa.DataType)
     """A column that ``compute`` fills with one value of type ``result`` for each whole text."""
 
     @F.arrow_udf(from_arrow_type(result))
-    def in_pieces(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[piece]).cast(result) for piece in text_pieces(texts)])
+    def in_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (compute(texts[piece]).cast(result) for texts in batches for piece in text_pieces(texts))
 
     # This keeps the optimizer from running it twice, once for a filter and once for the output.
     return in_pieces.asNondeterministic()(text())

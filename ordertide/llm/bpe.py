@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.arrays import let
-from ordertide.llm.batches import offsets_of, per_text
+from ordertide.llm.batches import per_text
 from ordertide.llm.frames import frequent_from, literal, packed, spread, text, unpacked
 from ordertide.operators.keyed import aggregate
 from ordertide.operators.skew import planned_bytes
@@ -39,6 +39,7 @@ _TOKEN = 1 << 30
 # Spark searches a map entry by entry, so the rank map is an array of this many tiny ones.
 _RANK_BUCKETS = 1 << 13
 _SAMPLED_BYTES = 128 << 20
+_KNOWN_WORDS = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
 # A text is runs[0], the word novel[picks[0]], runs[1], the word novel[picks[1]] and so on.
 _SPLIT_TEXT = pa.struct(
     {"runs": pa.list_(pa.list_(pa.int32())), "picks": pa.list_(pa.int32()), "novel": pa.list_(pa.string())}
@@ -79,8 +80,8 @@ def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, shared_words: int =
     words are folded ahead and broadcast; their number and choice only affect speed. Every row is
     encoded on its own, so repeated rows get equal ids.
     """
-    frequent = _fold_frequent_words(docs, vocabulary, shared_words)
-    shared = docs.sparkSession.sparkContext.broadcast({"frequent": frequent, "ranks": vocabulary.ranks})
+    known = pa.concat_tables([_whole_tokens(vocabulary), _fold_frequent_words(docs, vocabulary, shared_words)])
+    shared = docs.sparkSession.sparkContext.broadcast((known.combine_chunks(), vocabulary.ranks))
     split = per_text(partial(_split_texts, vocabulary.pattern, shared), _SPLIT_TEXT)
     spliced = "flatten(zip_with(split.runs, split.picks, (run, pick) -> if(pick IS NULL, run, run || folded[pick])))"
     token_ids = let(f"transform(split.novel, novel -> {_fold('novel')})", "folded", spliced)
@@ -178,43 +179,42 @@ def _fold_frequent_words(docs: DataFrame, vocabulary: Vocabulary, most_words: in
     words = sample.select(F.explode(F.regexp_extract_all(text(), F.lit(vocabulary.pattern), 0)).alias("word"))
     counts = stage(aggregate(words.where(f"length(word) <= {_LONGEST_FOLDED_CHARS}"), ["word"], seen="count(*)"))
     frequent = spread(counts).where(F.col("seen") >= frequent_from(counts, most_words))
-    return frequent.withColumns(_literals(vocabulary)).selectExpr("word", f"{_fold('word')} AS ids").toArrow()
+    folded = frequent.withColumns(_literals(vocabulary)).selectExpr("word", f"{_fold('word')} AS ids")
+    return folded.toArrow().cast(_KNOWN_WORDS)
 
 
-def _known_words(shared: dict) -> dict[str, bytes]:
-    """The packed ids of the frequent words and of those that are a token as they are, built once per worker."""
-    if "known" not in shared:
-        words, ids = shared["frequent"].columns
-        content = pc.list_flatten(ids).to_numpy().astype("<i4").tobytes()
-        bounds = 4 * offsets_of(pc.list_value_length(ids).to_numpy())
-        known = dict(zip(words.to_numpy(), (content[start:end] for start, end in pairwise(bounds.tolist()))))
-        for token, rank in shared["ranks"].items():
-            known[token.decode(errors="surrogateescape")] = rank.to_bytes(4, "little")
-        shared["known"] = known
-    return shared["known"]
+def _whole_tokens(vocabulary: Vocabulary) -> pa.Table:
+    """A word that is a token is that token, whether or not the merges would reach it."""
+    words = {token.decode(errors="ignore") for token in vocabulary.ranks}
+    return _word_table({word: [rank] for word in words if (rank := vocabulary.ranks.get(word.encode())) is not None})
+
+
+def _word_table(ids: Mapping[str, list[int]]) -> pa.Table:
+    return pa.table([list(ids), list(ids.values())], schema=_KNOWN_WORDS)
 
 
 def _split_texts(pattern: str, shared: Broadcast, texts: pa.StringArray) -> pa.Array:
-    """Split texts into words, and give runs of known words their ids. A negative id marks each cut."""
-    known, ranks = _known_words(shared.value), shared.value["ranks"]
-    find_words, ids_of = regex.compile(pattern).findall, known.get
-
-    def unknown(word: str, novel: dict[str, int], picks: list[int]) -> bytes:
-        if len(word) > _LONGEST_FOLDED_CHARS:
-            return np.array(merge_bytes(word.encode(), ranks), "<i4").tobytes()
-        picks.append(novel.setdefault(word, len(novel)))
-        return cut
-
-    cut = (-1).to_bytes(4, "little", signed=True)
-    stream, all_picks, all_novel = bytearray(), [], []
-    for whole_text in texts.to_pylist():
-        novel, picks = {}, []
-        stream += b"".join([ids_of(word) or unknown(word, novel, picks) for word in find_words(whole_text)]) + cut
-        all_picks.append(picks)
-        all_novel.append(list(novel))
-
-    ids = np.frombuffer(stream, "<i4")
-    runs = pa.ListArray.from_arrays(offsets_of(np.diff(np.flatnonzero(ids < 0), prepend=-1) - 1), ids[ids >= 0])
-    runs_by_text = pa.ListArray.from_arrays(offsets_of([len(picks) + 1 for picks in all_picks]), runs)
-    columns = [runs_by_text, pa.array(all_picks, pa.list_(pa.int32())), pa.array(all_novel, pa.list_(pa.string()))]
+    """Split texts into words, and give the runs of known words their ids."""
+    known, ranks = shared.value
+    by_text = pa.array(map(regex.compile(pattern).findall, texts.to_pylist()), pa.list_(pa.string()))
+    words, text_bounds = by_text.flatten().dictionary_encode(), by_text.offsets.to_numpy()
+    distinct = words.dictionary
+    long_words = distinct.filter(pc.greater(pc.utf8_length(distinct), _LONGEST_FOLDED_CHARS)).to_pylist()
+    merged = _word_table({word: merge_bytes(word.encode(), ranks) for word in long_words})
+    present = pa.concat_tables([known.filter(pc.is_in(known["word"], distinct)), merged])
+    ids = present["ids"].combine_chunks().take(pc.index_in(distinct, present["word"]).take(words.indices))
+
+    gaps = pc.indices_nonzero(ids.is_null()).to_numpy().astype(np.int64)
+    gap_bounds = np.searchsorted(gaps, text_bounds)
+    runs = pa.ListArray.from_arrays(ids.offsets.take(np.sort(np.concatenate([gaps, text_bounds]))), ids.values)
+    unknown, picks, novel = distinct.take(words.indices.take(gaps)).to_pylist(), [], []
+    for start, end in pairwise(gap_bounds.tolist()):
+        numbers: dict[str, int] = {}
+        picks.append([numbers.setdefault(word, len(numbers)) for word in unknown[start:end]])
+        novel.append(list(numbers))
+    columns = [
+        pa.ListArray.from_arrays(gap_bounds + np.arange(len(gap_bounds)), runs),
+        pa.array(picks, pa.list_(pa.int32())),
+        pa.array(novel, pa.list_(pa.string())),
+    ]
     return pa.StructArray.from_arrays(columns, fields=_SPLIT_TEXT.fields)

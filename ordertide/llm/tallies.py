@@ -8,15 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.llm.batches import per_text, text_pieces
-from ordertide.llm.frames import frequent_from, spread, text
+from ordertide.llm.frames import frequent_from, spread, text, with_fields
 from ordertide.operators.keyed import aggregate
 from ordertide.workspace import stage
 
@@ -55,9 +57,8 @@ def count_keys(docs: DataFrame, keys_of: KeysOf, is_training: Column) -> DataFra
 def sum_weights(docs: DataFrame, kept: Sequence[str], models: Sequence[KeyWeights], shared_keys: int) -> DataFrame:
     """The columns ``kept`` of each row, and the sum of every weight over the keys of its text."""
     limits = [frequent_from(model.table, shared_keys) for model in models]
-    frequent = {f"model_{number}": _frequent_sums(model, limits[number]) for number, model in enumerate(models)}
     numbered = spread(docs).select(*kept, "text", F.monotonically_increasing_id().alias("row_no"))
-    rows = sums = stage(numbered.withColumns(frequent).drop("text"))
+    rows = sums = stage(with_fields(numbered, _frequent_sums(models, limits)).drop("text"))
     totals = []
     for number, (model, limit) in enumerate(zip(models, limits)):
         rare = rows.selectExpr("row_no", f"explode(model_{number}.rare) AS key")
@@ -68,22 +69,26 @@ def sum_weights(docs: DataFrame, kept: Sequence[str], models: Sequence[KeyWeight
     return sums.selectExpr(*kept, *totals)
 
 
-def _frequent_sums(model: KeyWeights, limit: int) -> Column:
-    """Per text, the sums over its keys that were seen ``limit`` times or more, and its other, ``rare`` keys."""
-    keys_of, names = model.keys_of, model.names
-    frequent = model.table.where(F.col("seen") >= limit).select("key", *names).toArrow()
+def _frequent_sums(models: Sequence[KeyWeights], limits: Sequence[int]) -> Column:
+    """Per text and model, the sums over the keys seen at least as often as its limit, and the other, ``rare`` keys."""
+    parts = [partial(_sum_known, model.keys_of, _broadcast(model, limit)) for model, limit in zip(models, limits)]
+    kinds = ({**dict.fromkeys(model.names, pa.float64()), "rare": pa.list_(pa.int64())} for model in models)
+    result = pa.struct({f"model_{number}": pa.struct(kind) for number, kind in enumerate(kinds)})
+    return per_text(lambda texts: pa.StructArray.from_arrays([part(texts) for part in parts], result.names), result)
+
+
+def _broadcast(model: KeyWeights, limit: int) -> Broadcast:
+    frequent = model.table.where(F.col("seen") >= limit).select("key", *model.names).toArrow()
     # A rare key gets place -1, and so the zero at the end.
-    weights = [np.append(frequent[name].to_numpy(), 0.0) for name in names]
-    shared = model.table.sparkSession.sparkContext.broadcast((pd.Index(frequent["key"].to_numpy()), weights))
-    result = pa.struct({**dict.fromkeys(names, pa.float64()), "rare": pa.list_(pa.int64())})
-
-    def compute(texts: pa.StringArray) -> pa.Array:
-        index, columns = shared.value
-        keys, offsets = keys_of(texts)
-        places = index.get_indexer(keys)
-        sums = [np.add.reduceat(column[places], offsets[:-1]) for column in columns]
-        missing = np.flatnonzero(places < 0)
-        rare = pa.ListArray.from_arrays(np.searchsorted(missing, offsets), keys[missing])
-        return pa.StructArray.from_arrays([*sums, rare], fields=result.fields)
-
-    return per_text(compute, result)
+    weights = {name: np.append(frequent[name].to_numpy(), 0.0) for name in model.names}
+    return model.table.sparkSession.sparkContext.broadcast((pd.Index(frequent["key"].to_numpy()), weights))
+
+
+def _sum_known(keys_of: KeysOf, shared: Broadcast, texts: pa.StringArray) -> pa.Array:
+    index, weights = shared.value
+    keys, offsets = keys_of(texts)
+    places = index.get_indexer(keys)
+    sums = [np.add.reduceat(column[places], offsets[:-1]) for column in weights.values()]
+    missing = np.flatnonzero(places < 0)
+    rare = pa.ListArray.from_arrays(np.searchsorted(missing, offsets), keys[missing])
+    return pa.StructArray.from_arrays([*sums, rare], [*weights, "rare"])
