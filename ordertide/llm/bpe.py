@@ -80,8 +80,9 @@ def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, shared_words: int =
     words are folded ahead and broadcast; their number and choice only affect speed. Every row is
     encoded on its own, so repeated rows get equal ids.
     """
-    known = pa.concat_tables([_whole_tokens(vocabulary), _fold_frequent_words(docs, vocabulary, shared_words)])
-    shared = docs.sparkSession.sparkContext.broadcast((known.combine_chunks(), vocabulary.ranks))
+    shared = _share_known_words(docs, vocabulary, shared_words)
+    # Arrow would otherwise hold on to the table's memory for as long as the job runs.
+    pa.default_memory_pool().release_unused()
     split = per_text(partial(_split_texts, vocabulary.pattern, shared), _SPLIT_TEXT)
     spliced = "flatten(zip_with(split.runs, split.picks, (run, pick) -> if(pick IS NULL, run, run || folded[pick])))"
     token_ids = let(f"transform(split.novel, novel -> {_fold('novel')})", "folded", spliced)
@@ -173,6 +174,11 @@ def _concatenated(token_ids: Column, pieces: Mapping[int, bytes]) -> Column:
     return F.array_join(F.transform(token_ids, lambda token_id: F.get(table, token_id)), "").cast("binary")
 
 
+def _share_known_words(docs: DataFrame, vocabulary: Vocabulary, most_words: int) -> Broadcast:
+    known = pa.concat_tables([_whole_tokens(vocabulary), _fold_frequent_words(docs, vocabulary, most_words)])
+    return docs.sparkSession.sparkContext.broadcast((known, vocabulary.ranks))
+
+
 def _fold_frequent_words(docs: DataFrame, vocabulary: Vocabulary, most_words: int) -> pa.Table:
     """``(word, ids)`` for the words that a sample shows to be frequent."""
     sample = spread(docs).sample(min(1.0, _SAMPLED_BYTES / max(planned_bytes(docs), 1)), seed=0)
