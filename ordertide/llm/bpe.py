@@ -35,7 +35,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The fold takes time in the square of a word's length. Longer words are merged with a heap.
 _LONGEST_FOLDED_CHARS = 256
 # Within the fold a token's id has this added, which puts it above every rank.
-_TOKEN = 1 << 30
+_TOKEN = 1 << 21
 # Spark searches a map entry by entry, so the rank map is an array of this many tiny ones.
 _RANK_BUCKETS = 1 << 13
 _SAMPLED_BYTES = 128 << 20
@@ -56,6 +56,8 @@ class Vocabulary:
     def __post_init__(self) -> None:
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every single byte")
+        if max(self.ranks.values()) >= _TOKEN:
+            raise ValueError(f"ranks must be below {_TOKEN}")
 
     @classmethod
     def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
@@ -169,9 +171,10 @@ def _literals(vocabulary: Vocabulary) -> dict[str, Column]:
 
 def _concatenated(token_ids: Column, pieces: Mapping[int, bytes]) -> Column:
     listed = [base64.b64encode(pieces.get(rank, b"")).decode() for rank in range(max(pieces) + 1)]
+    table = literal(listed, "array<binary>")
+    found = F.transform(token_ids, lambda token_id: F.get(table, token_id))
     # Spark joins only arrays of strings, and does so byte for byte.
-    table = literal(listed, "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(token_ids, lambda token_id: F.get(table, token_id)), "").cast("binary")
+    return F.array_join(found.cast("array<string>"), "").cast("binary")
 
 
 def _share_known_words(docs: DataFrame, vocabulary: Vocabulary, most_words: int) -> Broadcast:

@@ -60,7 +60,7 @@ def test_ranks_in_any_order_and_ties_merge_like_the_library(spark):
     tokens = [bytes([byte]) for byte in range(256)] + choices.sample(pieces, 60)
     vocabulary = bpe.Vocabulary({token: rank for rank, token in enumerate(tokens)})
     words = ["".join(choices.choices("aabc", k=size)) for size in [*range(1, 30)] * 10 + [300, 1_000]]
-    assert_encodes_like_the_library(spark, vocabulary, list(enumerate(words + [p.decode() for p in pieces])), 0)
+    assert_encodes_like_the_library(spark, vocabulary, list(enumerate(words + [p.decode() for p in pieces])), 999)
 
 
 @given(st.text("abcdeht", min_size=1, max_size=80))
