@@ -41,6 +41,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, with digests of the ids and of the bytes that they decode to."""
+    # The vocabulary is a literal in this plan, and Spark keeps the text of every plan that it has run.
+    spark.conf.set("spark.sql.maxPlanStringLength", "128k")
     return plans.tokenized(docs)
 
 
