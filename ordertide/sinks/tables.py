@@ -24,6 +24,7 @@ _COMPACTED = "compacted"
 _HOT_KEYS_PER_FILE = 10
 # Even a small table is written by several tasks, because each of its folders takes time to open.
 _SMALL_TABLE_WRITERS = 8
+_KEY_BINS = 256
 
 
 def gathered_by(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
@@ -35,22 +36,41 @@ def gathered_by(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *folders)
 
 
-def distinct_by_folder(rows: DataFrame, folders: Sequence[str], keys: Sequence[str], order: str = "true") -> DataFrame:
+def distinct_by_folder(
+    rows: DataFrame, folders: Sequence[str], keys: Sequence[str], order: str | None = None
+) -> DataFrame:
     """The first row by ``order`` for each of ``keys``, gathered by output folder in the same shuffle.
 
     Rows with equal keys must belong in the same folder. A folder is split by a hash of the keys into as
-    many pieces as its row count calls for.
+    many pieces as its row count calls for. If that count shows a hot key, a further shuffle comes first,
+    to which each task sends only one of its copies.
     """
     placed = rows.withColumn("folder", F.xxhash64(*folders))
+
+    def firsts(candidates: DataFrame, *groups: str) -> DataFrame:
+        copies = f"PARTITION BY {', '.join([*groups, *keys])} ORDER BY {order or 'folder'}"
+        return candidates.selectExpr("*", f"row_number() OVER ({copies}) AS copy").where("copy = 1").drop("copy")
+
     if is_small(rows):
-        dealt = placed.withColumn("piece", F.lit(0)).repartition(_SMALL_TABLE_WRITERS, "folder")
-    else:
-        piece_rows = _HOT_KEYS_PER_FILE * HOT_KEY_ROWS.get(rows.sparkSession)
-        sizes = stage(aggregate(placed, ["folder"], files=f"ceil(count(*) / {piece_rows})"))
-        pieces = lookup_join(placed, sizes, ["folder"]).withColumn("piece", F.pmod(F.hash(*keys), "files"))
-        dealt = pieces.repartition("folder", "piece")
-    copies = f"PARTITION BY folder, piece, {', '.join(keys)} ORDER BY {order}"
-    return dealt.selectExpr("*", f"row_number() OVER ({copies}) AS copy").where("copy = 1").select(*rows.columns)
+        return firsts(placed.repartition(_SMALL_TABLE_WRITERS, "folder"), "folder").select(*rows.columns)
+    sizes = stage(_folder_sizes(placed, keys))
+    if not sizes.where("has_hot_key").isEmpty():
+        placed = stage(firsts(placed))
+        sizes = stage(_folder_sizes(placed, keys))
+    pieces = lookup_join(placed, sizes, ["folder"]).withColumn("piece", F.pmod(F.hash(*keys), "files"))
+    return firsts(pieces.repartition("folder", "piece"), "folder", "piece").select(*rows.columns)
+
+
+def _folder_sizes(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``files`` that each folder needs. A hot key shows as a hash bin that stands out from the mean."""
+    hot_rows = HOT_KEY_ROWS.get(placed.sparkSession)
+    bins = aggregate(placed, ["folder", F.pmod(F.hash(*keys), _KEY_BINS)], size="count(*)")
+    return aggregate(
+        bins,
+        ["folder"],
+        files=f"ceil(sum(size) / {_HOT_KEYS_PER_FILE * hot_rows})",
+        has_hot_key=f"max(size) - sum(size) / {_KEY_BINS} > {hot_rows}",
+    )
 
 
 class SavedTable:

@@ -68,6 +68,17 @@ def test_copies_are_dropped_in_the_one_shuffle_that_gathers_folders(skewed):
     assert_rows(distinct, skewed)
 
 
+def test_copies_of_one_hot_row_shrink_before_any_shuffle(skewed, monkeypatch):
+    staged = []
+    monkeypatch.setattr("ordertide.sinks.tables.stage", lambda rows: staged.append(plan_text(rows)) or stage(rows))
+    rows = stage(skewed.selectExpr("if(k = 'hot', 0, id) AS id", "k", "id AS arrival"))
+    distinct = distinct_by_folder(rows, ["k"], ["id"], order="arrival")
+    before_shuffles = [plan.rpartition("Exchange")[2] for plan in staged]
+    assert any("WindowGroupLimit" in steps for steps in before_shuffles)
+    assert_rows(distinct, rows.where("id = arrival"))
+    assert distinct_by_folder(rows.drop("arrival"), ["k"], ["id"]).count() == 4_001
+
+
 def test_components_of_a_long_path_and_a_large_star(spark, as_if_large):
     path = spark.range(300).selectExpr("id AS a", "id + 1 AS b")
     star = spark.range(1_001, 3_000).selectExpr("1000L AS a", "id AS b")
