@@ -3,10 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ordertide.operators import frequent, ordered
+from ordertide.operators import frequent, offsets, ordered
 from ordertide.operators.graph import connected_components, find_roots
 from ordertide.operators.skew import lookup_join
-from ordertide.plans import changes, health, orders, reading, relations, volume
+from ordertide.plans import changes, fulfilment, health, orders, reading, relations, volume
 from ordertide.session import HOT_KEY_ROWS
 from ordertide.sinks.tables import distinct_by_folder
 from ordertide.workspace import matching_paths, no_rows, stage, staging_scope
@@ -123,6 +123,36 @@ def test_json_is_parsed_once_per_level_and_without_python(spark, given_tables, p
     assert "Python" not in text
 
 
+def test_the_table_counter_stages_counts_instead_of_messages(spark, given_tables, monkeypatch):
+    sizes = []
+
+    def stage_and_count(rows):
+        staged = stage(rows)
+        sizes.append(staged.where("reject IS NULL").count())
+        return staged
+
+    monkeypatch.setattr("ordertide.streaming.counters.stage", stage_and_count)
+    monkeypatch.setattr("ordertide.streaming.job.stage", stage_and_count)
+    totals = fulfilment.table_daily_count(spark, given_tables)
+    assert sizes == [totals.count()]
+
+
+def test_a_message_from_the_future_does_not_pair_stragglers_with_days(spark, monkeypatch):
+    sizes = []
+
+    def join_and_count(*arguments):
+        joined = lookup_join(*arguments)
+        sizes.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(offsets, "lookup_join", join_and_count)
+    ts = "timestamp_seconds(86400 * if(id = 0, 30, (id - 1) DIV 10)) AS ts"
+    log = spark.range(301).selectExpr("'t' AS topic", "0 AS partition_id", "id AS msg_offset", ts)
+    starts = offsets.seek_offsets_by_day(log).select("start_offset", "replay_cnt", "older_cnt")
+    assert_rows(starts, [(0, 301, 10 * day) for day in range(31)])
+    assert max(sizes) == 301
+
+
 def test_assigned_partitions_reach_the_scan(spark, given_tables):
     assert "PushedFilters: [In(topic" in plan_text(reading.read_assigned_partitions(spark, given_tables))
 
