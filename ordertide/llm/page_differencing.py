@@ -1,29 +1,31 @@
 """Extracts the main text of web pages by deleting what each shares with its nearest page on the same host.
 
-All pages are put in the order of their addresses, in which a page's nearest URL is one of its two
-neighbours. That order is cut into even slices, whatever the size of a host. Each slice also gets
-the page on either side of it, so that the cuts do not affect the result. Pages are shuffled and
-parsed once, and a task holds three of them at a time.
+All pages are put in the order of their addresses, and that order is cut into even slices, whatever the
+size of a host. Adjacent pages that show one article or nothing form a run, and the nearest other article
+of each is on one of the two pages around that run. A first pass finds the runs, however long, from
+addresses and hashes. The second reads each slice in order, and is lent the pages around a run that it
+could not see in time. So the cuts do not affect the result, and no task holds a run in memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, groupby
+from itertools import batched, chain, groupby, pairwise
 from operator import itemgetter
 from os.path import commonprefix
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ordertide.llm.batches import text_pieces
 from ordertide.llm.frames import literal
 from ordertide.llm.html_lines import Outline, outline
-from ordertide.llm.page_template import article_lines, is_same_article, shared_lines
-from ordertide.operators.skew import planned_bytes
+from ordertide.llm.page_template import article_hashes, article_lines, is_same_article, shared_lines
+from ordertide.operators.skew import lookup_join, planned_bytes
+from ordertide.workspace import stage
 
 # The groups are the host without "www.", and the path with its query.
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(?i:www\.)?([^/?#\s]*)([^#\s]*)"
@@ -32,6 +34,17 @@ _SAMPLES_PER_SLICE = 32
 # The ends of the slices are literals in the plan. Beyond this number slices grow instead.
 _MOST_SLICES = 20_000
 _OUTPUT_CHARS = 4 << 20
+# What a row is to the page at its place. Lent pages sort before the page itself.
+_BEFORE, _AFTER, _OWN = range(3)
+_RUNS_AT_ONCE = 10_000
+_MARKS = pa.schema({"slice": pa.int32(), "place": pa.string(), "article": pa.int64(), "shown": pa.list_(pa.int64())})
+_RUNS = pa.schema(
+    {
+        "slice": pa.int32(),
+        "article": pa.int64(),
+        **dict.fromkeys(["before", "start", "borrower", "end", "after"], pa.string()),
+    }
+)
 _RESULT = pa.schema(
     {
         "page_id": pa.int64(),
@@ -47,11 +60,12 @@ _RESULT = pa.schema(
 def extract_main_text(pages: DataFrame, slices: int | None = None) -> DataFrame:
     """``(page_id, url, text, partner_id, n_lines, n_shared)`` for every row of ``(page_id, url, html)``.
 
-    ``text`` is the article's blocks joined by empty lines. The partner is the neighbour whose path has
-    the longer common prefix, the earlier one on a tie, unless it is empty or shows the same article.
-    ``n_shared`` of the page's ``n_lines`` align with it. A page without a partner or a URL is read by
-    its markup alone. Null or empty html gives an empty text. Repeated rows get equal results, and other
-    columns are ignored. ``slices`` only affects the layout.
+    ``text`` is the article's blocks joined by empty lines. On either side, the nearest page of the host
+    that is not empty and does not show the same article is a candidate. The partner is the one whose path
+    has the longer common prefix, the earlier one on a tie. ``n_shared`` of the page's ``n_lines`` align
+    with it. A page without a partner or a URL is read by its markup alone. Null or empty html gives an
+    empty text. Repeated rows get equal results, and other columns are ignored. ``slices`` only affects
+    the layout.
     """
     url = F.coalesce("url", F.lit(""))
     host, path = F.lower(F.regexp_extract(url, _URL, 1)), F.regexp_extract(url, _URL, 2)
@@ -60,16 +74,16 @@ def extract_main_text(pages: DataFrame, slices: int | None = None) -> DataFrame:
     addressed = texts.withColumn("address", address)
 
     firsts = _slice_starts(addressed, slices or _slice_count(pages))
-    sliced = addressed.withColumn("slice", _slice_of(firsts))
-    lasts = [last for _, last in sorted(sliced.groupBy("slice").agg(F.max("address")).collect())]
-    own = F.col("slice")
-    served = F.array(
-        own,
-        F.when((F.col("address") == F.get(_literal(firsts), own)) & (own > 0), own - 1),
-        F.when((F.col("address") == F.get(_literal(lasts), own)) & (own < len(lasts) - 1), own + 1),
-    )
-    dealt = sliced.select("*", F.explode(F.array_compact(served)).alias("served"))
-    ordered = dealt.repartitionById(max(len(firsts), 1), "served").sortWithinPartitions("address", "url", "html")
+    place = F.concat_ws(" ", "address", F.hex(F.xxhash64("url", "html")))
+    sliced = addressed.withColumns({"slice": _slice_of(firsts), "place": place}).drop("address")
+    count = max(len(firsts), 1)
+
+    marks = sliced.select("slice", "place", "html").mapInArrow(_marks, from_arrow_schema(_MARKS))
+    in_order = marks.repartitionById(count, "slice").sortWithinPartitions("place")
+    loans = stage(_loans(stage(in_order.mapInArrow(_runs, from_arrow_schema(_RUNS))), count))
+    lent = lookup_join(sliced.drop("slice"), loans, ["place"], "inner").distinct()
+    dealt = sliced.withColumn("role", F.lit(_OWN)).unionByName(lent, allowMissingColumns=True)
+    ordered = dealt.repartitionById(count, "slice").sortWithinPartitions(F.coalesce("borrower", "place"), "role")
 
     return ordered.mapInArrow(lambda batches: _in_batches(_extract(_read(batches))), from_arrow_schema(_RESULT))
 
@@ -102,6 +116,77 @@ def _literal(addresses: list[str]) -> Column:
     return literal(addresses, "array<string>")
 
 
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
+    return (batch[piece].to_pylist() for batch in batches for piece in text_pieces(batch["html"]))
+
+
+def _marks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in _pieces(batches):
+        for row in rows:
+            row["article"], row["shown"] = article_hashes(outline(row["html"]))
+        yield pa.RecordBatch.from_pylist(rows, _MARKS)
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    marks = (mark for batch in batches for mark in batch.to_pylist())
+    runs = (run for _, own in groupby(marks, itemgetter("slice")) for run in _runs_in_slice(own))
+    return (pa.RecordBatch.from_pylist(rows, _RUNS) for rows in batched(runs, _RUNS_AT_ONCE))
+
+
+def _runs_in_slice(marks: Iterable[dict]) -> Iterator[dict]:
+    """The runs that touch an end of the slice, and those whose borrower is not next to the page after them.
+
+    The borrower is the run's first page that has the article as its own; others may only show it. Empty
+    pages end no run, and also form runs of their own, without an article.
+    """
+    running: dict[int | None, dict] = {}
+    previous = last_filled = None
+    for mark in marks:
+        place, shown = mark["place"], set(mark["shown"])
+        for article in running.keys() - shown if shown else ():
+            run = running.pop(article)
+            if run["before"] is None or run.get("borrower", previous) != previous:
+                yield run | {"after": place}
+        for article in shown or [None]:
+            if article not in running:
+                running[article] = {"slice": mark["slice"], "article": article, "before": last_filled, "start": place}
+            running[article]["end"] = place
+        running[mark["article"]].setdefault("borrower", place)
+        previous, last_filled = place, place if shown else last_filled
+    yield from running.values()
+
+
+def _loans(runs: DataFrame, slices: int) -> DataFrame:
+    """``(slice, borrower, role, place)`` for each page that a run needs and its slice does not offer in time."""
+    filled = runs.where("article IS NOT NULL").groupBy("slice").agg(F.min("start"), F.max("end"))
+    heads, tails = {}, {}
+    for number, head, tail in filled.collect():
+        heads[number], tails[number] = head, tail
+    # The nearest page with text before and after each slice, or "" if there is none.
+    earlier, later = [""] * slices, [""] * slices
+    for number in range(1, slices):
+        earlier[number] = tails.get(number - 1, earlier[number - 1])
+        later[~number] = heads.get(slices - number, later[-number])
+
+    def beyond(side: str, outside: list[str], facing: str, order: Column) -> Column:
+        """The page on one side of a whole run. An article has at most two rows per slice here."""
+        parts = Window.partitionBy("article").orderBy(order)
+        adjacent = F.coalesce(side, F.get(_literal(outside), F.col("slice")))
+        goes_on = F.lag(facing).over(parts).eqNullSafe(adjacent)
+        return F.last(F.when(~goes_on, adjacent), ignorenulls=True).over(parts)
+
+    is_cut = F.col("before").isNull() | F.col("after").isNull()
+    joined = runs.where(is_cut).select(
+        "slice",
+        "borrower",
+        F.when(F.col("before").isNull(), beyond("before", earlier, "end", F.asc("start"))).alias("earlier"),
+        beyond("after", later, "start", F.desc("start")).alias("later"),
+    )
+    around = joined.union(runs.where(~is_cut).selectExpr("slice", "borrower", "NULL", "after"))
+    sides = around.selectExpr("slice", "borrower", f"stack(2, {_BEFORE}, earlier, {_AFTER}, later) AS (role, place)")
+    return sides.where("borrower IS NOT NULL AND place != ''")
+
+
 @dataclass(frozen=True)
 class _Page:
     page_id: int | None
@@ -109,33 +194,46 @@ class _Page:
     host: str
     path: str
     outline: Outline
-    # How many rows it stands for here: none if it is only lent from the next slice.
+    # How many equal rows it stands for.
     rows: int
+    # The pages lent to the run that it begins, by role.
+    lent: dict[int, _Page]
 
 
 def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[_Page]:
-    rows = (row for batch in batches for piece in text_pieces(batch["html"]) for row in batch[piece].to_pylist())
-    for (page_id, url, address, html), copies in groupby(rows, itemgetter("page_id", "url", "address", "html")):
-        host, path, _ = address.split(" ", 2)
-        yield _Page(page_id, url, host, path, outline(html), sum(row["slice"] == row["served"] for row in copies))
+    rows, lent = chain.from_iterable(_pieces(batches)), {}
+    fields = itemgetter("page_id", "url", "place", "html", "role")
+    for (page_id, url, place, html, role), copies in groupby(rows, fields):
+        host, path, _ = place.split(" ", 2)
+        if role == _OWN:
+            yield _Page(page_id, url, host, path, outline(html), sum(1 for _ in copies), lent)
+            lent = {}
+        else:
+            lent[role] = _Page(page_id, url, host, path, outline(html), 0, {})
 
 
 def _extract(pages: Iterable[_Page]) -> Iterator[dict]:
-    before = page = None
-    for after in chain(pages, [None]):
-        if page and page.rows:
-            partner = _partner(page, before, after)
-            shared = shared_lines(page.outline, partner.outline) if partner else set()
-            result = {
-                "page_id": page.page_id,
-                "url": page.url,
-                "text": "\n\n".join(line.text for line in article_lines(page.outline, shared)),
-                "partner_id": partner and partner.page_id,
-                "n_lines": len(page.outline.lines),
-                "n_shared": len(shared),
-            }
-            yield from (result for _ in range(page.rows))
-        before, page = page, after
+    around: dict[int | None, tuple[_Page | None, _Page | None]] = {}
+    last_filled = None
+    for page, following in pairwise(chain(pages, [None])):
+        article, shown = article_hashes(page.outline)
+        before, after = around.get(article, (last_filled, None))
+        if shown:
+            around = {other: around.get(other, (last_filled, None)) for other in shown}
+            last_filled = page
+        before, after = around[article] = page.lent.get(_BEFORE, before), page.lent.get(_AFTER, after)
+
+        partner = _partner(page, before, after or following)
+        shared = shared_lines(page.outline, partner.outline) if partner else set()
+        result = {
+            "page_id": page.page_id,
+            "url": page.url,
+            "text": "\n\n".join(line.text for line in article_lines(page.outline, shared)),
+            "partner_id": partner and partner.page_id,
+            "n_lines": len(page.outline.lines),
+            "n_shared": len(shared),
+        }
+        yield from (result for _ in range(page.rows))
 
 
 def _partner(page: _Page, *neighbours: _Page | None) -> _Page | None:

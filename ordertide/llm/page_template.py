@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from itertools import dropwhile
 
 import numpy as np
+import xxhash
 
 from ordertide.llm.html_lines import HEADINGS, PROSE, Element, Line, Outline
 
@@ -42,6 +43,16 @@ def is_same_article(page: Outline, partner: Outline) -> bool:
     return page.title == partner.title and any(line.text == longest for line in partner.lines)
 
 
+def article_hashes(page: Outline) -> tuple[int | None, list[int]]:
+    """A hash of the page's title with its longest line, if it has lines, and with each of its lines.
+
+    ``is_same_article`` holds where the first of a page is among the second of its partner.
+    """
+    title = xxhash.xxh3_64_intdigest(page.title.encode())
+    hashes = {line.text: xxhash.xxh3_64_intdigest(line.text.encode(), title) - (1 << 63) for line in page.lines}
+    return hashes.get(max(hashes, key=len, default=None)), list(hashes.values())
+
+
 def article_lines(page: Outline, shared: set[Line]) -> list[Line]:
     """What is left of a page when its ``shared`` lines are deleted, with two corrections from its markup.
 

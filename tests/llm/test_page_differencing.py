@@ -1,6 +1,8 @@
 import html
+import random
 import re
 from functools import cache
+from os.path import commonprefix
 
 import pytest
 from hypothesis import given
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from ordertide.llm import plans
 from ordertide.llm.html_lines import outline
 from ordertide.llm.page_differencing import extract_main_text
-from ordertide.llm.page_template import article_lines, common_subsequence
+from ordertide.llm.page_template import article_lines, common_subsequence, is_same_article
 from tests.llm.corpus import prose, table
 from tests.support.compare import assert_rows
 
@@ -79,7 +81,7 @@ def test_the_partner_is_the_nearest_other_article_of_the_host(spark):
     ]
     pages = table(spark, PAGES, rows).withColumns(dict.fromkeys(["text", "slice", "address"], F.lit("mine")))
     found = {row.page_id: row for row in extract_main_text(pages).collect()}
-    partners = {1: 2, 2: 1, 3: 2, 4: 5, 5: 4, 10: 11, 11: 10}
+    partners = {1: 2, 2: 1, 3: 5, 4: 5, 5: 4, 10: 11, 11: 10}
     assert {number: row.partner_id for number, row in found.items()} == {row[0]: partners.get(row[0]) for row in rows}
     assert found[3].text == found[4].text == article(3)[1]
     assert article(6)[1] in found[6].text and article(7)[1] in found[7].text
@@ -88,6 +90,39 @@ def test_the_partner_is_the_nearest_other_article_of_the_host(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("copies, slices", [(5, 1), (300, 9)])
+def test_every_page_in_a_run_of_copies_loses_the_template(spark, copies, slices):
+    (_, url, shown), other = site("flat", [1, 2])
+    rows = [(100 + n, f"{url}?utm={n:03}", None if n % 7 == 6 else shown) for n in range(copies)]
+    found = extract_main_text(table(spark, PAGES, [*rows, other]), slices).where("page_id >= 100").collect()
+    expected = [(n, article(1)[1] if markup else "") for n, _, markup in rows]
+    assert_rows([(row.page_id, row.text) for row in found], expected)
+    assert {row.partner_id for row in found if row.text} == {2}
+
+
+@pytest.mark.parametrize("slices", [1, 40])
+def test_partners_are_those_of_a_search_through_the_whole_host(spark, as_if_large, slices):
+    choices, pages = random.Random(3), []
+    for run in range(60):
+        body = article(choices.randrange(3))[0]
+        # A page with a long remark shows the plain page's article, but not the other way round.
+        versions = ["", body, *(f"{body}<p>{f'remark {n} ' * 40}" for n in range(2))]
+        shown = choices.sample(versions, choices.randint(1, 3))
+        for _ in range(choices.choice([1, 1, 2, 5, 80])):
+            pages.append((f"h{run // 15}.example", f"/{len(pages):04}", choices.choice(shown)))
+    outlines = [outline(markup) for *_, markup in pages]
+
+    def partner(n):
+        others = (m for m in [*reversed(range(n)), *range(n + 1, len(pages))] if pages[m][0] == pages[n][0])
+        usable = (m for m in others if outlines[m].lines and not is_same_article(outlines[n], outlines[m]))
+        return max(usable, key=lambda m: len(commonprefix([pages[n][1], pages[m][1]])), default=None)
+
+    rows = [(n, f"http://{host}{path}", markup) for n, (host, path, markup) in enumerate(pages)]
+    rows += rows[::11]
+    found = extract_main_text(table(spark, PAGES, rows), slices)
+    assert_rows(found.select("page_id", "partner_id"), [(n, partner(n)) for n, *_ in rows])
+
+
 @pytest.mark.parametrize(
     "markup, blocks",
     [
