@@ -8,7 +8,7 @@ once. Cursors then pivot only through the blocks whose bound reaches the thresho
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
@@ -23,19 +23,33 @@ _ROUNDING = 1e-9
 
 
 class Bm25Index:
-    """Entries are arrays of term hashes. A score is a share of what the entry scores against itself."""
-
-    def __init__(self, entries: Sequence[np.ndarray], k1: float = 1.2, b: float = 0.75, block_size: int = 8):
+    """Entries are arrays of term hashes. A score is a share of what the entry scores against itself.
+
+    ``scale`` gives each entry a threshold of its own. From the entry's number and what each of its places
+    adds to its score, it makes the positive factor that a search's threshold is multiplied by.
+    """
+
+    def __init__(
+        self,
+        entries: Sequence[np.ndarray],
+        k1: float = 1.2,
+        b: float = 0.75,
+        block_size: int = 8,
+        scale: Callable[[int, np.ndarray], float] = lambda entry, shares: 1.0,
+    ):
         sizes = np.array([len(entry) for entry in entries])
         vocabulary, terms = np.unique(np.concatenate(entries), return_inverse=True)
         owners = np.repeat(np.arange(len(entries)), sizes)
-        postings, frequency = np.unique(terms * len(entries) + owners, return_counts=True)
+        postings, places, frequency = np.unique(terms * len(entries) + owners, return_inverse=True, return_counts=True)
         terms, self._entries = np.divmod(postings, len(entries))
 
         holders = np.bincount(terms)[terms]
         idf = np.log1p((len(entries) - holders + 0.5) / (holders + 0.5))
         weights = idf * frequency * (k1 + 1) / (frequency + k1 * (1 - b + b * sizes[self._entries] / sizes.mean()))
-        self._impacts = weights / np.bincount(self._entries, weights)[self._entries]
+        shares = weights / np.bincount(self._entries, weights)[self._entries]
+        by_entry = np.split((shares / frequency)[places], np.cumsum(sizes)[:-1])
+        self._scales = np.array([scale(entry, own) for entry, own in enumerate(by_entry)])
+        self._impacts = shares / self._scales[self._entries]
 
         self._vocabulary = pd.Index(vocabulary)
         self._range_count = len(entries) // block_size + 1
@@ -62,7 +76,8 @@ class Bm25Index:
             for first, last in pairwise(run_bounds(cells[live])):
                 query = int(queries[start + askers[live[first]]])
                 cursors = [self._cursor(block) for block in blocks[live[first:last]].tolist()]
-                yield from ((query, entry, score) for entry, score in _wand(cursors, threshold))
+                for entry, score in _wand(cursors, threshold):
+                    yield query, entry, score * self._scales.item(entry)
 
     def _cursor(self, block: int) -> _Cursor:
         postings = slice(self._block_starts[block], self._block_starts[block + 1])

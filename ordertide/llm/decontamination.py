@@ -1,15 +1,17 @@
 """Finds the test items of a benchmark in training documents.
 
-The items are indexed by their word pairs, and every passage of every document is a BM25 query. What
-it retrieves is verified by how much of the item's question and answer stands in and around the
-passage. The index travels to the documents, which are not shuffled.
+Questions, answers and whole items are indexed by their word pairs, and every passage of every document
+is, with its surroundings, a BM25 query. What it retrieves is verified by how much of the item's question
+and answer stands there. The index travels to the documents, which are not shuffled.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from math import ceil
 
 import numpy as np
@@ -43,9 +45,9 @@ _SENTENCE_BREAK = re.compile(r"[.?!]\s+(?=\w)")
 class LeakSearch:
     """How items are retrieved and verified. Case and punctuation never matter.
 
-    Passages are twice ``stride`` words long and start every ``stride`` words, and items are indexed in
-    segments no longer than that, so a copied segment lies whole in some passage. A segment is retrieved
-    if the passage has ``min_score`` of its own BM25 score over terms of ``term_words`` words.
+    Passages are twice ``stride`` words long and start every ``stride`` words, and an item is compared with
+    a passage and as many words on either side as it has itself. It is retrieved by BM25 over terms of
+    ``term_words`` words, from the least score that a leak of it can have, so retrieval loses no leak.
 
     A word of the item overlaps if it is in a run of ``run_words`` that the document has too. The
     question, the answer or the whole item has leaked if a share ``min_overlap`` of its words overlap,
@@ -54,7 +56,6 @@ class LeakSearch:
 
     term_words: int = 2
     stride: int = 64
-    min_score: float = 0.25
     run_words: int = 3
     min_overlap: float = 0.5
     min_words: int = 10
@@ -121,50 +122,112 @@ class _Item:
     question: np.ndarray
     answer: np.ndarray
 
+    @cached_property
+    def words(self) -> np.ndarray:
+        return np.concatenate([self.question, self.answer])
+
+
+@dataclass(frozen=True)
+class _Entry:
+    """A question, an answer or a whole item, of whose ``terms`` a leak has at least ``needed``."""
+
+    item: int
+    terms: np.ndarray
+    needed: int
+
+    def least_score(self, shares: np.ndarray) -> float:
+        return np.sort(shares)[: self.needed].sum()
+
+
+class _Retriever:
+    """An index of entries with terms of ``width`` words, whose items have at most ``reach`` words.
+
+    A query stands for the passages that start in one stretch of ``reach`` words. With the stretch before
+    and the two after, it has all the words that those passages are verified on.
+    """
+
+    def __init__(self, entries: Sequence[_Entry], width: int, reach: int):
+        self._width, self._reach = width, reach
+        self._item_of = [entry.item for entry in entries]
+        terms = [entry.terms for entry in entries]
+        self._index = Bm25Index(terms, scale=lambda number, shares: entries[number].least_score(shares))
+
+    def __call__(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, range, int, float]]:
+        """``(text, stretch, item, score)`` for every entry that reaches its least score."""
+        terms = self._index.term_ids(gram_hashes(hashes, self._width))
+        places = np.flatnonzero(terms >= 0)
+        docs = words.text_at(places)
+        inside = places + self._width <= words.offsets[docs + 1]
+        places, docs = places[inside], docs[inside]
+
+        counts = words.counts
+        firsts = offsets_of(-(-counts // self._reach))
+        own = firsts[docs] + (places - words.offsets[docs]) // self._reach
+        queries = np.clip(own + np.arange(-2, 2)[:, None], firsts[docs], firsts[docs + 1] - 1)
+        for query, entry, score in self._index.search(queries.ravel(), np.tile(terms[places], len(queries)), 1.0):
+            doc = firsts.searchsorted(query, side="right") - 1
+            start = (query - firsts[doc]) * self._reach
+            yield doc, range(start, min(start + self._reach, counts[doc])), self._item_of[entry], score
+
 
 class _LeakFinder:
     def __init__(self, items: Sequence[_Item], search: LeakSearch):
         self._items, self._search = items, search
-        segments, self._item_of = [], []
+        entries = defaultdict(list)
         for number, item in enumerate(items):
-            terms = gram_hashes(np.concatenate([item.question, item.answer]), search.term_words)
-            own = np.array_split(terms, ceil(len(terms) / search.stride))
-            segments += own
-            self._item_of += [number] * len(own)
-        self._index = Bm25Index(segments) if segments else None
+            reach = search.stride << (ceil(len(item.words) / search.stride) - 1).bit_length()
+            for width, entry in self._entries(number, item):
+                entries[width, reach].append(entry)
+        self._retrievers = [_Retriever(own, width, reach) for (width, reach), own in entries.items()]
 
     def __call__(self, texts: pa.StringArray) -> pa.Array:
         words = Words.of(folded(texts))
         hashes = words.hashes()
-        leaks: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-        best_first = sorted(self._retrieve(words, hashes), key=lambda hit: -hit[3])
-        for doc, start, number, score in best_first:
-            if number not in leaks[doc]:
-                item = self._items[number]
-                overlaps = self._verify(item, hashes[words.offsets[doc] : words.offsets[doc + 1]], start)
-                if overlaps:
-                    leaks[doc][number] = (item.item_id, min(score, 1.0), *overlaps, start)
-        return pa.array([[found[number] for number in sorted(found)] for found in leaks], _LEAKS)
-
-    def _retrieve(self, words: Words, hashes: np.ndarray) -> list[tuple[int, int, int, float]]:
-        """``(text, first word of the passage, item, score)`` for everything above the threshold."""
-        if self._index is None:
-            return []
-        width, stride = self._search.term_words, self._search.stride
-        terms = self._index.term_ids(gram_hashes(hashes, width))
-        places = np.flatnonzero(terms >= 0)
-        docs = words.text_at(places)
-        inside = places + width <= words.offsets[docs + 1]
-        places, docs = places[inside], docs[inside]
+        retrieved: dict[tuple[int, int], dict[int, float]] = defaultdict(dict)
+        for retrieve in self._retrievers:
+            for doc, stretch, number, score in retrieve(words, hashes):
+                scores = retrieved[doc, number]
+                for start in stretch[:: self._search.stride]:
+                    scores[start] = max(scores.get(start, 0.0), min(score, 1.0))
+
+        leaks: list[list[tuple]] = [[] for _ in range(len(texts))]
+        for (doc, number), scores in sorted(retrieved.items()):
+            own = hashes[words.offsets[doc] : words.offsets[doc + 1]]
+            if leak := self._best_leak(self._items[number], own, scores):
+                leaks[doc].append(leak)
+        return pa.array(leaks, _LEAKS)
+
+    def _entries(self, number: int, item: _Item) -> Iterator[tuple[int, _Entry]]:
+        """Each part that can leak, with the words per term. An overlap has the fewest terms if its runs are apart."""
+        search = self._search
+        parts = [part for part in (item.question, item.answer) if len(part)]
+        for tested in [parts, *([part] for part in parts if len(parts) > 1)]:
+            words = np.concatenate(tested)
+            needed = self._words_needed(item, len(words))
+            # A part shorter than a run can overlap without any term. If that is enough, words are the terms.
+            in_runs = needed - sum(len(part) for part in tested if len(part) < search.run_words)
+            width = min(search.term_words, search.run_words) if in_runs > 0 else 1
+            terms = ceil(in_runs * (search.run_words - width + 1) / search.run_words) if width > 1 else needed
+            if needed <= len(words):
+                yield width, _Entry(number, gram_hashes(words, width), terms)
+
+    def _words_needed(self, item: _Item, size: int) -> int:
+        """How many words must overlap for a part of ``size`` words to have leaked."""
+        return max(min(self._search.min_words, len(item.words)), ceil(self._search.min_overlap * size), 1)
+
+    def _best_leak(self, item: _Item, doc: np.ndarray, scores: dict[int, float]) -> tuple | None:
+        """The leak at the first passage with the greatest overlap, and then with the most terms in itself."""
+        search = self._search
+        verified = {start: overlaps for start in sorted(scores) if (overlaps := self._verify(item, doc, start))}
+        if not verified:
+            return None
+
+        def rank(start: int) -> tuple[float, int]:
+            passage = doc[start : start + 2 * search.stride]
+            return sum(verified[start]), _overlapping_words(item.words, passage, search.term_words)
 
-        first_passage = offsets_of(words.counts // stride + 1)
-        later = first_passage[docs] + (places - words.offsets[docs]) // stride
-        passages = np.concatenate([np.maximum(later - 1, first_passage[docs]), later])
-        hits = []
-        for passage, segment, score in self._index.search(passages, np.tile(terms[places], 2), self._search.min_score):
-            doc = first_passage.searchsorted(passage, side="right") - 1
-            hits.append((doc, (passage - first_passage[doc]) * stride, self._item_of[segment], score))
-        return hits
+        best = max(verified, key=rank)
+        return item.item_id, scores[best], *verified[best], best
 
     def _verify(self, item: _Item, doc: np.ndarray, start: int) -> tuple[float, float] | None:
         """The overlap of the question and of the answer around a passage, if they amount to a leak."""
@@ -172,9 +235,8 @@ class _LeakFinder:
         sizes = len(item.question), len(item.answer)
         around = doc[max(start - sum(sizes), 0) : start + 2 * search.stride + sum(sizes)]
         found = [_overlapping_words(part, around, search.run_words) for part in (item.question, item.answer)]
-        least = min(search.min_words, sum(sizes))
         tested = [*zip(found, sizes), (sum(found), sum(sizes))]
-        if any(count >= max(least, search.min_overlap * size) for count, size in tested):
+        if any(count >= self._words_needed(item, size) for count, size in tested):
             return found[0] / max(sizes[0], 1), found[1] / max(sizes[1], 1)
         return None
 

@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 from math import log
@@ -5,9 +6,10 @@ from math import log
 import numpy as np
 import pytest
 
-from ordertide.llm import plans
+from ordertide.llm import decontamination, plans
+from ordertide.llm.batches import per_text
 from ordertide.llm.bm25 import Bm25Index
-from ordertide.llm.decontamination import drop_contaminated, question_and_answer, with_leaks
+from ordertide.llm.decontamination import LeakSearch, drop_contaminated, question_and_answer, with_leaks
 from tests.llm.corpus import documents, prose, table, with_odd_rows
 from tests.support.compare import assert_rows
 
@@ -87,6 +89,52 @@ def test_question_and_answer_overlap_are_reported_apart(spark):
     assert_rows(overlaps, [(0, [1.0], [1.0]), (1, [1.0], [0.0])])
 
 
+def test_a_short_question_or_answer_leaks_without_the_long_rest(spark):
+    short, long = ([" ".join(prose(seed + size, size)) for seed in (0, 1)] for size in (12, 48))
+    rows = [(0, short[0], long[0]), (1, long[1], short[1])]
+    items = table(spark, "item_id bigint, question string, answer string", rows)
+    found = with_leaks(documents(spark, enumerate(map(embedded, short))), items)
+    overlaps = found.select("doc_id", "leaks.item_id", "leaks.question_overlap", "leaks.answer_overlap")
+    assert_rows(overlaps, [(0, [0], [1.0], [0.0]), (1, [1], [0.0], [1.0])])
+
+
+@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(term_words=3, stride=16, run_words=4, min_overlap=0.3)])
+def test_retrieval_loses_nothing_that_verifying_every_item_finds(spark, monkeypatch, search):
+    choices = random.Random(0)
+    sizes = [(1, 1), (2, 2), (9, 1), (0, 20), (12, 48), (48, 10), (20, 20), (11, 150), (90, 200)]
+    parts = [(prose(2 * n, asked, 300), prose(2 * n + 1, answered, 300)) for n, (asked, answered) in enumerate(sizes)]
+    parts.append((["w1", "w2"] * 8, prose(99, 40, 5)))
+    texts = []
+    for n in range(300):
+        question, answer = choices.choice(parts)
+        copied, length = choices.choice([question, answer, question + answer]), choices.choice([1, 3, 4, 5, 13])
+        words, share = prose(1_000 + n, choices.randrange(150), 300), choices.choice([0.2, 0.6, 1])
+        for start in range(0, len(copied), length):
+            words += copied[start : start + length] * (choices.random() < share)
+            words += prose(n + start + 2_000, choices.choice([1, 2, 60]), 300)
+        texts.append(" ".join(words))
+    rows = [(n, *map(" ".join, part)) for n, part in enumerate(parts)]
+    items = table(spark, "item_id bigint, question string, answer string", rows)
+
+    def leaks():
+        found = with_leaks(documents(spark, enumerate(texts)), items, search)
+        return found.select("doc_id", "leaks.item_id", "leaks.question_overlap", "leaks.answer_overlap").collect()
+
+    def without_retrieval(finder, result):
+        numbers = range(len(finder._items))
+
+        def everything(words, _):
+            return ((doc, range(size), n, 1.0) for doc, size in enumerate(words.counts) for n in numbers)
+
+        finder._retrievers = [everything]
+        return per_text(finder, result)
+
+    retrieved = leaks()
+    monkeypatch.setattr(decontamination, "per_text", without_retrieval)
+    assert 50 < sum(bool(row.item_id) for row in retrieved) < 250
+    assert_rows(retrieved, leaks())
+
+
 def test_an_item_is_split_at_its_answer_mark_or_last_sentence():
     assert question_and_answer("Why? Say. ANSWER: So. Yes") == ("Why? Say. ", " So. Yes")
     assert question_and_answer("First. Second? Third.") == ("First. Second", "Third.")
