@@ -51,7 +51,8 @@ class LeakSearch:
 
     A word of the item overlaps if it is in a run of ``run_words`` that the document has too. The
     question, the answer or the whole item has leaked if a share ``min_overlap`` of its words overlap,
-    and at least ``min_words``. An item shorter than that must overlap completely.
+    and at least ``min_words``. An item shorter than that must overlap completely. An item has also leaked
+    if the document has ``long_run_words`` of its words in a row, however small a share of it they are.
     """
 
     term_words: int = 2
@@ -59,6 +60,7 @@ class LeakSearch:
     run_words: int = 3
     min_overlap: float = 0.5
     min_words: int = 10
+    long_run_words: int = 13
 
 
 def with_leaks(
@@ -105,12 +107,13 @@ def question_and_answer(item: str) -> tuple[str, str]:
 
 def _leaks_of(items: DataFrame, search: LeakSearch) -> Column:
     rows = sorted(items.collect(), key=lambda row: (row.item_id is not None, row.item_id or 0, row[1:]))
-    parts = [part for row in rows for part in (question_and_answer(row.text) if "text" in row else row[1:])]
+    texts = ((*question_and_answer(row.text), row.text) if "text" in row else (*row[1:], "") for row in rows)
+    parts = [part for own in texts for part in own]
     words = Words.of(folded(pa.array(parts, pa.string())))
     hashes = np.split(words.hashes(), words.offsets[1:-1])
     indexed = [
-        _Item(row.item_id, question, answer)
-        for row, question, answer in zip(rows, hashes[::2], hashes[1::2])
+        _Item(row.item_id, question, answer, written if len(written) > len(question) + len(answer) else None)
+        for row, question, answer, written in zip(rows, hashes[::3], hashes[1::3], hashes[2::3])
         if len(question) + len(answer) >= search.term_words
     ]
     return per_text(_LeakFinder(indexed, search), _LEAKS)
@@ -121,6 +124,8 @@ class _Item:
     item_id: int | None
     question: np.ndarray
     answer: np.ndarray
+    # The words with the answer mark between them, if there is one. A copy may keep it or leave it out.
+    marked: np.ndarray | None
 
     @cached_property
     def words(self) -> np.ndarray:
@@ -129,14 +134,16 @@ class _Item:
 
 @dataclass(frozen=True)
 class _Entry:
-    """A question, an answer or a whole item, of whose ``terms`` a leak has at least ``needed``."""
+    """A question, an answer or a whole item, of whose ``terms`` a leak has ``needed``, or ``in_a_row`` adjacent ones."""
 
     item: int
     terms: np.ndarray
     needed: int
+    in_a_row: int
 
     def least_score(self, shares: np.ndarray) -> float:
-        return np.sort(shares)[: self.needed].sum()
+        runs = np.convolve(shares, np.ones(self.in_a_row), "valid")
+        return min(np.sort(shares)[: self.needed].sum(), runs.min())
 
 
 class _Retriever:
@@ -200,16 +207,20 @@ class _LeakFinder:
     def _entries(self, number: int, item: _Item) -> Iterator[tuple[int, _Entry]]:
         """Each part that can leak, with the words per term. An overlap has the fewest terms if its runs are apart."""
         search = self._search
+        widest = min(search.term_words, search.run_words, search.long_run_words)
         parts = [part for part in (item.question, item.answer) if len(part)]
         for tested in [parts, *([part] for part in parts if len(parts) > 1)]:
             words = np.concatenate(tested)
             needed = self._words_needed(item, len(words))
             # A part shorter than a run can overlap without any term. If that is enough, words are the terms.
             in_runs = needed - sum(len(part) for part in tested if len(part) < search.run_words)
-            width = min(search.term_words, search.run_words) if in_runs > 0 else 1
+            width = widest if in_runs > 0 else 1
             terms = ceil(in_runs * (search.run_words - width + 1) / search.run_words) if width > 1 else needed
             if needed <= len(words):
-                yield width, _Entry(number, gram_hashes(words, width), terms)
+                yield width, _Entry(number, gram_hashes(words, width), terms, search.long_run_words - width + 1)
+        if item.marked is not None and len(item.marked) >= search.long_run_words:
+            marked = gram_hashes(item.marked, widest)
+            yield widest, _Entry(number, marked, len(marked), search.long_run_words - widest + 1)
 
     def _words_needed(self, item: _Item, size: int) -> int:
         """How many words must overlap for a part of ``size`` words to have leaked."""
@@ -236,10 +247,15 @@ class _LeakFinder:
         around = doc[max(start - sum(sizes), 0) : start + 2 * search.stride + sum(sizes)]
         found = [_overlapping_words(part, around, search.run_words) for part in (item.question, item.answer)]
         tested = [*zip(found, sizes), (sum(found), sum(sizes))]
-        if any(count >= self._words_needed(item, size) for count, size in tested):
+        if any(count >= self._words_needed(item, size) for count, size in tested) or self._has_long_run(item, around):
             return found[0] / max(sizes[0], 1), found[1] / max(sizes[1], 1)
         return None
 
+    def _has_long_run(self, item: _Item, around: np.ndarray) -> bool:
+        width = self._search.long_run_words
+        wordings = (words for words in (item.words, item.marked) if words is not None and len(words) >= width)
+        return any(_overlapping_words(words, around, width) for words in wordings)
+
 
 def _overlapping_words(part: np.ndarray, around: np.ndarray, run_words: int) -> int:
     width = min(run_words, len(part))

@@ -70,7 +70,7 @@ def test_copied_edited_and_partial_items_are_found_at_any_place(spark, index_byt
         (embedded(QUESTION, 300_000, 0), [1]),
         (embedded(" ".join("x" if n % 8 == 7 else word for n, word in enumerate(long_words))), [2]),
         (embedded(f"{' '.join(long_words[:200])} {QUESTION}"), [1, 2]),
-        (embedded(" ".join(long_words[:40])), []),
+        (embedded(" ".join(long_words[:40])), [2]),
         (embedded(" ".join(sorted(QUESTION.split()))), []),
         (embedded(ANSWER), []),
         ("Which river flows through the old harbour", []),
@@ -135,6 +135,16 @@ def test_retrieval_loses_nothing_that_verifying_every_item_finds(spark, monkeypa
     assert_rows(retrieved, leaks())
 
 
+def test_thirteen_words_in_a_row_leak_from_anywhere_in_a_long_item(spark):
+    question, answer = prose(2, 150), prose(3, 150)
+    items = table(spark, "item_id bigint, text string", [(1, " ".join([*question, "Answer:", *answer]))])
+    wordings = [question + answer, [*question, "Answer:", *answer]]
+    runs = [words[n : n + size] for words in wordings for size in (12, 13) for n in range(len(words) - size + 1)]
+    docs = documents(spark, [(n, embedded(" ".join(run), 10 + n % 130)) for n, run in enumerate(runs)])
+    expected = [(n, [1] if len(run) == 13 else []) for n, run in enumerate(runs)]
+    assert_rows(with_leaks(docs, items).select("doc_id", "leaks.item_id"), expected)
+
+
 def test_an_item_is_split_at_its_answer_mark_or_last_sentence():
     assert question_and_answer("Why? Say. ANSWER: So. Yes") == ("Why? Say. ", " So. Yes")
     assert question_and_answer("First. Second? Third.") == ("First. Second", "Third.")
