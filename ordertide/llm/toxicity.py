@@ -1,24 +1,26 @@
 """Scores documents for toxicity by the clauses that a weighted finite-state grammar matches in them.
 
 Labelled documents teach the grammar further insults, and calibrate how clause weights become a
-probability. Scoring is one pass without a shuffle.
+probability. Scoring is one pass without a shuffle, unless the lexicon is too large to send to every
+task. Its weaker entries are then joined to the texts that use them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from math import log
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from ordertide.llm.batches import per_text, text_pieces
+from ordertide.llm.batches import per_text, sorted_distinct, text_pieces
 from ordertide.llm.clause_grammar import SEED_INSULTS, ClauseGrammar
-from ordertide.llm.frames import packed, spread, text, unpacked
+from ordertide.llm.frames import joined_by_text, packed, spread, text, text_key, unpacked
 from ordertide.llm.words import Words, folded, gram_hashes
 from ordertide.operators.keyed import aggregate
 from ordertide.operators.skew import lookup_join, measured
@@ -49,18 +51,20 @@ class ToxicityModel:
     """The insults with their weights, and a logistic model over matched clauses. The default needs no labels.
 
     An entry such as ``idiot*`` is a stem of four to seven letters, and stands for all words that begin with it.
+    ``insults`` go to every task. ``further`` is a stored table of ``(word, weight)`` with any other entries.
     """
 
     insults: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(SEED_INSULTS, 1.0))
     coefficients: Sequence[float] = (-4.0, 1.0, 3.0, 1.5)
+    further: DataFrame | None = None
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, most_insults: int = 50_000) -> ToxicityModel:
         """Learn from every row of ``(doc_id, text)`` that ``labels`` mark as ``toxic`` 1 or 0.
 
         Null labels and ids are skipped, and an id labelled both ways is toxic. Without examples of
-        both kinds the result is the default model. The lexicon, which goes to every task, takes the
-        ``most_insults`` likeliest words.
+        both kinds the result is the default model. The ``most_insults`` likeliest entries go to every task
+        and the others are staged as ``further``, so that number does not affect any score.
         """
         verdicts = measured(aggregate(labels.where("toxic IS NOT NULL"), ["doc_id"], toxic="max(int(toxic)) > 0"))
         texts = spread(docs).select("doc_id", text().alias("text"))
@@ -68,8 +72,9 @@ class ToxicityModel:
         default = cls()
         if examples.select("toxic").distinct().count() < 2:
             return default
-        insults = _learn_insults(examples, most_insults) | default.insults
-        return cls(insults, _calibrate(examples, insults, default.coefficients))
+        learned, further = _learn_insults(examples, most_insults)
+        model = cls(learned | default.insults, further=further)
+        return replace(model, coefficients=_calibrate(_matched(examples, model), default.coefficients))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -79,7 +84,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     the score of any harmless text.
     """
     margin = " + ".join(f"{weight!r}D * {feature}" for weight, feature in zip(model.coefficients, _FEATURES))
-    rows = packed(spread(docs), matches=_matches(model.insults))
+    rows = _matched(spread(docs), model)
     scored = rows.selectExpr("row", "matches.clauses", f"1 / (1 + exp(-({margin}))) AS toxicity")
     return unpacked(scored, "clauses", "toxicity")
 
@@ -90,41 +95,74 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, rejected_from: float = REJ
     return with_toxicity(own, model).where(F.col("toxicity") < rejected_from).select("own.*")
 
 
-def _matches(insults: Mapping[str, float]) -> Column:
+def _matched(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Each document, ``packed``, with its ``matches`` under the whole lexicon."""
+    insults = dict(model.insults)
     entries = pa.array(list(insults), pa.string())
+    if model.further is None:
+        return packed(docs, matches=per_text(lambda texts: _matches(texts, insults, entries), _MATCHES))
+
+    @F.arrow_udf(from_arrow_type(_MATCHES))
+    def with_further(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, further in batches:
+            for piece in text_pieces(texts):
+                words, weights = further[piece].flatten().flatten()
+                known = dict(zip(words.to_pylist(), weights.to_pylist())) | insults
+                yield _matches(texts[piece], known, pa.array(list(known), pa.string())).cast(_MATCHES)
+
+    keys = docs.select(text_key().alias("text_key"), per_text(_keys_per_text, pa.list_(pa.string())).alias("keys"))
+    used = lookup_join(keys.selectExpr("text_key", "explode(keys) AS word"), model.further, ["word"], "inner")
+    rows = joined_by_text(docs, stage(aggregate(used, ["text_key"], further="collect_set(struct(word, weight))")))
+    matches = with_further.asNondeterministic()(text(), "further")
+    return rows.select("row", "row.text", "further").select("row", matches.alias("matches"))
+
+
+def _matches(texts: pa.StringArray, insults: Mapping[str, float], entries: pa.StringArray) -> pa.Array:
+    words = Words.of(folded(texts))
+    grammar = ClauseGrammar(_insults_among(words.distinct, insults, entries))
+    suspects = set(words.text_at(words.places_of(pa.array(sorted(grammar.triggers)))[0]).tolist())
+    clauses = [list(grammar.matches(texts[n].as_py())) if n in suspects else [] for n in range(len(texts))]
+    return pa.StructArray.from_arrays([words.counts, pa.array(clauses, _CLAUSES)], fields=_MATCHES.fields)
+
+
+def _keys_of(words: pa.StringArray) -> list[pa.StringArray]:
+    """The entries that could stand for each of ``words``: itself, and its stem of each length."""
+    stems = (pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, size), "*", "") for size in _STEM_LENGTHS)
+    return [words, *stems]
 
-    def compute(texts: pa.StringArray) -> pa.Array:
-        words = Words.of(folded(texts))
-        grammar = ClauseGrammar(_insults_among(words.distinct, insults, entries))
-        suspects = set(words.text_at(words.places_of(pa.array(sorted(grammar.triggers)))[0]).tolist())
-        clauses = [list(grammar.matches(texts[n].as_py())) if n in suspects else [] for n in range(len(texts))]
-        return pa.StructArray.from_arrays([words.counts, pa.array(clauses, _CLAUSES)], fields=_MATCHES.fields)
 
-    return per_text(compute, _MATCHES)
+def _keys_per_text(texts: pa.StringArray) -> pa.Array:
+    words = Words.of(folded(texts))
+    kinds = _keys_of(words.distinct)
+    keys = pa.concat_arrays(kinds).dictionary_encode()
+    codes = keys.indices.to_numpy().reshape(len(kinds), len(words.distinct))[:, words.codes]
+    size, owners = max(len(keys.dictionary), 1), np.repeat(np.arange(len(texts)), words.counts)
+    owners, codes = np.divmod(sorted_distinct((owners * size + codes).ravel()), size)
+    return pa.ListArray.from_arrays(owners.searchsorted(np.arange(len(texts) + 1)), keys.dictionary.take(codes))
 
 
 def _insults_among(words: pa.StringArray, insults: Mapping[str, float], entries: pa.StringArray) -> dict[str, float]:
     """Each of ``words`` that has an entry itself or by a stem, with the greatest such weight."""
-    stems = (pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, size), "*", "") for size in _STEM_LENGTHS)
     found: dict[str, float] = {}
-    for keys in (words, *stems):
+    for keys in _keys_of(words):
         listed = pc.is_in(keys, entries)
         for word, key in zip(words.filter(listed).to_pylist(), keys.filter(listed).to_pylist()):
             found[word] = max(found.get(word, 0.0), insults[key])
     return found
 
 
-def _learn_insults(examples: DataFrame, most_insults: int) -> dict[str, float]:
+def _learn_insults(examples: DataFrame, most_insults: int) -> tuple[dict[str, float], DataFrame | None]:
     """Each word's and stem's posterior probability of being an insult rather than spread like all other words.
 
     Uses in toxic texts count once per pair of neighbouring words. Otherwise a toxic page with many
-    near copies would turn all its rare words into insults.
+    near copies would turn all its rare words into insults. The ``most_insults`` likeliest entries are
+    collected, and any others are returned as a stored table.
     """
     uses = examples.mapInArrow(_word_uses, "word string, setting bigint, clean bigint")
     counts = stage(aggregate(uses, ["word"], toxic="count(DISTINCT setting)", clean="sum(clean)"))
     toxic, clean = counts.selectExpr("sum(toxic)", "sum(clean)").first()
     if not toxic or not clean:
-        return {}
+        return {}, None
     usual = toxic / (toxic + clean)
     purity = usual + (1 - usual) * _INSULT_PURITY
     odds = F.col("toxic") * log(purity / usual) + F.col("clean") * log(1 - _INSULT_PURITY) + log(_INSULT_PRIOR)
@@ -134,7 +172,12 @@ def _learn_insults(examples: DataFrame, most_insults: int) -> dict[str, float]:
     entries = counts.unionByName(stems.where(F.col("forms") >= _LEAST_FORMS).drop("forms"))
     weighed = entries.select("word", (1 / (1 + F.exp(-odds))).alias("weight"))
     likely = weighed.where(F.col("weight") >= _LEAST_INSULT_WEIGHT)
-    return dict(likely.orderBy(F.desc("weight"), "word").take(most_insults))
+    likeliest = likely.orderBy(F.desc("weight"), "word").take(most_insults + 1)
+    if len(likeliest) <= most_insults:
+        return dict(likeliest), None
+    word, weight = likeliest.pop()
+    is_further = (F.col("weight") < weight) | ((F.col("weight") == weight) & (F.col("word") >= word))
+    return dict(likeliest), stage(likely.where(is_further))
 
 
 def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,11 +194,10 @@ def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": toxic.distinct.take(toxic.codes), "setting": settings, "clean": 0 * places})
 
 
-def _calibrate(examples: DataFrame, insults: Mapping[str, float], prior: Sequence[float]) -> tuple[float, ...]:
+def _calibrate(matched: DataFrame, prior: Sequence[float]) -> tuple[float, ...]:
     """Logistic regression, drawn towards ``prior``, on the examples counted per cell of a bounded grid."""
     on_grid = (f"round({feature} / {_FEATURE_GRID}) * {_FEATURE_GRID}" for feature in _FEATURES)
-    matched = examples.select("toxic", _matches(insults).alias("matches"))
-    cells = matched.selectExpr("toxic", f"array({', '.join(on_grid)}) AS cell")
+    cells = matched.selectExpr("row.toxic", f"array({', '.join(on_grid)}) AS cell")
     counted = aggregate(cells, ["cell"], size="count(*)", toxic="count_if(toxic)")
     features, sizes, toxic = map(np.array, zip(*sorted(counted.collect())))
 

@@ -75,6 +75,19 @@ def test_new_insults_are_learned_but_not_the_words_of_a_much_copied_page(spark,
     assert {row.doc_id for row in drop_toxic(docs, model).collect()} == {*range(15, 200), *range(220, 226)}
 
 
+def test_insults_beyond_those_sent_to_every_task_still_count(spark, as_if_large):
+    abuse = [["zorblat", "w1", f"snarf{n}", "quonk"] * (n < 15) for n in range(200)]
+    texts = [" ".join(prose(n, 30, 300) + abuse[n] + prose(-n, 30, 300)) for n in range(200)]
+    docs = documents(spark, with_odd_rows([*texts, "You zorblat", "You quonk", "You snarfling"]), ["further", "word"])
+    labels = table(spark, LABELS, [(n, int(n < 15)) for n in range(200)])
+    whole, split = ToxicityModel.fit(docs, labels), ToxicityModel.fit(docs, labels, most_insults=1)
+    scored = with_toxicity(docs, split).collect()
+    assert {200, 201, 202} <= {row.doc_id for row in scored if row.clauses}
+    assert_rows(with_toxicity(docs, whole), scored)
+    assert len(split.insults) == len(ToxicityModel().insults) + 1
+    assert dict(split.further.collect()) | split.insults == whole.insults
+
+
 def test_odd_rows_are_scored_and_kept_without_any_labels(spark):
     rows = with_odd_rows(["You idiot", " ".join(prose(1, 300_000)) + ". I will kill you", "You are not an idiot"])
     docs = documents(spark, rows, ["toxicity", "matches", "own"])
