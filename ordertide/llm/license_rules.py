@@ -11,6 +11,7 @@ PARTS = {
     "granted": "licen[cs]ed|released|distributed|available|published|provided|offered",
     "under": "under (?:the terms of )?(?:the |an? )?",
     "gpl": "(?:gnu )?(?:general public licen[cs]e(?: gpl)?|gpl)",
+    "gpl_in_full": "(?:gnu )?general public licen[cs]e(?: gpl)?",
     "lgpl": "(?:gnu )?(?:lesser|library) general public licen[cs]e(?: lgpl)?",
     "agpl": "(?:gnu )?affero general public licen[cs]e(?: agpl)?",
     "by_fsf": "as published by the free software foundation (?:either )?version",
@@ -169,13 +170,13 @@ agpl-3.0           affero          <agpl> <v>3(?: 0)?
 agpl-3.0           agpl            (?:gnu )?agpl <v>3(?: 0)?
 agpl-3.0           agplv3          (?:gnu )?agplv3
 agpl-3.0-or-later  later           (?:<agpl> <v>3|agpl <v>3|agplv3)(?: 0)? <later>
-apache-1.0         apache+1        apache (?:software )?<license> <v>1 0
+apache-1.0         apache+0        apache (?:software )?<license> <v>1 0
 apache-1.1         apache+1        apache (?:software )?<license> <v>1 1
 apache-2.0         apache          apache (?:software )?<license> <v>2(?: 0)?
 apache-2.0         apache          apache <v>2(?: 0)? licen[cs]ed?
 apache-2.0         apache+under    <granted> <under>apache <v>2(?: 0)?
 apsl-2.0           apple+source    apple public source <license> <v>2 0
-artistic-1.0       artistic+1      artistic <license> <v>1 0
+artistic-1.0       artistic+0      artistic <license> <v>1 0
 artistic-2.0       artistic+0      artistic <license> <v>2 0
 bsd-2-clause       bsd+clause      (?:bsd (?:2|two) clause|(?:2|two) clause bsd)(?: <license>)?
 bsd-2-clause       bsd+simplified  simplified bsd <license>
@@ -222,12 +223,13 @@ eupl-1.1           eupl            eupl <v>1 1
 eupl-1.2           eupl            eupl <v>1 2
 gfdl-1.2           documentation   (?:gnu )?free documentation <license> <v>1 2
 gfdl-1.3           documentation   (?:gnu )?free documentation <license> <v>1 3
-gpl-1.0            general+public  <gpl> <v>1(?: 0)?
-gpl-2.0            general+public  <gpl> <v>2(?: 0)?
+gpl-1.0            general+public  <gpl_in_full> <v>1(?: 0)?
+gpl-1.0            gpl             (?:gnu )?gpl <v>1(?: 0)?
+gpl-2.0            general+public  <gpl_in_full> <v>2(?: 0)?
 gpl-2.0            gpl             (?:gnu )?gpl <v>2(?: 0)?
 gpl-2.0            gplv2           (?:gnu )?gplv2
 gpl-2.0-or-later   later           (?:<gpl> <v>2|gplv2)(?: 0)? <later>
-gpl-3.0            general+public  <gpl> <v>3(?: 0)?
+gpl-3.0            general+public  <gpl_in_full> <v>3(?: 0)?
 gpl-3.0            gpl             (?:gnu )?gpl <v>3(?: 0)?
 gpl-3.0            gplv3           (?:gnu )?gplv3
 gpl-3.0-or-later   later           (?:<gpl> <v>3|gplv3)(?: 0)? <later>
@@ -301,7 +303,8 @@ odbl           odbl              odbl
 odc-by         commons+data      open data commons attribution <license>
 ofl            font+open         (?:sil )?open font <license>
 ogl-uk         government        open government licence
-openrail       rail              (?:creativeml|bigscience) open ?rail(?: m)?
+openrail       bigscience        bigscience open ?rail(?: m)?
+openrail       creativeml        creativeml open ?rail(?: m)?
 openssl        openssl           openssl <license>
 pddl           dedication        public domain dedication and <license>
 polyform       polyform          polyform (?:noncommercial|shield|strict|small business)

@@ -1,4 +1,6 @@
 import re
+from dataclasses import replace
+from itertools import product
 
 import pytest
 
@@ -21,6 +23,9 @@ STATEMENTS = {
     " License, or\n# (at your option) any later version.": ["gpl-2.0-or-later"],
     "// SPDX-License-Identifier: BSD-3-Clause": ["bsd-3-clause"],
     "Licensed under the Apache License, Version 2.0.": ["apache-2.0"],
+    "Apache License v1.0": ["apache-1.0"],
+    "Artistic License v1.0": ["artistic-1.0"],
+    "CreativeML OpenRAIL-M, BigScience Open RAIL-M": ["openrail", "openrail"],
     "Released under the MIT License.": ["mit", "mit"],
     "Permission is hereby granted, free of charge, to any person obtaining a copy": ["mit"],
     "Copyright (c) 2020 Nobody. ALL RIGHTS\nRESERVED": ["copyright", "reserved"],
@@ -85,3 +90,34 @@ def test_every_rule_compiles_and_names_its_keywords():
     for rule in rules:
         assert not re.compile(rule.pattern).fullmatch("")
         assert all(keyword in rule.pattern for keyword in rule.keywords), rule
+
+
+def wordings(nodes):
+    """What a parsed pattern matches by each of its alternatives, with the ends of its ranges and repeats."""
+
+    def choices(kind, value):
+        match kind.name:
+            case "LITERAL":
+                return {chr(value)}
+            case "NOT_LITERAL":
+                return {"x"}
+            case "RANGE":
+                return set(map(chr, value))
+            case "IN":
+                return {text for node in value for text in choices(*node)}
+            case "BRANCH":
+                return {text for branch in value[1] for text in wordings(branch)}
+            case "MAX_REPEAT":
+                return {text * min(times, 20) for times in value[:2] for text in wordings(value[2])}
+        raise ValueError(kind)
+
+    return set(map("".join, product(*(choices(*node) for node in nodes))))
+
+
+def test_scans_with_and_without_the_keyword_filter_agree(spark):
+    rules = default_rules()
+    matched = [(rule, text) for rule in rules for text in sorted(wordings(re._parser.parse(rule.pattern)))]
+    assert [(rule.label, text) for rule, text in matched if not set(rule.keywords) <= set(text.split())] == []
+    docs = documents(spark, enumerate(text for _, text in matched))
+    unfiltered = [replace(rule, keywords=()) for rule in rules]
+    assert sorted(with_licenses(docs).collect()) == sorted(with_licenses(docs, unfiltered).collect())
