@@ -134,7 +134,7 @@ class _Item:
 
 @dataclass(frozen=True)
 class _Entry:
-    """A question, an answer or a whole item, of whose ``terms`` a leak has ``needed``, or ``in_a_row`` adjacent ones."""
+    """A question, an answer or a whole item, of whose ``terms`` a leak has ``needed``, or ``in_a_row`` together."""
 
     item: int
     terms: np.ndarray
