@@ -3,18 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from ordertide.llm.frames import text
 
 _PIECE_BYTES = 2 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run inside send their rows to Python about one piece at a time. A longer text still goes whole.
+
+    Spark's usual batch of texts has tens of megabytes, which each task holds both off the JVM's heap and in Python.
+    """
+    usual = spark.conf.get(_BATCH_BYTES, None)
+    spark.conf.set(_BATCH_BYTES, _PIECE_BYTES)
+    try:
+        yield
+    finally:
+        if usual is None:
+            spark.conf.unset(_BATCH_BYTES)
+        else:
+            spark.conf.set(_BATCH_BYTES, usual)
 
 
 def per_text(compute: Callable[[pa.StringArray], pa.Array], result: pa.DataType) -> Column:

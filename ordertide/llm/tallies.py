@@ -11,19 +11,21 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.llm.batches import per_text, text_pieces
+from ordertide.llm.batches import per_text, slices_of, small_batches, text_pieces
 from ordertide.llm.frames import frequent_from, spread, text, with_fields
 from ordertide.operators.keyed import aggregate
 from ordertide.workspace import stage
 
 # Gives the 64-bit keys of all texts in a row, and the offsets of the texts. Each text has at least one key.
 KeysOf = Callable[[pa.StringArray], tuple[np.ndarray, np.ndarray]]
+# There can be a key for every byte of text, and looking one up takes several numbers of eight bytes.
+_LOOKUP_BYTES = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -51,14 +53,16 @@ def count_keys(docs: DataFrame, keys_of: KeysOf, is_training: Column) -> DataFra
 
     texts = spread(docs).select(text().alias("text"), is_training.alias("is_training"))
     counts = texts.mapInArrow(count, "key bigint, seen bigint, trained bigint")
-    return stage(aggregate(counts, ["key"], seen="sum(seen)", trained="sum(trained)"))
+    with small_batches(docs.sparkSession):
+        return stage(aggregate(counts, ["key"], seen="sum(seen)", trained="sum(trained)"))
 
 
 def sum_weights(docs: DataFrame, kept: Sequence[str], models: Sequence[KeyWeights], shared_keys: int) -> DataFrame:
     """The columns ``kept`` of each row, and the sum of every weight over the keys of its text."""
     limits = [frequent_from(model.table, shared_keys) for model in models]
     numbered = spread(docs).select(*kept, "text", F.monotonically_increasing_id().alias("row_no"))
-    rows = sums = stage(with_fields(numbered, _frequent_sums(models, limits)).drop("text"))
+    with small_batches(docs.sparkSession):
+        rows = sums = stage(with_fields(numbered, _frequent_sums(models, limits)).drop("text"))
     totals = []
     for number, (model, limit) in enumerate(zip(models, limits)):
         rare = rows.selectExpr("row_no", f"explode(model_{number}.rare) AS key")
@@ -74,21 +78,31 @@ def _frequent_sums(models: Sequence[KeyWeights], limits: Sequence[int]) -> Colum
     parts = [partial(_sum_known, model.keys_of, _broadcast(model, limit)) for model, limit in zip(models, limits)]
     kinds = ({**dict.fromkeys(model.names, pa.float64()), "rare": pa.list_(pa.int64())} for model in models)
     result = pa.struct({f"model_{number}": pa.struct(kind) for number, kind in enumerate(kinds)})
-    return per_text(lambda texts: pa.StructArray.from_arrays([part(texts) for part in parts], result.names), result)
+
+    def sum_all(texts: pa.StringArray) -> pa.Array:
+        runs = (texts[run] for run in slices_of(pc.binary_length(texts).to_numpy(), _LOOKUP_BYTES))
+        sums = [pa.StructArray.from_arrays([part(run) for part in parts], result.names) for run in runs]
+        return pa.concat_arrays(sums)
+
+    return per_text(sum_all, result)
 
 
 def _broadcast(model: KeyWeights, limit: int) -> Broadcast:
-    frequent = model.table.where(F.col("seen") >= limit).select("key", *model.names).toArrow()
-    # A rare key gets place -1, and so the zero at the end.
-    weights = {name: np.append(frequent[name].to_numpy(), 0.0) for name in model.names}
-    return model.table.sparkSession.sparkContext.broadcast((pd.Index(frequent["key"].to_numpy()), weights))
+    """The frequent keys and their weights, sorted so that no worker has to build a hash table of its own."""
+    frequent = model.table.where(F.col("seen") >= limit).select("key", *model.names).toArrow().sort_by("key")
+    # A row of zeros at the end stands for every rare key.
+    known, *weights = (np.append(column.to_numpy(), 0) for column in frequent.columns)
+    return model.table.sparkSession.sparkContext.broadcast((known, dict(zip(model.names, weights))))
 
 
 def _sum_known(keys_of: KeysOf, shared: Broadcast, texts: pa.StringArray) -> pa.Array:
-    index, weights = shared.value
+    known, weights = shared.value
     keys, offsets = keys_of(texts)
-    places = index.get_indexer(keys)
-    sums = [np.add.reduceat(column[places], offsets[:-1]) for column in weights.values()]
-    missing = np.flatnonzero(places < 0)
+    distinct, codes = np.unique(keys, return_inverse=True)
+    last = len(known) - 1
+    places = np.searchsorted(known[:last], distinct)
+    places[known[places] != distinct] = last
+    sums = [np.add.reduceat(column[places][codes], offsets[:-1]) for column in weights.values()]
+    missing = np.flatnonzero((places == last)[codes])
     rare = pa.ListArray.from_arrays(np.searchsorted(missing, offsets), keys[missing])
     return pa.StructArray.from_arrays([*sums, rare], [*weights, "rare"])
