index_trade_documents: stop shuffling unused message positions

Symptom: Building the trade documents shuffled 219 MB for 47 MB of input.
Evidence: The shuffle that finds each column's last write took 56 MB, and every row in it carried a topic, partition and offset that only the streaming mirror reads.
Fix: When a whole log is mirrored at once, drop the position as soon as the copy that counts is chosen. reconcile_trade_states shares this step.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 725 -> 715 s, shuffle 2.32 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.49 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2642 -> 2272 s, shuffle 14.04 -> 8.78 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 2.86 GB, longest task 37 -> 28 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 613 -> 862 s, shuffle 2.32 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.49 GB, longest task 15 -> 24 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -58,10 +58,13 @@ def newest_slots(slots: DataFrame) -> DataFrame:
 
 
 def slots_of(log: DataFrame, wanted: Column) -> DataFrame:
-    """The ``newest_slots`` after a whole change log, for the changes whose flat record is ``wanted``."""
+    """The ``newest_slots`` after a whole change log, for the changes whose flat record is ``wanted``.
+
+    They have no ``origin``, since no copy can come later to overrule one of them.
+    """
     decoded = records(log, MESSAGE, [*CHANGE, *ROW_FIELDS])
     copies = decoded.select(*CHANGE, *MESSAGE, F.when(wanted, row_effect()).alias("effect"))
-    return newest_slots(to_slots(first_per_key(copies, CHANGE, MESSAGE)))
+    return newest_slots(to_slots(first_per_key(copies, CHANGE, MESSAGE)).drop("origin"))
 
 
 def current_rows(slots: DataFrame) -> DataFrame:

@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from ordertide.operators import frequent, offsets, ordered
 from ordertide.operators.graph import connected_components, find_roots
+from ordertide.operators.relations import current_links, valid_links
 from ordertide.operators.skew import lookup_join
+from ordertide.operators.trades import search_documents
 from ordertide.plans import changes, fulfilment, health, orders, reading, relations, volume
 from ordertide.session import HOT_KEY_ROWS
 from ordertide.sinks.tables import distinct_by_folder
+from ordertide.sources.stored import Tables
 from ordertide.workspace import matching_paths, no_rows, stage, staging_scope
 from tests.support.compare import assert_rows
 
@@ -123,6 +126,22 @@ def test_json_is_parsed_once_per_level_and_without_python(spark, given_tables, p
     assert "Python" not in text
 
 
+@pytest.fixture
+def documents_plan(spark, given_tables):
+    """The plan of the trades' search documents when their links are too many to broadcast."""
+    read = Tables(spark, given_tables).read
+    links = current_links(valid_links(read("relation_log")))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        return plan_text(search_documents(read("change_log"), read("source_columns"), links))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_message_positions_go_no_further_than_the_choice_among_copies(documents_plan):
+    assert "origin#" not in documents_plan
+
+
 def test_the_table_counter_stages_counts_instead_of_messages(spark, given_tables, monkeypatch):
     sizes = []
 

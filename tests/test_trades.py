@@ -4,9 +4,15 @@ import json
 from math import ceil
 from statistics import mean
 
+import pytest
+
+from ordertide.functions.cdc import DELETE, INSERT, RECORD, UPDATE
 from ordertide.plans import trades
-from tests.support import plain
+from tests.support import plain, wire
 from tests.support.compare import assert_rows
+from tests.support.feeds import change as change_message
+from tests.support.feeds import link as link_message
+from tests.support.made_up import write_table
 from tests.support.plain import FEEDS, grouped, image, millis, row_id
 from tests.test_changes import TRADES, column_names, row_changes
 
@@ -110,3 +116,58 @@ def test_documents_hold_a_trades_details_and_links(spark, tables, tmp_path):
     lines = [json.loads(line) for file in tmp_path.glob("bulk/*.txt") for line in file.read_bytes().splitlines()]
     assert lines[::2] == [{"index": {"_index": "orders"}}] * len(expected)
     assert_rows([(doc["source"], doc["trade_id"], doc["head"]) for doc in lines[1::2]], [row[:3] for row in expected])
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_documents_of_null_empty_and_repeated_rows(spark, tmp_path, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    lines, fees, day = "ORD.TRADE_LINE", "ORD.TRADE_FEE", "2020-01-15"
+
+    def record(place, operation, table_name, keys, *cells, source="a"):
+        return wire.encode(
+            RECORD,
+            source=source,
+            trail_rba=place,
+            operation_type=operation,
+            table_name=table_name,
+            key_columns=[wire.column(0, new=key) for key in keys],
+            value_columns=[wire.column(index, new=text) for index, text in cells],
+        )
+
+    # These messages, the damaged ones too, are made up for the test.
+    bodies = [
+        record(2, UPDATE, TRADES, ["7"], (1, "OPEN"), (1, "PAID"), (2, None)),
+        record(1, INSERT, TRADES, ["7"], (1, "NEW"), (2, "cleared"), (3, "")),
+        record(2, UPDATE, lines, ["7", "3"], (1, "only in the resent copy")),
+        record(1, INSERT, TRADES, ["7"], (1, "NEW"), source="b"),
+        record(3, INSERT, lines, ["7", "2"], (1, "two")),
+        record(4, UPDATE, lines, ["7", "10"]),
+        record(5, INSERT, fees, ["7"], (1, "0.50")),
+        record(7, DELETE, lines, ["7", "1"]),
+        record(6, INSERT, lines, ["7", "1"], (1, "deleted")),
+        record(8, INSERT, TRADES, ["7", "2"]),
+        record(9, INSERT, TRADES, [None], (1, None)),
+        record(10, INSERT, lines, [None, None]),
+        record(11, INSERT, lines, ["8", "1"], (1, "no head")),
+        record(12, INSERT, TRADES, [], (1, "no key")),
+        b"",
+        b"\xff",
+        None,
+    ]
+    contents = {
+        "change_log": [change_message(offset, day, body) for offset, body in enumerate(bodies)] * 2,
+        "relation_log": [link_message(offset, day, trade) for offset, trade in enumerate(["7", "8", "", None])] * 2,
+        "source_columns": [(TRADES, 1, "STATUS", "text", False)],
+    }
+    for name, rows in contents.items():
+        write_table(tmp_path / f"{name}.parquet", name, rows)
+    details = [(fees, "7", {"COL_1": "0.50"}), (lines, "7|10", {}), (lines, "7|2", {"COL_1": "two"})]
+    links = [("1", "1", "1")]
+    expected = [
+        ("a", "7", {"STATUS": "PAID", "COL_3": ""}, details, links),
+        ("b", "7", {"STATUS": "NEW"}, [], links),
+        ("a", "7|2", {}, [], []),
+        ("a", "", {}, [(lines, "|", {})], links),
+    ]
+    assert_rows(trades.index_trade_documents(spark, str(tmp_path)), expected)
