index_trade_documents: group and join links in one shuffle

Symptom: Every finished document was shuffled once more, only to meet its links.
Evidence: Grouping by trade and source wrote 26 MB, and the join by trade wrote 23 MB of the same content again.
Fix: Shuffle the surviving rows by trade alone, which serves both steps. The shuffle keeps the session's partition count, so that merged partitions do not enlarge its tasks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 725 -> 715 s, shuffle 2.32 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.49 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2642 -> 2272 s, shuffle 14.04 -> 8.78 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 2.86 GB, longest task 37 -> 28 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 613 -> 862 s, shuffle 2.32 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.49 GB, longest task 15 -> 24 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -34,6 +34,16 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else stage(rows)
 
 
+def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` shuffled by ``keys`` into as many partitions as the session's shuffles start with.
+
+    Spark would merge them by compressed size, which understates the memory that similar rows take to group.
+    """
+    conf = rows.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return rows.repartition(int(initial or conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from ordertide.operators.decode import json_fields, records
 from ordertide.operators.keyed import aggregate, last_per_key
 from ordertide.operators.ordered import group_size, in_order, last_before, row_number
 from ordertide.operators.orders import ACTION_FEED, STANDARD_FEED, Feed, amount, unwrap_orders
-from ordertide.operators.skew import lookup_join
+from ordertide.operators.skew import lookup_join, spread_by
 from ordertide.operators.table_changes import rows_with_trade
 
 # The tables whose row ids begin with a trade id, and the index of the fee in the trade table.
@@ -117,8 +117,9 @@ def search_documents(change_log: DataFrame, dictionary: DataFrame, current_links
         "*", f"{_trade_of('row_id')} AS trade_id", f"{last_of_each(named, 'name')} AS fields"
     )
     is_head = f"table_name = '{TRADE_TABLE}'"
+    # One shuffle by trade alone serves both the grouping and the join with the links.
     trades = aggregate(
-        parts.withColumn("trade_id", F.expr(f"if({is_head}, row_id, trade_id)")),
+        spread_by(parts.withColumn("trade_id", F.expr(f"if({is_head}, row_id, trade_id)")), ["trade_id"]),
         ["trade_id", "source"],
         head=f"max(if({is_head}, fields, NULL))",
         details=f"sort_array(collect_list(if({is_head}, NULL, struct(table_name, row_id, fields))))",

@@ -1,12 +1,14 @@
 """Hot keys are split without changing results, and plans stay lean."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from ordertide.operators import frequent, offsets, ordered
 from ordertide.operators.graph import connected_components, find_roots
 from ordertide.operators.relations import current_links, valid_links
-from ordertide.operators.skew import lookup_join
+from ordertide.operators.skew import lookup_join, spread_by
 from ordertide.operators.trades import search_documents
 from ordertide.plans import changes, fulfilment, health, orders, reading, relations, volume
 from ordertide.session import HOT_KEY_ROWS
@@ -20,6 +22,11 @@ def plan_text(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffle_keys(plan):
+    """The key columns of each hash shuffle in a plan's text."""
+    return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)]
+
+
 @pytest.fixture
 def skewed(spark, as_if_large):
     """One key with a third of the rows, the null key with a fifth, and many small ones."""
@@ -59,6 +66,16 @@ def test_a_salted_join_spreads_the_hot_key_over_tasks(spark, skewed):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
+@pytest.mark.parametrize("initial", [None, 20])
+def test_spread_rows_keep_the_sessions_partition_count(spark, initial):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 5)
+    if initial:
+        session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", initial)
+    counts = spread_by(session.range(1_000), ["id"]).groupBy("id").count()
+    assert len({row.task for row in counts.withColumn("task", F.spark_partition_id()).collect()}) == (initial or 5)
+
+
 def test_successive_windows_and_their_aggregate_share_one_shuffle(spark):
     groups = ordered.in_order(spark.range(100).selectExpr("id", "id DIV 7 AS k"), ["k"], ["id"])
     twice = groups.with_columns(a=ordered.row_number()).where("a > 1").with_columns(b=ordered.running_sum("a"))
@@ -142,6 +159,12 @@ def test_message_positions_go_no_further_than_the_choice_among_copies(documents_
     assert "origin#" not in documents_plan
 
 
+def test_documents_are_not_shuffled_again_to_meet_their_links(documents_plan):
+    documents_side = documents_plan.partition("ArrowEvalPython")[0]
+    assert "SortMergeJoin [trade_id" in documents_side
+    assert [keys for keys in shuffle_keys(documents_side) if "trade_id" in keys] == [["trade_id"]]
+
+
 def test_the_table_counter_stages_counts_instead_of_messages(spark, given_tables, monkeypatch):
     sizes = []
 
