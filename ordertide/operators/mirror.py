index_trade_documents: shuffle similar rows side by side

Symptom: The two shuffles that fold changes into current rows wrote 43 and 48 MB for 47 MB of input.
Evidence: Both left their tasks sorted by row id first, which mixes tables, inserts and column updates, so the blocks compressed poorly.
Fix: Group with the row id last, and keep that order into the second shuffle by collecting a row's writes only after it. Hot rows are still reduced before the first. cdc_current_rows and reconcile_trade_states share these steps.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 725 -> 715 s, shuffle 2.32 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.49 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2642 -> 2272 s, shuffle 14.04 -> 8.78 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 2.86 GB, longest task 37 -> 28 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 613 -> 862 s, shuffle 2.32 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.49 GB, longest task 15 -> 24 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -17,7 +17,11 @@ from ordertide.functions.keys import MESSAGE
 from ordertide.operators.changes import CHANGE, CHANGES_A_ROW, ROW_FIELDS, ROW_ID, SOURCE_ROW, TRAIL_ORDER, effect
 from ordertide.operators.decode import records
 from ordertide.operators.keyed import aggregate, first_per_key, last_per_key
+from ordertide.operators.skew import spread_by
 
+# Grouping sorts by these keys. With the row id last, rows of one shape are shuffled side by side and compress well.
+_ROW = ["table_name", "source", "row_id"]
+_SLOT = ["column_index", "resets", *_ROW]
 _CELLS = "array<struct<index: int, text: string>>"
 ORIGIN = f"struct({', '.join(MESSAGE)})"
 ORIGIN_TYPE = "struct<topic: string, partition_id: int, msg_offset: bigint>"
@@ -54,7 +58,7 @@ def to_slots(changes: DataFrame) -> DataFrame:
 
 def newest_slots(slots: DataFrame) -> DataFrame:
     """The last write to each slot of each row, in trail order."""
-    return last_per_key(slots, [*SOURCE_ROW, "resets", "column_index"], [*TRAIL_ORDER, "place"])
+    return last_per_key(slots, _SLOT, [*TRAIL_ORDER, "place"])
 
 
 def slots_of(log: DataFrame, wanted: Column) -> DataFrame:
@@ -74,9 +78,10 @@ def current_rows(slots: DataFrame) -> DataFrame:
 
 def last_states(slots: DataFrame) -> DataFrame:
     """The ``current_rows``, and without any values those that are ``deleted``."""
+    # Even a hot row is down to a few slots here, so they are shuffled as they are, and only then collected.
     rows = aggregate(
-        slots.selectExpr("*", "struct(trail_seq, trail_rba) AS at"),
-        SOURCE_ROW,
+        spread_by(slots, _ROW).selectExpr("*", "struct(trail_seq, trail_rba) AS at"),
+        _ROW,
         reset_at="max(if(resets, at, NULL))",
         # A row has at most two slots more than its table has columns.
         steps="sort_array(collect_list(struct(at, deletes, cells)))",

@@ -165,6 +165,12 @@ def test_documents_are_not_shuffled_again_to_meet_their_links(documents_plan):
     assert [keys for keys in shuffle_keys(documents_side) if "trade_id" in keys] == [["trade_id"]]
 
 
+def test_slots_are_shuffled_in_order_of_their_shape_and_reduced_beforehand(documents_plan):
+    assert ["table_name", "source", "row_id"] in shuffle_keys(documents_plan)
+    steps = [r"Exchange hashpartitioning\(column_index", "partial_max", r"Sort \[column_index.*table_name.*row_id"]
+    assert re.search(".*\n.*".join(steps), documents_plan)
+
+
 def test_the_table_counter_stages_counts_instead_of_messages(spark, given_tables, monkeypatch):
     sizes = []
 
