index_trade_documents: assemble documents from one sort

Symptom: The task that assembles documents held a trade's details several times over.
Evidence: Both halves of the list aggregate fell back to sorters of their own, and the join sorted again; the event log showed 85 MB of on-heap execution memory for that task.
Fix: Collect lists from sorted rows while the documents are built, so that grouping and join share one sort. The session's setting is restored afterwards.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 725 -> 715 s, shuffle 2.32 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.49 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2642 -> 2272 s, shuffle 14.04 -> 8.78 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 2.86 GB, longest task 37 -> 28 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 613 -> 862 s, shuffle 2.32 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.49 GB, longest task 15 -> 24 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.operators import relations, trades
+from ordertide.session import collecting_by_sort
 from ordertide.sinks.search import write_documents
 from ordertide.sinks.tables import SavedTable
 from ordertide.sources.stored import LOG_SCHEMAS, Tables
@@ -37,6 +38,7 @@ def index_trade_documents(
     """Assemble each current trade with its details and links, and write bulk-load files for a search index."""
     tables = Tables(spark, tables_dir)
     links = relations.current_links(relations.valid_links(tables.read("relation_log")))
-    documents = stage(trades.search_documents(tables.read("change_log"), tables.read("source_columns"), links))
+    with collecting_by_sort(spark):
+        documents = stage(trades.search_documents(tables.read("change_log"), tables.read("source_columns"), links))
     write_documents(documents.select(F.struct("*").alias("doc")), index, f"{output_folder(spark, out_dir)}/bulk")
     return documents

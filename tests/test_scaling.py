@@ -10,7 +10,7 @@ from ordertide.operators.graph import connected_components, find_roots
 from ordertide.operators.relations import current_links, valid_links
 from ordertide.operators.skew import lookup_join, spread_by
 from ordertide.operators.trades import search_documents
-from ordertide.plans import changes, fulfilment, health, orders, reading, relations, volume
+from ordertide.plans import changes, fulfilment, health, orders, reading, relations, trades, volume
 from ordertide.session import HOT_KEY_ROWS
 from ordertide.sinks.tables import distinct_by_folder
 from ordertide.sources.stored import Tables
@@ -171,6 +171,15 @@ def test_slots_are_shuffled_in_order_of_their_shape_and_reduced_beforehand(docum
     assert re.search(".*\n.*".join(steps), documents_plan)
 
 
+def test_one_sort_serves_the_assembly_of_documents(spark, odd_tables, monkeypatch):
+    staged = []
+    monkeypatch.setattr(trades, "stage", lambda rows: staged.append(plan_text(rows)) or rows.limit(0))
+    trades.index_trade_documents(spark, odd_tables)
+    last_steps = staged[0].partition("Exchange")[0]
+    assert last_steps.count("Sort [") == 1 and "ObjectHashAggregate" not in last_steps
+    assert spark.conf.get("spark.sql.execution.useObjectHashAggregateExec") == "true"
+
+
 def test_the_table_counter_stages_counts_instead_of_messages(spark, given_tables, monkeypatch):
     sizes = []
 
